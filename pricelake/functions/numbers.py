@@ -1,4 +1,4 @@
-"""Ratios of prices and counts."""
+"""Arithmetic on prices and counts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,5 +19,10 @@ def safe_ratio(numerator: Column | str, denominator: Column | str, places: int =
     return F.round(ratio(numerator, denominator) * scale) / scale
 
 
+def clip(value: Column, limit: float) -> Column:
+    """The value, held within ``limit`` of zero. Null stays null."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+
 def _as_double(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("double")

@@ -1,6 +1,7 @@
 """Staging: bronze text cleaned and typed, row for row."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,9 @@ CLEANING_RULES = {
 STAGED_COLUMNS = tuple(CLEANING_RULES)
 
 
+@cache
 def staged_column(name: str) -> Column:
-    """The cleaned and typed value of one bronze column."""
+    """The cleaned and typed value of one bronze column. Building it takes many calls into the JVM, hence the cache."""
     return CLEANING_RULES[name](name)
 
 

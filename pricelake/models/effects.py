@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from pricelake.marts.validation import has_plausible_price
 from pricelake.schemas import STATE_MARKET, STATE_SERIES
-from pricelake.storage.scratch import Scratch, keep
+from pricelake.storage.scratch import Scratch, cached, keep
 
 
 def station_price_effects(observations: DataFrame, iterations: int = 10) -> DataFrame:
     """Each station's lasting ``price_factor`` over its state's weekly level: 1.03 is 3% above the market.
 
     Different stations are visited each week, so plain averages would confuse the two. Levels and
-    station effects of the log price are instead fitted in turn, each on what the other leaves.
+    station effects of the log price are instead fitted in turn, each on what the other leaves. The
+    rows are shuffled by station once; after that, only the small table of levels moves.
     """
     rows = observations.where(has_plausible_price()).select("tax_id", *STATE_MARKET, F.ln("sale_price").alias("y"))
-    with Scratch(observations.sparkSession) as scratch:
-        prices = scratch.keep(rows)
+    by_station = rows.repartition("tax_id").sortWithinPartitions("tax_id")
+    with Scratch(observations.sparkSession) as scratch, cached(by_station) as prices:
         fitted = prices.withColumn("effect", F.lit(0.0))
         for _ in range(iterations):
             levels = scratch.keep(fitted.groupBy(*STATE_MARKET).agg(F.avg(F.col("y") - F.col("effect")).alias("level")))
             effect = F.avg(F.col("y") - F.col("level")).over(Window.partitionBy("tax_id"))
-            fitted = prices.join(levels, list(STATE_MARKET)).withColumn("effect", effect)
-        return keep(
-            fitted.groupBy("tax_id").agg(F.count("*").alias("n_observations"), F.exp(F.max("effect")).alias("price_factor"))
-        )
+            fitted = prices.join(levels, list(STATE_MARKET), "left").withColumn("effect", effect)
+        stations = fitted.groupBy("tax_id")
+        return keep(stations.agg(F.count("*").alias("n_observations"), F.exp(F.max("effect")).alias("price_factor")))
 
 
 def cost_pass_through(observations: DataFrame, min_observations: int = 10) -> DataFrame:

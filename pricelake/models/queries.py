@@ -1,9 +1,15 @@
-"""Ready-made models."""
+"""Ready-made models. Those that predict are tested on data that they were not fitted on."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.dataset import Dataset
-from pricelake.models import effects
+from pricelake.marts.dimensions import LOCALITY
+from pricelake.marts.summary import weekly_figures
+from pricelake.models import anomalies, effects, expected_price, forecast, regimes, repricing, segments
+
+TEST_FROM = date(2025, 1, 6)
 
 
 def station_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +20,33 @@ def station_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and product, how much of a difference in purchase price reaches the pump."""
     return effects.cost_pass_through(Dataset(spark, data_dir).market_observations("purchase_price"))
+
+
+def forecast_weekly_median(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+    """Forecasts of each state's next weekly median from ``test_from`` on, beside simply repeating the last one."""
+    return forecast.forecast_weekly_median(weekly_figures(Dataset(spark, data_dir).market_observations()), test_from)
+
+
+def expected_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A benchmark for each observed price: what that station was expected to charge."""
+    return expected_price.expected_price_model(Dataset(spark, data_dir).market_observations("brand"))
+
+
+def price_change_probability(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+    """For each repeat visit from ``test_from`` on, how likely the price known until then had gone stale."""
+    return repricing.price_change_probability(Dataset(spark, data_dir).validated(["sale_price"]), test_from)
+
+
+def station_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of stations by how dear they are against their market and how often they reprice."""
+    return segments.station_segments(Dataset(spark, data_dir).market_observations())
+
+
+def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each observation is against its neighbours, its station's history and its other products."""
+    return anomalies.price_anomaly_scores(Dataset(spark, data_dir).validated(LOCALITY))
+
+
+def price_regime_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's weekly price series split into lasting regimes, ignoring spikes and sampling noise."""
+    return regimes.price_regime_changes(weekly_figures(Dataset(spark, data_dir).market_observations()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.dataset import Dataset
-from pricelake.networks import leaders, matching, sites
+from pricelake.networks import leaders, linkage, matching, sites
 from pricelake.networks.districts import DISTRICT
 
 
@@ -25,3 +25,8 @@ def price_matching_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_leader_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for the stations whose price changes their neighbours follow, directly or through others."""
     return leaders.price_leader_rank(Dataset(spark, data_dir).validated(DISTRICT))
+
+
+def station_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The physical station behind each recorded combination of tax id, name and address."""
+    return linkage.station_record_linkage(Dataset(spark, data_dir).validated(linkage.RECORD))
