@@ -104,12 +104,12 @@ class Warehouse:
         builds = (Build(self._builds, version) for version in self._builds.history())
         return next((build for build in builds if build.published), None)
 
-    def read(self, name: str) -> DataFrame:
-        """A published table. To read several from the same build, go through ``live``."""
+    def open(self) -> Build:
+        """The live build, for a consumer. Its tables stay consistent with each other whatever is published next."""
         build = self.live()
         if build is None:
             raise NoInputError(f"Nothing has been published in {self._builds.uri}")
-        return build.table(name)
+        return build
 
     def build(self, bronze_location: str, states: DataFrame, label: str | None = None) -> Build:
         """Rebuild every mart from all of bronze, run every check, and publish unless one is an error."""

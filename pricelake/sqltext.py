@@ -11,6 +11,10 @@ _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> list[str]:
+    return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
+
+
 def load_sql(name: str) -> str:
     """The statement called ``name``, with everything it uses put in front as common table expressions."""
     statements: dict[str, str] = {}

@@ -48,10 +48,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}"
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, name: str) -> None:
+def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, name: str) -> int:
+    """Compare columns and rows with the statement ``name``, and return how many rows there are."""
     answer = connection.execute(load_sql(name))
     assert result.columns == [column[0] for column in answer.description]
-    assert_same_rows(result, answer.fetchall())
+    expected = answer.fetchall()
+    assert_same_rows(result, expected)
+    return len(expected)
 
 
 def _same_value(got: object, wanted: object) -> bool:
