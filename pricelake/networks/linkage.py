@@ -42,6 +42,8 @@ GENERIC_NAME_WORDS = (
     *("CIA", "EIRELI", "EPP", "LTDA", "ME", "S", "A", "SA"),
     *("AUTO", "COMBUSTIVEIS", "COMERCIO", "POSTO", "POSTOS", "REDE"),
 )
+# Only long words may differ by a typing error; "RUA B" and "RUA C" are two streets.
+LETTER_OF_LONG_WORD = r"\p{L}(?=\p{L}{3})|(?<=\p{L}{3})\p{L}"
 
 
 def station_record_linkage(valid: DataFrame) -> DataFrame:
@@ -113,31 +115,30 @@ def _links(tenancies: DataFrame) -> DataFrame:
 
 
 def _match_keys() -> Column:
-    """Texts that only tenancies of one site share. A key is left out if any of its parts is missing."""
-
-    def key(rule: str, *parts: Column | str) -> Column:
-        return F.when(F.concat(*parts).isNotNull(), F.concat_ws("|", F.lit(rule), *parts))
-
+    """Keys that only tenancies of one site share. A key is left out if any of its parts is missing."""
     unnumbered_road = F.when(F.isnull("number"), F.col("road"))
-    return F.array_compact(
-        F.concat(
-            F.array(key("address", "town", "road", "number")),
-            F.transform(_near_spellings("road"), lambda road: key("respelled street", "zip", "number", road)),
-            F.transform(_near_spellings("name"), lambda name: key("respelled name", "zip", unnumbered_road, name)),
-            F.array(key("same owner", "tax_id", "zip", F.coalesce("number", F.lit("")))),
-        )
+    exact = F.array(
+        _key("same address", "town", "road", "number"),
+        _key("same owner", "tax_id", "zip", F.coalesce("number", F.lit(""))),
     )
+    respelled_street = _near_keys("respelled street", "road", "zip", "number")
+    respelled_name = _near_keys("respelled name", "name", "zip", unnumbered_road)
+    return F.array_compact(F.concat(exact, respelled_street, respelled_name))
+
+
+def _key(rule: str, *parts: Column | str) -> Column:
+    return F.when(F.concat(*parts).isNotNull(), F.md5(F.concat_ws("|", F.lit(rule), *parts)))
 
 
-def _near_spellings(column: str) -> Column:
-    """The text, and the text less each one letter: two spellings one typing error apart share one of these."""
-    text = F.col(column)
+def _near_keys(rule: str, text: str, *parts: Column | str) -> Column:
+    """A key for the text and for the text less each one letter: spellings one typing error apart share one."""
+    droppable = F.concat(F.regexp_replace(text, LETTER_OF_LONG_WORD, "#"), F.lit("#"))
 
-    def without(position: Column) -> Column:
-        is_letter = ~F.substring(text, position, F.lit(1)).between("0", "9")
-        return F.when(is_letter, F.overlay(text, F.lit(""), position, 1))
+    def key_without(position: Column) -> Column:
+        shortened = F.overlay(text, F.lit(""), position, 1)
+        return F.when(F.substring(droppable, position, 1) == "#", _key(rule, shortened, *parts))
 
-    return F.transform(F.sequence(F.lit(1), F.zeroifnull(F.length(text)) + 1), without)
+    return F.transform(F.sequence(F.lit(1), F.zeroifnull(F.length(text)) + 1), key_without)
 
 
 def _handovers(tenancies: DataFrame) -> DataFrame:
