@@ -16,8 +16,7 @@ def station_price_effects(observations: DataFrame, iterations: int = 10) -> Data
     rows are shuffled by station once; after that, only the small table of levels moves.
     """
     rows = observations.where(has_plausible_price()).select("tax_id", *STATE_MARKET, F.ln("sale_price").alias("y"))
-    by_station = rows.repartition("tax_id").sortWithinPartitions("tax_id")
-    with Scratch(observations.sparkSession) as scratch, cached(by_station) as prices:
+    with Scratch(observations.sparkSession) as scratch, cached(rows, "tax_id") as prices:
         fitted = prices.withColumn("effect", F.lit(0.0))
         for _ in range(iterations):
             levels = scratch.keep(fitted.groupBy(*STATE_MARKET).agg(F.avg(F.col("y") - F.col("effect")).alias("level")))

@@ -5,22 +5,26 @@ district, within a week after it. In a crowded district that would link nearly e
 So scores travel through hubs: the stations that move on a crowded day share one hub, which their
 followers link to once. The result is the same as with direct links, but the number of links stays
 proportional to the number of moves.
+
+Stations and hubs are numbered. A station's number is its tax id, which is also that of its own hub.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.analytics.histories import with_previous_visit
 from pricelake.functions.text import is_filled
+from pricelake.marts.validation import TAX_ID_DIGITS
 from pricelake.networks.districts import DISTRICT, in_districts
 from pricelake.operators.joins import union_drifted
-from pricelake.storage.scratch import Scratch, keep
+from pricelake.storage.scratch import Scratch, cached, keep
 
 FOLLOW_WITHIN_DAYS = 7
 DAMPING = 0.85
 CROWD_SIZE = 16
+FIRST_CROWD_HUB = 10**TAX_ID_DIGITS
 STATIONS_PER_SPREAD_HUB = 1_000_000
 ITERATIONS_PER_CHECKPOINT = 4
 
@@ -31,18 +35,21 @@ DAY_OF_MOVES = (*KIND_OF_MOVE, "day")
 def price_leader_rank(valid: DataFrame, iterations: int = 20, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """How often each station follows and is followed, and its ``leader_score``. The scores add up to one."""
     with Scratch(valid.sparkSession) as scratch:
-        moves = scratch.keep(_with_hubs(price_moves(valid), crowd_size))
+        moves = _with_hubs(scratch.keep(price_moves(valid)), crowd_size, scratch)
         follows = scratch.keep(_follow_links(moves))
-        members = moves.select("hub", "tax_id").unionByName(moves.selectExpr("tax_id AS hub", "tax_id")).distinct()
+        members = scratch.keep(moves.select(F.explode(F.array("hub", "station")).alias("hub"), "station").distinct())
         stations = scratch.keep(_follow_counts(follows, members))
         n_stations = max(stations.count(), 1)
-        outgoing, incoming = map(scratch.keep, _transitions(stations, follows, members, n_stations))
-        scores = stations.select("tax_id", F.lit(1 / n_stations).alias("leader_score"))
-        for iteration in range(1, iterations + 1):
-            scores = _pass_on(scores, outgoing, incoming, n_stations)
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
-                scores = scratch.keep(scores)
-        return keep(stations.join(scores, "tax_id"))
+        giving, receiving = _transitions(stations, follows, members, n_stations)
+        scores = stations.select("station", F.lit(1 / n_stations).alias("leader_score"))
+        # The links are shuffled once and stay in place; each iteration moves only the scores.
+        with cached(giving, "station") as giving, cached(receiving, "hub") as receiving:
+            for iteration in range(1, iterations + 1):
+                scores = _pass_on(scores, giving, receiving, n_stations)
+                if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
+                    scores = scratch.keep(scores)
+            tax_id = F.lpad(F.col("station").cast("string"), TAX_ID_DIGITS, "0").alias("tax_id")
+            return keep(stations.join(scores, "station").select(tax_id, "n_follows", "n_followed", "leader_score"))
 
 
 def price_moves(valid: DataFrame) -> DataFrame:
@@ -51,17 +58,18 @@ def price_moves(valid: DataFrame) -> DataFrame:
     return (
         in_districts(with_previous_visit(valid))
         .where((step != 0) & is_filled("state") & is_filled("city"))
-        .withColumns({"is_rise": step > 0, "day": F.unix_date("observed_on")})
-        .select("tax_id", *DAY_OF_MOVES)
+        .withColumns({"station": F.col("tax_id").cast("bigint"), "is_rise": step > 0})
+        .select("station", *KIND_OF_MOVE, F.unix_date("observed_on").alias("day"))
     )
 
 
-def _with_hubs(moves: DataFrame, crowd_size: int) -> DataFrame:
+def _with_hubs(moves: DataFrame, crowd_size: int, scratch: Scratch) -> DataFrame:
     """Add the hub through which each move is followed: its station's own, or its day's if that is crowded."""
-    crowds = moves.groupBy(*DAY_OF_MOVES).agg(F.count("*").alias("hub_size")).where(F.col("hub_size") > crowd_size)
-    shared = crowds.withColumn("hub", F.md5(F.to_json(F.struct(*DAY_OF_MOVES))))
-    return moves.join(shared, list(DAY_OF_MOVES), "left").withColumns(
-        {"hub": F.coalesce("hub", "tax_id"), "hub_size": F.coalesce("hub_size", F.lit(1))}
+    days = moves.groupBy(*DAY_OF_MOVES).agg(F.count("*").alias("hub_size"))
+    hub = FIRST_CROWD_HUB + F.monotonically_increasing_id()
+    crowds = scratch.keep(days.where(F.col("hub_size") > crowd_size).withColumn("hub", hub))
+    return moves.join(crowds, list(DAY_OF_MOVES), "left").withColumns(
+        {"hub": F.coalesce("hub", "station"), "hub_size": F.coalesce("hub_size", F.lit(1))}
     )
 
 
@@ -73,24 +81,24 @@ def _follow_links(moves: DataFrame) -> DataFrame:
     """
     days_later = F.explode(F.sequence(F.col("day") + 1, F.col("day") + FOLLOW_WITHIN_DAYS))
     leads = moves.select(*DAY_OF_MOVES, "hub", "hub_size").distinct().withColumn("day", days_later)
-    followed = moves.select("tax_id", *DAY_OF_MOVES).join(leads, list(DAY_OF_MOVES))
-    own_week = Window.partitionBy("tax_id", *KIND_OF_MOVE).orderBy("day").rangeBetween(-FOLLOW_WITHIN_DAYS, -1)
+    followed = moves.select("station", *DAY_OF_MOVES).join(leads, list(DAY_OF_MOVES))
+    own_week = Window.partitionBy("station", *KIND_OF_MOVE).orderBy("day").rangeBetween(-FOLLOW_WITHIN_DAYS, -1)
     taken_back = moves.withColumn("times", -F.count("*").over(own_week)).where("times != 0")
     return (
-        followed.selectExpr("tax_id", "hub", "hub_size", "1 AS times")
-        .unionByName(taken_back.selectExpr("tax_id", "tax_id AS hub", "1 AS hub_size", "times"))
-        .groupBy("tax_id", "hub", "hub_size")
+        followed.selectExpr("station", "hub", "hub_size", "1 AS times")
+        .unionByName(taken_back.selectExpr("station", "station AS hub", "1 AS hub_size", "times"))
+        .groupBy("station", "hub", "hub_size")
         .agg(F.sum("times").alias("times"))
         .where("times != 0")
     )
 
 
 def _follow_counts(follows: DataFrame, members: DataFrame) -> DataFrame:
-    following = follows.selectExpr("tax_id", "times * hub_size AS n_follows")
+    following = follows.selectExpr("station", "times * hub_size AS n_follows")
     followed = follows.groupBy("hub").agg(F.sum("times").alias("n_followed")).join(members, "hub").drop("hub")
     return (
         union_drifted([following, followed])
-        .groupBy("tax_id")
+        .groupBy("station")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_follows", "n_followed")))
         .where("n_follows > 0 OR n_followed > 0")
     )
@@ -101,24 +109,19 @@ def _transitions(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``share`` of its score that each station gives every member of a hub, and the hubs' members.
 
-    Stations that follow nobody give to all, through a few hubs that together hold every station.
+    Stations that follow nobody give to all, through a few negatively numbered hubs that hold every station.
     """
     n_spread_hubs = math.ceil(n_stations / STATIONS_PER_SPREAD_HUB)
-
-    def spread_hub(number: Column) -> Column:
-        return F.concat(F.lit("everyone-"), number.cast("string")).alias("hub")
-
-    chosen = follows.join(stations.where("n_follows > 0"), "tax_id").selectExpr("tax_id", "hub", "times / n_follows AS share")
-    spread = (
-        stations.where("n_follows = 0")
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(n_spread_hubs - 1))))
-        .select("tax_id", spread_hub(F.col("number")), F.lit(1 / n_stations).alias("share"))
-    )
-    everyone = stations.select(spread_hub(F.pmod(F.xxhash64("tax_id"), F.lit(n_spread_hubs))), "tax_id")
-    return chosen.unionByName(spread), members.join(stations, "tax_id", "left_semi").unionByName(everyone)
+    share = F.col("times") / F.col("n_follows")
+    chosen = follows.join(stations.where("n_follows > 0"), "station").select("station", "hub", share.alias("share"))
+    every_spread_hub = F.explode(F.sequence(F.lit(-n_spread_hubs), F.lit(-1))).alias("hub")
+    spread = stations.where("n_follows = 0").select("station", every_spread_hub, F.lit(1 / n_stations).alias("share"))
+    everyone = stations.select((-1 - F.pmod(F.xxhash64("station"), n_spread_hubs)).alias("hub"), "station")
+    return chosen.unionByName(spread), members.join(stations, "station", "left_semi").unionByName(everyone)
 
 
-def _pass_on(scores: DataFrame, outgoing: DataFrame, incoming: DataFrame, n_stations: int) -> DataFrame:
-    at_hubs = outgoing.join(scores, "tax_id").groupBy("hub").agg(F.sum(F.col("leader_score") * F.col("share")).alias("amount"))
+def _pass_on(scores: DataFrame, giving: DataFrame, receiving: DataFrame, n_stations: int) -> DataFrame:
+    given = F.sum(F.col("leader_score") * F.col("share")).alias("amount")
+    at_hubs = giving.hint("merge").join(scores, "station").groupBy("hub").agg(given)
     score = (1 - DAMPING) / n_stations + DAMPING * F.coalesce(F.sum("amount"), F.lit(0.0))
-    return incoming.join(at_hubs, "hub", "left").groupBy("tax_id").agg(score.alias("leader_score"))
+    return receiving.hint("merge").join(at_hubs, "hub", "left").groupBy("station").agg(score.alias("leader_score"))

@@ -1,50 +1,58 @@
 """Neighbouring stations of different companies that nearly always post the same prices."""
 
-import math
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.analytics.competition import company_of, latest_offers
+from pricelake.networks import agreement
 from pricelake.networks.districts import DISTRICT, in_districts
 from pricelake.operators.components import connected_components
-from pricelake.operators.pairs import match_on_key
+from pricelake.operators.pairs import TILE, with_tiles
+from pricelake.operators.quantiles import to_thousandths
 from pricelake.storage.scratch import keep
 
+# The task helper travels with each job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(agreement)
+
+STATIONS_PER_BAND = 4000
+PAIR_SCHEMA = (
+    "state string, city string, district string, tax_id_a string, tax_id_b string, n_shared bigint, n_equal bigint"
+)
+
 
 def price_matching_pairs(
-    observations: DataFrame, min_shared: int = 20, min_share: Fraction = Fraction(4, 5)
+    observations: DataFrame,
+    min_shared: int = 20,
+    min_share: Fraction = Fraction(4, 5),
+    band_size: int = STATIONS_PER_BAND,
 ) -> DataFrame:
     """The pairs priced in ``min_shared`` product-weeks together, and equally in ``min_share`` of those.
 
-    A district's stations are not compared each with each. They meet only where they posted the very
-    same price in the same week, and only the pairs that met often enough to qualify have their
-    shared weeks counted, from one calendar-sized list per station.
+    Each station becomes one price list, whose length the calendar bounds, and a crowded district is
+    cut into tiles of bounded size. Within a tile, stations meet only through an index of equal prices,
+    and only pairs that qualify ever become rows.
     """
-    station = [*DISTRICT, "tax_id"]
-    offers = latest_offers(in_districts(observations), [*DISTRICT, "product", "week"])
-    price_lists = keep(
-        offers.groupBy(*station)
-        .agg(F.collect_list(F.struct(F.struct("product", "week").alias("slot"), "sale_price")).alias("offers"))
-        .where(F.size("offers") >= min_shared)
-    )
-    postings = price_lists.select(*station, F.inline("offers"))
-    candidates = (
-        match_on_key(postings, [*DISTRICT, "slot", "sale_price"], "tax_id")
-        .where(company_of("a.tax_id") != company_of("b.tax_id"))
-        .groupBy(*DISTRICT, F.col("a.tax_id").alias("tax_id_a"), F.col("b.tax_id").alias("tax_id_b"))
-        .agg(F.count("*").alias("n_equal"))
-        .where(F.col("n_equal") >= math.ceil(min_shared * min_share))
-    )
-    for side in ("a", "b"):
-        slots = price_lists.selectExpr(*DISTRICT, f"tax_id AS tax_id_{side}", f"offers.slot AS slots_{side}")
-        candidates = candidates.join(slots, [*DISTRICT, f"tax_id_{side}"])
-    n_shared, n_equal = F.col("n_shared"), F.col("n_equal")
+
+    def match_tile(stations: pa.Table) -> pa.Table:
+        tile = stations.sort_by("band")
+        found = np.fromiter(agreement.agreeing_stations(tile, min_shared, min_share), np.dtype((np.int64, 4)))
+        one, other, n_shared, n_equal = found.T
+        pairs = {"tax_id_a": tile["tax_id"].take(one), "tax_id_b": tile["tax_id"].take(other)}
+        place = {name: tile[name].take(one) for name in DISTRICT}
+        return pa.table({**place, **pairs, "n_shared": n_shared, "n_equal": n_equal})
+
+    tiles = with_tiles(keep(_price_lists(observations, min_shared)), DISTRICT, "tax_id", band_size)
+    ends = ("tax_id_a", "tax_id_b")
     return (
-        candidates.withColumn("n_shared", F.size(F.array_intersect("slots_a", "slots_b")).cast("bigint"))
-        .where((n_shared >= min_shared) & (n_equal * min_share.denominator >= n_shared * min_share.numerator))
-        .select(*DISTRICT, "tax_id_a", "tax_id_b", "n_shared", "n_equal", (n_equal / n_shared).alias("match_share"))
+        tiles.groupBy(*DISTRICT, *TILE)
+        .applyInArrow(match_tile, PAIR_SCHEMA)
+        .withColumns({"tax_id_a": F.least(*ends), "tax_id_b": F.greatest(*ends)})
+        .withColumn("match_share", F.col("n_equal") / F.col("n_shared"))
     )
 
 
@@ -61,3 +69,15 @@ def price_matching_rings(pairs: DataFrame) -> DataFrame:
         F.count("*").alias("ring_size"), F.expr("sum(n_partners) DIV 2").alias("ring_links")
     )
     return members.join(rings, "ring_id").select("tax_id", "ring_id", "ring_size", "ring_links", "n_partners")
+
+
+def _price_lists(observations: DataFrame, min_length: int) -> DataFrame:
+    """Per district and station, the product-weeks in which it has a price (``slots``) and those ``prices``."""
+    offer = F.struct(F.concat_ws(" ", "week", "product").alias("slots"), to_thousandths("sale_price").alias("prices"))
+    return (
+        latest_offers(in_districts(observations).repartition("tax_id"), [*DISTRICT, "product", "week"])
+        .groupBy(*DISTRICT, "tax_id")
+        .agg(F.collect_list(offer).alias("offers"))
+        .where(F.size("offers") >= min_length)
+        .select(*DISTRICT, "tax_id", company_of("tax_id").cast("int").alias("company"), "offers.slots", "offers.prices")
+    )

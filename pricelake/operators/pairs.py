@@ -1,39 +1,48 @@
-"""Matching rows that share an exact key, with hot keys spread over many tasks."""
+"""Matching the rows of a key with each other, with hot keys spread over many tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_SIDE = 1000
+TILE = ("low_band", "high_band")
 
 
-def match_on_key(rows: DataFrame, keys: Sequence[str], member: str, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Match the rows that agree in ``keys``: the keys, and the rest of both rows as structs ``a`` and ``b``.
+def with_tiles(rows: DataFrame, keys: Sequence[str], member: str, band_size: int) -> DataFrame:
+    """Deal each key's rows into bands of about ``band_size``, and repeat them for each tile of two bands.
 
-    ``member`` tells a key's rows apart and is smaller in ``a``. The keys are meant to be the evidence
-    of a match, such as an equal price in the same week, so that most rows find no partner and drop
-    out before the join. A key that many rows share is cut into tiles of about ``tile_side`` rows a
-    side, each joined on its own, so no task holds a whole key and no match is lost.
+    Any two rows of a key face each other in exactly one tile, and no tile is large however hot its key.
+    An ordinary key is a single tile, and a row that is alone in its key drops out.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where("_size > 1")
-    n_bands = F.ceil(F.col("_size") / tile_side)
-    band = F.pmod(F.xxhash64(member), n_bands)
-    content = F.struct(*(name for name in rows.columns if name not in keys))
-    partnered = rows.join(sizes, list(keys))
-    lower = partnered.select(
-        *keys, band.alias("_low"), F.explode(F.sequence(band, n_bands - 1)).alias("_high"), content.alias("_x")
-    )
-    upper = partnered.select(
-        *keys, F.explode(F.sequence(F.lit(0), band)).alias("_low"), band.alias("_high"), content.alias("_y")
+    n_bands = F.ceil(F.col("_size") / band_size)
+    return (
+        rows.join(sizes, list(keys))
+        .withColumn("band", F.pmod(F.xxhash64(member), n_bands))
+        .withColumn("_facing", F.explode(F.sequence(F.lit(0), n_bands - 1)))
+        .withColumns({"low_band": F.least("band", "_facing"), "high_band": F.greatest("band", "_facing")})
+        .drop("_size", "_facing")
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, *TILE)
     )
-    in_order = F.col("_x")[member] < F.col("_y")[member]
+
+
+def match_on_key(rows: DataFrame, keys: Sequence[str], member: str, band_size: int = 1000) -> DataFrame:
+    """Match the rows that agree in ``keys``: the keys, and the rest of both rows as structs ``a`` and ``b``.
+
+    ``member`` tells a key's rows apart and is smaller in ``a``. Use this where the matches are the
+    result itself, since there is one row for each.
+    """
+    tiles = with_tiles(rows, keys, member, band_size)
+    content = F.struct(*(name for name in rows.columns if name not in keys))
+    lower = tiles.where("band = low_band").select(*keys, *TILE, content.alias("lower"))
+    upper = tiles.where("band = high_band").select(*keys, *TILE, content.alias("upper"))
+    in_order = F.col("lower")[member] < F.col("upper")[member]
     return (
-        lower.join(upper, [*keys, "_low", "_high"])
-        .where((F.col("_low") < F.col("_high")) | in_order)
+        lower.join(upper, [*keys, *TILE])
+        .where((F.col("low_band") < F.col("high_band")) | in_order)
         .select(
             *keys,
-            F.when(in_order, F.col("_x")).otherwise(F.col("_y")).alias("a"),
-            F.when(in_order, F.col("_y")).otherwise(F.col("_x")).alias("b"),
+            F.when(in_order, F.col("lower")).otherwise(F.col("upper")).alias("a"),
+            F.when(in_order, F.col("upper")).otherwise(F.col("lower")).alias("b"),
         )
     )

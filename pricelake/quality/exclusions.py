@@ -22,8 +22,12 @@ def judge_versions(staged: DataFrame) -> DataFrame:
     """
     version = F.struct(*VERSION_COLUMNS)
     versions = staged.groupBy(*OBSERVATION_KEY, *VERSION_COLUMNS).agg(F.count("*").alias("n_rows"))
-    winners = versions.groupBy(*OBSERVATION_KEY).agg(F.max(F.struct(version.alias("version"), "n_rows")).alias("winner"))
-    n_winning = (has_valid_key() & (version == F.col("winner.version"))).cast("bigint")
+    contested = (
+        versions.groupBy(*OBSERVATION_KEY)
+        .agg(F.max(version).alias("winner"), (F.sum("n_rows") > F.max("n_rows")).alias("has_rivals"))
+        .where("has_rivals")
+    )
+    n_winning = (has_valid_key() & (version == F.coalesce("winner", version))).cast("bigint")
     loser_verdict = (
         F.when(~has_valid_tax_id(), "bad_tax_id").when(F.isnull("observed_on"), "bad_date").otherwise("superseded")
     )
@@ -32,7 +36,7 @@ def judge_versions(staged: DataFrame) -> DataFrame:
         _share(loser_verdict, F.col("n_rows") - n_winning),
     )
     return (
-        join_null_safe(versions, winners, OBSERVATION_KEY)
+        join_null_safe(versions, contested, OBSERVATION_KEY, "left")
         .select(*OBSERVATION_KEY, *VERSION_COLUMNS, F.inline(shares))
         .where("n_copies > 0")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricelake.marts.staging import stage_observations
 from pricelake.marts.validation import HIGHEST_PLAUSIBLE_PRICE, LOWEST_PLAUSIBLE_PRICE
 from pricelake.operators.aggregates import distinct_keys
+from pricelake.operators.joins import join_null_safe
 from pricelake.quality.checks import check_accepted_values, check_range, check_share
 from pricelake.schemas import OBSERVATION_KEY
 
@@ -28,14 +29,19 @@ def missing_required_values(bronze: DataFrame) -> DataFrame:
 def repeated_observations(staged: DataFrame) -> DataFrame:
     """The observations with several staged rows: in how many files, and at how many prices."""
     versions = staged.groupBy(*OBSERVATION_KEY, "source_file", "sale_price").agg(F.count("*").alias("n_copies"))
-    repeated = versions.groupBy(*OBSERVATION_KEY).agg(
-        F.sum("n_copies").alias("n_rows"),
-        F.count_distinct("source_file").alias("n_files"),
-        F.count_distinct("sale_price").alias("n_prices"),
-        F.min("sale_price").alias("min_price"),
-        F.max("sale_price").alias("max_price"),
+    totals = versions.groupBy(*OBSERVATION_KEY).agg(F.sum("n_copies").alias("n_rows"))
+    # Distinct counts are costly, so they are only taken for the few keys that repeat.
+    return (
+        join_null_safe(versions, totals.where("n_rows > 1").drop("n_rows"), OBSERVATION_KEY)
+        .groupBy(*OBSERVATION_KEY)
+        .agg(
+            F.sum("n_copies").alias("n_rows"),
+            F.count_distinct("source_file").alias("n_files"),
+            F.count_distinct("sale_price").alias("n_prices"),
+            F.min("sale_price").alias("min_price"),
+            F.max("sale_price").alias("max_price"),
+        )
     )
-    return repeated.where("n_rows > 1")
 
 
 def products_with_several_units(valid: DataFrame) -> DataFrame:

@@ -56,12 +56,16 @@ def keep(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` on the executors, partitioned as they are, for a ``with`` block. Lost parts are recomputed."""
+def cached(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors for a ``with`` block, partitioned and sorted by ``key``.
+
+    Joins and windows on the key then need no shuffle of them. The lineage stays, so lost parts are recomputed.
+    """
+    arranged = rows.repartition(key).sortWithinPartitions(key).persist()
     try:
-        yield rows.persist()
+        yield arranged
     finally:
-        rows.unpersist()
+        arranged.unpersist()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

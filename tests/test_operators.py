@@ -53,7 +53,7 @@ def test_continuous_median_is_exact_whatever_the_step(spark, step):
 
 def test_tiles_of_a_hot_key_give_every_match_exactly_once(spark):
     rows = [("hot", member) for member in range(90)] + [("two", 7), ("two", 3), ("alone", 1)]
-    matches = match_on_key(table(spark, rows, "key string, member int"), ["key"], "member", tile_side=8)
+    matches = match_on_key(table(spark, rows, "key string, member int"), ["key"], "member", band_size=8)
     expected = [(key, *pair) for key, members in grouped(rows).items() for pair in itertools.combinations(members, 2)]
     assert_same_rows(matches.select("key", "a.member", "b.member").toDF("key", "a", "b"), expected)
 
