@@ -9,22 +9,26 @@ from pricelake.functions.numbers import safe_ratio
 
 
 def dedup_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the greatest row of each key by the ``order`` columns; nulls lose, and null keys group.
+    """Keep each key's greatest row by ``order`` and then by its other columns. Nulls lose; null keys group.
 
-    Spark reduces every key to one row per task before the shuffle, so a key with any number of
-    copies costs no more than another. The leading hash lets both sorts run on an integer prefix.
-    Packing the keys keeps later filters from moving below the window, where they would evaluate
-    the keys' cleaning a second time and stop the branches of a plan from sharing this shuffle.
+    This is an aggregate, so every task reduces a key to one row before the shuffle and a key with any
+    number of copies costs no more than another. The leading hash lets its sorts compare integers.
     """
-    versions = Window.partitionBy(F.xxhash64(*keys), F.struct(*keys)).orderBy(*map(F.desc_nulls_last, order))
-    return rows.withColumn("_place", F.row_number().over(versions)).where("_place = 1").drop("_place")
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
+    winner = F.col("_winner")
+    # Tying the keys to the winner keeps later filters on them above the aggregate. Below it they would
+    # clean the keys a second time, and the branches of a plan could no longer share one scan and shuffle.
+    values = {name: F.when(winner.isNotNull(), F.col(name)) if name in keys else winner[name] for name in rows.columns}
+    return winners.select(*(value.alias(name) for name, value in values.items()))
 
 
 def latest_attributes(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], attributes: Sequence[str]
 ) -> DataFrame:
     """The attributes of each key's greatest row. Its nulls are not filled from older rows."""
-    return dedup_latest(rows, keys, order).select(*keys, *attributes)
+    needed = dict.fromkeys([*keys, *order, *attributes])
+    return dedup_latest(rows.select(*needed), keys, order).select(*keys, *attributes)
 
 
 def top_per_group(
