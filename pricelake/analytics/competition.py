@@ -10,18 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import month_start
+from pricelake.functions.keys import company_of
 from pricelake.functions.numbers import ratio
-from pricelake.operators.quantiles import from_thousandths, histogram, to_thousandths
+from pricelake.operators.quantiles import from_thousandths, group_quantiles, histogram, to_thousandths
 from pricelake.operators.windows import top_per_group
 from pricelake.schemas import CITY_MARKET, OBSERVATION_KEY
 
-COMPANY_DIGITS = 8
-
-
-def company_of(tax_id: Column | str) -> Column:
-    """The company that owns a station: the first digits of its tax id."""
-    return F.substring(tax_id, 1, COMPANY_DIGITS)
-
 
 def latest_offers(observations: DataFrame, market: Sequence[str]) -> DataFrame:
     """One price per station and market: that of its last visit there."""
@@ -89,6 +83,25 @@ def chain_vs_market(observations: DataFrame) -> DataFrame:
     )
 
 
+def market_concentration(observations: DataFrame) -> DataFrame:
+    """Per month, city and product: how few companies own the visited stations, beside how far prices spread.
+
+    ``hhi`` is the Herfindahl-Hirschman index of the companies' shares of stations; 1 is a monopoly.
+    """
+    keys = ["month", "state", "city", "product"]
+    monthly = observations.withColumn("month", month_start("observed_on"))
+    holdings = monthly.groupBy(*keys, company_of("tax_id")).agg(F.count_distinct("tax_id").alias("owned"))
+    owned, n_stations = F.col("owned"), F.sum("owned")
+    ownership = holdings.groupBy(*keys).agg(
+        n_stations.alias("n_stations"),
+        F.count("*").alias("n_companies"),
+        (F.sum(owned**2) / n_stations**2).alias("hhi"),
+        (F.max(owned) / n_stations).alias("largest_share"),
+    )
+    spread = ratio(F.col("p75_price") - F.col("p25_price"), "median_price").alias("relative_spread")
+    return ownership.join(group_quantiles(monthly, keys, "sale_price").select(*keys, "median_price", spread), keys)
+
+
 def _market_ends(rows: DataFrame) -> DataFrame:
     """Each market's size and total, and the prices beyond which only one company is left at either end."""
     levels = rows.groupBy(*CITY_MARKET, "sale_price").agg(

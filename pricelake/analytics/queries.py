@@ -41,6 +41,11 @@ def cheapest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return competition.cheapest_stations(market_observations(valid), station_dim(valid))
 
 
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated the ownership of each city's stations is, month by month, beside the spread of prices."""
+    return competition.market_concentration(Dataset(spark, data_dir).market_observations())
+
+
 def margin_by_brand_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median margins per region, brand and product."""
     data = Dataset(spark, data_dir)

@@ -41,7 +41,7 @@ QUERY_PACKAGES = (
 ARGUMENTS = {
     "--root": {"required": True, "type": Locations.under, "help": "the folder of the installation"},
     "--mode": {"required": True, "choices": ["real", "sample"], "help": "load downloads or offline samples"},
-    "--manifest": {"help": "CSV or Parquet list of sources: entry_no, source_name, kind, uri"},
+    "--manifest": {"help": "the list of sources, as YAML, CSV or Parquet"},
     "--states": {"help": "CSV or Parquet lookup: state, state_name, region (default: the states of Brazil)"},
     "--bronze": {"help": "read bronze from this table, path or glob instead of the installation's"},
     "--force": {"action": "store_true", "help": "do not skip files whose content is unchanged"},

@@ -1,13 +1,19 @@
-"""Surrogate keys."""
+"""Keys derived from other columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The text that stands for a null key part. Changing it would change keys already handed out.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
+COMPANY_DIGITS = 8
 
 
 def surrogate_key(*columns: str) -> Column:
     """The MD5 of the columns' values joined by ``-``: any job can derive it without a lookup."""
     parts = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_KEY_PART)) for name in columns)
     return F.md5(F.concat_ws("-", *parts))
+
+
+def company_of(tax_id: Column | str) -> Column:
+    """The company that owns a station: the first digits of its tax id."""
+    return F.substring(tax_id, 1, COMPANY_DIGITS)

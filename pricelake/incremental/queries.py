@@ -55,7 +55,7 @@ def station_dim_upsert(
 
 
 def _update(data: Dataset, view: View, out_dir: str | None, built_at: datetime) -> tuple[DataFrame, MaintainedTables]:
-    tables = MaintainedTables(data.spark, output_folder(data.spark, out_dir), [view])
+    tables = MaintainedTables(data.spark, f"{output_folder(data.spark, out_dir)}/merges/{view.name}", [view])
     earlier_rows, new_rows = data.bronze_around(built_at)
     tables.apply(earlier_rows)
     before = tables.read(view.name)

@@ -6,7 +6,7 @@ A mart is written as a table under ``out_dir``, replacing its earlier version, a
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.dataset import Dataset
-from pricelake.marts import dimensions, fact, staging, summary
+from pricelake.marts import dimensions, fact, staging, star, summary
 from pricelake.marts.dimensions import LOCALITY
 from pricelake.storage.table import save_table
 
@@ -59,5 +59,21 @@ def latest_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.latest_summary_rows(_summary(Dataset(spark, data_dir)))
 
 
+def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station with its locality key, its company and the size of that company."""
+    marts = _marts(Dataset(spark, data_dir))
+    return star.station_directory(marts["station_dim"], marts["locality_dim"])
+
+
+def regional_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price quartiles per region and product, from the fact and its dimensions."""
+    marts = _marts(Dataset(spark, data_dir))
+    return star.regional_price_report(marts["price_fact"], marts["locality_dim"], marts["product_dim"])
+
+
+def _marts(data: Dataset) -> dict[str, DataFrame]:
+    return star.derive_marts(data.validated(), data.states())
+
+
 def _summary(data: Dataset) -> DataFrame:
     return summary.weekly_summary(data.validated(LOCALITY), data.states())

@@ -1,10 +1,15 @@
-"""The marts as a whole."""
+"""The marts as a whole, and reports that join them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricelake.marts.dimensions import locality_dim, product_dim, station_dim
+from pricelake.functions.dates import month_start
+from pricelake.functions.keys import company_of
+from pricelake.marts.dimensions import LOCALITY, locality_dim, product_dim, station_dim
 from pricelake.marts.fact import price_fact
 from pricelake.marts.summary import weekly_summary
+from pricelake.operators.joins import attach_dimension_key, join_dimension
+from pricelake.operators.quantiles import group_quantiles
 
 
 def derive_marts(valid: DataFrame, states: DataFrame) -> dict[str, DataFrame]:
@@ -16,3 +21,20 @@ def derive_marts(valid: DataFrame, states: DataFrame) -> dict[str, DataFrame]:
         "price_fact": price_fact(valid),
         "weekly_summary": weekly_summary(valid, states),
     }
+
+
+def station_directory(stations: DataFrame, localities: DataFrame) -> DataFrame:
+    """The station dimension with each station's locality key, its company and how many stations that has."""
+    owned = attach_dimension_key(stations, localities, LOCALITY, "locality_id").withColumn("company", company_of("tax_id"))
+    companies = stations.groupBy(company_of("tax_id").alias("company")).agg(F.count("*").alias("company_stations"))
+    return owned.join(companies, "company").select(*owned.columns, "company_stations")
+
+
+def regional_price_report(fact: DataFrame, localities: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly quartiles per region and product, labelled with the category and unit that make them comparable.
+
+    Facts without a locality or a product have no row in those dimensions and are left out.
+    """
+    located = join_dimension(fact, localities, "locality_id", ["region"]).withColumn("month", month_start("observed_on"))
+    figures = group_quantiles(located, ["month", "region", "product"], "sale_price")
+    return join_dimension(figures, products, "product", ["category", "unit"])

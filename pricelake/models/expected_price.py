@@ -37,8 +37,8 @@ def expected_price_model(observations: DataFrame, sweeps: int = 2) -> DataFrame:
     with_premium = rows.withColumn("premium", F.lit(0.0))
     for _ in range(sweeps):
         levels = scratch.keep(_market_levels(_totals(with_premium, STATE_MARKET, "premium"), overall))
-        with_level = rows.join(levels, list(STATE_MARKET))
-        premiums = scratch.keep(_outlet_premiums(_totals(with_level, OUTLET, "level")))
+        outlets = scratch.keep(_totals(rows.join(levels, list(STATE_MARKET)), OUTLET, "level"))
+        premiums = scratch.keep(_outlet_premiums(outlets))
         with_premium = rows.join(premiums, list(OUTLET))
     expected = F.exp(F.col("level") + F.col("premium")).alias("expected_price")
     predicted = with_premium.join(levels, list(STATE_MARKET)).where(overall.isNotNull())

@@ -8,7 +8,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.analytics.competition import company_of, latest_offers
+from pricelake.analytics.competition import latest_offers
+from pricelake.functions.keys import company_of
 from pricelake.networks import agreement
 from pricelake.networks.districts import DISTRICT, in_districts
 from pricelake.operators.components import connected_components

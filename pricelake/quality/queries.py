@@ -13,7 +13,7 @@ from pricelake.marts.staging import stage_observations
 from pricelake.marts.star import derive_marts
 from pricelake.marts.validation import validated_observations
 from pricelake.operators.aggregates import distinct_keys
-from pricelake.quality import checks, exclusions, rules, suite
+from pricelake.quality import checks, exclusions, revisions, rules, suite
 from pricelake.storage.scratch import Scratch, keep
 from pricelake.storage.table import save_table
 
@@ -99,3 +99,23 @@ def quarantine_excluded_rows(spark: SparkSession, data_dir: str, out_dir: str |
 def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file, the period it covers and how many rows were kept, superseded or invalid."""
     return exclusions.file_quality_scorecard(Dataset(spark, data_dir).staged())
+
+
+def check_region_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that put a state in another region than most of its rows do."""
+    return rules.stray_region_codes(Dataset(spark, data_dir).staged())
+
+
+def price_typo_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The implausible prices that block publication, each with the correction that its market suggests."""
+    return rules.price_typo_repairs(Dataset(spark, data_dir).market_observations())
+
+
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file, how long after the visit its new observations were loaded."""
+    return revisions.reporting_lag(Dataset(spark, data_dir).staged())
+
+
+def summary_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of each weekly median, to tell how far a fresh figure may still move."""
+    return revisions.summary_vintages(Dataset(spark, data_dir).staged())

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.numbers import ratio
 from pricelake.marts.staging import stage_observations
-from pricelake.marts.validation import HIGHEST_PLAUSIBLE_PRICE, LOWEST_PLAUSIBLE_PRICE
+from pricelake.marts.validation import HIGHEST_PLAUSIBLE_PRICE, LOWEST_PLAUSIBLE_PRICE, has_plausible_price
 from pricelake.operators.aggregates import distinct_keys
 from pricelake.operators.joins import join_null_safe
+from pricelake.operators.quantiles import from_thousandths, group_median, to_thousandths
 from pricelake.quality.checks import check_accepted_values, check_range, check_share
-from pricelake.schemas import OBSERVATION_KEY
+from pricelake.schemas import OBSERVATION_KEY, STATE_MARKET
 
 REQUIRED_COLUMNS = ("state", "city", "product", "observed_on", "sale_price")
 # The fuels whose prices are collected.
@@ -68,6 +70,37 @@ def implausible_prices(observations: DataFrame) -> DataFrame:
     return outside.select("observation_id", "product", "observed_on", "sale_price")
 
 
+def price_typo_repairs(observations: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Each implausible price, with a ``suggested_price`` if a misplaced decimal comma explains it.
+
+    It does when shifting the comma brings the price within ``tolerance`` of its market's plausible median.
+    """
+    medians = group_median(observations.where(has_plausible_price()), STATE_MARKET, "sale_price")
+    shift = F.round(F.log10(ratio("median_price", "sale_price"))).cast("int")
+    up, down = (F.pow(F.lit(10), F.greatest(places, F.lit(0))) for places in (shift, -shift))
+    shifted = from_thousandths(to_thousandths("sale_price") * up / down)
+    explains = F.abs(ratio(shifted, "median_price") - 1) <= tolerance
+    return (
+        observations.where(~has_plausible_price())
+        .join(medians, list(STATE_MARKET), "left")
+        .select(*OBSERVATION_KEY, "source_file", "sale_price", "median_price")
+        .withColumn("suggested_price", F.when(explains & (shift != 0), shifted))
+    )
+
+
+def stray_region_codes(staged: DataFrame) -> DataFrame:
+    """Per file and state, the region codes that differ from the one most rows of that state carry."""
+    counts = staged.groupBy("source_file", "state", "region_code").agg(F.count("*").alias("n_rows")).dropna()
+    usual = (
+        counts.groupBy("state", "region_code")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .groupBy("state")
+        .agg(F.max(F.struct("n_rows", "region_code"))["region_code"].alias("usual_code"))
+    )
+    stray = counts.join(usual, "state").where("region_code != usual_code")
+    return stray.select("source_file", "state", "region_code", "usual_code", "n_rows")
+
+
 def negative_margin_share(valid: DataFrame) -> DataFrame:
     """How many observations with a purchase price sell below it. That happens, but it should be rare."""
     share = check_share(valid, F.col("has_margin"), F.col("is_negative_margin"))

@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Price rows compress to about ten bytes each, so Spark's smallest tasks would leave hundreds of thousands
+# of them to one core. These floors matter only for inputs too small to fill the cluster.
 RUNTIME_DEFAULTS = {
-    # Bronze compresses to about ten bytes a row, so Spark's smallest split of 4 MB would leave
-    # half a million rows of text cleaning to one core.
-    "spark.sql.files.openCostInBytes": "262144",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 STARTUP_DEFAULTS = {

@@ -10,7 +10,7 @@ from pricelake.storage.table import save_table
 
 
 def approx_weekly_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly median and quartiles per state and product, each within half a percent of its rank."""
+    """Weekly median and quartiles per state and product, with a guaranteed rank error."""
     return summaries.approx_weekly_quartiles(placed_observations(Dataset(spark, data_dir).validated(LOCALITY)))
 
 

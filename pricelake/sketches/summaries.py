@@ -13,7 +13,7 @@ HLL_PRECISION = 14
 FREQUENT_ITEMS_ERROR = 3.5
 
 
-def approx_weekly_quartiles(placed: DataFrame, rank_error: float = 0.005) -> DataFrame:
+def approx_weekly_quartiles(placed: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Exact counts and extremes, and quartiles within ``rank_error`` of their rank, per week, state and product."""
     quartiles = F.percentile_approx(to_thousandths("sale_price"), list(QUARTILES.values()), round(1 / rank_error))
     return placed.groupBy(*STATE_MARKET).agg(

@@ -32,6 +32,7 @@ def load_arrivals(spark: SparkSession, arrivals: DataFrame, locations: Locations
         if not (bronze.exists() and changed.isEmpty()):
             write_bronze(bronze, files, replaced)
         ledger.append(received.join(known, "arrival_id", "left_anti"))
+    ledger.compact_if_fragmented()
 
 
 def arrival_ledger(spark: SparkSession, locations: Locations) -> Table:

@@ -11,6 +11,9 @@ from pricelake.schemas import BRONZE_SCHEMA, COLUMN_OF_HEADER, LINEAGE_COLUMNS
 from pricelake.sources.csv_reader import read_records
 from pricelake.storage.table import Table
 
+# Portuguese names of the lineage columns, accepted in Parquet that was written elsewhere.
+LINEAGE_ALIASES = {"_arquivo_origem": "source_file", "_ingerido_em": "ingested_at"}
+
 
 def bronze_table(spark: SparkSession, location: str) -> Table:
     """The bronze table, whose rows are replaced file by file."""
@@ -26,7 +29,8 @@ def scan_bronze(spark: SparkSession, location: str) -> DataFrame:
     table = bronze_table(spark, location)
     if table.exists():
         return table.read()
-    return spark.read.option("mergeSchema", True).parquet(location).withColumnsRenamed(COLUMN_OF_HEADER)
+    files = spark.read.option("mergeSchema", True).parquet(location)
+    return files.withColumnsRenamed(COLUMN_OF_HEADER | LINEAGE_ALIASES)
 
 
 def bronze_version(spark: SparkSession, location: str) -> str | None:

@@ -1,8 +1,15 @@
 """Small hand-kept inputs: lookup tables and the manifest of sources."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.errors import PricelakeError
 from pricelake.schemas import MANIFEST_SCHEMA, STATES_SCHEMA
+from pricelake.storage.folders import Folder
+
+# Portuguese keys that a YAML manifest may use instead.
+MANIFEST_KEY_ALIASES = {"fontes": "sources", "nome": "name", "tipo": "kind", "url": "uri"}
 
 # Brazil's 27 federative units: code, name and region.
 BRAZILIAN_STATES = (
@@ -55,5 +62,23 @@ def load_states(spark: SparkSession, path: str | None = None) -> DataFrame:
 
 
 def load_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The list of sources to fetch: ``entry_no``, ``source_name``, ``kind`` and ``uri``."""
-    return load_lookup(spark, path, MANIFEST_SCHEMA)
+    """The list of sources to fetch: ``entry_no``, ``source_name``, ``kind`` and ``uri``.
+
+    It is a lookup with those columns, or a YAML file whose ``sources`` each have a ``name``, a ``uri``
+    and optionally a ``kind``. YAML needs the PyYAML package.
+    """
+    if not path.endswith((".yml", ".yaml")):
+        return load_lookup(spark, path, MANIFEST_SCHEMA)
+    try:
+        import yaml
+    except ImportError as error:
+        raise PricelakeError("Reading a YAML manifest needs the PyYAML package") from error
+    folder, name = posixpath.split(path)
+    document = _in_english(yaml.safe_load(Folder(spark, folder or ".").read_text(name)) or {})
+    sources = map(_in_english, document.get("sources") or [])
+    entries = [(number, str(entry["name"]), entry.get("kind"), entry["uri"]) for number, entry in enumerate(sources, 1)]
+    return spark.createDataFrame(entries, MANIFEST_SCHEMA)
+
+
+def _in_english(settings: dict) -> dict:
+    return {MANIFEST_KEY_ALIASES.get(key, key): value for key, value in settings.items()}

@@ -84,7 +84,7 @@ def test_merging_into_the_fact(spark, odd_dir, odd_sql, earlier_sql, tmp_path):
     ]
     assert {row[4] for row in expected} == {"insert", "update", "delete"}
     assert_same_rows(queries.incremental_fact_merge(spark, odd_dir, str(tmp_path)), expected)
-    assert_matches_sql(Table(spark, f"{tmp_path}/price_fact").read(), odd_sql, "price_fact")
+    assert_matches_sql(Table(spark, f"{tmp_path}/merges/price_fact/price_fact").read(), odd_sql, "price_fact")
 
 
 def test_updating_the_summary(spark, odd_dir, odd_sql, earlier_sql, tmp_path):
@@ -95,7 +95,7 @@ def test_updating_the_summary(spark, odd_dir, odd_sql, earlier_sql, tmp_path):
         if action != "unchanged"
     ]
     assert_same_rows(queries.incremental_weekly_summary(spark, odd_dir, str(tmp_path)), expected)
-    assert_matches_sql(Table(spark, f"{tmp_path}/weekly_summary").read(), odd_sql, "weekly_summary")
+    assert_matches_sql(Table(spark, f"{tmp_path}/merges/weekly_summary/weekly_summary").read(), odd_sql, "weekly_summary")
 
 
 def test_upserting_the_stations(spark, odd_dir, odd_sql, earlier_sql):
