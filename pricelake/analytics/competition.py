@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.dates import month_start
 from pricelake.functions.keys import company_of
 from pricelake.functions.numbers import ratio
+from pricelake.operators.joins import join_back
 from pricelake.operators.quantiles import from_thousandths, group_quantiles, histogram, to_thousandths
 from pricelake.operators.windows import top_per_group
 from pricelake.schemas import CITY_MARKET, OBSERVATION_KEY
@@ -33,7 +34,7 @@ def station_vs_local_market(observations: DataFrame) -> DataFrame:
         F.sum("frequency").over(market).alias("n_market"),
         (F.sum("frequency").over(market.orderBy("sale_price")) - F.col("frequency")).alias("n_cheaper"),
     )
-    return observations.join(price_levels, [*CITY_MARKET, "sale_price"]).select(
+    return join_back(observations, price_levels, [*CITY_MARKET, "sale_price"]).select(
         *OBSERVATION_KEY,
         "week",
         "state",
@@ -68,9 +69,9 @@ def chain_vs_market(observations: DataFrame) -> DataFrame:
     own = rows.groupBy(*CITY_MARKET, "company").agg(F.count("*").alias("n_own"), F.sum("sale_price").alias("own_total"))
     price, n_rivals = F.col("sale_price"), F.col("n_market") - F.col("n_own")
     rivals_mean = ratio(F.col("market_total") - F.col("own_total"), n_rivals)
+    chain_rows = join_back(rows, join_back(own, chains, ["company"], "left_semi"), [*CITY_MARKET, "company"])
     return (
-        rows.join(own.join(chains, "company", "left_semi"), [*CITY_MARKET, "company"])
-        .join(_market_ends(rows), list(CITY_MARKET))
+        join_back(chain_rows, _market_ends(rows), CITY_MARKET)
         .where(n_rivals > 0)
         .groupBy("company", month_start("observed_on").alias("month"), "product")
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.marts.summary import weekly_figures
 from pricelake.operators.aggregates import group_extremes
+from pricelake.operators.joins import join_back
 from pricelake.operators.windows import number_runs, top_per_group
 from pricelake.schemas import CITY_MARKET, OBSERVATION_KEY, STATE_MARKET
 
@@ -20,7 +21,7 @@ def with_outlier_side(observations: DataFrame, spreads: Decimal = FENCE_SPREADS)
     price, lower, upper = F.col("sale_price"), F.col("p25_price"), F.col("p75_price")
     reach = (upper - lower) * F.lit(spreads)
     side = F.when(price > upper + reach, "high").when(price < lower - reach, "low")
-    return observations.join(quartiles, list(STATE_MARKET)).withColumn("side", side)
+    return join_back(observations, quartiles, STATE_MARKET).withColumn("side", side)
 
 
 def price_outliers(observations: DataFrame) -> DataFrame:

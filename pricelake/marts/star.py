@@ -8,7 +8,7 @@ from pricelake.functions.keys import company_of
 from pricelake.marts.dimensions import LOCALITY, locality_dim, product_dim, station_dim
 from pricelake.marts.fact import price_fact
 from pricelake.marts.summary import weekly_summary
-from pricelake.operators.joins import attach_dimension_key, join_dimension
+from pricelake.operators.joins import attach_dimension_key, join_back, join_dimension
 from pricelake.operators.quantiles import group_quantiles
 
 
@@ -27,7 +27,7 @@ def station_directory(stations: DataFrame, localities: DataFrame) -> DataFrame:
     """The station dimension with each station's locality key, its company and how many stations that has."""
     owned = attach_dimension_key(stations, localities, LOCALITY, "locality_id").withColumn("company", company_of("tax_id"))
     companies = stations.groupBy(company_of("tax_id").alias("company")).agg(F.count("*").alias("company_stations"))
-    return owned.join(companies, "company").select(*owned.columns, "company_stations")
+    return join_back(owned, companies, ["company"])
 
 
 def regional_price_report(fact: DataFrame, localities: DataFrame, products: DataFrame) -> DataFrame:

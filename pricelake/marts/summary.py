@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.dates import week_start
 from pricelake.functions.numbers import ratio
 from pricelake.marts.dimensions import has_locality
-from pricelake.operators.joins import enrich_with_lookup
+from pricelake.operators.joins import enrich_with_lookup, join_back
 from pricelake.operators.quantiles import group_median, group_quantiles
 from pricelake.operators.windows import latest_rows, period_change
 from pricelake.schemas import CITY_MARKET, STATE_MARKET, STATE_SERIES
@@ -39,7 +39,7 @@ def with_relative_price(observations: DataFrame) -> DataFrame:
     """Add each market observation's price as a multiple of its state's median for that week and product."""
     medians = group_median(observations, STATE_MARKET, "sale_price")
     relative = ratio("sale_price", "median_price")
-    return observations.join(medians, list(STATE_MARKET)).withColumn("relative_price", relative).drop("median_price")
+    return join_back(observations, medians, STATE_MARKET).withColumn("relative_price", relative).drop("median_price")
 
 
 def with_median_change(figures: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelake.marts.dimensions import LOCALITY
 from pricelake.marts.validation import has_plausible_price
+from pricelake.operators.joins import join_back
 from pricelake.schemas import OBSERVATION_KEY, STATE_MARKET, STATE_SERIES, STATION_SERIES
 from pricelake.storage.scratch import Scratch
 
@@ -74,7 +75,7 @@ def _add_narrow_effect(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _add_wide_effect(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Refine ``fit`` within groups that may hold a large share of all stations, by an aggregate and a join."""
     effects = cells.groupBy(*keys).agg((F.sum(_residual()) / (F.sum("n") + PRIOR_ROWS)).alias("effect"))
-    return _refined(cells.join(effects, list(keys)), F.col("effect")).drop("effect")
+    return _refined(join_back(cells, effects, keys), F.col("effect")).drop("effect")
 
 
 def _residual() -> Column:

@@ -18,7 +18,7 @@ from pricelake.analytics.histories import with_previous_visit
 from pricelake.functions.text import is_filled
 from pricelake.marts.validation import TAX_ID_DIGITS
 from pricelake.networks.districts import DISTRICT, in_districts
-from pricelake.operators.joins import union_drifted
+from pricelake.operators.joins import join_back, union_drifted
 from pricelake.storage.scratch import Scratch, cached, keep
 
 FOLLOW_WITHIN_DAYS = 7
@@ -95,7 +95,7 @@ def _follow_links(moves: DataFrame) -> DataFrame:
 
 def _follow_counts(follows: DataFrame, members: DataFrame) -> DataFrame:
     following = follows.selectExpr("station", "times * hub_size AS n_follows")
-    followed = follows.groupBy("hub").agg(F.sum("times").alias("n_followed")).join(members, "hub").drop("hub")
+    followed = join_back(members, follows.groupBy("hub").agg(F.sum("times").alias("n_followed")), ["hub"])
     return (
         union_drifted([following, followed])
         .groupBy("station")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.keys import surrogate_key
 from pricelake.functions.text import digits_only, strip_accents
 from pricelake.operators.components import connected_components
+from pricelake.operators.joins import join_back
 from pricelake.storage.scratch import keep
 
 RECORD = ("tax_id", "station_name", "street", "street_number", "postcode", "city", "state")
@@ -64,7 +65,7 @@ def station_record_linkage(valid: DataFrame) -> DataFrame:
         F.count_distinct("tax_id").alias("n_tax_ids"),
         F.max(F.struct("last_observed_on", "tax_id"))["tax_id"].alias("current_tax_id"),
     )
-    return linked.join(sites, "site_id").select(*sightings.columns, *sites.columns)
+    return join_back(linked, sites, ["site_id"]).select(*sightings.columns, *sites.columns)
 
 
 def _normalised(records: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def _tenancies(records: DataFrame) -> DataFrame:
 def _links(tenancies: DataFrame) -> DataFrame:
     keys = tenancies.select("tenancy", F.explode(_match_keys()).alias("key"))
     first_holders = keys.groupBy("key").agg(F.min("tenancy").alias("partner"))
-    return keys.join(first_holders, "key").drop("key").unionByName(_handovers(tenancies))
+    return join_back(keys, first_holders, ["key"]).drop("key").unionByName(_handovers(tenancies))
 
 
 def _match_keys() -> Column:
@@ -158,7 +159,7 @@ def _handovers(tenancies: DataFrame) -> DataFrame:
     # The tenancies left fit into the calendar end to end, which bounds these windows.
     overlaps = F.col("since") <= F.lag("until").over(Window.partitionBy(*plot).orderBy("since"))
     return (
-        located.join(plots, plot)
+        join_back(located, plots, plot)
         .withColumn("overlaps", overlaps)
         .withColumn("n_overlaps", F.count_if("overlaps").over(Window.partitionBy(*plot)))
         .where("n_overlaps = 0")

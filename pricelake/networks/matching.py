@@ -13,6 +13,7 @@ from pricelake.functions.keys import company_of
 from pricelake.networks import agreement
 from pricelake.networks.districts import DISTRICT, in_districts
 from pricelake.operators.components import connected_components
+from pricelake.operators.joins import join_back
 from pricelake.operators.pairs import TILE, with_tiles
 from pricelake.operators.quantiles import to_thousandths
 from pricelake.storage.scratch import keep
@@ -69,7 +70,8 @@ def price_matching_rings(pairs: DataFrame) -> DataFrame:
     rings = members.groupBy("ring_id").agg(
         F.count("*").alias("ring_size"), F.expr("sum(n_partners) DIV 2").alias("ring_links")
     )
-    return members.join(rings, "ring_id").select("tax_id", "ring_id", "ring_size", "ring_links", "n_partners")
+    in_rings = join_back(members, rings, ["ring_id"])
+    return in_rings.select("tax_id", "ring_id", "ring_size", "ring_links", "n_partners")
 
 
 def _price_lists(observations: DataFrame, min_length: int) -> DataFrame:

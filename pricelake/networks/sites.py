@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.text import is_filled
 from pricelake.operators.components import connected_components
+from pricelake.operators.joins import join_back
 from pricelake.storage.scratch import keep
 
 ADDRESS = ("state", "city", "street", "street_number")
@@ -19,16 +20,14 @@ def station_site_groups(valid: DataFrame) -> DataFrame:
     address = F.when(is_complete, F.struct("state", "city", F.upper("street").alias("street"), "street_number"))
     sightings = keep(valid.select("tax_id", address.alias("address")).distinct())
     # Linking each tenant to the address's smallest tax id connects them all with one link apiece.
-    anchors = sightings.groupBy("address").agg(F.min("tax_id").alias("anchor"))
-    links = sightings.join(anchors, "address")
-    stations = sightings.groupBy("tax_id").agg(F.count("address").alias("n_addresses"))
-    return with_station_group(stations, links, "tax_id", "anchor").select("tax_id", "group_id", "group_size", "n_addresses")
-
-
-def with_station_group(stations: DataFrame, links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Add ``group_id``, the smallest tax id reachable through links, and ``group_size``. Unlinked stations are alone."""
-    components = connected_components(links, one_end, other_end).toDF("tax_id", "group_id")
+    anchors = sightings.where("address IS NOT NULL").groupBy("address").agg(F.min("tax_id").alias("anchor"))
+    links = join_back(sightings, anchors, ["address"])
+    components = connected_components(links, "tax_id", "anchor").toDF("tax_id", "group_id")
     sizes = components.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return stations.join(components.join(sizes, "group_id"), "tax_id", "left").withColumns(
-        {"group_id": F.coalesce("group_id", "tax_id"), "group_size": F.coalesce("group_size", F.lit(1))}
+    stations = sightings.groupBy("tax_id").agg(F.count("address").alias("n_addresses"))
+    return stations.join(join_back(components, sizes, ["group_id"]), "tax_id", "left").select(
+        "tax_id",
+        F.coalesce("group_id", "tax_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        "n_addresses",
     )

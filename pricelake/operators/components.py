@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.joins import join_back
 from pricelake.storage.scratch import Scratch, keep
 
 
@@ -23,18 +24,21 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
-    smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    handed_on = edges.join(smallest, F.col("low") == F.col("node"), "left")
+    handed_on = join_back(edges, _smallest_neighbours(edges).toDF("low", "smallest"), ["low"], "left")
     return handed_on.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    relinked = edges.join(smallest, "high").select(F.explode(F.array("high", "low")), "smallest").toDF("high", "low")
+    neighbourhoods = join_back(edges, _smallest_neighbours(edges), ["high"])
+    relinked = neighbourhoods.select(F.explode(F.array("high", "low")), "smallest").toDF("high", "low")
     return relinked.where("high != low").distinct()
 
 
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node is either a centre or has its only link to one."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_leaf", "node"))

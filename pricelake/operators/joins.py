@@ -46,6 +46,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def join_back(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give each row the ``figures`` aggregated for its key, without a hot key ending up in one task.
+
+    A plain join would reuse the aggregate's partitioning, and Spark only splits skewed partitions
+    between two shuffles. Null-safe keys make it shuffle the finished figures, so it also learns their
+    true size and broadcasts them when that allows.
+    """
+    return join_null_safe(rows, figures, keys, how)
+
+
 def within(rows: DataFrame, scope: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``scope`` in all of its columns."""
     return join_null_safe(rows, scope, scope.columns, "left_semi")

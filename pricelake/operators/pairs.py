@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.joins import join_back
+
 TILE = ("low_band", "high_band")
 
 
@@ -17,7 +19,7 @@ def with_tiles(rows: DataFrame, keys: Sequence[str], member: str, band_size: int
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where("_size > 1")
     n_bands = F.ceil(F.col("_size") / band_size)
     return (
-        rows.join(sizes, list(keys))
+        join_back(rows, sizes, keys)
         .withColumn("band", F.pmod(F.xxhash64(member), n_bands))
         .withColumn("_facing", F.explode(F.sequence(F.lit(0), n_bands - 1)))
         .withColumns({"low_band": F.least("band", "_facing"), "high_band": F.greatest("band", "_facing")})

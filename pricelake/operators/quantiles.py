@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.joins import join_null_safe
+from pricelake.operators.joins import join_back
 from pricelake.schemas import PRICE_TYPE
 
 QUARTILES = {"p25_price": 0.25, "median_price": 0.5, "p75_price": 0.75}
@@ -75,7 +75,7 @@ def continuous_median(counts: DataFrame, keys: Sequence[str], value: str, step:
     )
     below_in_step = F.sum("frequency").over(Window.partitionBy(*keys, "_step").orderBy(value)) - F.col("frequency")
     return (
-        join_null_safe(stepped, middle_steps, [*keys, "_step"])
+        join_back(stepped, middle_steps, [*keys, "_step"])
         .withColumn("_below", F.col("_below") + below_in_step)
         .where(_holds_middle_rank())
         .groupBy(*keys)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.marts.validation import has_valid_key, has_valid_price, has_valid_tax_id, version_order
-from pricelake.operators.joins import join_null_safe
+from pricelake.operators.joins import join_back
 from pricelake.quality.checks import warn_above
 from pricelake.schemas import OBSERVATION_KEY
 
@@ -36,7 +36,7 @@ def judge_versions(staged: DataFrame) -> DataFrame:
         _share(loser_verdict, F.col("n_rows") - n_winning),
     )
     return (
-        join_null_safe(versions, contested, OBSERVATION_KEY, "left")
+        join_back(versions, contested, OBSERVATION_KEY, "left")
         .select(*OBSERVATION_KEY, *VERSION_COLUMNS, F.inline(shares))
         .where("n_copies > 0")
     )

@@ -7,10 +7,11 @@ from pricelake.functions.numbers import ratio
 from pricelake.marts.staging import stage_observations
 from pricelake.marts.validation import HIGHEST_PLAUSIBLE_PRICE, LOWEST_PLAUSIBLE_PRICE, has_plausible_price
 from pricelake.operators.aggregates import distinct_keys
-from pricelake.operators.joins import join_null_safe
+from pricelake.operators.joins import join_back
 from pricelake.operators.quantiles import from_thousandths, group_median, to_thousandths
 from pricelake.quality.checks import check_accepted_values, check_range, check_share
 from pricelake.schemas import OBSERVATION_KEY, STATE_MARKET
+from pricelake.storage.scratch import keep
 
 REQUIRED_COLUMNS = ("state", "city", "product", "observed_on", "sale_price")
 # The fuels whose prices are collected.
@@ -34,7 +35,7 @@ def repeated_observations(staged: DataFrame) -> DataFrame:
     totals = versions.groupBy(*OBSERVATION_KEY).agg(F.sum("n_copies").alias("n_rows"))
     # Distinct counts are costly, so they are only taken for the few keys that repeat.
     return (
-        join_null_safe(versions, totals.where("n_rows > 1").drop("n_rows"), OBSERVATION_KEY)
+        join_back(versions, totals.where("n_rows > 1").drop("n_rows"), OBSERVATION_KEY)
         .groupBy(*OBSERVATION_KEY)
         .agg(
             F.sum("n_copies").alias("n_rows"),
@@ -81,8 +82,7 @@ def price_typo_repairs(observations: DataFrame, tolerance: float = 0.25) -> Data
     shifted = from_thousandths(to_thousandths("sale_price") * up / down)
     explains = F.abs(ratio(shifted, "median_price") - 1) <= tolerance
     return (
-        observations.where(~has_plausible_price())
-        .join(medians, list(STATE_MARKET), "left")
+        join_back(observations.where(~has_plausible_price()), medians, STATE_MARKET, "left")
         .select(*OBSERVATION_KEY, "source_file", "sale_price", "median_price")
         .withColumn("suggested_price", F.when(explains & (shift != 0), shifted))
     )
@@ -90,14 +90,14 @@ def price_typo_repairs(observations: DataFrame, tolerance: float = 0.25) -> Data
 
 def stray_region_codes(staged: DataFrame) -> DataFrame:
     """Per file and state, the region codes that differ from the one most rows of that state carry."""
-    counts = staged.groupBy("source_file", "state", "region_code").agg(F.count("*").alias("n_rows")).dropna()
+    counts = keep(staged.groupBy("source_file", "state", "region_code").agg(F.count("*").alias("n_rows"))).dropna()
     usual = (
         counts.groupBy("state", "region_code")
         .agg(F.sum("n_rows").alias("n_rows"))
         .groupBy("state")
         .agg(F.max(F.struct("n_rows", "region_code"))["region_code"].alias("usual_code"))
     )
-    stray = counts.join(usual, "state").where("region_code != usual_code")
+    stray = join_back(counts, usual, ["state"]).where("region_code != usual_code")
     return stray.select("source_file", "state", "region_code", "usual_code", "n_rows")
 
 

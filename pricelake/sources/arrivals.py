@@ -4,10 +4,12 @@ The ledger keeps the hash of every arrival. Which one is in force follows from t
 neither the order of delivery, nor the batching, nor a repeated batch can change the resulting bronze.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.locations import Locations
+from pricelake.operators.joins import join_back
+from pricelake.operators.windows import top_per_group
 from pricelake.sources import fileio
 from pricelake.sources.bronze import bronze_table, write_bronze
 from pricelake.sources.files import fingerprint_files, is_loadable, map_files
@@ -24,14 +26,16 @@ def load_arrivals(spark: SparkSession, arrivals: DataFrame, locations: Locations
     with Scratch(spark) as scratch:
         received = scratch.keep(_archive(arrivals.where(is_loadable()), f"{locations.arrivals}/files"))
         known = ledger.read_or_empty(received.schema).join(received, "file_name", "left_semi")
-        in_force = arrivals_in_force(known.unionByName(received))
-        changed = scratch.keep(in_force.join(arrivals_in_force(known), "arrival_id", "left_anti"))
+        new = received.join(known, "arrival_id", "left_anti")
+        history = known.unionByName(new)
+        taking_effect = arrivals_in_force(history).join(arrivals_in_force(known), "arrival_id", "left_anti")
+        changed = scratch.keep(history.join(taking_effect, "arrival_id", "left_semi"))
         files = changed.withColumnsRenamed({"file_name": "source_file", "arrived_at": "ingested_at"})
         replaced = files.join(known, F.col("source_file") == F.col("file_name"), "left_semi").select("source_file")
         bronze = bronze_table(spark, locations.bronze)
         if not (bronze.exists() and changed.isEmpty()):
             write_bronze(bronze, files, replaced)
-        ledger.append(received.join(known, "arrival_id", "left_anti"))
+        ledger.append(new)
     ledger.compact_if_fragmented()
 
 
@@ -41,16 +45,19 @@ def arrival_ledger(spark: SparkSession, locations: Locations) -> Table:
 
 
 def arrivals_in_force(history: DataFrame) -> DataFrame:
-    """For each name, the last arrival that changed its content. Identical deliveries after it do not count."""
-    deliveries = Window.partitionBy("file_name")
-    order = F.struct(*ARRIVAL_ORDER)
-    changes_content = ~F.lag("sha256").over(deliveries.orderBy(order)).eqNullSafe(F.col("sha256"))
+    """For each name, the id of the last arrival that changed its content.
+
+    That is the first arrival after the name's second-latest content was last delivered. Aggregates
+    find it without sorting the whole history of a name.
+    """
+    moment = F.struct(*ARRIVAL_ORDER)
+    contents = history.groupBy("file_name", "sha256").agg(F.max(moment).alias("replaced_after"))
+    outgoing = top_per_group(contents, ["file_name"], [F.desc("replaced_after")], 2, "recency").where("recency = 2")
     return (
-        history.withColumn("changes_content", changes_content)
-        .where("changes_content")
-        .withColumn("is_last", order == F.max(order).over(deliveries))
-        .where("is_last")
-        .select(*history.columns)
+        join_back(history, outgoing.select("file_name", "replaced_after"), ["file_name"], "left")
+        .where(F.isnull("replaced_after") | (moment > F.col("replaced_after")))
+        .groupBy("file_name")
+        .agg(F.min_by("arrival_id", moment).alias("arrival_id"))
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricelake.errors import NoInputError
+from pricelake.operators.joins import join_back
 from pricelake.sources import fileio
 from pricelake.storage.folders import Folder
 
@@ -89,8 +90,8 @@ def fingerprint_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataF
 def file_inventory(fingerprints: DataFrame) -> DataFrame:
     """Size, hash and encoding of each file, and which file it is a copy of, if any."""
     files = fingerprints.select("file_name", "n_bytes", "sha256", "encoding", "has_bom")
-    originals = files.groupBy("sha256").agg(F.min("file_name").alias("original"))
-    return files.join(originals, "sha256").select(*files.columns, F.nullif("original", "file_name").alias("copy_of"))
+    originals = files.groupBy("sha256").agg(F.min("file_name").alias("copy_of"))
+    return join_back(files, originals, ["sha256"]).withColumn("copy_of", F.nullif("copy_of", "file_name"))
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -18,7 +18,7 @@ from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 @pytest.fixture
 def locations(tmp_path):
-    return Locations.under(str(tmp_path))
+    return Locations.under(f"{tmp_path}/preços 100%20+")
 
 
 def records(count):

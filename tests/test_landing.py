@@ -10,6 +10,7 @@ from pricelake.errors import NoInputError
 from pricelake.schemas import MANIFEST_SCHEMA, PORTAL_SCHEMA
 from pricelake.sources import fileio, queries
 from pricelake.sources.landing import land_sources
+from pricelake.sources.lookups import load_manifest
 from tests import brute_force
 from tests.builders import files_in, put_files, table, zip_bytes
 from tests.comparing import assert_same_rows, rows_of
@@ -83,6 +84,13 @@ def test_refused_and_broken_downloads_leave_no_file(monkeypatch, tmp_path):
     assert files_in(tmp_path) == {"whole": b"content"}
 
 
+def test_a_yaml_manifest_is_numbered_in_order(spark, tmp_path):
+    pytest.importorskip("yaml")
+    text = "sources:\n  - {name: 2024, kind: zip, uri: /a.zip}\n  - {nome: b, url: /b.csv}\n"
+    manifest = load_manifest(spark, f"{put_files(tmp_path, {'sources.yml': text.encode()})}/sources.yml")
+    assert rows_of(manifest) == [(1, "2024", "zip", "/a.zip"), (2, "b", None, "/b.csv")]
+
+
 def test_landing_the_dataset(spark, odd_dir, tmp_path):
     expected, folder = brute_force.land(odd_dir)
     assert_same_rows(queries.land_sources(spark, odd_dir, str(tmp_path)), expected)

@@ -32,6 +32,18 @@ def test_pairs_qualify_exactly_at_their_thresholds(spark):
     ]
 
 
+def test_tiles_of_a_crowded_district_find_the_same_pairs_as_comparing_all(spark, small_dir):
+    rng = random.Random(10)
+    rows = [
+        visit(on=7 * week, price=5 + n % 3 + (rng.random() < 0.1), product=product, tax_id=tax_id(n // 4, n))
+        for n in range(40)
+        for product in ("GASOLINA", "ETANOL")
+        for week in rng.sample(range(20), 15)
+    ]
+    pairs = price_matching_pairs(market(spark, rows), band_size=6)
+    assert assert_matches_sql(pairs, brute_force.connect_to_rows(small_dir, rows), "price_matching_pairs") > 50
+
+
 def test_hubs_in_a_crowded_district_give_the_scores_of_direct_links(spark, small_dir, monkeypatch):
     monkeypatch.setattr(leaders, "STATIONS_PER_SPREAD_HUB", 7)
     rng = random.Random(7)
