@@ -33,7 +33,10 @@ def rebranding_price_effect(observations: DataFrame, brand_history: DataFrame, d
     """A station's price relative to its state's median in the ``days`` before and after each change of brand."""
     old_brand = F.lag("brand").over(Window.partitionBy("tax_id").orderBy("version_no"))
     switches = brand_history.select(
-        "tax_id", F.col("valid_from").alias("switched_on"), old_brand.alias("old_brand"), F.col("brand").alias("new_brand")
+        "tax_id",
+        F.col("valid_from").alias("switched_on"),
+        old_brand.alias("old_brand"),
+        F.col("brand").alias("new_brand"),
     ).where(F.col("old_brand").isNotNull())
 
     # Joining on spans of the calendar keeps a switch from meeting the station's whole history.

@@ -116,7 +116,8 @@ def _market_ends(rows: DataFrame) -> DataFrame:
         return F.when(F.min("first_company").over(so_far) != F.max("last_company").over(so_far), F.col("sale_price"))
 
     return (
-        levels.withColumns({"from_below": contested(F.asc("sale_price")), "from_above": contested(F.desc("sale_price"))})
+        levels.withColumn("from_below", contested(F.asc("sale_price")))
+        .withColumn("from_above", contested(F.desc("sale_price")))
         .groupBy(*CITY_MARKET)
         .agg(
             F.sum("frequency").alias("n_market"),

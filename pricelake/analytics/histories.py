@@ -19,8 +19,9 @@ JUMP_SHARE = Decimal("0.1")
 def with_previous_visit(valid: DataFrame) -> DataFrame:
     """Add ``previous_on`` and ``previous_price`` to the observations that name a product."""
     timeline = Window.partitionBy(*STATION_SERIES).orderBy("observed_on")
-    previous = {"previous_on": F.lag("observed_on").over(timeline), "previous_price": F.lag("sale_price").over(timeline)}
-    return valid.where(F.col("product").isNotNull()).withColumns(previous)
+    return valid.where(F.col("product").isNotNull()).withColumns(
+        {"previous_on": F.lag("observed_on").over(timeline), "previous_price": F.lag("sale_price").over(timeline)}
+    )
 
 
 def latest_prices(valid: DataFrame) -> DataFrame:

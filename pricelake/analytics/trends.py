@@ -39,12 +39,13 @@ def state_price_ranking(observations: DataFrame) -> DataFrame:
     nation = ["week", "product"]
     counts = histogram(observations, STATE_MARKET, "sale_price")
     national = describe_histogram(merge_histograms(counts, nation, "sale_price"), nation, "sale_price")
+    dearest_first = Window.partitionBy(*nation).orderBy(F.desc("median_price"))
     return (
         describe_histogram(counts, STATE_MARKET, "sale_price")
         .join(national.select(*nation, F.col("median_price").alias("national_median")), nation)
         .select(*STATE_MARKET, "median_price", "national_median")
         .withColumn("price_gap", F.col("median_price") - F.col("national_median"))
-        .withColumn("price_rank", F.rank().over(Window.partitionBy(*nation).orderBy(F.desc("median_price"))).cast("bigint"))
+        .withColumn("price_rank", F.rank().over(dearest_first).cast("bigint"))
         .withColumn("previous_rank", F.lag("price_rank").over(_timeline()))
     )
 

@@ -15,6 +15,12 @@ WITH daily AS (
     FROM islands
     GROUP BY tax_id, brand, island
 )
-SELECT tax_id, row_number() OVER story AS version_no, brand, valid_from, lead(valid_from) OVER story AS valid_to, n_dates
+SELECT
+    tax_id,
+    row_number() OVER story AS version_no,
+    brand,
+    valid_from,
+    lead(valid_from) OVER story AS valid_to,
+    n_dates
 FROM periods
 WINDOW story AS (PARTITION BY tax_id ORDER BY valid_from)

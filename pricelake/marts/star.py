@@ -25,9 +25,9 @@ def derive_marts(valid: DataFrame, states: DataFrame) -> dict[str, DataFrame]:
 
 def station_directory(stations: DataFrame, localities: DataFrame) -> DataFrame:
     """The station dimension with each station's locality key, its company and how many stations that has."""
-    owned = attach_dimension_key(stations, localities, LOCALITY, "locality_id").withColumn("company", company_of("tax_id"))
+    located = attach_dimension_key(stations, localities, LOCALITY, "locality_id")
     companies = stations.groupBy(company_of("tax_id").alias("company")).agg(F.count("*").alias("company_stations"))
-    return join_back(owned, companies, ["company"])
+    return join_back(located.withColumn("company", company_of("tax_id")), companies, ["company"])
 
 
 def regional_price_report(fact: DataFrame, localities: DataFrame, products: DataFrame) -> DataFrame:
@@ -35,6 +35,7 @@ def regional_price_report(fact: DataFrame, localities: DataFrame, products: Data
 
     Facts without a locality or a product have no row in those dimensions and are left out.
     """
-    located = join_dimension(fact, localities, "locality_id", ["region"]).withColumn("month", month_start("observed_on"))
-    figures = group_quantiles(located, ["month", "region", "product"], "sale_price")
+    located = join_dimension(fact, localities, "locality_id", ["region"])
+    monthly = located.withColumn("month", month_start("observed_on"))
+    figures = group_quantiles(monthly, ["month", "region", "product"], "sale_price")
     return join_dimension(figures, products, "product", ["category", "unit"])

@@ -22,22 +22,13 @@ def price_regime_changes(figures: DataFrame, min_weeks: int = 6, min_shift: floa
     ``level_change`` compares its level with the previous regime's. ``onset`` is ``step`` if the price
     jumped by ``min_shift`` right at the boundary, and ``drift`` if it got there gradually.
     """
-
-    def label(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("week")
-        regime_no, is_spike = segmentation.split_into_levels(
-            np.log(series["price"].to_numpy()), series["n_observations"].to_numpy(), min_weeks, min_shift
-        )
-        return series.assign(regime_no=regime_no, is_spike=is_spike)
-
-    weeks = figures.select(*STATE_MARKET, "n_observations", F.col("median_price").cast("double").alias("price"))
-    # A series has one row per week, so the calendar bounds what a task holds.
-    labelled = weeks.groupBy(*STATE_SERIES).applyInPandas(label, f"{weeks.schema.toDDL()}, regime_no bigint, is_spike boolean")
     calm_price = F.when(~F.col("is_spike"), F.col("price"))
     timeline = Window.partitionBy(*STATE_SERIES).orderBy("week")
-    after, before = (F.avg(calm_price).over(timeline.rowsBetween(*span)) for span in ((0, EDGE_WEEKS - 1), (-EDGE_WEEKS, -1)))
+    just_before = F.avg(calm_price).over(timeline.rowsBetween(-EDGE_WEEKS, -1))
+    just_after = F.avg(calm_price).over(timeline.rowsBetween(0, EDGE_WEEKS - 1))
     regimes = (
-        labelled.withColumn("jump", after / before - 1)
+        _label_weeks(figures, min_weeks, min_shift)
+        .withColumn("jump", just_after / just_before - 1)
         .groupBy(*STATE_SERIES, "regime_no")
         .agg(
             F.min("week").alias("first_week"),
@@ -51,3 +42,18 @@ def price_regime_changes(figures: DataFrame, min_weeks: int = 6, min_shift: floa
     previous_level = F.lag("level_price").over(Window.partitionBy(*STATE_SERIES).orderBy("regime_no"))
     onset = F.when(F.abs("jump") >= min_shift, "step").when(F.col("regime_no") > 1, "drift")
     return regimes.withColumns({"level_change": F.col("level_price") / previous_level - 1, "onset": onset}).drop("jump")
+
+
+def _label_weeks(figures: DataFrame, min_weeks: int, min_shift: float) -> DataFrame:
+    """Add ``regime_no`` and ``is_spike``. A series has one row per week, so the calendar bounds each group."""
+
+    def label(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("week")
+        regime_no, is_spike = segmentation.split_into_levels(
+            np.log(series["price"].to_numpy()), series["n_observations"].to_numpy(), min_weeks, min_shift
+        )
+        return series.assign(regime_no=regime_no, is_spike=is_spike)
+
+    weeks = figures.select(*STATE_MARKET, "n_observations", F.col("median_price").cast("double").alias("price"))
+    schema = f"{weeks.schema.toDDL()}, regime_no bigint, is_spike boolean"
+    return weeks.groupBy(*STATE_SERIES).applyInPandas(label, schema)

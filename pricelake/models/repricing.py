@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelake.analytics.histories import with_previous_visit
 from pricelake.models.linear import feature_vector, linear_score
+from pricelake.operators.aggregates import conditional_counts
 from pricelake.operators.quantiles import to_thousandths
 from pricelake.schemas import OBSERVATION_KEY
 from pricelake.storage.scratch import keep
@@ -26,7 +27,8 @@ def price_change_probability(valid: DataFrame, test_from: date) -> DataFrame:
     else:
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
         scored, log_odds = cases.where(~is_training), linear_score(model, FEATURES)
-    return scored.select(*OBSERVATION_KEY, "previous_on", "changed", (1 / (1 + F.exp(-log_odds))).alias("change_probability"))
+    probability = 1 / (1 + F.exp(-log_odds))
+    return scored.select(*OBSERVATION_KEY, "previous_on", "changed", probability.alias("change_probability"))
 
 
 def _cases(valid: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def _cases(valid: DataFrame) -> DataFrame:
             (to_thousandths("previous_price") % 100 >= 90).cast("double").alias("ends_in_nine"),
         )
     )
-    days = cases.groupBy("product", "observed_on").agg(F.count_if("changed").alias("n_changed"), F.count("*").alias("n"))
+    days = conditional_counts(cases, {"n_changed": F.col("changed"), "n": F.lit(True)}, ["product", "observed_on"])
     recent = _earlier_days(["product"], -MARKET_MEMORY_DAYS)
     unrest = _log_odds(F.sum("n_changed").over(recent), F.sum("n").over(recent))
     market = days.select("product", "observed_on", F.coalesce(unrest, F.lit(0.0)).alias("market_unrest"))

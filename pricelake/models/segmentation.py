@@ -9,14 +9,17 @@ SPIKE_SIGMAS = 4
 DIFFERENCE_TO_SIGMA = 1.4826 / 2**0.5
 
 
-def split_into_levels(values: np.ndarray, support: np.ndarray, min_length: int, min_shift: float) -> tuple[np.ndarray, np.ndarray]:
+def split_into_levels(
+    values: np.ndarray, support: np.ndarray, min_length: int, min_shift: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Each value's regime, counted from 1, and whether it is a spike. ``support`` weighs the values.
 
     A running median cannot follow anything shorter than ``min_length`` but keeps steps sharp, so what
     strays far from it is a spike and is replaced. The rest is cut by optimal partitioning (Jackson et
     al., 2005), where a cut must gain more than noise would, and as much as a shift of ``min_shift``.
     """
-    noise = max(NOISE_FLOOR, DIFFERENCE_TO_SIGMA * np.median(np.abs(np.diff(values)))) if len(values) > 1 else NOISE_FLOOR
+    usual_difference = np.median(np.abs(np.diff(values))) if len(values) > 1 else 0.0
+    noise = max(NOISE_FLOOR, DIFFERENCE_TO_SIGMA * usual_difference)
     windows = sliding_window_view(np.pad(values, min_length - 1, constant_values=np.nan), 2 * min_length - 1)
     steady = np.nanmedian(windows, axis=1)
     is_spike = np.abs(values - steady) > max(SPIKE_SIGMAS * noise, min_shift)

@@ -38,7 +38,8 @@ def agreeing_stations(tile: pa.Table, min_shared: int, min_share: Fraction) -> I
             is_shared = np.isin(slots[_ranges(starts[others], sizes[others])], slots[own], kind="table")
             n_shared = np.add.reduceat(is_shared, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
             agrees = (n_shared >= min_shared) & (hits[others] * min_share.denominator >= n_shared * min_share.numerator)
-            yield from ((station, other, shared, hits[other]) for other, shared in zip(others[agrees], n_shared[agrees]))
+            for other, shared in zip(others[agrees], n_shared[agrees]):
+                yield station, other, shared, hits[other]
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -88,27 +88,31 @@ def _completed(records: DataFrame) -> DataFrame:
     """Fill a missing street or number with the one that the same tax id shows most under like circumstances."""
 
     def usual(column: str, *given: str) -> Column:
-        evidence = F.when(F.col(column).isNotNull(), F.struct("n_observations", column))
-        value = F.max(evidence).over(Window.partitionBy("tax_id", *given))[column]
+        value = _best_supported(column).over(Window.partitionBy("tax_id", *given))[column]
         return F.when(F.concat("tax_id", *given).isNotNull(), value)
 
-    road = F.coalesce("road", usual("road", "zip"), usual("road", "number"), usual("road"))
-    return records.repartition("tax_id").withColumn("road", road).withColumn("number", F.coalesce("number", usual("number", "road")))
+    return (
+        records.repartition("tax_id")
+        .withColumn("road", F.coalesce("road", usual("road", "zip"), usual("road", "number"), usual("road")))
+        .withColumn("number", F.coalesce("number", usual("number", "road")))
+    )
 
 
 def _tenancies(records: DataFrame) -> DataFrame:
-    def commonest(column: str) -> Column:
-        return F.max(F.when(F.col(column).isNotNull(), F.struct("n_observations", column)))[column].alias(column)
-
     return keep(
         records.groupBy("tenancy", "tax_id", "road", "number").agg(
-            *map(commonest, ("town", "zip", "name")),
+            *(_best_supported(column)[column].alias(column) for column in ("town", "zip", "name")),
             F.min("first_observed_on").alias("since"),
             F.max("last_observed_on").alias("until"),
         )
     )
 
 
+def _best_supported(column: str) -> Column:
+    """An aggregate: a struct holding the column's value in the most observed record that has one."""
+    return F.max(F.when(F.col(column).isNotNull(), F.struct("n_observations", column)))
+
+
 def _links(tenancies: DataFrame) -> DataFrame:
     keys = tenancies.select("tenancy", F.explode(_match_keys()).alias("key"))
     first_holders = keys.groupBy("key").agg(F.min("tenancy").alias("partner"))

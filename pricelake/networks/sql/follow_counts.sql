@@ -1,7 +1,10 @@
 -- How often each station follows each other one's price moves.
 -- uses: successive_visits
 WITH moves AS (
-    SELECT tax_id, product, state, city, upper(district) AS district, sale_price > previous_price AS is_rise, observed_on
+    SELECT
+        tax_id, product, observed_on, state, city,
+        upper(district) AS district,
+        sale_price > previous_price AS is_rise
     FROM successive_visits
     WHERE sale_price <> previous_price AND state <> '' AND city <> '' AND district <> ''
 )

@@ -4,7 +4,9 @@ WITH RECURSIVE addresses AS (
     FROM validated_observations
     WHERE state <> '' AND city <> '' AND street <> '' AND regexp_matches(street_number, '[0-9]')
 ), links AS (
-    SELECT a.tax_id, b.tax_id AS partner FROM addresses AS a JOIN addresses AS b USING (state, city, street, street_number)
+    SELECT a.tax_id, b.tax_id AS partner
+    FROM addresses AS a
+    JOIN addresses AS b USING (state, city, street, street_number)
 ), reachable (tax_id, other) AS (
     SELECT tax_id, tax_id FROM validated_observations
     UNION

@@ -39,7 +39,8 @@ def summary_vintages(staged: DataFrame) -> DataFrame:
     counted = market_observations(filter_valid(versions.withColumn("until", F.lead("since").over(loads))))
     spans = histogram(counted, [*STATE_MARKET, "since", "until"], "sale_price")
     vintages = spans.select(*STATE_MARKET, F.explode(F.array("since", "until")).alias("loaded_on")).distinct()
-    in_force = spans.join(vintages, list(STATE_MARKET)).where("since <= loaded_on AND (loaded_on < until OR until IS NULL)")
+    counts_that_day = F.expr("since <= loaded_on AND (loaded_on < until OR until IS NULL)")
+    in_force = spans.join(vintages, list(STATE_MARKET)).where(counts_that_day)
     earlier = F.lag("median_price").over(Window.partitionBy(*STATE_MARKET).orderBy("loaded_on"))
     return (
         describe_histogram(in_force, [*STATE_MARKET, "loaded_on"], "sale_price")

@@ -18,15 +18,18 @@ WITH key_values (table_name, target, value) AS (
 ), outcomes (table_name, check_kind, target, failures) AS (
     SELECT table_name, 'not_null', target, coalesce(sum(n) FILTER (value IS NULL), 0) FROM key_counts GROUP BY 1, 3
     UNION ALL SELECT table_name, 'unique', target, count(value) FILTER (n > 1) FROM key_counts GROUP BY 1, 3
-    UNION ALL SELECT 'stage_observations', 'not_null', 'observed_on', count(*) - count(observed_on) FROM stage_observations
+    UNION ALL SELECT 'stage_observations', 'not_null', 'observed_on', count(*) - count(observed_on)
+        FROM stage_observations
     UNION ALL SELECT 'validated_observations', 'not_null', 'sale_price', count(*) - count(sale_price)
         FROM validated_observations
-    UNION ALL SELECT 'validated_observations', 'not_null', 'tax_id', count(*) - count(tax_id) FROM validated_observations
+    UNION ALL SELECT 'validated_observations', 'not_null', 'tax_id', count(*) - count(tax_id)
+        FROM validated_observations
     UNION ALL SELECT 'locality_dim', 'not_null', 'region', count(*) - count(region) FROM locality_dim
     UNION ALL SELECT 'price_fact', 'not_null', 'sale_price', count(*) - count(sale_price) FROM price_fact
     UNION ALL SELECT 'price_fact', 'not_null', 'locality_id', count(*) - count(locality_id) FROM price_fact
     UNION ALL SELECT 'weekly_summary', 'not_null', 'median_price', count(*) - count(median_price) FROM weekly_summary
-    UNION ALL SELECT 'weekly_summary', 'not_null', 'n_observations', count(*) - count(n_observations) FROM weekly_summary
+    UNION ALL SELECT 'weekly_summary', 'not_null', 'n_observations', count(*) - count(n_observations)
+        FROM weekly_summary
     UNION ALL SELECT 'locality_dim', 'unique_combination', 'state,city', count(*)
         FROM (SELECT 1 FROM locality_dim GROUP BY state, city HAVING count(*) > 1)
     UNION ALL SELECT 'weekly_summary', 'unique_combination', 'week,state,product', count(*)

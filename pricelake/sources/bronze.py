@@ -1,5 +1,6 @@
 """Bronze: every record of every loaded file as unconverted text, with its lineage."""
 
+import logging
 import re
 from collections.abc import Iterable
 
@@ -11,6 +12,8 @@ from pricelake.schemas import BRONZE_SCHEMA, COLUMN_OF_HEADER, LINEAGE_COLUMNS
 from pricelake.sources.csv_reader import read_records
 from pricelake.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 # Portuguese names of the lineage columns, accepted in Parquet that was written elsewhere.
 LINEAGE_ALIASES = {"_arquivo_origem": "source_file", "_ingerido_em": "ingested_at"}
 
@@ -69,5 +72,7 @@ def write_bronze(table: Table, files: DataFrame, outdated: DataFrame) -> DataFra
     names = files.select("n_bytes", F.posexplode("header").alias("position", "name"))
     bytes_once = F.when(F.col("position") == 0, F.col("n_bytes"))
     n_bytes, headers = names.agg(F.sum(bytes_once), F.collect_set("name")).first()
+    if headers and (absent := [header for header in COLUMN_OF_HEADER if header not in headers]):
+        log.warning("No file of this load has these columns, which will be null: %s", ", ".join(absent))
     records = read_records(files, n_bytes or 0, column_of_header(schema, headers))
     return table.replace(outdated, records).added()

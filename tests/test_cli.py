@@ -8,10 +8,11 @@ def test_a_refresh_publishes_and_a_blocked_one_fails_without_reaching_consumers(
     manifest = f"entry_no,source_name,kind,uri\n1,recent,zip,{tmp_path}/recent.zip\n2,lost,,{tmp_path}/lost.csv\n"
     put_files(tmp_path, {"manifest.csv": manifest.encode(), "recent.zip": zip_bytes({"a.csv": csv_bytes([visit()])})})
     root = ["--root", f"{tmp_path}/lake"]
-    assert main(["refresh", *root, "--mode", "real", "--manifest", f"{tmp_path}/manifest.csv", "--time", "2025-01-01"]) == 0
+    run = [*root, "--time", "2025-01-01"]
+    assert main(["refresh", *run, "--mode", "real", "--manifest", f"{tmp_path}/manifest.csv"]) == 0
 
     put_files(tmp_path / "lake" / "samples", {"example.csv": csv_bytes([visit(price=99)])})
-    assert main(["ingest", *root, "--mode", "sample", "--time", "2025-01-01"]) == 0
+    assert main(["ingest", *run, "--mode", "sample"]) == 0
     assert main(["build", *root]) == 1
     assert main(["sql", "SELECT region, median_price FROM marts_weekly_summary", *root]) == 0
     assert "|Sudeste|5.000" in capsys.readouterr().out

@@ -52,7 +52,8 @@ def test_rule_gives_the_expected_values(spark, rule):
 
 def test_strict_dates_fail_on_malformed_text_but_not_on_null(spark):
     strict = parse_day_first("raw", strict=True)
-    assert table(spark, [("1/2/2024",), (None,)], "raw string").select(strict).collect() == [(date(2024, 2, 1),), (None,)]
+    acceptable = table(spark, [("1/2/2024",), (None,)], "raw string")
+    assert acceptable.select(strict).collect() == [(date(2024, 2, 1),), (None,)]
     with pytest.raises(Exception, match="Malformed date: '31/02/2024'"):
         table(spark, [("31/02/2024",)], "raw string").select(strict).collect()
 

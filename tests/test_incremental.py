@@ -47,7 +47,8 @@ def test_all_views_follow_rows_that_come_in_any_order(spark, small_dir, tmp_path
 def test_a_stopped_merge_is_finished_by_the_next_and_a_repeated_one_changes_nothing(spark, tmp_path, monkeypatch):
     tables = MaintainedTables(spark, str(tmp_path), [views.PriceFact()])
     tables.apply(bronze(spark, [visit(1, price=5), visit(2, price=6)]))
-    corrections = bronze(spark, [visit(n, price=price, ingested_at=LOADED_LATER) for n, price in [(1, 0), (2, 7), (3, 8)]])
+    new_prices = {1: 0, 2: 7, 3: 8}
+    corrections = bronze(spark, [visit(n, price=price, ingested_at=LOADED_LATER) for n, price in new_prices.items()])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(views.PriceFact, "revise", lambda *arguments: 1 / 0)
         tables.apply(corrections)
@@ -95,7 +96,8 @@ def test_updating_the_summary(spark, odd_dir, odd_sql, earlier_sql, tmp_path):
         if action != "unchanged"
     ]
     assert_same_rows(queries.incremental_weekly_summary(spark, odd_dir, str(tmp_path)), expected)
-    assert_matches_sql(Table(spark, f"{tmp_path}/merges/weekly_summary/weekly_summary").read(), odd_sql, "weekly_summary")
+    stored = Table(spark, f"{tmp_path}/merges/weekly_summary/weekly_summary")
+    assert_matches_sql(stored.read(), odd_sql, "weekly_summary")
 
 
 def test_upserting_the_stations(spark, odd_dir, odd_sql, earlier_sql):

@@ -1,6 +1,7 @@
 """The incremental load into bronze."""
 
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -146,7 +147,7 @@ def test_column_fill_of_the_dataset(spark, odd_dir):
 
 
 def test_changes_between_the_versions_of_each_file(spark, odd_dir):
-    arrivals = sorted(brute_force.read_table(odd_dir, "file_arrivals"), key=lambda a: (a["arrived_at"], a["arrival_id"]))
+    arrivals = sorted(brute_force.read_table(odd_dir, "file_arrivals"), key=itemgetter("arrived_at", "arrival_id"))
     expected, latest = [], {}
     for arrival_id, arrived_at, name, content in (arrival.values() for arrival in arrivals):
         if not brute_force.is_loadable(name):

@@ -50,7 +50,12 @@ def test_entries_act_in_order_and_failures_leave_the_folder_alone(spark, tmp_pat
     report = land_sources(table(spark, manifest[::-1], MANIFEST_SCHEMA), folder, portal)
     assert statuses(report) == [status for *_, status in entries]
     assert (report.n_landed, report.n_unchanged, report.n_errors) == (3, 2, 7)
-    assert files_in(folder) == dict.fromkeys(["same.csv", "kept.csv", "mirrored.csv"], b"old") | {"sub/chosen.csv": b"first"}
+    assert files_in(folder) == {
+        "same.csv": b"old",
+        "kept.csv": b"old",
+        "mirrored.csv": b"old",
+        "sub/chosen.csv": b"first",
+    }
     assert not (tmp_path / "escaped.csv").exists()
     assert "1 archives hold several CSV files" in caplog.text
 

@@ -43,12 +43,16 @@ def frame(result) -> pd.DataFrame:
     return result.withColumns(prices).toArrow().to_pandas()
 
 
+def mean_error(guess: pd.Series, truth: pd.Series) -> float:
+    return (guess - truth).abs().mean()
+
+
 def test_the_forecast_beats_repeating_the_last_median(spark, odd_dir, odd_sql):
     result = queries.forecast_weekly_median(spark, odd_dir)
     assert assert_matches_sql(result.drop("forecast_price"), odd_sql, "forecast_cases") >= 1500
     rows = frame(result)
     assert (rows.forecast_price > 0).all() and (rows.forecast_price != rows.baseline_price).mean() > 0.5
-    assert (rows.forecast_price - rows.actual_price).abs().mean() < (rows.baseline_price - rows.actual_price).abs().mean()
+    assert mean_error(rows.forecast_price, rows.actual_price) < mean_error(rows.baseline_price, rows.actual_price)
 
 
 def test_a_forecast_ignores_its_own_week_and_later_ones(valid):
@@ -67,10 +71,9 @@ def test_expected_prices_beat_the_weekly_median(spark, odd_dir, odd_sql):
     rows = frame(result)
     weeks = pd.to_datetime(rows.observed_on).dt.to_period("W")
     baseline = rows.sale_price.mask(rows.held_out).groupby([weeks, rows["product"]]).transform("median")
-    model_error, baseline_error = (
-        (guess - rows.sale_price)[rows.held_out].abs().mean() for guess in (rows.expected_price, baseline)
-    )
-    assert (rows.expected_price > 0).all() and model_error < 0.6 * baseline_error
+    unseen = rows.sale_price[rows.held_out]
+    assert (rows.expected_price > 0).all()
+    assert mean_error(rows.expected_price, unseen) < 0.6 * mean_error(baseline, unseen)
 
 
 def test_held_out_prices_influence_no_expected_price(valid):
@@ -106,6 +109,14 @@ def test_without_training_rows_only_the_forecast_answers(spark):
     assert rows_of(forecasts, "forecast_price") == [(5.0,), (6.0,)]
 
 
+@pytest.mark.parametrize("weekly_rise", [0, 0.1])
+def test_prices_that_never_or_always_change_are_predicted_so(spark, weekly_rise):
+    steady = validated(spark, [visit(on=280 + 7 * week, price=5 + weekly_rise * week) for week in range(14)])
+    assert rows_of(price_change_probability(steady, TEST_FROM), "change_probability") == [(float(weekly_rise > 0),)]
+    (forecast,) = forecast_weekly_median(weekly_figures(market_observations(steady)), TEST_FROM).collect()
+    assert forecast.forecast_price == pytest.approx(float(forecast.actual_price), abs=0.02)
+
+
 def test_segments_are_tight_and_all_used(spark, odd_dir, odd_sql):
     result = queries.station_segments(spark, odd_dir)
     assert_matches_sql(result.drop("segment"), odd_sql, "pricing_behaviour")

@@ -76,7 +76,7 @@ SITES = {
         *recorded(6, [0, 40], "Auto Posto Estrela Ltda.", "Rodovia do Sal", "S/N", "04000-000"),
         *recorded(7, [33, 80], "POSTO ESTRELLA", "ROD. SAL", None, "04000-000"),
     ],
-    "unnumbered, on the same road at the same time": recorded(8, [0, 80], "Posto Mar", "Rodovia do Sal", "S/N", "04000-000"),
+    "its unnumbered neighbour": recorded(8, [0, 80], "Posto Mar", "Rodovia do Sal", "S/N", "04000-000"),
     "unnumbered, and handed over": [
         *recorded(9, [0, 20], "Posto Serra", "Estrada Velha", "S/N", "05000-000"),
         *recorded(10, [27, 50], "Posto Vale", "Estr. Velha", "SN", "05000-000"),

@@ -42,7 +42,8 @@ def test_every_check_can_fail(clean_tables):
     tables = {name: spoiled(name, **faults.get(name, {})) for name in clean_tables}
     tables["stage_observations"] = tables["stage_observations"].union(clean_tables["stage_observations"])
     outcomes = rows_of(quality_report(tables), "table_name", "check_kind", "target", "status")
-    assert outcomes == sorted((check.table_name, check.kind, check.target, check.severity) for check in WAREHOUSE_CHECKS)
+    all_failing = [(check.table_name, check.kind, check.target, check.severity) for check in WAREHOUSE_CHECKS]
+    assert outcomes == sorted(all_failing)
 
 
 def test_the_report_can_fail_its_caller(spark, odd_dir):
@@ -71,7 +72,8 @@ def test_freshness_turns_just_after_its_limits(spark):
     ages = [timedelta(-1), timedelta(45), timedelta(45) + tick, timedelta(120), timedelta(120) + tick]
     result = checks.check_freshness(bronze(spark, [visit()]), "ingested_at", [LOADED + age for age in ages])
     assert [status for _, status in rows_of(result, "as_of", "status")] == ["pass", "pass", "warn", "warn", "error"]
-    assert rows_of(checks.check_freshness(bronze(spark, []), "ingested_at", [LOADED])) == [(LOADED, None, None, "error")]
+    of_nothing = checks.check_freshness(bronze(spark, []), "ingested_at", [LOADED])
+    assert rows_of(of_nothing) == [(LOADED, None, None, "error")]
 
 
 def test_each_excluded_row_gets_its_first_reason(spark, monkeypatch):

@@ -50,7 +50,8 @@ def test_the_marts_stay_in_the_jvm_and_never_gather_rows_in_one_task(spark, smal
 
 
 def test_the_summary_reads_only_the_columns_that_can_affect_it(spark, small_dir, capsys):
-    (columns,) = re.findall("ReadSchema: (.*sale_price.*)", plan_of(marts.latest_summary_rows(spark, small_dir), capsys))
+    plan = plan_of(marts.latest_summary_rows(spark, small_dir), capsys)
+    (columns,) = re.findall("ReadSchema: (.*sale_price.*)", plan)
     assert not re.search("address_extra|station_name|street|district|postcode|unit|brand", columns)
 
 
@@ -59,7 +60,9 @@ def test_a_load_time_filter_reaches_the_scan(spark, small_dir, capsys):
     assert "GreaterThanOrEqual(ingested_at" in plan_of(new_rows, capsys)
 
 
-@pytest.mark.parametrize("query", [analytics.chain_vs_market, analytics.cheapest_stations, analytics.monthly_price_rollup])
+@pytest.mark.parametrize(
+    "query", [analytics.chain_vs_market, analytics.cheapest_stations, analytics.monthly_price_rollup]
+)
 def test_the_branches_of_a_query_share_one_scan_of_bronze(spark, small_dir, capsys, query):
     assert len(re.findall("FileScan.*observed_on", executed_plan(query(spark, small_dir), capsys))) == 1
 

@@ -74,13 +74,15 @@ def test_common_prices(spark, odd_dir, observations):
 
 
 def test_the_bounds_hold_in_a_group_far_larger_than_the_sketches(spark):
+    # Three prices hold exactly 2% each, one just under 1%, and the rest are spread thinly.
+    thousandths = "if(id % 50 < 3, id % 50, if(id % 101 = 0, 7, 10 + id * 7919 % 20000))"
     crowd = spark.range(100_000).selectExpr(
         "DATE '2024-01-01' AS week",
         "DATE '2024-01-01' AS observed_on",
         "'SP' AS state",
         "'GNV' AS product",
         "string(id) AS tax_id",
-        "CAST(if(id % 50 < 3, id % 50, if(id % 101 = 0, 7, 10 + id * 7919 % 20000)) / 1000 AS decimal(10,3)) AS sale_price",
+        f"CAST({thousandths} / 1000 AS decimal(10,3)) AS sale_price",
     )
     prices = [price for (price,) in rows_of(crowd, "sale_price")]
     ((month, _, product, *figures),) = rows_of(summaries.approx_weekly_quartiles(crowd))

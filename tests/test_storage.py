@@ -40,7 +40,8 @@ def test_rows_are_replaced_by_key_without_touching_adopted_files(spark, tmp_path
     given = files_in(tmp_path / "given")
     stored = Table(spark, f"{tmp_path}/t", ["key"])
     stored.adopt(f"{tmp_path}/given")
-    stored.replace(table(spark, [("a",), (None,)], "key string"), table(spark, [("a", "x")], "key string, extra string"))
+    keys = table(spark, [("a",), (None,)], "key string")
+    stored.replace(keys, table(spark, [("a", "x")], "key string, extra string"))
     assert_same_rows(stored.read(), [("a", None, "x"), ("b", 3, None)])
     assert files_in(tmp_path / "given") == given
 

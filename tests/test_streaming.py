@@ -60,7 +60,12 @@ def test_a_backlog_is_cut_into_batches(spark, tmp_path):
 
 def test_arrivals_delivered_out_of_order_take_effect_in_order(spark, tmp_path, monkeypatch):
     one, two, none = csv_bytes([visit(1)]), csv_bytes([visit(1), visit(2)]), csv_bytes([])
-    histories = {"back.csv": [one, two, one], "repeated.csv": [two, one, one], "emptied.csv": [one, none], "a.txt": [one]}
+    histories = {
+        "back.csv": [one, two, one],
+        "repeated.csv": [two, one, one],
+        "emptied.csv": [one, none],
+        "notes.txt": [one],
+    }
     deliveries = [[], []]
     for file_no, (name, contents) in enumerate(histories.items()):
         for turn, content in enumerate(contents):
