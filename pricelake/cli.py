@@ -16,7 +16,7 @@ from pricelake.plans.warehouse import Warehouse, build_warehouse
 from pricelake.quality.checks import check_freshness
 from pricelake.schemas import ARRIVAL_SCHEMA
 from pricelake.session import build_session
-from pricelake.sources.bronze import scan_bronze
+from pricelake.sources.bronze import bronze_table, scan_bronze
 from pricelake.sources.ingest import ingest
 from pricelake.sources.landing import land_sources
 from pricelake.sources.lookups import load_manifest, load_states
@@ -116,6 +116,14 @@ def _freshness(options: argparse.Namespace) -> None:
     log.log(logging.WARNING if result.status == "warn" else logging.INFO, message)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite bronze without its replaced and purged rows, and show the folders that may now be removed."""
+    bronze = bronze_table(_spark(), options.root.bronze)
+    bronze.compact_if_fragmented(max_versions=1)
+    for folder in bronze.superseded_folders():
+        print(folder)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run SQL on the published warehouse."""
     Warehouse(_spark(), options.root.warehouse).open().register_views()
@@ -143,6 +151,7 @@ COMMANDS = {
     "refresh": (_refresh, ["--root", "--mode", "--manifest", "--states", "--time", "--force"]),
     "watch": (_watch, ["--root", "--arrivals", "--states"]),
     "freshness": (_freshness, ["--root", "--bronze", "--time"]),
+    "compact": (_compact, ["--root"]),
     "sql": (_sql, ["statement", "--root", "--output"]),
     "list": (_list, []),
     "query": (_query, ["name", "--data", "--output"]),

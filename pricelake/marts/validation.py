@@ -1,7 +1,7 @@
 """Validation: one version of each observation, and only the usable ones.
 
 Published files overlap and correct each other, so the newest version of an observation wins. Validity
-is judged after that: a correction to a price of zero withdraws the observation, and no older version
+is decided after that: a correction to a price of zero withdraws the observation, and no older version
 comes back.
 """
 

@@ -32,8 +32,8 @@ def conditional_counts(rows: DataFrame, conditions: Mapping[str, Column], keys:
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row holding the row count of each table under its name."""
-    counts = union_drifted(table.agg(F.count("*").alias(name)) for name, table in tables.items())
-    return counts.agg(*(F.max(name).alias(name) for name in tables))
+    origins = union_drifted(table.select(F.lit(name).alias("origin")) for name, table in tables.items())
+    return conditional_counts(origins, {name: F.col("origin") == name for name in tables})
 
 
 def reconcile_counts(before: DataFrame, after: DataFrame) -> DataFrame:

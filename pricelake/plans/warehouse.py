@@ -114,8 +114,9 @@ class Warehouse:
     def build(self, bronze_location: str, states: DataFrame, label: str | None = None) -> Build:
         """Rebuild every mart from all of bronze, run every check, and publish unless one is an error."""
         spark = self._spark
-        origin = {"bronze": bronze_location, "bronze_version": bronze_version(spark, bronze_location)}
-        views = _staging_views(scan_bronze(spark, bronze_location))
+        bronze = Folder(spark, bronze_location).uri
+        origin = {"bronze": bronze, "bronze_version": bronze_version(spark, bronze)}
+        views = _staging_views(scan_bronze(spark, bronze))
         for name, view in views.items():
             _register(view, name)
         version = self._builds.begin()

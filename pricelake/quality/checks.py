@@ -27,14 +27,14 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNull())
 
 
-def check_unique_combination(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The combinations that occur more than once, with ``n_rows``. Nulls group together."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+def check_unique_combination(rows: DataFrame, columns: Sequence[str], *details: Column) -> DataFrame:
+    """The combinations that occur more than once, with ``n_rows`` and any further aggregates. Nulls group."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("n_rows"), *details).where("n_rows > 1")
 
 
-def check_unique(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once, with ``n_rows``."""
-    return check_unique_combination(rows.where(F.col(column).isNotNull()), [column])
+def check_unique(rows: DataFrame, column: str, *details: Column) -> DataFrame:
+    """The non-null values that occur more than once, with ``n_rows`` and any further aggregates."""
+    return check_unique_combination(rows.where(F.col(column).isNotNull()), [column], *details)
 
 
 def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence[str], *details: Column) -> DataFrame:

@@ -14,7 +14,7 @@ VERDICTS = ("valid", "superseded", "bad_tax_id", "bad_date", "bad_price")
 COPIES_PER_ROW = 100_000
 
 
-def judge_versions(staged: DataFrame) -> DataFrame:
+def classify_versions(staged: DataFrame) -> DataFrame:
     """Each distinct version of an observation with a ``verdict`` and the ``n_copies`` that share it.
 
     Of the identical copies of a winning version one is valid or has a bad price; the rest are superseded.
@@ -44,7 +44,7 @@ def judge_versions(staged: DataFrame) -> DataFrame:
 
 def excluded_rows(staged: DataFrame) -> DataFrame:
     """Every staged row that validation does not keep, repeats included, with its ``reason``."""
-    excluded = judge_versions(staged).where("verdict != 'valid'").withColumnRenamed("verdict", "reason")
+    excluded = classify_versions(staged).where("verdict != 'valid'").withColumnRenamed("verdict", "reason")
     # Copies are restored in two steps around a shuffle, so that many tasks share a row with very many.
     first_copies = F.sequence(F.lit(1), F.col("n_copies"), F.lit(COPIES_PER_ROW))
     last_copy = F.least("n_copies", F.col("first_copy") + COPIES_PER_ROW - 1)
@@ -62,7 +62,7 @@ def file_quality_scorecard(staged: DataFrame) -> DataFrame:
     counts = [F.sum(F.when(F.col("verdict") == name, n_copies).otherwise(0)).alias(f"n_{name}") for name in VERDICTS]
     rate = (F.col("n_rows") - F.col("n_valid")) / F.col("n_rows")
     return (
-        judge_versions(staged)
+        classify_versions(staged)
         .groupBy("source_file")
         .agg(
             F.sum(n_copies).alias("n_rows"),

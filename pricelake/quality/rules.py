@@ -9,7 +9,7 @@ from pricelake.marts.validation import HIGHEST_PLAUSIBLE_PRICE, LOWEST_PLAUSIBLE
 from pricelake.operators.aggregates import distinct_keys
 from pricelake.operators.joins import join_back
 from pricelake.operators.quantiles import from_thousandths, group_median, to_thousandths
-from pricelake.quality.checks import check_accepted_values, check_range, check_share
+from pricelake.quality.checks import check_accepted_values, check_range, check_share, check_unique
 from pricelake.schemas import OBSERVATION_KEY, STATE_MARKET
 from pricelake.storage.scratch import keep
 
@@ -49,14 +49,14 @@ def repeated_observations(staged: DataFrame) -> DataFrame:
 
 def products_with_several_units(valid: DataFrame) -> DataFrame:
     """The products that still come in more than one unit after cleaning; a missing unit counts as one."""
-    units = distinct_keys(valid.where(F.col("product").isNotNull()), ["product", "unit"])
-    products = units.groupBy("product").agg(
-        F.count("*").alias("n_units"),
+    repeated = check_unique(
+        distinct_keys(valid, ["product", "unit"]),
+        "product",
         F.min("unit").alias("min_unit"),
         F.max("unit").alias("max_unit"),
         F.bool_or(F.isnull("unit")).alias("has_null_unit"),
     )
-    return products.where("n_units > 1")
+    return repeated.withColumnRenamed("n_rows", "n_units")
 
 
 def unknown_products(valid: DataFrame) -> DataFrame:

@@ -1,123 +1,143 @@
-"""The checks that every build of the warehouse must face, and their report."""
+"""The checks that every build of the warehouse must face, and their report.
 
-from collections.abc import Callable, Mapping, Sequence
+Every check comes down to counting some rows per key, and perhaps comparing that with a second count.
+Stated like this, the whole suite takes one scan of each table and one shuffle, however many checks it has.
+To see the rows behind a failure, use the check of the same name in ``pricelake.quality.checks``.
+"""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.errors import QualityError
+from pricelake.functions.numbers import ratio
 from pricelake.marts.dimensions import GAS_CATEGORY, LIQUID_CATEGORY
-from pricelake.operators.joins import find_orphans, union_drifted
-from pricelake.quality import checks, rules
+from pricelake.marts.validation import has_plausible_price
+from pricelake.operators.aggregates import conditional_counts
+from pricelake.operators.joins import union_drifted
+from pricelake.quality.checks import TOLERATED_SHARE
+
+
+@dataclass(frozen=True, eq=False)
+class Tally:
+    """A count of the rows of ``table`` that meet ``where``: per value of ``key``, or else in all."""
 
-Tables = Mapping[str, DataFrame]
+    table: str
+    where: Column | None = None
+    key: Column | None = None
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Check:
-    """A rule about one table. Each row of ``violations`` is one failure, or as many as its ``weight`` column says."""
+    """A rule about the table that it has ``counted``.
+
+    ``failures`` says how many failures one key stands for, from its columns ``counted`` and ``against``.
+    """
 
-    table_name: str
     kind: str
     target: str
-    violations: Callable[[Tables], DataFrame]
+    counted: Tally
+    failures: Column
+    against: Tally | None = None
     severity: str = "error"
-    weight: str | None = None
 
 
 def not_null(table: str, column: str) -> Check:
-    return Check(table, "not_null", column, lambda tables: checks.check_not_null(tables[table], column))
+    """Each null is a failure."""
+    return Check("not_null", column, Tally(table, F.isnull(column)), F.col("counted"))
 
 
 def unique(table: str, column: str) -> Check:
-    return Check(table, "unique", column, lambda tables: checks.check_unique(tables[table], column))
+    """Each non-null value that repeats is a failure."""
+    return Check("unique", column, _values(table, column), F.col("counted") > 1)
 
 
 def unique_combination(table: str, *columns: str) -> Check:
-    def repeats(tables: Tables) -> DataFrame:
-        return checks.check_unique_combination(tables[table], columns)
-
-    return Check(table, "unique_combination", ",".join(columns), repeats)
+    """Each combination that repeats is a failure. Nulls group together."""
+    combinations = Tally(table, key=F.to_json(F.struct(*columns)))
+    return Check("unique_combination", ",".join(columns), combinations, F.col("counted") > 1)
 
 
 def accepted_values(table: str, column: str, *accepted: str) -> Check:
-    def others(tables: Tables) -> DataFrame:
-        return checks.check_accepted_values(tables[table], column, accepted)
-
-    return Check(table, "accepted_values", column, others)
+    """Each other non-null value is a failure."""
+    return Check("accepted_values", column, Tally(table, ~F.col(column).isin(*accepted), F.col(column)), F.lit(1))
 
 
 def relationship(table: str, key: str, dimension: str) -> Check:
-    def orphans(tables: Tables) -> DataFrame:
-        return find_orphans(tables[table], key, tables[dimension], key)
-
-    return Check(table, "relationship", key, orphans, weight="n_rows")
-
-
-def _too_many_negative_margins(tables: Tables) -> DataFrame:
-    return rules.negative_margin_share(tables["validated_observations"]).where("status = 'warn'")
-
-
-def _too_many_exclusions(tables: Tables) -> DataFrame:
-    rate = checks.check_exclusion_rate(tables["stage_observations"], tables["validated_observations"])
-    return rate.where("status = 'warn'")
-
-
-WAREHOUSE_CHECKS = (
-    not_null("states", "state"),
-    unique("states", "state"),
-    not_null("stage_observations", "observed_on"),
-    not_null("validated_observations", "observation_id"),
-    unique("validated_observations", "observation_id"),
-    not_null("validated_observations", "sale_price"),
-    not_null("validated_observations", "tax_id"),
-    Check("validated_observations", "negative_margin_share", "*", _too_many_negative_margins, severity="warn"),
-    Check("validated_observations", "exclusion_rate", "*", _too_many_exclusions, severity="warn"),
-    not_null("product_dim", "product"),
-    unique("product_dim", "product"),
-    accepted_values("product_dim", "category", LIQUID_CATEGORY, GAS_CATEGORY),
-    not_null("locality_dim", "locality_id"),
-    unique("locality_dim", "locality_id"),
-    not_null("locality_dim", "region"),
-    unique_combination("locality_dim", "state", "city"),
-    not_null("station_dim", "tax_id"),
-    unique("station_dim", "tax_id"),
-    not_null("price_fact", "observation_id"),
-    unique("price_fact", "observation_id"),
-    not_null("price_fact", "sale_price"),
-    not_null("price_fact", "locality_id"),
-    relationship("price_fact", "tax_id", "station_dim"),
-    relationship("price_fact", "product", "product_dim"),
-    relationship("price_fact", "locality_id", "locality_dim"),
-    Check("price_fact", "range", "sale_price", lambda tables: rules.implausible_prices(tables["price_fact"])),
-    not_null("weekly_summary", "median_price"),
-    not_null("weekly_summary", "n_observations"),
-    unique_combination("weekly_summary", "week", "state", "product"),
-)
-
-
-def quality_report(tables: Tables, suite: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
-    """One row per check with its number of failures and its status: ``pass``, or else its severity.
-
-    All checks form one plan, so each runs whatever the others find, and each scans only its own columns.
-    """
-    failures = union_drifted(
-        check.violations(tables).selectExpr(f"{number} AS check_no", f"bigint({check.weight or 1}) AS failures")
-        for number, check in enumerate(suite)
+    """Each row whose non-null key the dimension lacks is a failure."""
+    orphans = F.when(F.col("against") == 0, F.col("counted"))
+    return Check("relationship", key, _values(table, key), orphans, against=_values(dimension, key))
+
+
+def negative_margin_share(table: str) -> Check:
+    """A warning if too many of the known margins are negative."""
+    known, negative = F.col("has_margin"), F.col("has_margin") & F.col("is_negative_margin")
+    too_many = ratio("counted", "against") > TOLERATED_SHARE
+    return Check("negative_margin_share", "*", Tally(table, negative), too_many, Tally(table, known), "warn")
+
+
+def exclusion_rate(table: str, source: str) -> Check:
+    """A warning if the table has lost too many of its source's rows."""
+    too_many = ratio(F.col("against") - F.col("counted"), "against") > TOLERATED_SHARE
+    return Check("exclusion_rate", "*", Tally(table), too_many, Tally(source), "warn")
+
+
+@cache
+def warehouse_checks() -> tuple[Check, ...]:
+    """The 27 checks that can block a build, and the two that only warn."""
+    return (
+        not_null("states", "state"),
+        unique("states", "state"),
+        not_null("stage_observations", "observed_on"),
+        not_null("validated_observations", "observation_id"),
+        unique("validated_observations", "observation_id"),
+        not_null("validated_observations", "sale_price"),
+        not_null("validated_observations", "tax_id"),
+        negative_margin_share("validated_observations"),
+        exclusion_rate("validated_observations", "stage_observations"),
+        not_null("product_dim", "product"),
+        unique("product_dim", "product"),
+        accepted_values("product_dim", "category", LIQUID_CATEGORY, GAS_CATEGORY),
+        not_null("locality_dim", "locality_id"),
+        unique("locality_dim", "locality_id"),
+        not_null("locality_dim", "region"),
+        unique_combination("locality_dim", "state", "city"),
+        not_null("station_dim", "tax_id"),
+        unique("station_dim", "tax_id"),
+        not_null("price_fact", "observation_id"),
+        unique("price_fact", "observation_id"),
+        not_null("price_fact", "sale_price"),
+        not_null("price_fact", "locality_id"),
+        relationship("price_fact", "tax_id", "station_dim"),
+        relationship("price_fact", "product", "product_dim"),
+        relationship("price_fact", "locality_id", "locality_dim"),
+        Check("range", "sale_price", Tally("price_fact", ~has_plausible_price()), F.col("counted")),
+        not_null("weekly_summary", "median_price"),
+        not_null("weekly_summary", "n_observations"),
+        unique_combination("weekly_summary", "week", "state", "product"),
     )
-    rows = (
-        F.struct(
-            F.lit(check.table_name).alias("table_name"),
-            F.lit(check.kind).alias("check_kind"),
-            F.lit(check.target).alias("target"),
-            F.lit(check.severity).alias("severity"),
-            F.expr(f"coalesce(sum(failures) FILTER (WHERE check_no = {number}), 0) AS failures"),
-        )
-        for number, check in enumerate(suite)
+
+
+def quality_report(tables: Mapping[str, DataFrame], suite: Sequence[Check] | None = None) -> DataFrame:
+    """One row per check with its number of failures and its status: ``pass``, or else its severity."""
+    suite = suite or warehouse_checks()
+    check_no = F.col("check_no")
+    failures = F.coalesce(*(F.when(check_no == no, check.failures.cast("bigint")) for no, check in enumerate(suite)))
+    found = _tally(tables, suite).select("check_no", failures.alias("failures")).where("failures > 0")
+    labels = F.lit([[check.counted.table, check.kind, check.target, check.severity] for check in suite])
+    label, names = labels[check_no], ("table_name", "check_kind", "target", "severity")
+    every_check = found.sparkSession.range(len(suite), numPartitions=1).selectExpr("int(id)", "0L")
+    return (
+        found.union(every_check)
+        .groupBy("check_no")
+        .agg(*(label[at].alias(name) for at, name in enumerate(names)), F.sum("failures").alias("failures"))
+        .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
+        .drop("check_no")
     )
-    report = failures.agg(F.array(*rows).alias("checks")).select(F.inline("checks"))
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
 
 
 def failed_checks(report: DataFrame) -> dict[str, list[str]]:
@@ -132,3 +152,23 @@ def raise_on_errors(errors: Sequence[str]) -> None:
     """Fail if there are any error-level failures. Warnings never fail a job."""
     if errors:
         raise QualityError(f"{len(errors)} data checks failed: {'; '.join(errors)}")
+
+
+def _values(table: str, column: str) -> Tally:
+    return Tally(table, F.col(column).isNotNull(), F.col(column))
+
+
+def _tally(tables: Mapping[str, DataFrame], suite: Sequence[Check]) -> DataFrame:
+    """Both counts of every check and key. Each row casts one vote per tally that it belongs to."""
+    votes = defaultdict(list)
+    for check_no, check in enumerate(suite):
+        for tally in filter(None, (check.counted, check.against)):
+            vote = F.struct(
+                F.lit(check_no).alias("check_no"),
+                F.lit(tally.key).cast("string").alias("key"),
+                F.lit(tally is check.against).alias("is_against"),
+            )
+            votes[tally.table].append(vote if tally.where is None else F.when(tally.where, vote))
+    cast = union_drifted(tables[name].select(F.inline(F.array(*ballot))) for name, ballot in votes.items())
+    sides = {"counted": ~F.col("is_against"), "against": F.col("is_against")}
+    return conditional_counts(cast.where(F.col("check_no").isNotNull()), sides, ["check_no", "key"])

@@ -11,6 +11,7 @@ from pricelake.schemas import RAW_COLUMNS, STATE_MARKET
 HLL_PRECISION = 14
 # A frequent-items sketch that tracks k values miscounts none by more than 3.5 / k of the rows.
 FREQUENT_ITEMS_ERROR = 3.5
+MERGE_FAN_IN = 256
 
 
 def approx_weekly_quartiles(placed: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -64,19 +65,32 @@ def approx_common_prices(valid: DataFrame, min_share: float = 0.02, tolerance: f
 
 
 def approx_bronze_profile(bronze: DataFrame) -> DataFrame:
-    """Rows, nulls, longest value and estimated distinct values of each raw column of each file, in one pass."""
+    """Rows, nulls, longest value and estimated distinct values of each raw column of each file, in one pass.
+
+    A file that spans many tasks has its sketches merged in ``MERGE_FAN_IN`` parts first.
+    """
     profiles = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(name)).alias("n_null"),
+            F.count(name).alias("n_filled"),
             F.max(F.length(name)).cast("bigint").alias("max_length"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("approx_distinct"),
+            _distinct_sketch(name).alias("sketch"),
         )
         for name in RAW_COLUMNS
     )
-    files = bronze.groupBy("source_file").agg(F.array(*profiles).alias("columns"))
-    return files.select("source_file", F.inline("columns"))
+    return (
+        bronze.select(*RAW_COLUMNS, "source_file", (F.spark_partition_id() % MERGE_FAN_IN).alias("part"))
+        .groupBy("source_file", "part")
+        .agg(F.count("*").alias("n_rows"), F.array(*profiles).alias("columns"))
+        .select("source_file", "n_rows", F.inline("columns"))
+        .groupBy("source_file", "column_name")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.col("n_rows") - F.col("n_filled")).alias("n_null"),
+            F.max("max_length").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
 
 
 def _distinct_sketch(column: str) -> Column:

@@ -17,6 +17,8 @@ def test_a_refresh_publishes_and_a_blocked_one_fails_without_reaching_consumers(
     assert main(["sql", "SELECT region, median_price FROM marts_weekly_summary", *root]) == 0
     assert "|Sudeste|5.000" in capsys.readouterr().out
 
+    assert main(["compact", *root]) == 0
+    assert [folder[-9:] for folder in capsys.readouterr().out.split()] == ["v00000002", "v00000001"]
     assert main(["freshness", *root, "--time", "2025-03-01"]) == 0
     assert main(["freshness", *root, "--time", "2025-06-01"]) == 1
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pricelake.errors import QualityError
 from pricelake.marts.star import derive_marts
 from pricelake.quality import checks, exclusions, queries, rules
-from pricelake.quality.suite import WAREHOUSE_CHECKS, quality_report
+from pricelake.quality.suite import quality_report, warehouse_checks
 from pricelake.storage.scratch import keep
-from tests.builders import LOADED, LOADED_LATER, bronze, staged, validated, visit
+from tests.builders import LOADED, LOADED_LATER, bronze, staged, table, validated, visit
 from tests.comparing import rows_of
 
 
@@ -42,7 +42,7 @@ def test_every_check_can_fail(clean_tables):
     tables = {name: spoiled(name, **faults.get(name, {})) for name in clean_tables}
     tables["stage_observations"] = tables["stage_observations"].union(clean_tables["stage_observations"])
     outcomes = rows_of(quality_report(tables), "table_name", "check_kind", "target", "status")
-    all_failing = [(check.table_name, check.kind, check.target, check.severity) for check in WAREHOUSE_CHECKS]
+    all_failing = [(check.counted.table, check.kind, check.target, check.severity) for check in warehouse_checks()]
     assert outcomes == sorted(all_failing)
 
 
@@ -51,6 +51,14 @@ def test_the_report_can_fail_its_caller(spark, odd_dir):
         queries.quality_report(spark, odd_dir, fail_on_error=True)
 
 
+def test_row_checks_list_their_violations(spark):
+    rows = table(spark, [("a", 1), ("a", 2), ("b", 1), (None, 3), (None, 3)], "name string, n int")
+    assert rows_of(checks.check_not_null(rows, "name")) == [(None, 3), (None, 3)]
+    assert rows_of(checks.check_unique(rows, "name")) == [("a", 2)]
+    assert rows_of(checks.check_unique_combination(rows, ["name", "n"])) == [(None, 3, 2)]
+    assert rows_of(checks.check_accepted_values(rows, "name", ["b"])) == [("a", 2)]
+
+
 def test_the_bounds_of_the_price_range_pass(spark):
     valid = validated(spark, [visit(n, price=price) for n, price in enumerate([0.499, 0.5, 25, 25.001])])
     assert [float(price) for (price,) in rows_of(rules.implausible_prices(valid), "sale_price")] == [0.499, 25.001]
