@@ -48,13 +48,14 @@ def read_raw_csv(
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, unknown and moved columns of each landed file."""
-    return drift.header_drift_report(_landed_fingerprints(Dataset(spark, data_dir)))
+    return drift.header_drift_report(files.fingerprint_files(_landed_csv_files(Dataset(spark, data_dir))))
 
 
 def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files the next load would convert, and why. Nothing is written."""
     data = Dataset(spark, data_dir)
-    compared = ingest.changed_files(_landed_fingerprints(data), data.table("ingest_ledger"), data.bronze(), "real")
+    hashes = _landed_csv_files(data).selectExpr("file_name", "sha2(file_bytes, 256) AS sha256")
+    compared = ingest.changed_files(hashes, data.table("ingest_ledger"), data.bronze(), "real")
     return compared.select("file_name", "in_folder", "in_ledger", "in_bronze", "reason", "needs_load")
 
 
@@ -108,8 +109,8 @@ def source_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.source_overlap_report(Dataset(spark, data_dir).staged())
 
 
-def _landed_fingerprints(data: Dataset) -> DataFrame:
-    return files.fingerprint_files(data.table("landed_files").where(files.is_loadable())).drop("file_bytes")
+def _landed_csv_files(data: Dataset) -> DataFrame:
+    return data.table("landed_files").where(files.is_loadable())
 
 
 def _loaded_installation(data: Dataset, out_dir: str | None) -> Locations:

@@ -38,15 +38,15 @@ def run_until_first_commit(monkeypatch, job, *arguments):
 
 
 @pytest.mark.parametrize("statement", BRONZE_JOBS)
-def test_shuffled_deliveries_with_a_stop_between_them(spark, small_dir, tmp_path, monkeypatch, statement):
+def test_shuffled_deliveries_with_a_stop_in_each(spark, small_dir, tmp_path, monkeypatch, statement):
     rows = brute_force.read_table(small_dir, "bronze_prices")
     random.Random(5).shuffle(rows)
     job, arguments = BRONZE_JOBS[statement], (spark, f"{tmp_path}/data", f"{tmp_path}/out")
-    deliver(tmp_path / "data", "bronze_prices", arrow_table(rows[:1000], BRONZE_SCHEMA))
-    job(*arguments)
-    deliver(tmp_path / "data", "bronze_prices", arrow_table(rows[1000:], BRONZE_SCHEMA))
-    run_until_first_commit(monkeypatch, job, *arguments)
-    assert assert_matches_sql(job(*arguments), connect(small_dir), statement)
+    for delivery in (rows[:1000], rows[1000:]):
+        deliver(tmp_path / "data", "bronze_prices", arrow_table(delivery, BRONZE_SCHEMA))
+        run_until_first_commit(monkeypatch, job, *arguments)
+        resumed = job(*arguments)
+    assert assert_matches_sql(resumed, connect(small_dir), statement)
 
 
 def test_a_backlog_is_cut_into_batches(spark, tmp_path):
@@ -71,11 +71,10 @@ def test_arrivals_delivered_out_of_order_take_effect_in_order(spark, tmp_path, m
         for turn, content in enumerate(contents):
             deliveries[turn % 2].append((10 * file_no + turn, LOADED + timedelta(turn), name, content))
     arguments = spark, f"{tmp_path}/data", f"{tmp_path}/out"
-    deliver(tmp_path / "data", "file_arrivals", arrow_table(deliveries[0], ARRIVAL_SCHEMA))
-    queries.stream_files_to_bronze(*arguments)
-    deliver(tmp_path / "data", "file_arrivals", arrow_table(deliveries[1], ARRIVAL_SCHEMA))
-    run_until_first_commit(monkeypatch, queries.stream_files_to_bronze, *arguments)
-    stamps = queries.stream_files_to_bronze(*arguments).select("source_file", "ingested_at")
+    for delivery in deliveries:
+        deliver(tmp_path / "data", "file_arrivals", arrow_table(delivery, ARRIVAL_SCHEMA))
+        run_until_first_commit(monkeypatch, queries.stream_files_to_bronze, *arguments)
+        stamps = queries.stream_files_to_bronze(*arguments).select("source_file", "ingested_at")
     assert_same_rows(stamps, [("back.csv", LOADED + timedelta(2)), ("repeated.csv", LOADED + timedelta(1))])
 
 
