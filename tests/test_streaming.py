@@ -64,6 +64,7 @@ def test_arrivals_delivered_out_of_order_take_effect_in_order(spark, tmp_path, m
         "back.csv": [one, two, one],
         "repeated.csv": [two, one, one],
         "emptied.csv": [one, none],
+        "once.csv": [one],
         "notes.txt": [one],
     }
     deliveries = [[], []]
@@ -75,7 +76,8 @@ def test_arrivals_delivered_out_of_order_take_effect_in_order(spark, tmp_path, m
         deliver(tmp_path / "data", "file_arrivals", arrow_table(delivery, ARRIVAL_SCHEMA))
         run_until_first_commit(monkeypatch, queries.stream_files_to_bronze, *arguments)
         stamps = queries.stream_files_to_bronze(*arguments).select("source_file", "ingested_at")
-    assert_same_rows(stamps, [("back.csv", LOADED + timedelta(2)), ("repeated.csv", LOADED + timedelta(1))])
+    turns_in_force = {"back.csv": 2, "repeated.csv": 1, "once.csv": 0}
+    assert_same_rows(stamps, [(name, LOADED + timedelta(turn)) for name, turn in turns_in_force.items()])
 
 
 def test_bronze_from_the_arrivals_of_the_dataset(spark, odd_dir):
