@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelake.errors import PricelakeError
 from pricelake.functions.dates import month_start, week_start
 from pricelake.marts.staging import STAGED_COLUMNS, stage_observations
 from pricelake.marts.validation import accept_versions, has_valid_key, latest_versions, version_order
@@ -50,9 +51,12 @@ class ObservationStore:
         if not self.table.exists():
             self.table.append(incoming)
             return
+        snapshot = self.table.snapshot()
+        if snapshot.schema.names != incoming.columns:
+            raise PricelakeError("This store was built for views that need other columns; use a new folder")
         with Scratch(self.table.spark) as scratch:
             challengers = scratch.keep(incoming)
-            stored = self.table.snapshot().rows(self.table.partitions_of(challengers))
+            stored = snapshot.rows(self.table.partitions_of(challengers))
             self.table.apply(self._contest(within(stored, challengers.select(*OBSERVATION_KEY)), challengers))
 
     def _contest(self, holders: DataFrame, challengers: DataFrame) -> DataFrame:

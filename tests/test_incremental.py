@@ -5,6 +5,7 @@ import random
 import pytest
 
 from pricelake.dataset import LAST_BUILD_TIME, Dataset
+from pricelake.errors import PricelakeError
 from pricelake.incremental import queries, views
 from pricelake.incremental.maintenance import MaintainedTables
 from pricelake.storage.table import Table
@@ -59,6 +60,12 @@ def test_a_stopped_merge_is_finished_by_the_next_and_a_repeated_one_changes_noth
     assert tables.last_changes("price_fact").isEmpty()
 
 
+def test_a_store_of_few_columns_refuses_a_view_that_needs_more(spark, tmp_path):
+    MaintainedTables(spark, str(tmp_path), [views.PriceJumpAlerts()]).apply(bronze(spark, [visit()]))
+    with pytest.raises(PricelakeError, match="other columns"):
+        MaintainedTables(spark, str(tmp_path), [views.PriceFact()]).apply(bronze(spark, [visit()]))
+
+
 @pytest.fixture(scope="module")
 def earlier_sql(odd_dir):
     rows = brute_force.read_table(odd_dir, "bronze_prices")

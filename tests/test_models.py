@@ -151,6 +151,12 @@ def test_a_one_off_price_outscores_a_dear_station_and_a_general_rise(spark):
     assert len(others) == len(rows) - 2 and others[-1].anomaly_score == 0
 
 
+def test_a_product_without_a_market_is_scored_on_its_own_history(spark):
+    valid = validated(spark, [visit(on=7 * week, price=50 if week == 3 else 5) for week in range(8)])
+    suspects = price_anomaly_scores(valid).where("anomaly_score > 1")
+    assert rows_of(suspects, "observed_on", "neighbours_z", "products_z") == [(day(21), None, None)]
+
+
 def test_regimes_follow_steps_but_not_spikes_or_noise(spark):
     rng = random.Random(9)
     shapes = {
