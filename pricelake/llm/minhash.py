@@ -56,6 +56,12 @@ def sketch_distances(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count((others ^ sketch).view(np.uint64)).sum(axis=-1, dtype=np.int64)
 
 
+def estimate_similarity(distances: np.ndarray | int) -> np.ndarray:
+    """The Jaccard similarity that distances between sketches suggest, allowing for flips that cancel by chance."""
+    n_flips = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * distances / SKETCH_BITS, 1 / SKETCH_BITS))
+    return np.maximum(1 - n_flips / (2 * N_SAMPLES), 0)
+
+
 class ShingleSets:
     """The full shingle sets of some texts, numbered without hashing, for exact comparisons."""
 
