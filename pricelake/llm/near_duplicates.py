@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricelake.llm.arrays import byte_lengths, slices, to_matrix
 from pricelake.llm.components import label_components
 from pricelake.llm.jobs import identified_texts, settle, spread, text_function
-from pricelake.llm.minhash import SIGNATURE, MinHashScheme, ShingleSets, sketch_distances
+from pricelake.llm.minhash import SIGNATURE, MinHashScheme, ShingleSets, estimate_similarity, sketch_distances
 from pricelake.operators.joins import join_back
 from pricelake.storage.scratch import Scratch
 
@@ -164,7 +164,7 @@ def _links_between_groups(tiles: DataFrame, suspects: DataFrame, scheme: MinHash
 
 
 def _candidates(tile: pa.Table, scheme: MinHashScheme) -> Iterator[tuple[int, np.ndarray]]:
-    """Each probe with the targets of other groups whose sketches are close to its own, closest first.
+    """Each probe with the targets of other groups whose sketches are close to its own, most similar first.
 
     A pair that shares several buckets is left to the first of them.
     """
@@ -176,7 +176,7 @@ def _candidates(tile: pa.Table, scheme: MinHashScheme) -> Iterator[tuple[int, np
         close = np.flatnonzero((distances <= scheme.max_distance) & (groups[all_targets] != groups[probe]))
         if not len(close):
             continue
-        targets = all_targets[close[np.argsort(distances[close])]]
+        targets = all_targets[close[np.argsort(-estimate_similarity(distances[close]))]]
         is_mirrored = is_outside[targets] & (ids[targets] < ids[probe])
         targets = targets[~is_mirrored & (earlier[targets] != earlier[probe]).all(axis=1)]
         if len(targets):
