@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import bpe, near_duplicates, substrings, top_k
+from pricelake.llm import bpe, decontamination, extraction, language, near_duplicates, pii, quality, substrings, top_k
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -19,6 +19,18 @@ def load_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_rank_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def train_quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """A quality model from the dataset's labelled documents, but for the quarter that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return quality.train(read_table(spark, data_dir, "documents"), labels, metadata=["n_chars"])
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, by a text model counted from all documents and the page's markup and address."""
+    model = language.train_text_model(read_table(spark, data_dir, "documents"))
+    return language.identify_pages(read_table(spark, data_dir, "pages"), model)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 0.8 on shingles of four words."""
     return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), width=4, percent=80)
@@ -31,6 +43,30 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's boilerplate."""
+    return extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and a list of all spans."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    return pii.find(docs, pii.bootstrap(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERN_KINDS),
+        _sha256(listed(of_kinds(*pii.PATTERN_KINDS))).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that they decode to."""
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), load_tokenizer(), round_trip=True)
@@ -42,6 +78,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or with other numbers, names and units."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 20 words seen before, with a digest of the rest."""
     cut = substrings.remove_repeats(read_table(spark, data_dir, "documents"), width=20)
@@ -49,5 +91,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, the verdict on it, and whether its label was held out of training."""
+    scored = quality.score(read_table(spark, data_dir, "documents"), train_quality_model(spark, data_dir))
+    predicted = (F.col("score") >= quality.ACCEPT_FROM).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)
