@@ -8,7 +8,7 @@ from pricelake.schemas import PRICE_TYPE
 
 # Spark's parsers also take signed years, the year 0 and the digits of other scripts; these do not.
 DAY_FIRST_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
-DECIMAL_NUMBER = r"\A\s*[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\s*\z"
+DECIMAL_NUMBER = r"\A\s*[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
 
 
 def parse_day_first(text: Column | str, strict: bool = False) -> Column:
@@ -27,5 +27,8 @@ def parse_comma_decimal(text: Column | str) -> Column:
     Words, overflows and numbers with a thousands separator (``'1.234,56'``) become null.
     """
     trimmed = clean_text(text)
-    number = F.replace(trimmed, F.lit(","), F.lit(".")).try_cast(PRICE_TYPE)
-    return F.when(trimmed.rlike(DECIMAL_NUMBER), number)
+    number = F.replace(trimmed, F.lit(","), F.lit("."))
+    # Exact decimals take time in proportion to their exponent, so far-off numbers are settled by their size.
+    size = F.abs(number.try_cast("double"))
+    price = F.when(size < 1e-4, F.lit(0).cast(PRICE_TYPE)).when(size < 1e8, number.try_cast(PRICE_TYPE))
+    return F.when(trimmed.rlike(DECIMAL_NUMBER), price)

@@ -1,9 +1,9 @@
 """Cleaning of hand-typed text."""
 
-import unicodedata
 from collections.abc import Mapping
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,12 +48,12 @@ def digits_only(text: Column | str) -> Column:
 def strip_accents(text: Column | str) -> Column:
     """Remove accents: ``'AÇÚ'`` becomes ``'ACU'``.
 
-    Spark has no Unicode decomposition, so that step runs in Python. Apply this to distinct values.
+    Spark has no Unicode decomposition, so Arrow does that step. Apply this to distinct values.
     """
 
-    @F.pandas_udf("string")
-    def decompose(values: pd.Series) -> pd.Series:
-        return values.map(lambda value: unicodedata.normalize("NFD", value), na_action="ignore")
+    @F.arrow_udf("string")
+    def decompose(values: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(values, "NFD")
 
     return F.regexp_replace(decompose(text), COMBINING_MARKS, "")
 

@@ -38,6 +38,9 @@ CASES = {
         "1,2345": Decimal("1.235"),
         "-1,2345": Decimal("-1.235"),
         "0,0004": Decimal("0.000"),
+        **dict.fromkeys(["0e50", "1e-10000", "-1e-99999999999", "0e99999999999"], Decimal("0.000")),
+        f"0,{'0' * 9999}5e10000": Decimal("5.000"),
+        **dict.fromkeys(["1e2147483647", "1e99999999999"]),
         "9999999,9994": Decimal("9999999.999"),
         **dict.fromkeys(["9999999,9995", "1.234,56", "R$ 5,00", "n/d", "NaN", "5d", "1e99", ARABIC_FIVE, " ", None]),
     },
