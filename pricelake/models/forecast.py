@@ -7,12 +7,11 @@ distance to the nation, by a shock or by the luck of which stations were visited
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import clip, ratio
-from pricelake.models.linear import feature_vector, linear_score
 from pricelake.schemas import STATE_MARKET, STATE_SERIES
 from pricelake.storage.scratch import keep
 
@@ -23,6 +22,8 @@ ORDINARY_GAP = 0.04
 # Errors below this weigh the same; larger ones weigh less, which approximates least absolute error.
 SMALL_ERROR = 0.01
 REWEIGHTINGS = 2
+# The pull of every coefficient towards zero, about as strong as the evidence of one ordinary case.
+RIDGE = 0.01
 
 FEATURES = ("missed_move", "momentum", "gap", "gap_if_thin", "gap_beyond_ordinary", "skew")
 
@@ -89,13 +90,12 @@ def _national_index(series: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The predicted move, by iteratively reweighted least squares. With too few cases it is no move."""
+    """The predicted move, by iteratively reweighted ridge regression, which is defined for any number of cases."""
     predicted = F.lit(0.0)
-    if training.count() <= len(FEATURES):
-        return predicted
-    learner = LinearRegression(labelCol="move", weightCol="weight", fitIntercept=False, solver="normal")
     for _ in range(REWEIGHTINGS):
         weight = 1 / F.greatest(F.abs(F.col("move") - predicted), F.lit(SMALL_ERROR))
-        model = learner.fit(training.select("move", weight.alias("weight"), feature_vector(FEATURES)))
-        predicted = linear_score(model, FEATURES)
+        sums = [f"zeroifnull(sum(weight * {row} * {column}))" for row in FEATURES for column in (*FEATURES, "move")]
+        moments = np.reshape(training.withColumn("weight", weight).selectExpr(*sums).first(), (len(FEATURES), -1))
+        coefficients = np.linalg.solve(moments[:, :-1] + RIDGE * np.eye(len(FEATURES)), moments[:, -1])
+        predicted = sum(F.col(name) * float(value) for name, value in zip(FEATURES, coefficients))
     return predicted

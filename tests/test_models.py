@@ -63,6 +63,12 @@ def test_a_forecast_ignores_its_own_week_and_later_ones(valid):
     assert_same_rows(forecasts(with_other_prices(valid, F.col("observed_on") >= SPRING)), forecasts(valid))
 
 
+def test_three_training_cases_are_enough_for_a_model(spark):
+    rising = market(spark, [visit(on=343 + 7 * week, price=5 + 0.1 * week) for week in range(5)])
+    (forecast,) = forecast_weekly_median(weekly_figures(rising), TEST_FROM).collect()
+    assert float(forecast.baseline_price) + 0.01 < forecast.forecast_price < float(forecast.actual_price) + 0.1
+
+
 def test_expected_prices_beat_the_weekly_median(spark, odd_dir, odd_sql):
     result = queries.expected_price_model(spark, odd_dir)
     columns = "tax_id, product, observed_on, sale_price, observation_id < '3'"
@@ -157,6 +163,13 @@ def test_a_product_without_a_market_is_scored_on_its_own_history(spark):
     assert rows_of(suspects, "observed_on", "neighbours_z", "products_z") == [(day(21), None, None)]
 
 
+def test_a_small_market_and_a_distant_visit_still_count(spark):
+    rows = [visit(n, 0, 5) for n in range(9)] + [visit(n, 0, 6, city="Vila") for n in (10, 11)] + [visit(10, 700, 7)]
+    scores = price_anomaly_scores(validated(spark, rows))
+    (scored,) = scores.where(f"tax_id = '{tax_id(10)}' AND sale_price = 6").collect()
+    assert 5 < scored.market_price < 6 and scored.history_z < 0
+
+
 def test_regimes_follow_steps_but_not_spikes_or_noise(spark):
     rng = random.Random(9)
     shapes = {
