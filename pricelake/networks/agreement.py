@@ -1,5 +1,6 @@
 """Counting equal prices among the stations of one tile, inside a task (ScanCount; Li et al., 2008)."""
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -7,14 +8,31 @@ import numpy as np
 import pyarrow as pa
 
 PRICES_PER_SLOT = 10**10
+PAIRS_PER_BATCH = 50_000
 
 
-def agreeing_stations(tile: pa.Table, min_shared: int, min_share: Fraction) -> Iterator[tuple[int, int, int, int]]:
-    """The row numbers of two stations, their shared slots and their equal prices, for each qualifying pair.
+def in_batches(found: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Gather the pairs of successive stations into batches of about ``PAIRS_PER_BATCH``."""
+    waiting, n_waiting = [], 0
+    for pairs in found:
+        waiting.append(pairs)
+        n_waiting += pairs.shape[1]
+        if n_waiting >= PAIRS_PER_BATCH:
+            yield np.hstack(waiting)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield np.hstack(waiting)
+
+
+def agreeing_stations(tile: pa.Table, min_shared: int, min_share: Fraction) -> Iterator[np.ndarray]:
+    """Station by station, a column per qualifying pair: two row numbers, their shared slots and their equal prices.
 
     Rows are sorted by ``band`` and hold a ``company`` and the parallel lists ``slots`` and ``prices``. The
-    high band is indexed by slot and price, so each station of the low band only meets its equals.
+    high band is indexed by slot and price, so each station of the low band only meets its equals. A station
+    does not look up its commonest offers: a partner must agree with it in so many that the rarer ones find it.
     """
+    least_equal = math.ceil(min_shared * min_share)
+    n_skipped = least_equal // 3
     band, company = tile["band"].to_numpy(), tile["company"].to_numpy()
     slot_lists = tile["slots"].combine_chunks()
     sizes = slot_lists.value_lengths().to_numpy()
@@ -27,19 +45,22 @@ def agreeing_stations(tile: pa.Table, min_shared: int, min_share: Fraction) -> I
     indexed = indexed[np.argsort(offers[indexed])]
     first_equal = np.searchsorted(offers[indexed], offers, side="left")
     n_equals = np.searchsorted(offers[indexed], offers, side="right") - first_equal
-    index = owners[indexed]
+    index, own_offer_in_slot = owners[indexed], np.full(slots.max() + 1, -1)
 
     for station in np.flatnonzero(band == tile["low_band"][0].as_py()):
-        own = slice(starts[station], starts[station] + sizes[station])
-        hits = np.bincount(index[_ranges(first_equal[own], n_equals[own])])
-        others = np.flatnonzero(hits * min_share.denominator >= min_shared * min_share.numerator)
+        own = np.arange(starts[station], starts[station] + sizes[station])
+        rarer = own[np.argsort(-n_equals[own])[n_skipped:]]
+        hits = np.bincount(index[_ranges(first_equal[rarer], n_equals[rarer])])
+        others = np.flatnonzero(hits >= least_equal - n_skipped)
         others = others[(others > station) & (company[others] != company[station])]
         if others.size:
-            is_shared = np.isin(slots[_ranges(starts[others], sizes[others])], slots[own], kind="table")
-            n_shared = np.add.reduceat(is_shared, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-            agrees = (n_shared >= min_shared) & (hits[others] * min_share.denominator >= n_shared * min_share.numerator)
-            for other, shared in zip(others[agrees], n_shared[agrees]):
-                yield station, other, shared, hits[other]
+            own_offer_in_slot[slots[own]] = offers[own]
+            theirs, firsts = _ranges(starts[others], sizes[others]), np.cumsum(sizes[others]) - sizes[others]
+            facing = own_offer_in_slot[slots[theirs]]
+            own_offer_in_slot[slots[own]] = -1
+            n_shared, n_equal = np.add.reduceat([facing >= 0, facing == offers[theirs]], firsts, 1, np.int64)
+            agrees = (n_shared >= min_shared) & (n_equal * min_share.denominator >= n_shared * min_share.numerator)
+            yield np.array([np.full(len(others), station), others, n_shared, n_equal])[:, agrees]
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ from pricelake.operators.joins import join_back
 from pricelake.storage.scratch import keep
 
 RECORD = ("tax_id", "station_name", "street", "street_number", "postcode", "city", "state")
+TENANCY = ("tax_id", "town", "road", "number")
 
 # Common abbreviations in street names, and what they stand for.
 ABBREVIATIONS = {
@@ -58,7 +59,7 @@ def station_record_linkage(valid: DataFrame) -> DataFrame:
         F.min("observed_on").alias("first_observed_on"),
         F.max("observed_on").alias("last_observed_on"),
     )
-    records = keep(_completed(_normalised(sightings)).withColumn("tenancy", surrogate_key("tax_id", "road", "number")))
+    records = keep(_completed(_normalised(sightings)).withColumn("tenancy", surrogate_key(*TENANCY)))
     components = connected_components(_links(_tenancies(records)), "tenancy", "partner").toDF("tenancy", "component")
     linked = records.join(components, "tenancy", "left").withColumn("site_id", F.coalesce("component", "tenancy"))
     sites = linked.groupBy("site_id").agg(
@@ -77,15 +78,24 @@ def _normalised(records: DataFrame) -> DataFrame:
     plain = {
         "name": F.array_join(words("station_name", CONNECTIVES + GENERIC_NAME_WORDS), ""),
         "road": F.array_join(road, " "),
-        "number": F.regexp_replace(digits_only("street_number"), "^0+", ""),
+        "number": _plain_number(F.upper("street_number")),
         "zip": digits_only("postcode"),
-        "town": F.concat(F.upper("state"), F.lit(" "), F.nullif(F.array_join(words("city", ()), " "), F.lit(""))),
+        "town": F.array_join(words("city", ()), " "),
+        "state_code": F.upper("state"),
     }
     return records.withColumns({name: F.nullif(value, F.lit("")) for name, value in plain.items()})
 
 
+def _plain_number(written: Column) -> Column:
+    """``Nº 01.500`` is ``1500``, but ``KM 1,5``, ``KM 15`` and ``15A`` stay apart. ``S/N`` and ``0`` are no number."""
+    bare = F.regexp_replace(written, r"^N(?:[ºO]|[UÚ]MERO)?(?!\p{L})|(?<=[0-9])\.(?=[0-9]{3}(?![0-9]))", "")
+    marked = F.regexp_replace(bare, r"(?<=[0-9])[^\p{L}0-9]+(?=[0-9])", ",")
+    plain = F.regexp_replace(marked, r"(?<![0-9,])0+(?=[0-9])|(?<![0-9]),|,(?![0-9])|[^\p{L}0-9,]", "")
+    return F.when(written.rlike("[1-9]"), plain)
+
+
 def _completed(records: DataFrame) -> DataFrame:
-    """Fill a missing street or number with the one that the same tax id shows most under like circumstances."""
+    """Fill a missing street, number or town with the one that the same tax id shows most in like records."""
 
     def usual(column: str, *given: str) -> Column:
         value = _best_supported(column).over(Window.partitionBy("tax_id", *given))[column]
@@ -95,13 +105,14 @@ def _completed(records: DataFrame) -> DataFrame:
         records.repartition("tax_id")
         .withColumn("road", F.coalesce("road", usual("road", "zip"), usual("road", "number"), usual("road")))
         .withColumn("number", F.coalesce("number", usual("number", "road")))
+        .withColumn("town", F.coalesce("town", usual("town", "zip"), usual("town", "road"), usual("town")))
     )
 
 
 def _tenancies(records: DataFrame) -> DataFrame:
     return keep(
-        records.groupBy("tenancy", "tax_id", "road", "number").agg(
-            *(_best_supported(column)[column].alias(column) for column in ("town", "zip", "name")),
+        records.groupBy("tenancy", *TENANCY).agg(
+            *(_best_supported(column)[column].alias(column) for column in ("state_code", "zip", "name")),
             F.min("first_observed_on").alias("since"),
             F.max("last_observed_on").alias("until"),
         )
@@ -123,14 +134,19 @@ def _match_keys() -> Column:
     """Keys that only tenancies of one site share. A key is left out if any of its parts is missing."""
     unnumbered_road = F.when(F.isnull("number"), F.col("road"))
     exact = F.array(
-        _key("same address", "town", "road", "number"),
-        _key("same owner", "tax_id", "zip", F.coalesce("number", F.lit(""))),
+        _key("same address", "state_code", "town", "road", "number"),
+        _key("same owner", "tax_id", _postal_area(), F.coalesce("number", F.lit(""))),
     )
-    respelled_street = _near_keys("respelled street", "road", "zip", "number")
-    respelled_name = _near_keys("respelled name", "name", "zip", unnumbered_road)
+    respelled_street = _near_keys("respelled street", "road", _postal_area(), "number")
+    respelled_name = _near_keys("respelled name", "name", _postal_area(), unnumbered_road)
     return F.array_compact(F.concat(exact, respelled_street, respelled_name))
 
 
+def _postal_area() -> Column:
+    """The postcode together with any town, since a wrong postcode must not join two towns."""
+    return F.concat("zip", F.coalesce("town", F.lit("")))
+
+
 def _key(rule: str, *parts: Column | str) -> Column:
     return F.when(F.concat(*parts).isNotNull(), F.md5(F.concat_ws("|", F.lit(rule), *parts)))
 
@@ -148,8 +164,8 @@ def _near_keys(rule: str, text: str, *parts: Column | str) -> Column:
 
 def _handovers(tenancies: DataFrame) -> DataFrame:
     """Link the tenants of one street and postcode if they only ever follow each other and no numbers differ."""
-    plot = ["zip", "road"]
-    located = tenancies.dropna(subset=plot)
+    plot = ["postal_area", "road"]
+    located = tenancies.withColumn("postal_area", _postal_area()).dropna(subset=plot)
     days = F.datediff("until", "since") + 1
     plots = (
         located.groupBy(*plot)

@@ -1,5 +1,6 @@
 """Neighbouring stations of different companies that nearly always post the same prices."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -37,16 +38,16 @@ def price_matching_pairs(
 
     Each station becomes one price list, whose length the calendar bounds, and a crowded district is
     cut into tiles of bounded size. Within a tile, stations meet only through an index of equal prices,
-    and only pairs that qualify ever become rows.
+    and only pairs that qualify ever become rows, a batch at a time.
     """
 
-    def match_tile(stations: pa.Table) -> pa.Table:
-        tile = stations.sort_by("band")
-        found = np.fromiter(agreement.agreeing_stations(tile, min_shared, min_share), np.dtype((np.int64, 4)))
-        one, other, n_shared, n_equal = found.T
-        pairs = {"tax_id_a": tile["tax_id"].take(one), "tax_id_b": tile["tax_id"].take(other)}
-        place = {name: tile[name].take(one) for name in DISTRICT}
-        return pa.table({**place, **pairs, "n_shared": n_shared, "n_equal": n_equal})
+    def match_tile(stations: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(stations).sort_by("band")
+        found = agreement.agreeing_stations(tile, min_shared, min_share)
+        for one, other, n_shared, n_equal in agreement.in_batches(found):
+            pairs = {"tax_id_a": tile["tax_id"].take(one), "tax_id_b": tile["tax_id"].take(other)}
+            place = {name: tile[name].take(one) for name in DISTRICT}
+            yield from pa.table({**place, **pairs, "n_shared": n_shared, "n_equal": n_equal}).to_batches()
 
     tiles = with_tiles(keep(_price_lists(observations, min_shared)), DISTRICT, "tax_id", band_size)
     ends = ("tax_id_a", "tax_id_b")

@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
-from pricelake.networks import leaders
+from pricelake.networks import agreement, leaders
 from pricelake.networks.linkage import station_record_linkage
 from pricelake.networks.matching import price_matching_pairs
 from tests import brute_force
@@ -44,6 +46,13 @@ def test_tiles_of_a_crowded_district_find_the_same_pairs_as_comparing_all(spark,
     assert assert_matches_sql(pairs, brute_force.connect_to_rows(small_dir, rows), "price_matching_pairs") > 50
 
 
+def test_a_crowded_tile_yields_its_pairs_in_bounded_batches():
+    price_list = {"band": 0, "low_band": 0, "high_band": 0, "slots": list("abcdefghijklmnopqrst"), "prices": [5] * 20}
+    tile = pa.Table.from_pylist([price_list | {"company": n} for n in range(600)])
+    sizes = [pairs.shape[1] for pairs in agreement.in_batches(agreement.agreeing_stations(tile, 20, Fraction(4, 5)))]
+    assert sum(sizes) == 600 * 599 // 2 and max(sizes) < agreement.PAIRS_PER_BATCH + 600
+
+
 def test_hubs_in_a_crowded_district_give_the_scores_of_direct_links(spark, small_dir, monkeypatch):
     monkeypatch.setattr(leaders, "STATIONS_PER_SPREAD_HUB", 7)
     rng = random.Random(7)
@@ -85,6 +94,15 @@ SITES = {
     "on street two": recorded(12, [0], "Posto Dois", "Rua 2", "9", "06000-000"),
     "on street B": recorded(15, [0], "Posto Um", "Rua B", "9", "06000-000"),
     "on street C": recorded(16, [0], "Posto Dois", "Rua C", "9", "06000-000"),
+    "at a kilometre and a half": [
+        *recorded(20, [0, 70], "Posto Rio", "Rodovia Sul", "KM 1,5", "07000-000"),
+        *recorded(21, [35], "Posto Lago", "Rodovia Sul", "km 1.5", "07000-000"),
+    ],
+    "at fifteen kilometres": recorded(22, [0, 70], "Posto Rio", "Rodovia Sul", "KM 15", "07000-000"),
+    "at number 15": recorded(23, [0, 70], "Posto Rio", "Rodovia Sul", "Nº 15", "07000-000"),
+    "at number 15 A": recorded(24, [0, 70], "Posto Rio", "Rodovia Sul", "15-A", "07000-000"),
+    "in Santos": recorded(25, [0], "Posto Porto", "Rua do Porto", "3", "08000-000", "Santos"),
+    "at the same address in Salvador": recorded(25, [70], "Posto Porto", "Rua Porto", "3", "08000-000", "Salvador"),
     "without any address": recorded(13, [0], None, None, None, None, None),
     "another without any address": recorded(14, [9], None, None, None, None, None),
 }
