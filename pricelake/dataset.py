@@ -12,11 +12,11 @@ from pricelake.marts.dimensions import LOCALITY
 from pricelake.marts.staging import STAGED_COLUMNS, stage_observations
 from pricelake.marts.summary import market_observations
 from pricelake.marts.validation import validated_observations
-from pricelake.session import apply_defaults
 from pricelake.sources.lookups import load_lookup
 
 TABLE_SCHEMAS = {
     "bronze_prices": schemas.BRONZE_SCHEMA,
+    "reissued_prices": schemas.BRONZE_SCHEMA,
     "states": schemas.STATES_SCHEMA,
     "source_manifest": schemas.MANIFEST_SCHEMA,
     "portal_files": schemas.PORTAL_SCHEMA,
@@ -35,7 +35,7 @@ class Dataset:
     """The tables ``<data_dir>/<name>.parquet``, each a file or a folder, and the first steps from them."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
 
     def path(self, name: str) -> str:
@@ -59,8 +59,11 @@ class Dataset:
         return stage_observations(self.bronze())
 
     def validated(self, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
-        """Validated observations with at least their key, their sale price and ``columns``."""
-        return validated_observations(self.staged(), columns)
+        """Validated observations with at least their key, their sale price and ``columns``.
+
+        All branches of a query that starts from them share one scan and one shuffle.
+        """
+        return validated_observations(self.staged(), columns, shared=True)
 
     def market_observations(self, *columns: str) -> DataFrame:
         """Validated observations that have a place and a product, with their week and ``columns``."""

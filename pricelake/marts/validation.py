@@ -52,18 +52,21 @@ def version_order(columns: Sequence[str]) -> tuple[str, ...]:
     return VERSION_ORDER[: max(needed) + 1]
 
 
-def latest_versions(staged: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, per: Sequence[str] = ()) -> DataFrame:
+def latest_versions(
+    staged: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, per: Sequence[str] = (), shared: bool = False
+) -> DataFrame:
     """The winning version of each observation, valid or not, with at least ``columns``.
 
     With ``per``, versions only compete with those that share these further columns.
     """
     keys, order = (*per, *OBSERVATION_KEY), version_order(columns)
-    return dedup_latest(staged.select(*(name for name in staged.columns if name in keys + order)), keys, order)
+    return dedup_latest(staged.select(*(name for name in staged.columns if name in keys + order)), keys, order, shared)
 
 
 def filter_valid(versions: DataFrame) -> DataFrame:
     """Keep rows with a 14-digit tax id, a date and a sale price above zero."""
-    return versions.where(has_valid_key() & has_valid_price())
+    # As one condition, so that Spark does not clean every key a second time to drop the few bad ones early.
+    return versions.where(F.when(has_valid_key(), F.col("sale_price")) > 0)
 
 
 def with_observation_id(rows: DataFrame) -> DataFrame:
@@ -87,6 +90,11 @@ def accept_versions(versions: DataFrame) -> DataFrame:
     return with_margin_flags(valid) if "purchase_price" in versions.columns else valid
 
 
-def validated_observations(staged: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
-    """One valid row per station, product and date. Naming fewer ``columns`` makes the scan narrower."""
-    return accept_versions(latest_versions(staged, columns))
+def validated_observations(
+    staged: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, shared: bool = False
+) -> DataFrame:
+    """One valid row per station, product and date.
+
+    Naming fewer ``columns`` makes the scan narrower, and ``shared`` is as in ``dedup_latest``.
+    """
+    return accept_versions(latest_versions(staged, columns, shared=shared))

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from pricelake.functions.numbers import safe_ratio
 
 
-def dedup_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def dedup_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], shared: bool = False) -> DataFrame:
     """Keep each key's greatest row by ``order`` and then by its other columns. Nulls lose; null keys group.
 
     This is an aggregate, so every task reduces a key to one row before the shuffle and a key with any
     number of copies costs no more than another. The leading hash lets its sorts compare integers.
+
+    Later filters on the keys reach the scan. For a result that is ``shared`` by branches with different
+    filters they stay above the aggregate instead, so that the branches need only one scan and shuffle.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
     winner = F.col("_winner")
-    # Tying the keys to the winner keeps later filters on them above the aggregate. Below it they would
-    # clean the keys a second time, and the branches of a plan could no longer share one scan and shuffle.
-    values = {name: F.when(winner.isNotNull(), F.col(name)) if name in keys else winner[name] for name in rows.columns}
-    return winners.select(*(value.alias(name) for name, value in values.items()))
+    if shared:
+        winners = winners.withColumns({key: F.when(winner.isNotNull(), F.col(key)) for key in keys})
+    return winners.select(*(name if name in keys else winner[name].alias(name) for name in rows.columns))
 
 
 def latest_attributes(

@@ -9,14 +9,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Price rows compress to about ten bytes each, so Spark's smallest tasks would leave hundreds of thousands
-# of them to one core. These floors matter only for inputs too small to fill the cluster.
-RUNTIME_DEFAULTS = {
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-}
-
-STARTUP_DEFAULTS = {
+DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,23 +17,19 @@ STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Price rows compress to about ten bytes each, so Spark's smallest tasks would leave hundreds of thousands
+    # of them to one core. These floors matter only for inputs too small to fill the cluster.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` override them."""
-    builder = SparkSession.builder.appName("pricelake").config(map={**STARTUP_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("pricelake").config(map={**DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
-
-
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set the runtime defaults that the owner of the session has not chosen a value for."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return builder.getOrCreate()
 
 
 def run_concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -27,9 +27,18 @@ SELECT * EXCLUDE (n, copy) FROM (SELECT *, unnest(range(3000)) AS copy FROM numb
 """
 
 
+def dataset_dir(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.ui.retainedExecutions": "10",
@@ -43,13 +52,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(dataset_dir("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """The middle-sized dataset, with odd rows mixed into its bronze."""
-    source, target = Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("odd")
+    source, target = dataset_dir("sf0.01"), tmp_path_factory.mktemp("odd")
     for name in TABLE_SCHEMAS.keys() - {"bronze_prices"}:
         shutil.copyfile(source / f"{name}.parquet", target / f"{name}.parquet")
     connect(source).execute(f"COPY ({ODD_BRONZE}) TO '{target}/bronze_prices.parquet' (ROW_GROUP_SIZE 8192)")
