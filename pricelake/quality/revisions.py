@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricelake.marts.dimensions import LOCALITY
 from pricelake.marts.summary import market_observations
 from pricelake.marts.validation import filter_valid, has_valid_key, latest_versions
+from pricelake.operators.joins import join_back
 from pricelake.operators.quantiles import describe_histogram, histogram
 from pricelake.schemas import OBSERVATION_KEY, STATE_MARKET
 
@@ -32,18 +33,23 @@ def summary_vintages(staged: DataFrame) -> DataFrame:
     """Each weekly median as it stood after every day of loads that touched it, with its ``revision``.
 
     The summary is not rebuilt per day. Each version of an observation counts from the day it was
-    loaded until the day it was superseded, and the days read their figures off one histogram.
+    loaded until the day it was superseded, and the days read their figures off one histogram. A day
+    that withdraws a market's last observation has a count of 0 and no median.
     """
     loads = Window.partitionBy(*OBSERVATION_KEY).orderBy("since")
-    versions = latest_versions(staged.withColumn("since", F.to_date("ingested_at")), LOCALITY, per=["since"])
+    versions = latest_versions(staged.withColumn("since", F.to_date("ingested_at")), LOCALITY, ["since"], shared=True)
     counted = market_observations(filter_valid(versions.withColumn("until", F.lead("since").over(loads))))
     spans = histogram(counted, [*STATE_MARKET, "since", "until"], "sale_price")
-    vintages = spans.select(*STATE_MARKET, F.explode(F.array("since", "until")).alias("loaded_on")).distinct()
-    counts_that_day = F.expr("since <= loaded_on AND (loaded_on < until OR until IS NULL)")
-    in_force = spans.join(vintages, list(STATE_MARKET)).where(counts_that_day)
+    changes = spans.select(*STATE_MARKET, F.explode(F.array("since", "until")).alias("day"))
+    calendars = changes.groupBy(*STATE_MARKET).agg(F.sort_array(F.collect_set("day")).alias("days"))
+    first, end = F.array_position("days", F.col("since")), F.array_position("days", F.col("until"))
+    covered = F.slice("days", first.cast("int"), (F.coalesce(end, F.size("days") + 1) - first).cast("int"))
+    in_force = join_back(spans, calendars, STATE_MARKET).withColumn("loaded_on", F.explode(covered))
+    vintage = [*STATE_MARKET, "loaded_on"]
     earlier = F.lag("median_price").over(Window.partitionBy(*STATE_MARKET).orderBy("loaded_on"))
     return (
-        describe_histogram(in_force, [*STATE_MARKET, "loaded_on"], "sale_price")
-        .select(*STATE_MARKET, "loaded_on", "n_observations", "median_price")
+        calendars.withColumn("loaded_on", F.explode("days"))
+        .join(describe_histogram(in_force, vintage, "sale_price"), vintage, "left")
+        .select(*vintage, F.zeroifnull("n_observations").alias("n_observations"), "median_price")
         .withColumn("revision", F.col("median_price") - earlier)
     )
