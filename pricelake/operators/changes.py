@@ -26,3 +26,10 @@ def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -
         before.select(*keys, attributes.alias("old")), after.select(*keys, attributes.alias("new")), keys, "full"
     )
     return both.withColumn("action", action)
+
+
+def net_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that one side has more often than the other, with their ``_side``: ``added`` or ``retired``."""
+    votes = old.withColumn("_vote", F.lit(-1)).unionByName(new.withColumn("_vote", F.lit(1)))
+    differing = votes.groupBy(*new.columns).agg(F.sum("_vote").alias("_vote")).where("_vote != 0")
+    return differing.withColumn("_side", F.when(F.col("_vote") > 0, "added").otherwise("retired")).drop("_vote")

@@ -1,5 +1,7 @@
 """Small metadata operations on whichever file system Spark itself reads and writes."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,9 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._hadoop.Path(self.child(name)))
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
         matches = self._system.globStatus(self._hadoop.Path(self.child(pattern))) or []
@@ -36,7 +41,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._hadoop.Path(self.child(f"{name}.draft"))
+        draft = self._hadoop.Path(self.child(f"{name}.{uuid.uuid4().hex}.draft"))
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))

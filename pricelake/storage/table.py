@@ -1,10 +1,11 @@
 """A Parquet table whose rows can be replaced by key without rewriting the others.
 
-A change is one Spark write holding the rows it adds and the rows it retires. Reading is one scan of
-all added rows, anti-joined with the keys that later changes retired. A change therefore costs as
-much as it changes, and it doubles as the feed from which dependent tables are kept current.
+A change is one Spark write holding the rows it adds and the rows it retires. Reading is one scan of the
+added rows; only partitions with retired rows are anti-joined with their keys. A change therefore costs
+as much as the partitions it touches, and it doubles as the feed that keeps dependent tables current.
 """
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from itertools import takewhile
 from typing import Any
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.errors import NoInputError
+from pricelake.operators.changes import net_changes
 from pricelake.operators.joins import union_drifted
 from pricelake.storage.folders import Folder
 from pricelake.storage.scratch import output_folder
@@ -39,13 +41,16 @@ class Snapshot:
             [part for part in self._info[side] if partitions is None or _partition_of(part) in partitions]
             for side in SIDES
         )
-        rows = self._scan(added)
-        if retired:
-            later = self._scan(retired).select(*self._info["keys"], "_version")
-            same_key = [F.col(f"row.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self._info["keys"]]
-            is_older = F.coalesce("row._version", F.lit("")) < F.col("later._version")
-            rows = rows.alias("row").join(later.alias("later"), [*same_key, is_older], "left_anti")
-        return rows.drop("_version")
+        if not retired:
+            return self._scan(added).drop("_version")
+        revised = set(map(_partition_of, retired))
+        rows = self._scan([part for part in added if _partition_of(part) in revised])
+        later = self._scan(retired).select(*self._info["keys"], "_version")
+        same_key = [F.col(f"row.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self._info["keys"]]
+        is_older = F.coalesce("row._version", F.lit("")) < F.col("later._version")
+        standing = rows.alias("row").join(later.alias("later"), [*same_key, is_older], "left_anti")
+        intact = self._scan([part for part in added if _partition_of(part) not in revised])
+        return standing.union(intact).drop("_version")
 
     def added(self) -> DataFrame:
         """The rows that this commit wrote."""
@@ -55,6 +60,9 @@ class Snapshot:
         """The rows, or just the keys, that this commit took out."""
         return self._scan(self._own_parts("retired")).drop("_version")
 
+    def partitions(self) -> set[str]:
+        return set(map(_partition_of, self._info["added"]))
+
     def changed_partitions(self) -> set[str]:
         return {_partition_of(part) for side in SIDES for part in self._own_parts(side)}
 
@@ -89,8 +97,9 @@ class Table:
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
-    def snapshot(self) -> Snapshot:
-        version = self._versions.latest()
+    def snapshot(self, name: str | None = None) -> Snapshot:
+        """The table as of the version ``name``, or else of its last commit."""
+        version = self._versions.version(name) if name else self._versions.latest()
         if version is None:
             raise NoInputError(f"No table has been written to {self._versions.uri}")
         return Snapshot(self._versions, version)
@@ -105,13 +114,17 @@ class Table:
         """The partitions in which ``rows`` would be filed."""
         return set(rows.agg(F.collect_set(self._partition.cast("string"))).first()[0])
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which ``rows`` would be filed."""
+        return self.snapshot().rows(None if self._partition is None else self.partitions_of(rows))
+
     def changes_after(self, version: str) -> list[Snapshot]:
         """The changes committed since ``version``, oldest first. Rewrites of the whole table are not changes."""
         newer = list(takewhile(lambda found: found.name > version, self._versions.history()))
         return [Snapshot(self._versions, found) for found in reversed(newer) if found.info["is_change"]]
 
     def overwrite(self, rows: DataFrame, note: Any = None) -> Snapshot:
-        """Replace the whole table. ``note`` is any JSON value to commit together with the rows."""
+        """Replace the whole table. ``note`` is a JSON value to commit with the rows, or makes one from them."""
         name = self._versions.begin()
         self._write(rows, name, [])
         return self._commit(name, rows.schema, {"added": self._parts(name), "retired": []}, False, note)
@@ -122,14 +135,14 @@ class Table:
         parts = {"added": [Folder(self.spark, parquet_path).uri], "retired": []}
         return self._commit(self._versions.begin(), schema, parts, False, None)
 
-    def append(self, rows: DataFrame) -> Snapshot:
+    def append(self, rows: DataFrame, note: Any = None) -> Snapshot:
         """Add rows whose keys are new."""
-        return self.apply(rows.withColumn("_side", F.lit("added")))
+        return self.apply(rows.withColumn("_side", F.lit("added")), note)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> Snapshot:
+    def replace(self, keys: DataFrame, rows: DataFrame, note: Any = None) -> Snapshot:
         """Retire all rows with one of ``keys`` and add ``rows``, which may bring new columns."""
         sides = [rows.withColumn("_side", F.lit("added")), keys.withColumn("_side", F.lit("retired"))]
-        return self.apply(union_drifted(sides))
+        return self.apply(union_drifted(sides), note)
 
     def upsert(self, rows: DataFrame) -> Snapshot:
         """Add ``rows`` in place of any with the same keys, evaluating them once."""
@@ -137,16 +150,13 @@ class Table:
 
     def revise(self, old: DataFrame, new: DataFrame, note: Any = None) -> Snapshot:
         """Turn the stored rows ``old`` into ``new``, writing only those that differ. Keys must be unique."""
-        votes = old.withColumn("_vote", F.lit(-1)).unionByName(new.withColumn("_vote", F.lit(1)))
-        differing = votes.groupBy(*new.columns).agg(F.sum("_vote").alias("_vote")).where("_vote != 0")
-        side = F.when(F.col("_vote") > 0, "added").otherwise("retired")
-        return self.apply(differing.withColumn("_side", side).drop("_vote"), note)
+        return self.apply(net_changes(old, new), note)
 
     def apply(self, changes: DataFrame, note: Any = None) -> Snapshot:
         """Commit rows whose column ``_side`` says whether each is ``added`` or ``retired``."""
         previous = self._versions.latest()
         name = self._versions.begin()
-        self._write(changes.withColumn("_version", F.lit(name)), name, ["_side"])
+        self._write(changes, name, ["_side"])
         schema = StructType.fromJson(previous.info["schema"]) if previous else StructType()
         for field in changes.drop("_side").schema:
             if field.name not in schema.names:
@@ -157,10 +167,16 @@ class Table:
         return self._commit(name, schema, parts, True, note)
 
     def compact_if_fragmented(self, max_versions: int = MAX_VERSIONS) -> None:
-        """Rewrite the table in one piece if reading it takes more than ``max_versions`` commits."""
-        snapshot = self.snapshot()
-        if len(snapshot.versions_in_use()) > max_versions:
-            self.overwrite(snapshot.rows(), snapshot.note)
+        """Rewrite in one piece each partition that is spread over more than ``max_versions`` commits."""
+        snapshot, latest = self.snapshot(), self._versions.latest()
+        pieces = {(_partition_of(part), part.partition("/")[0]) for side in SIDES for part in latest.info[side]}
+        fragmented = {own for own, count in Counter(own for own, _ in pieces).items() if count > max_versions}
+        if fragmented:
+            name = self._versions.begin()
+            self._write(snapshot.rows(fragmented), name, [])
+            parts = {side: [own for own in latest.info[side] if _partition_of(own) not in fragmented] for side in SIDES}
+            parts["added"] += self._parts(name)
+            self._commit(name, snapshot.schema, parts, False, snapshot.note)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current rows no longer need, for a retention policy to act on."""
@@ -168,6 +184,7 @@ class Table:
         return [self._versions.child(old.name) for old in self._versions.history() if old.name not in in_use]
 
     def _write(self, rows: DataFrame, name: str, folders: list[str]) -> None:
+        rows = rows.withColumn("_version", F.lit(name))
         if self._partition is not None:
             # Rebalancing gives each partition few, full files and still splits a hot one.
             rows = rows.withColumn("_partition", self._partition).hint("rebalance", "_partition")
@@ -179,13 +196,15 @@ class Table:
 
     def _commit(self, name: str, schema: StructType, parts: dict, is_change: bool, note: Any) -> Snapshot:
         info = {"keys": self.keys, "is_change": is_change, "note": note, **parts, "schema": schema.jsonValue()}
+        if callable(note):
+            info["note"] = note(Snapshot(self._versions, Version(name, info)))
         return Snapshot(self._versions, self._versions.commit(name, info))
 
 
-def save_table(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+def save_table(rows: DataFrame, out_dir: str | None, name: str, partition: Column | None = None) -> DataFrame:
     """Write ``rows`` as the table ``name`` in ``out_dir``, replacing its earlier content, and read it back."""
     spark = rows.sparkSession
-    return Table(spark, f"{output_folder(spark, out_dir)}/{name}").overwrite(rows).rows()
+    return Table(spark, f"{output_folder(spark, out_dir)}/{name}", partition=partition).overwrite(rows).rows()
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -195,4 +214,4 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def _partition_of(part: str) -> str:
-    return part.rpartition("_partition=")[2]
+    return part.partition("/_partition=")[2]

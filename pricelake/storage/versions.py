@@ -6,6 +6,7 @@ undo. Nothing is overwritten or deleted. One writer at a time is assumed.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -13,7 +14,8 @@ from typing import Any
 from pricelake.storage.folders import Folder
 
 MARKER = "_COMMITTED.json"
-VERSION_PATTERN = "v" + "[0-9]" * 8
+# An empty file here claims each number. They have no gaps, so the last is found without listing any folder.
+CLAIMS = "_claims"
 
 
 @dataclass(frozen=True)
@@ -29,9 +31,8 @@ class VersionedFolder(Folder):
 
     def begin(self) -> str:
         """Reserve the name of the next version. Folders of stopped writers are never reused."""
-        last = max((int(name[1:]) for name in self.find(VERSION_PATTERN)), default=0)
-        name = f"v{last + 1:08d}"
-        Folder(self.spark, self.child(name)).create()
+        name = _name(self._count() + 1)
+        self.write_text(f"{CLAIMS}/{name}", "")
         return name
 
     def commit(self, name: str, info: dict[str, Any]) -> Version:
@@ -39,10 +40,26 @@ class VersionedFolder(Folder):
         self.write_text(f"{name}/{MARKER}", json.dumps(info, indent=1))
         return Version(name, info)
 
+    def version(self, name: str) -> Version:
+        return Version(name, json.loads(self.read_text(f"{name}/{MARKER}")))
+
     def history(self) -> Iterator[Version]:
-        """The committed versions, newest first."""
-        for marker in reversed(self.find(f"{VERSION_PATTERN}/{MARKER}")):
-            yield Version(marker.partition("/")[0], json.loads(self.read_text(marker)))
+        """The committed versions, newest first. Only those that are asked for are looked up."""
+        names = map(_name, range(self._count(), 0, -1))
+        return (self.version(name) for name in names if self.has(f"{name}/{MARKER}"))
 
     def latest(self) -> Version | None:
         return next(self.history(), None)
+
+    def _count(self) -> int:
+        def is_free(number: int) -> bool:
+            return not (self.has(f"{CLAIMS}/{_name(number)}") or self.has(_name(number)))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 4
+        return bisect_left(range(1, bound), True, key=is_free)
+
+
+def _name(number: int) -> str:
+    return f"v{number:08d}"

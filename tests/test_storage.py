@@ -1,5 +1,7 @@
 """Stored tables change atomically, and scratch space lies in the shared folder."""
 
+import shutil
+from itertools import islice
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,6 +12,7 @@ from pricelake.errors import NoInputError, PricelakeError
 from pricelake.storage.folders import Folder
 from pricelake.storage.scratch import Scratch, shared_folder
 from pricelake.storage.table import Table, save_table
+from pricelake.storage.versions import VersionedFolder
 from tests.builders import files_in, table
 from tests.comparing import assert_same_rows
 
@@ -66,7 +69,19 @@ def test_partitions_are_skipped_and_survive_compaction(spark, tmp_path):
     assert all("_partition=a" in path for path in part.inputFiles())
     stored.compact_if_fragmented(max_versions=1)
     assert_same_rows(stored.read(), [("a1", 3), ("a2", 4), ("b1", 2)])
-    assert len(stored.superseded_folders()) == 2
+    assert [folder[-9:] for folder in stored.superseded_folders()] == ["v00000002"]
+    assert all("v00000001" in path for path in stored.snapshot().rows({"b"}).inputFiles())
+
+
+def test_the_last_version_is_found_after_stops_and_after_old_folders_are_removed(spark, tmp_path):
+    versions = VersionedFolder(spark, str(tmp_path))
+    for number in range(1, 21):
+        name = versions.begin()
+        if number % 5:
+            versions.commit(name, {"number": number})
+    shutil.rmtree(tmp_path / "v00000016")
+    assert [version.info["number"] for version in islice(versions.history(), 4)] == [19, 18, 17, 14]
+    assert versions.begin() == "v00000021"
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
