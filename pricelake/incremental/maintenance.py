@@ -1,15 +1,21 @@
 """Keeping derived tables in step with the observation store."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricelake.incremental.store import ObservationChange, ObservationStore
+from pricelake.incremental.store import ObservationChange, ObservationStore, station_bucket
 from pricelake.marts.staging import STAGED_COLUMNS
-from pricelake.operators.changes import compare_versions
-from pricelake.storage.scratch import Scratch
-from pricelake.storage.table import Table
+from pricelake.operators.changes import compare_versions, net_changes
+from pricelake.operators.joins import union_drifted
+from pricelake.storage.folders import Folder
+from pricelake.storage.scratch import Scratch, keep
+from pricelake.storage.table import Snapshot, Table
+
+STATION_BUCKETS = 4
 
 
 class View(ABC):
@@ -18,16 +24,31 @@ class View(ABC):
     name: str
     keys: Sequence[str]
     needs: Sequence[str] = STAGED_COLUMNS
+    n_buckets = 1
+
+    def partition(self) -> Column | None:
+        """How the table is filed, so that a change reads and rewrites only the partitions that it touches."""
+        return None
 
     @abstractmethod
     def build(self, valid: DataFrame) -> DataFrame:
         """The whole table."""
 
     @abstractmethod
-    def revise(self, stored: DataFrame, change: ObservationChange, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The stored rows that the change may affect, and the rows that take their place."""
 
 
+class StationView(View):
+    """A view whose rows each depend on one station. Choose ``n_buckets`` so that a bucket's month fills a file."""
+
+    def __init__(self, n_buckets: int = STATION_BUCKETS):
+        self.n_buckets = n_buckets
+
+    def partition(self) -> Column:
+        return station_bucket(self.n_buckets)
+
+
 class MaintainedTables:
     """An observation store and the views that it feeds, as tables under one folder.
 
@@ -38,8 +59,10 @@ class MaintainedTables:
     def __init__(self, spark: SparkSession, root: str, views: Sequence[View]):
         self._spark = spark
         self._views = views
-        self._store = ObservationStore(spark, f"{root}/observations", [name for view in views for name in view.needs])
-        self._tables = {view.name: Table(spark, f"{root}/{view.name}", view.keys) for view in views}
+        needs, n_buckets = [name for view in views for name in view.needs], max(view.n_buckets for view in views)
+        self._store = ObservationStore(spark, f"{root}/observations", needs, n_buckets)
+        self._tables = {view.name: Table(spark, f"{root}/{view.name}", view.keys, view.partition()) for view in views}
+        self._bookmarks = Folder(spark, f"{root}/bookmarks")
 
     def apply(self, bronze_rows: DataFrame) -> None:
         """Bring every view up to date with more bronze rows, however old, repeated or out of order they are."""
@@ -54,11 +77,23 @@ class MaintainedTables:
     def read(self, name: str) -> DataFrame:
         return self._tables[name].read()
 
-    def last_changes(self, name: str) -> DataFrame:
-        """What the last merge inserted, updated and deleted in a view, as ``compare_versions`` shows it."""
-        table = self._tables[name]
-        snapshot = table.snapshot()
-        return compare_versions(snapshot.retired(), snapshot.added(), table.keys)
+    def apply_once(self, bookmark: str, bronze_rows: DataFrame) -> dict[str, Snapshot]:
+        """Apply the rows unless ``bookmark`` records that this was done. Returns the views as they stood then."""
+        if not self._bookmarks.has(bookmark):
+            self.apply(bronze_rows)
+            reached = {name: table.snapshot().version for name, table in self._tables.items()}
+            self._bookmarks.write_text(bookmark, json.dumps(reached))
+        versions = json.loads(self._bookmarks.read_text(bookmark))
+        return {name: self._tables[name].snapshot(version) for name, version in versions.items()}
+
+    def changes_since(self, name: str, earlier: Snapshot) -> DataFrame:
+        """The net changes of a view, as ``compare_versions`` shows them, read from its commits alone."""
+        table, nothing = self._tables[name], earlier.rows(partitions=())
+        commits = table.changes_after(earlier.version)
+        sides = (union_drifted([nothing, *map(side, commits)]) for side in (Snapshot.retired, Snapshot.added))
+        net = keep(net_changes(*sides))
+        old, new = (net.where(F.col("_side") == side).drop("_side") for side in ("retired", "added"))
+        return compare_versions(old, new, table.keys)
 
     def _catch_up(self, view: View, table: Table) -> None:
         if not table.exists():
@@ -69,4 +104,4 @@ class MaintainedTables:
         for snapshot in self._store.table.changes_after(table.snapshot().note):
             change = ObservationChange(snapshot)
             with Scratch(self._spark) as scratch:
-                table.revise(*view.revise(table.read(), change, scratch), note=change.version)
+                table.revise(*view.revise(table, change, scratch), note=change.version)

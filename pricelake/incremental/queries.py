@@ -1,7 +1,7 @@
 """Ready-made incremental updates.
 
 Each stores its table under ``out_dir`` as it stood at ``built_at``, applies the bronze rows ingested
-since, and reports what that changed.
+since, and reports what that changed. Run again with the same ``out_dir``, stopped or not, it reports the same.
 """
 
 from datetime import datetime
@@ -14,6 +14,7 @@ from pricelake.incremental import views
 from pricelake.incremental.maintenance import MaintainedTables, View
 from pricelake.operators.changes import compare_versions
 from pricelake.storage.scratch import output_folder
+from pricelake.storage.table import Snapshot
 
 
 def incremental_fact_merge(
@@ -21,8 +22,8 @@ def incremental_fact_merge(
 ) -> DataFrame:
     """Merge new rows into the stored price fact; one row per inserted, updated or deleted observation."""
     view = views.PriceFact()
-    _, tables = _update(Dataset(spark, data_dir), view, out_dir, built_at)
-    return tables.last_changes(view.name).select(
+    before, tables = _update(Dataset(spark, data_dir), view, out_dir, built_at)
+    return tables.changes_since(view.name, before).select(
         F.coalesce("new.observation_id", "old.observation_id").alias("observation_id"),
         *view.keys,
         "action",
@@ -36,9 +37,9 @@ def incremental_weekly_summary(
     """Update the stored weekly summary; one row per figure that was added, restated or withdrawn."""
     data = Dataset(spark, data_dir)
     view = views.WeeklySummary(data.states())
-    _, tables = _update(data, view, out_dir, built_at)
+    before, tables = _update(data, view, out_dir, built_at)
     figures = _old_and_new(n="n_observations", median="median_price", change="median_change")
-    return tables.last_changes(view.name).select(*view.keys, "action", *figures)
+    return tables.changes_since(view.name, before).select(*view.keys, "action", *figures)
 
 
 def station_dim_upsert(
@@ -48,17 +49,16 @@ def station_dim_upsert(
     view = views.StationDim()
     before, tables = _update(Dataset(spark, data_dir), view, out_dir, built_at)
     return (
-        compare_versions(before, tables.read(view.name), view.keys)
+        compare_versions(before.rows(), tables.read(view.name), view.keys)
         .withColumn("station", F.coalesce("new", "old"))
         .select("tax_id", "station.*", "action", F.col("old.current_brand").alias("previous_brand"))
     )
 
 
-def _update(data: Dataset, view: View, out_dir: str | None, built_at: datetime) -> tuple[DataFrame, MaintainedTables]:
+def _update(data: Dataset, view: View, out_dir: str | None, built_at: datetime) -> tuple[Snapshot, MaintainedTables]:
     tables = MaintainedTables(data.spark, f"{output_folder(data.spark, out_dir)}/merges/{view.name}", [view])
     earlier_rows, new_rows = data.bronze_around(built_at)
-    tables.apply(earlier_rows)
-    before = tables.read(view.name)
+    before = tables.apply_once(f"built-{built_at:%Y%m%dT%H%M%S%f}", earlier_rows)[view.name]
     tables.apply(new_rows)
     return before, tables
 

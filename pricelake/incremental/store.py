@@ -1,8 +1,8 @@
 """The current version of every observation, from which dependent tables are maintained."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.errors import PricelakeError
@@ -15,6 +15,16 @@ from pricelake.storage.scratch import Scratch
 from pricelake.storage.table import Snapshot, Table
 
 
+def month_of_week(date: str) -> Column:
+    """A partition by time that never splits a week."""
+    return month_start(week_start(date))
+
+
+def station_bucket(n_buckets: int) -> Column:
+    """A partition that never splits a station."""
+    return F.pmod(F.xxhash64("tax_id"), F.lit(n_buckets))
+
+
 class ObservationChange:
     """What one merge did to the validated observations."""
 
@@ -26,38 +36,52 @@ class ObservationChange:
         self.touched = self.added.unionByName(self.removed)
 
     def nearby(self) -> DataFrame:
-        """Valid observations after the change: all of the touched weeks, without scanning other months."""
-        return accept_versions(self._snapshot.rows(self._snapshot.changed_partitions()))
+        """Valid observations after the change: at least all that each touched station has in its touched weeks."""
+        return self._sharing(lambda month, bucket: (month, bucket))
+
+    def same_weeks(self) -> DataFrame:
+        """At least all of the touched weeks, without scanning other months."""
+        return self._sharing(lambda month, bucket: month)
+
+    def same_stations(self) -> DataFrame:
+        """At least the whole history of the touched stations, without scanning other buckets."""
+        return self._sharing(lambda month, bucket: bucket)
 
     def everything(self) -> DataFrame:
         """All valid observations after the change."""
         return accept_versions(self._snapshot.rows())
 
+    def _sharing(self, trait: Callable[[str, str], object]) -> DataFrame:
+        touched = {trait(*own.split("_")) for own in self._snapshot.changed_partitions()}
+        partitions = {own for own in self._snapshot.partitions() if trait(*own.split("_")) in touched}
+        return accept_versions(self._snapshot.rows(partitions))
+
 
 class ObservationStore:
-    """The winning version of each observation, filed by the month of its week.
+    """The winning version of each observation, filed by the month of its week and its station's bucket.
 
     Invalid winners are stored too: they keep an older valid version that is delivered later from
     coming back. The content depends only on the set of rows merged, never on their order or batching.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = STAGED_COLUMNS):
-        self._columns = columns
-        self.table = Table(spark, path, OBSERVATION_KEY, partition=month_start(week_start("observed_on")))
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = STAGED_COLUMNS, n_buckets: int = 1):
+        self._columns, self._n_buckets = columns, n_buckets
+        partition = F.concat_ws("_", month_of_week("observed_on"), station_bucket(n_buckets))
+        self.table = Table(spark, path, OBSERVATION_KEY, partition)
 
     def merge(self, bronze_rows: DataFrame) -> None:
         """Clean bronze rows and store those that beat the stored version of their observation."""
-        incoming = latest_versions(stage_observations(bronze_rows), self._columns).where(has_valid_key())
+        incoming = latest_versions(stage_observations(bronze_rows), self._columns, shared=True).where(has_valid_key())
         if not self.table.exists():
-            self.table.append(incoming)
+            self.table.append(incoming, note=self._n_buckets)
             return
         snapshot = self.table.snapshot()
-        if snapshot.schema.names != incoming.columns:
-            raise PricelakeError("This store was built for views that need other columns; use a new folder")
+        if (snapshot.schema.names, snapshot.note) != (incoming.columns, self._n_buckets):
+            raise PricelakeError("This store was built for views that need other columns or buckets; use a new folder")
         with Scratch(self.table.spark) as scratch:
             challengers = scratch.keep(incoming)
-            stored = snapshot.rows(self.table.partitions_of(challengers))
-            self.table.apply(self._contest(within(stored, challengers.select(*OBSERVATION_KEY)), challengers))
+            holders = within(self.table.near(challengers), challengers.select(*OBSERVATION_KEY))
+            self.table.apply(self._contest(holders, challengers), note=self._n_buckets)
 
     def _contest(self, holders: DataFrame, challengers: DataFrame) -> DataFrame:
         """The challengers that win, as added rows, and the holders that they beat, as retired ones."""

@@ -1,11 +1,12 @@
 """The tables that can be maintained incrementally, each with the least work that a change calls for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.analytics.histories import latest_prices, price_jumps
-from pricelake.incremental.maintenance import View
-from pricelake.incremental.store import ObservationChange
+from pricelake.functions.dates import month_start
+from pricelake.incremental.maintenance import StationView, View
+from pricelake.incremental.store import ObservationChange, month_of_week
 from pricelake.marts import summary
 from pricelake.marts.dimensions import LOCALITY, station_dim
 from pricelake.marts.fact import price_fact
@@ -13,6 +14,7 @@ from pricelake.operators.joins import outside, union_drifted, within
 from pricelake.operators.windows import dedup_latest
 from pricelake.schemas import CITY_MARKET, OBSERVATION_KEY, STATE_MARKET, STATE_SERIES, STATION_SERIES
 from pricelake.storage.scratch import Scratch
+from pricelake.storage.table import Table
 
 Revision = tuple[DataFrame, DataFrame]
 
@@ -23,15 +25,21 @@ class PriceFact(View):
     name = "price_fact"
     keys = OBSERVATION_KEY
 
+    def partition(self) -> Column:
+        return month_start("observed_on")
+
     def build(self, valid: DataFrame) -> DataFrame:
         return price_fact(valid)
 
-    def revise(self, stored: DataFrame, change: ObservationChange, scratch: Scratch) -> Revision:
+    def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
         return self.build(change.removed), self.build(change.added)
 
 
 class WeeklySummary(View):
-    """Only touched weeks get new quartiles. Their series' changes are then redone on the summary itself."""
+    """Only touched weeks get new quartiles. Their series' changes are then redone on the summary itself.
+
+    It has one row per week, state and product however many stations there are, so it needs no partitions.
+    """
 
     name = "weekly_summary"
     keys = STATE_MARKET
@@ -43,10 +51,10 @@ class WeeklySummary(View):
     def build(self, valid: DataFrame) -> DataFrame:
         return summary.weekly_summary(valid, self._states)
 
-    def revise(self, stored: DataFrame, change: ObservationChange, scratch: Scratch) -> Revision:
+    def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
         markets = scratch.keep(summary.placed_observations(change.touched).select(*STATE_MARKET).distinct())
-        restated = summary.weekly_figures(within(summary.placed_observations(change.nearby()), markets))
-        series = within(stored, markets.select(*STATE_SERIES))
+        restated = summary.weekly_figures(within(summary.placed_observations(change.same_weeks()), markets))
+        series = within(stored.read(), markets.select(*STATE_SERIES))
         figures = outside(series, markets).select(*restated.columns).unionByName(restated)
         return series, summary.summary_of_figures(figures, self._states)
 
@@ -58,16 +66,19 @@ class CityWeeklyPrices(View):
     keys = CITY_MARKET
     needs = LOCALITY
 
+    def partition(self) -> Column:
+        return month_of_week("week")
+
     def build(self, valid: DataFrame) -> DataFrame:
         return summary.city_weekly_prices(summary.market_observations(valid))
 
-    def revise(self, stored: DataFrame, change: ObservationChange, scratch: Scratch) -> Revision:
+    def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
         markets = scratch.keep(summary.market_observations(change.touched).select(*CITY_MARKET).distinct())
-        observations = within(summary.market_observations(change.nearby()), markets)
-        return within(stored, markets), summary.city_weekly_prices(observations)
+        observations = within(summary.market_observations(change.same_weeks()), markets)
+        return within(stored.near(markets), markets), summary.city_weekly_prices(observations)
 
 
-class StationDim(View):
+class StationDim(StationView):
     """The touched days compete with the stored row. Only a station that lost its last day needs its history."""
 
     name = "station_dim"
@@ -76,16 +87,16 @@ class StationDim(View):
     def build(self, valid: DataFrame) -> DataFrame:
         return station_dim(valid)
 
-    def revise(self, stored: DataFrame, change: ObservationChange, scratch: Scratch) -> Revision:
+    def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
         days = scratch.keep(change.touched.select("tax_id", "observed_on").distinct())
-        old = within(stored, days.select("tax_id"))
+        old = within(stored.near(days), days.select("tax_id"))
         standing = outside(old, days.toDF("tax_id", "last_observed_on"))
         candidates = standing.unionByName(self.build(within(change.nearby(), days)))
         proposed = scratch.keep(dedup_latest(candidates, self.keys, ["last_observed_on"]))
         return old, _refill(self, old, proposed, "last_observed_on", change, scratch)
 
 
-class LatestPrices(View):
+class LatestPrices(StationView):
     """New prices compete with the two on the board. Only a series that lost one of those needs its history."""
 
     name = "latest_prices"
@@ -94,8 +105,8 @@ class LatestPrices(View):
     def build(self, valid: DataFrame) -> DataFrame:
         return latest_prices(valid)
 
-    def revise(self, stored: DataFrame, change: ObservationChange, scratch: Scratch) -> Revision:
-        old = within(stored, change.touched.select(*self.keys))
+    def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
+        old = within(stored.near(change.touched), change.touched.select(*self.keys))
         latest = old.drop("previous_on", "previous_price")
         previous = old.where("previous_on IS NOT NULL").selectExpr(
             *self.keys, "previous_on AS observed_on", "previous_price AS sale_price"
@@ -105,7 +116,7 @@ class LatestPrices(View):
         return old, _refill(self, old, proposed, "previous_on", change, scratch)
 
 
-class PriceJumpAlerts(View):
+class PriceJumpAlerts(StationView):
     """A late row can fall between any two visits, so the alerts of each touched series are redone."""
 
     name = "price_jump_alerts"
@@ -115,9 +126,9 @@ class PriceJumpAlerts(View):
     def build(self, valid: DataFrame) -> DataFrame:
         return price_jumps(valid)
 
-    def revise(self, stored: DataFrame, change: ObservationChange, scratch: Scratch) -> Revision:
+    def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
         series = change.touched.select(*STATION_SERIES)
-        return within(stored, series), self.build(within(change.everything(), series))
+        return within(stored.near(series), series), self.build(within(change.same_stations(), series))
 
 
 def _refill(
@@ -132,4 +143,4 @@ def _refill(
     unsettled = scratch.keep(old.join(reached, list(view.keys), "left").where(fell_back).select(*view.keys))
     if unsettled.isEmpty():
         return proposed
-    return outside(proposed, unsettled).unionByName(view.build(within(change.everything(), unsettled)))
+    return outside(proposed, unsettled).unionByName(view.build(within(change.same_stations(), unsettled)))

@@ -1,16 +1,18 @@
 """Streams of bronze rows.
 
-Running counts and visit dates are small, and live in Spark's state store. The current version of every
-observation is as large as the data itself, so it lives in a Parquet table that each batch merges into.
+Running counts are small, and live in Spark's state store. The current version of every observation and
+the dates of all visits grow with the data, so they live in Parquet tables that each batch merges into.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.incremental.maintenance import MaintainedTables, View
+from pricelake.incremental.maintenance import STATION_BUCKETS, MaintainedTables, View
+from pricelake.incremental.store import station_bucket
 from pricelake.marts.staging import stage_observations
-from pricelake.marts.validation import has_plausible_price, has_valid_price, has_valid_tax_id
+from pricelake.marts.validation import has_plausible_price, has_valid_key, has_valid_price, has_valid_tax_id
 from pricelake.operators.aggregates import conditional_counts
+from pricelake.operators.joins import within
 from pricelake.storage.scratch import Scratch
 from pricelake.storage.table import Table, empty_table
 from pricelake.streaming.runner import drain
@@ -52,35 +54,37 @@ def monitor_quality(bronze_stream: DataFrame, root: str) -> DataFrame:
     return table.read_or_empty(counts.schema)
 
 
-def track_presence(bronze_stream: DataFrame, root: str) -> DataFrame:
+def track_presence(bronze_stream: DataFrame, root: str, n_buckets: int = STATION_BUCKETS) -> DataFrame:
     """Keep the periods in which each station is visited regularly. A late visit can join two of them.
 
-    A station's state is the set of its visit dates, which the calendar bounds however many rows it has.
+    A period is stored with the set of its dates, so a batch that is delivered twice changes nothing.
     """
     spark = bronze_stream.sparkSession
-    stations = stage_observations(bronze_stream).where(has_valid_tax_id()).groupBy("tax_id")
-    visits = stations.agg(F.collect_set("observed_on").alias("dates"))
-    table = Table(spark, f"{root}/station_presence", ["tax_id"])
+    visits = stage_observations(bronze_stream).where(has_valid_key()).select("tax_id", "observed_on")
+    table = Table(spark, f"{root}/station_presence", ["tax_id"], station_bucket(n_buckets))
 
     def store(batch: DataFrame) -> None:
         with Scratch(spark) as scratch:
-            updated = scratch.keep(batch)
-            table.replace(updated.select("tax_id"), presence_periods(updated))
+            seen = scratch.keep(batch.distinct())
+            stations = seen.select("tax_id").distinct()
+            if table.exists():
+                seen = seen.union(within(table.near(seen), stations).select("tax_id", F.explode("dates")))
+            table.replace(stations, presence_periods(seen))
         table.compact_if_fragmented()
 
-    drain(visits, f"{root}/checkpoint", store, mode="update")
-    return table.read() if table.exists() else presence_periods(empty_table(spark, visits.schema))
+    drain(visits, f"{root}/checkpoint", store)
+    return (table.read() if table.exists() else presence_periods(empty_table(spark, visits.schema))).drop("dates")
 
 
 def presence_periods(visits: DataFrame) -> DataFrame:
-    """Cut each station's visit ``dates`` into periods wherever two lie too far apart."""
-    timeline = Window.partitionBy("tax_id").orderBy("visit")
-    follows_gap = F.datediff("visit", F.lag("visit").over(timeline)) > MAX_DAYS_BETWEEN_VISITS
+    """Cut each station's visits into periods wherever two lie too far apart."""
+    timeline, day = Window.partitionBy("tax_id").orderBy("observed_on"), F.col("observed_on")
+    follows_gap = F.datediff(day, F.lag(day).over(timeline)) > MAX_DAYS_BETWEEN_VISITS
     return (
-        visits.select("tax_id", F.explode("dates").alias("visit"))
-        .withColumn("follows_gap", follows_gap)
+        visits.withColumn("follows_gap", follows_gap)
         .withColumn("period", F.count_if("follows_gap").over(timeline))
         .groupBy("tax_id", "period")
-        .agg(F.min("visit").alias("first_visit"), F.max("visit").alias("last_visit"), F.count("*").alias("n_visits"))
+        .agg(F.min(day).alias("first_visit"), F.max(day).alias("last_visit"), F.collect_set(day).alias("dates"))
+        .withColumn("n_visits", F.size("dates").cast("bigint"))
         .drop("period")
     )

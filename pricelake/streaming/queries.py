@@ -2,6 +2,7 @@
 
 Each reads a table of the dataset as a stream, works off what has arrived and returns its stored table.
 Called again with the same ``out_dir``, it resumes from its checkpoint and reads only new files.
+The whole backlog is one batch unless ``batch_bytes`` limits it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,59 +17,76 @@ from pricelake.streaming import files, observations
 from pricelake.streaming.runner import read_stream
 
 
-def stream_files_to_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_files_to_bronze(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Load arriving files into bronze, replacing a file's rows when it changes."""
-    arrivals = _stream(Dataset(spark, data_dir), "file_arrivals")
+    arrivals = _stream(Dataset(spark, data_dir), "file_arrivals", batch_bytes)
     locations = Locations.under(output_folder(spark, out_dir))
     return files.stream_files_to_bronze(arrivals, locations).select(*BRONZE_COLUMNS)
 
 
-def refresh_on_arrival(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_on_arrival(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Load arriving files and refresh the checked marts. Returns the weekly summary, published or not."""
     data = Dataset(spark, data_dir)
     locations = Locations.under(output_folder(spark, out_dir))
-    return files.refresh_on_arrival(_stream(data, "file_arrivals"), locations, data.states()).table("weekly_summary")
+    arrivals = _stream(data, "file_arrivals", batch_bytes)
+    return files.refresh_on_arrival(arrivals, locations, data.states()).table("weekly_summary")
 
 
-def stream_fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fact_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Maintain the price fact, applying repeats, corrections and withdrawals as they come."""
-    return _maintain(Dataset(spark, data_dir), out_dir, views.PriceFact())
+    return _maintain(Dataset(spark, data_dir), out_dir, batch_bytes, views.PriceFact())
 
 
-def stream_city_weekly_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_city_weekly_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Maintain weekly price figures per city, restating past weeks when corrections arrive."""
-    return _maintain(Dataset(spark, data_dir), out_dir, views.CityWeeklyPrices())
+    return _maintain(Dataset(spark, data_dir), out_dir, batch_bytes, views.CityWeeklyPrices())
 
 
-def stream_latest_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Maintain a board of each station's latest and previous valid price per product."""
-    return _maintain(Dataset(spark, data_dir), out_dir, views.LatestPrices())
+    return _maintain(Dataset(spark, data_dir), out_dir, batch_bytes, views.LatestPrices())
 
 
-def stream_price_jump_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_price_jump_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Maintain alerts on prices that jump between two visits, withdrawing those that corrections undo."""
-    return _maintain(Dataset(spark, data_dir), out_dir, views.PriceJumpAlerts())
+    return _maintain(Dataset(spark, data_dir), out_dir, batch_bytes, views.PriceJumpAlerts())
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Maintain counts of unusable, implausible and late rows per ingestion day and state."""
-    bronze = _stream(Dataset(spark, data_dir), "bronze_prices")
+    bronze = _stream(Dataset(spark, data_dir), "bronze_prices", batch_bytes)
     return observations.monitor_quality(bronze, _job_folder(spark, out_dir, "quality_monitor"))
 
 
-def stream_station_presence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_station_presence(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Maintain the periods in which each station is visited regularly."""
-    bronze = _stream(Dataset(spark, data_dir), "bronze_prices")
+    bronze = _stream(Dataset(spark, data_dir), "bronze_prices", batch_bytes)
     return observations.track_presence(bronze, _job_folder(spark, out_dir, "station_presence"))
 
 
-def _stream(data: Dataset, table: str) -> DataFrame:
-    return read_stream(data.spark, data.path(table), TABLE_SCHEMAS[table])
+def _stream(data: Dataset, table: str, batch_bytes: int | None) -> DataFrame:
+    return read_stream(data.spark, data.path(table), TABLE_SCHEMAS[table], batch_bytes)
 
 
-def _maintain(data: Dataset, out_dir: str | None, view: View) -> DataFrame:
+def _maintain(data: Dataset, out_dir: str | None, batch_bytes: int | None, view: View) -> DataFrame:
     root = _job_folder(data.spark, out_dir, view.name)
-    return observations.maintain_view(_stream(data, "bronze_prices"), root, view)
+    return observations.maintain_view(_stream(data, "bronze_prices", batch_bytes), root, view)
 
 
 def _job_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:

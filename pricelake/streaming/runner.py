@@ -5,17 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-MAX_BYTES_PER_BATCH = 512 * 2**30
-
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType | str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+    spark: SparkSession, path: str, schema: StructType | str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or a folder to which files are added. A backlog is cut into bounded batches."""
+    """Stream a Parquet file, or a folder to which files are added.
+
+    A backlog is one batch, which is cheapest, unless ``max_bytes_per_batch`` asks for more frequent commits.
+    """
     parent, _, name = path.rstrip("/").rpartition("/")
     # The file source insists on a folder unless the path is a pattern, so the name is made into one.
     pattern = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(pattern)
 
 
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object], mode: str = "append") -> None:

@@ -8,9 +8,9 @@ from pricelake.dataset import LAST_BUILD_TIME, Dataset
 from pricelake.errors import PricelakeError
 from pricelake.incremental import queries, views
 from pricelake.incremental.maintenance import MaintainedTables
-from pricelake.storage.table import Table
+from pricelake.storage.table import MAX_VERSIONS, Table
 from tests import brute_force
-from tests.builders import LOADED, LOADED_LATER, bronze, visit
+from tests.builders import LOADED, LOADED_LATER, bronze, tax_id, visit
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
@@ -47,7 +47,7 @@ def test_all_views_follow_rows_that_come_in_any_order(spark, small_dir, tmp_path
 
 def test_a_stopped_merge_is_finished_by_the_next_and_a_repeated_one_changes_nothing(spark, tmp_path, monkeypatch):
     tables = MaintainedTables(spark, str(tmp_path), [views.PriceFact()])
-    tables.apply(bronze(spark, [visit(1, price=5), visit(2, price=6)]))
+    built = tables.apply_once("built", bronze(spark, [visit(1, price=5), visit(2, price=6)]))["price_fact"]
     new_prices = {1: 0, 2: 7, 3: 8}
     corrections = bronze(spark, [visit(n, price=price, ingested_at=LOADED_LATER) for n, price in new_prices.items()])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -57,7 +57,42 @@ def test_a_stopped_merge_is_finished_by_the_next_and_a_repeated_one_changes_noth
 
     tables.apply(corrections)
     assert rows_of(tables.read("price_fact"), "sale_price") == [(7,), (8,)]
-    assert tables.last_changes("price_fact").isEmpty()
+    assert rows_of(tables.changes_since("price_fact", built), "action") == [("delete",), ("insert",), ("update",)]
+    repetition = Table(spark, f"{tmp_path}/price_fact").snapshot()
+    assert repetition.added().isEmpty() and repetition.retired().isEmpty()
+
+
+def test_many_small_batches_neither_read_nor_rewrite_other_partitions(spark, small_dir, tmp_path):
+    tables = MaintainedTables(spark, str(tmp_path), [views.PriceFact()])
+    rows = [visit(n, on) for n in range(3) for on in (0, 70)]
+    tables.apply(bronze(spark, rows))
+    january = {path: path.read_bytes() for path in tmp_path.rglob("*2024-01-01*/*.parquet")}
+    assert len(january) == 2
+    for path in january:
+        path.write_bytes(b"damaged on purpose")
+    for batch in range(MAX_VERSIONS + 1):
+        rows.append(visit(batch % 5, 70, batch % 7, ingested_at=LOADED_LATER.replace(minute=batch)))
+        tables.apply(bronze(spark, rows[-1:]))
+    assert set(tmp_path.rglob("*2024-01-01*/*.parquet")) == set(january)
+    for path, content in january.items():
+        path.write_bytes(content)
+    assert len(Table(spark, f"{tmp_path}/observations").snapshot().versions_in_use()) < 5
+    assert assert_matches_sql(tables.read("price_fact"), brute_force.connect_to_rows(small_dir, rows), "price_fact")
+
+
+def test_a_batch_for_one_station_reads_only_its_bucket(spark, tmp_path):
+    maintained = [views.LatestPrices(n_buckets=3), views.PriceJumpAlerts(n_buckets=3)]
+    tables = MaintainedTables(spark, str(tmp_path), maintained)
+    tables.apply(bronze(spark, [visit(n, on, 5 + on / 35) for n in range(12) for on in (0, 35, 70)]))
+    withdrawal = bronze(spark, [visit(1, 70, 0, ingested_at=LOADED_LATER)])
+    own_bucket = str(withdrawal.select(maintained[0].partition()).first()[0])
+    for path in tmp_path.rglob("*.parquet"):
+        if not path.parent.name.endswith(own_bucket):
+            path.write_bytes(b"damaged on purpose")
+    tables.apply(withdrawal)
+    for view in maintained:
+        stored = Table(spark, f"{tmp_path}/{view.name}").snapshot().rows({own_bucket})
+        assert rows_of(stored.where(f"tax_id = '{tax_id(1)}'"), "previous_price", "sale_price") == [(5, 6)]
 
 
 def test_a_store_of_few_columns_refuses_a_view_that_needs_more(spark, tmp_path):

@@ -95,4 +95,4 @@ def test_marts_follow_arrivals_and_are_not_rebuilt_without_any(spark, small_dir,
     summary = queries.refresh_on_arrival(spark, str(tmp_path), f"{tmp_path}/out")
     rebuilt = brute_force.connect_to_rows(small_dir, brute_force.Installation().receive(arrivals).rows())
     assert assert_matches_sql(summary, rebuilt, "weekly_summary")
-    assert len(list((tmp_path / "out" / "warehouse").iterdir())) == 2
+    assert len(list((tmp_path / "out" / "warehouse").glob("v*"))) == 2
