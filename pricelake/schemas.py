@@ -35,7 +35,7 @@ STATES_SCHEMA = "state string, state_name string, region string"
 MANIFEST_SCHEMA = "entry_no bigint, source_name string, kind string, uri string"
 PORTAL_SCHEMA = "uri string, status_code int, file_bytes binary"
 FILE_TABLE_SCHEMA = "file_name string, file_bytes binary"
-LEDGER_SCHEMA = "entry_key string, sha256 string, header array<string>"
+LEDGER_SCHEMA = "entry_key string, sha256 string"
 ARRIVAL_SCHEMA = "arrival_id bigint, arrived_at timestamp_ntz, file_name string, file_bytes binary"
 
 PRICE_TYPE = "decimal(10,3)"

@@ -31,10 +31,9 @@ def load_arrivals(spark: SparkSession, arrivals: DataFrame, locations: Locations
         taking_effect = arrivals_in_force(history).join(arrivals_in_force(known), "arrival_id", "left_anti")
         changed = scratch.keep(history.join(taking_effect, "arrival_id", "left_semi"))
         files = changed.withColumnsRenamed({"file_name": "source_file", "arrived_at": "ingested_at"})
-        bronze = bronze_table(spark, locations.bronze)
-        if not (bronze.exists() and changed.isEmpty()):
+        if not (bronze_table(spark, locations.bronze).exists() and changed.isEmpty()):
             # Names that are new to the ledger are replaced too: a stopped attempt may have loaded them.
-            write_bronze(bronze, files, outdated=files.select("source_file"))
+            write_bronze(locations.bronze, files, outdated=files.select("source_file"))
         ledger.append(new)
     ledger.compact_if_fragmented()
 

@@ -1,6 +1,9 @@
-"""Bronze: every record of every loaded file as unconverted text, with its lineage."""
+"""Bronze: every record of every loaded file as unconverted text, with its lineage.
+
+Each commit also lists the files that have rows, with their number and their own header. That list tells an
+absent column from an empty one, and it lets a load be planned without reading any of the rows.
+"""
 
-import logging
 import re
 from collections.abc import Iterable
 
@@ -8,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricelake.errors import MissingColumnsError, PricelakeError
 from pricelake.schemas import BRONZE_SCHEMA, COLUMN_OF_HEADER, LINEAGE_COLUMNS
 from pricelake.sources.csv_reader import read_records
-from pricelake.storage.table import Table
+from pricelake.storage.table import Snapshot, Table, empty_table
 
-log = logging.getLogger(__name__)
+FILE_LIST_SCHEMA = "source_file string, n_rows bigint, header array<string>"
 
 # Portuguese names of the lineage columns, accepted in Parquet that was written elsewhere.
 LINEAGE_ALIASES = {"_arquivo_origem": "source_file", "_ingerido_em": "ingested_at"}
@@ -23,19 +27,44 @@ def bronze_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, keys=["source_file"])
 
 
-def scan_bronze(spark: SparkSession, location: str) -> DataFrame:
+def scan_bronze(spark: SparkSession, location: str, version: str | None = None) -> DataFrame:
     """All of bronze, aligned by column name; a column that a file lacked is null in its rows.
 
-    ``location`` is a bronze table, or any path or glob of Parquet files whose columns bear the
-    standard names or the published headers.
+    ``location`` is a bronze table, read as of its last commit or of ``version``. It may also be any path or
+    glob of Parquet files written elsewhere, whose columns bear the standard names or the published headers.
     """
     table = bronze_table(spark, location)
     if table.exists():
-        return table.read()
+        return table.snapshot(version).rows()
     files = spark.read.option("mergeSchema", True).parquet(location)
+    if "_version" in files.columns:
+        raise PricelakeError(f"{location} reaches into a table and would bring back purged rows; name its folder")
     return files.withColumnsRenamed(COLUMN_OF_HEADER | LINEAGE_ALIASES)
 
 
+def bronze_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files that have rows in a bronze table: ``source_file``, ``n_rows`` and ``header``."""
+    table = bronze_table(spark, location)
+    if not table.exists():
+        return empty_table(spark, FILE_LIST_SCHEMA)
+    snapshot = table.snapshot()
+    if snapshot.note:
+        return spark.read.schema(FILE_LIST_SCHEMA).parquet(f"{location}/{snapshot.note}")
+    # Adopted Parquet has no list yet, and all its files have all its columns.
+    headers = [header for header, name in COLUMN_OF_HEADER.items() if name in snapshot.schema.names]
+    return stored_files(snapshot.rows()).select("source_file", "n_rows", F.lit(headers).alias("header"))
+
+
+def require_columns(spark: SparkSession, location: str, columns: Iterable[str]) -> None:
+    """Fail if a bronze table has rows, but none of their files had one of ``columns`` in its header."""
+    if not bronze_table(spark, location).exists():
+        return
+    present = bronze_files(spark, location).select(F.explode("header")).agg(F.collect_set("col")).first()[0]
+    missing = [f"{name} ({own})" for own, name in COLUMN_OF_HEADER.items() if name in columns and own not in present]
+    if present and missing:
+        raise MissingColumnsError(f"No bronze file has these columns: {', '.join(missing)}")
+
+
 def bronze_version(spark: SparkSession, location: str) -> str | None:
     """The name of the bronze table's last commit; none for plain Parquet files."""
     table = bronze_table(spark, location)
@@ -62,17 +91,21 @@ def column_of_header(schema: StructType, new_headers: Iterable[str] = ()) -> dic
     return columns
 
 
-def write_bronze(table: Table, files: DataFrame, outdated: DataFrame) -> DataFrame:
+def write_bronze(location: str, files: DataFrame, outdated: DataFrame) -> DataFrame:
     """In one commit, drop the rows of the ``outdated`` source files and add the records of ``files``.
 
     ``files`` are fingerprinted and carry lineage. All of their columns are kept, unknown ones
     included, and no other file's output is touched. Returns the rows added.
     """
+    spark = files.sparkSession
+    table, staying = bronze_table(spark, location), bronze_files(spark, location).join(outdated, "source_file", "anti")
     schema = table.snapshot().schema if table.exists() else BRONZE_SCHEMA
-    names = files.select("n_bytes", F.posexplode("header").alias("position", "name"))
-    bytes_once = F.when(F.col("position") == 0, F.col("n_bytes"))
-    n_bytes, headers = names.agg(F.sum(bytes_once), F.collect_set("name")).first()
-    if headers and (absent := [header for header in COLUMN_OF_HEADER if header not in headers]):
-        log.warning("No file of this load has these columns, which will be null: %s", ", ".join(absent))
+    n_bytes, headers = files.agg(F.sum("n_bytes"), F.array_distinct(F.flatten(F.collect_set("header")))).first()
     records = read_records(files, n_bytes or 0, column_of_header(schema, headers))
-    return table.replace(outdated, records).added()
+
+    def list_files(written: Snapshot) -> str:
+        added = stored_files(written.added()).join(files, "source_file").select(*staying.columns)
+        staying.union(added).write.parquet(f"{location}/_files/{written.version}")
+        return f"_files/{written.version}"
+
+    return table.replace(outdated, records, note=list_files).added()

@@ -6,10 +6,13 @@ hold line breaks. Here files are cut at the record boundaries that fingerprintin
 shuffled over the cluster, and Arrow parses each by its own file's header.
 """
 
+import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pricelake.functions.dates import utc_literal
 from pricelake.schemas import COLUMN_OF_HEADER, LINEAGE_COLUMNS
 from pricelake.sources import fileio
-from pricelake.sources.files import fingerprint_files, list_csv_files, task_count
-from pricelake.storage.scratch import keep
+from pricelake.sources.files import inspect_folder, task_count
 
 LARGEST_ARROW_BLOCK = 2**31 - 1
 
@@ -31,7 +33,7 @@ def with_lineage(files: DataFrame, run_time: datetime) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, folder: str, run_time: datetime) -> DataFrame:
     """The records of all CSV files in a folder as text, in the standard columns, with lineage."""
-    files = keep(fingerprint_files(list_csv_files(spark, folder)))
+    files = inspect_folder(spark, folder)
     n_bytes = files.agg(F.sum("n_bytes")).first()[0]
     return read_records(with_lineage(files, run_time), n_bytes)
 
@@ -50,6 +52,8 @@ def read_records(
     fields = [StructField(name, StringType(), metadata={"header": header}) for header, name in columns.items()]
     schema = StructType(fields + [files.schema[name] for name in carry])
     wanted, names = list(columns), schema.names
+    # Arrow would end a record at a lone carriage return, so a random word stands in for it while parsing.
+    stand_in = uuid.uuid4().hex
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,15 +62,16 @@ def read_records(
                 if "path" in block:
                     with fileio.open_file(block["path"]) as stream:
                         block["text"] = stream.read_at(block["length"], block["start"])
+                text, n_lone = re.subn(rb"\r(?!\n)", stand_in.encode(), block["text"])
                 header = block["header"]
                 # Fields go by position, so that a repeated header name means its first column.
                 picks = [str(header.index(name)) if name in header else f"no {name}" for name in wanted]
                 records = csv.read_csv(
-                    pa.BufferReader(block["text"]),
+                    pa.BufferReader(text),
                     csv.ReadOptions(
                         column_names=[str(position) for position in range(len(header))],
                         encoding=block["encoding"],
-                        block_size=min(2 * len(block["text"]), LARGEST_ARROW_BLOCK),
+                        block_size=min(2 * len(text), LARGEST_ARROW_BLOCK),
                         use_threads=False,
                     ),
                     csv.ParseOptions(delimiter=";", newlines_in_values=True),
@@ -78,8 +83,9 @@ def read_records(
                         strings_can_be_null=True,
                     ),
                 )
+                values = [pc.replace_substring(own, stand_in, "\r") if n_lone else own for own in records.columns]
                 repeated = [pa.repeat(batch[name][index], records.num_rows) for name in carry]
-                yield from pa.table(records.columns + repeated, names).to_batches()
+                yield from pa.table(values + repeated, names).to_batches()
 
     blocks = _blocks(files, carry).repartition(task_count(files.sparkSession, n_bytes))
     return blocks.mapInArrow(parse, schema)

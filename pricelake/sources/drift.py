@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pricelake.schemas import COLUMN_OF_HEADER
 from pricelake.sources.bronze import column_of_header
-from pricelake.sources.ledger import entry_file_name
 
 
 def header_drift_report(fingerprints: DataFrame) -> DataFrame:
@@ -27,8 +26,8 @@ def header_drift_report(fingerprints: DataFrame) -> DataFrame:
     )
 
 
-def column_fill(bronze: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each header that a stored file has: in how many files it occurs and how full its column is."""
+def column_fill(bronze: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each header that a ``stored`` file has: in how many files it occurs and how full its column is."""
     columns = column_of_header(bronze.schema)
     cells = bronze.select(F.posexplode(F.array(*columns.values())).alias("position", "value"))
     values = cells.groupBy("position", "value").agg(F.count("*").alias("n_rows"))
@@ -37,12 +36,7 @@ def column_fill(bronze: DataFrame, ledger: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("value").isNull(), F.col("n_rows")).otherwise(0)).alias("n_null"),
         F.count("value").alias("n_distinct"),
     )
-    files = (
-        ledger.withColumn("source_file", entry_file_name())
-        .join(bronze.select("source_file").distinct(), "source_file", "left_semi")
-        .select(F.explode(F.array_distinct("header")).alias("column_name"))
-        .groupBy("column_name")
-        .agg(F.count("*").alias("n_files"))
-    )
+    headers = stored.select(F.explode(F.array_distinct("header")).alias("column_name"))
+    files = headers.groupBy("column_name").agg(F.count("*").alias("n_files"))
     named = fill.withColumn("column_name", F.lit(list(columns))[F.col("position")]).drop("position")
     return files.join(named, "column_name")

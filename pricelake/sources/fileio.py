@@ -92,6 +92,24 @@ def extract_first_csv(archive: str | bytes, folder: str) -> dict:
     return {"status": status, "n_csv_members": len(members), "member_name": members[0].filename, **stored}
 
 
+def list_folder(folder: str) -> Iterator[str]:
+    """The names of the files in a folder, which may be missing."""
+    system, root = locate(folder)
+    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    return (entry.base_name for entry in entries if entry.is_file)
+
+
+def content_hash(path: str) -> str | None:
+    """The SHA-256 of a file, if it exists."""
+    system, inner_path = locate(path)
+    if not system.get_file_info(inner_path).is_file:
+        return None
+    digest = hashlib.sha256()
+    for chunk in read_chunks(path):
+        digest.update(chunk)
+    return digest.hexdigest()
+
+
 def fingerprint(source: str | bytes, block_bytes: int) -> dict:
     """In one pass, find a CSV file's hash, its encoding, its header and where it can be cut.
 

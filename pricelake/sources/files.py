@@ -5,9 +5,9 @@ A file is a row with a ``file_name`` and either its ``path`` or its content in `
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ from pricelake.errors import NoInputError
 from pricelake.operators.joins import join_back
 from pricelake.sources import fileio
 from pricelake.storage.folders import Folder
+from pricelake.storage.scratch import keep
 
 # The task helpers travel with each job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(fileio)
 
 BLOCK_BYTES = 16 * 2**20
 TASK_BYTES = 256 * 2**20
+NAMES_PER_BATCH = 10_000
 
 
 def is_loadable(file_name: str = "file_name") -> Column:
@@ -41,20 +43,33 @@ def task_count(spark: SparkSession, n_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / TASK_BYTES))
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """``file_name`` and ``path`` of the files in a folder, which may be missing.
+def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``path`` of the files that a load reads, listed by an executor.
 
     Spark's own file sources would hide empty files and names that start with ``_`` or a dot.
     """
-    return _as_file_table(spark, folder, _sizes(spark, folder, recursive))
+    uri = Folder(spark, folder).uri
 
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = fileio.list_folder(uri)
+        while page := list(islice(names, NAMES_PER_BATCH)):
+            yield pa.record_batch({"file_name": page})
 
-def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder that a load reads. Finding none is an error."""
-    sizes = {name: size for name, size in _sizes(spark, folder, False).items() if name.endswith(".csv")}
-    if not sizes:
+    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string").where(is_loadable())
+    return names.withColumn("path", F.concat(F.lit(f"{uri}/"), "file_name"))
+
+
+def inspect_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprints of the files of a folder that a load reads. Finding none is an error."""
+    files = keep(fingerprint_files(over_all_cores(list_csv_files(spark, folder))))
+    if files.isEmpty():
         raise NoInputError(f"There is no CSV file in {folder}")
-    return _as_file_table(spark, folder, sizes)
+    return files
+
+
+def over_all_cores(files: DataFrame) -> DataFrame:
+    """Spread rows that are small themselves but stand for much work, so that Spark does not merge their tasks."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
 
 
 def map_files(
@@ -78,15 +93,38 @@ def fingerprint_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataF
     """Add each file's size, SHA-256, encoding, header and the ``cuts`` at which it can be split.
 
     A file is ``utf-8`` only if all of it is, since a Latin-1 file's first accent may come at its end.
+    A file that still has the hash in its column ``known_sha256`` is only hashed, and not inspected further.
     """
+
+    def inspect(source: str | bytes | None, known: str | None = None) -> dict:
+        if source is None:
+            return {}
+        is_unchanged = known and fileio.content_hash(source) == known
+        return {"sha256": known} if is_unchanged else fileio.fingerprint(source, block_bytes)
+
     return map_files(
         files,
-        lambda source: fileio.fingerprint(source, block_bytes),
-        ["path" if "path" in files.columns else "file_bytes"],
+        inspect,
+        ["path" if "path" in files.columns else "file_bytes", *({"known_sha256"} & set(files.columns))],
         "n_bytes bigint, sha256 string, encoding string, has_bom boolean, header array<string>, cuts array<bigint>",
     )
 
 
+def packed_headers(files: DataFrame) -> DataFrame:
+    """``file_name`` and ``header`` of files whose content is a column, without sending that to Python."""
+    as_utf8 = F.regexp_replace(F.try_validate_utf8(F.col("file_bytes").cast("string")), r"\A﻿", "")
+    text = F.coalesce(as_utf8, F.decode("file_bytes", "ISO-8859-1"))
+    record = F.regexp_extract(text, r'\A(?:\r?\n)*+((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))*+)', 1)
+    fields = F.regexp_extract_all(F.concat("record", F.lit(";")), F.lit(r'("(?:[^"]++|"")*+"|[^;]*+);'))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    header = F.when(F.col("record") != "", F.transform(fields, unquoted)).otherwise(F.array())
+    return files.withColumn("record", record).select("file_name", header.alias("header"))
+
+
 def file_inventory(fingerprints: DataFrame) -> DataFrame:
     """Size, hash and encoding of each file, and which file it is a copy of, if any."""
     files = fingerprints.select("file_name", "n_bytes", "sha256", "encoding", "has_bom")
@@ -108,15 +146,3 @@ def write_files(files: DataFrame, folder: str) -> None:
         drop=[source],
     )
     written.write.format("noop").mode("append").save()
-
-
-def _sizes(spark: SparkSession, folder: str, recursive: bool) -> dict[str, int]:
-    system, root = fileio.locate(Folder(spark, folder).uri)
-    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=recursive))
-    return {entry.path.removeprefix(f"{root}/"): entry.size for entry in entries if entry.is_file}
-
-
-def _as_file_table(spark: SparkSession, folder: str, sizes: dict[str, int]) -> DataFrame:
-    names = spark.createDataFrame(pa.table({"file_name": pa.array(list(sizes), pa.string())}))
-    n_tasks = max(1, min(len(sizes), task_count(spark, sum(sizes.values()))))
-    return names.withColumn("path", F.concat(F.lit(Folder(spark, folder).child("")), "file_name")).repartition(n_tasks)

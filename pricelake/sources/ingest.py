@@ -11,12 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.errors import NoInputError
 from pricelake.locations import Locations
 from pricelake.operators.aggregates import conditional_counts
-from pricelake.schemas import BRONZE_SCHEMA, LEDGER_SCHEMA
-from pricelake.sources.bronze import bronze_table, write_bronze
+from pricelake.operators.joins import union_drifted
+from pricelake.schemas import LEDGER_SCHEMA
+from pricelake.sources.bronze import bronze_files, write_bronze
 from pricelake.sources.csv_reader import with_lineage
-from pricelake.sources.files import fingerprint_files, list_csv_files
+from pricelake.sources.files import fingerprint_files, list_csv_files, over_all_cores
 from pricelake.sources.ledger import OTHER_MODE, entries_of, switch_dataset, update_ledger
 from pricelake.storage.scratch import keep
 from pricelake.storage.table import Table
@@ -53,41 +55,26 @@ def ingest(spark: SparkSession, locations: Locations, mode: str, run_time: datet
     return report
 
 
-def changed_files(files: DataFrame, ledger: DataFrame, bronze: DataFrame, mode: str) -> DataFrame:
-    """Line up fingerprinted files, the ledger and bronze by file name; say which files need a load, and why."""
-    in_bronze = bronze.select(F.col("source_file").alias("file_name")).distinct().withColumn("stored", F.lit(True))
-    reason = (
-        F.when(~F.col("in_folder"), "not_in_folder")
-        .when(~F.col("in_ledger"), "new")
-        .when(F.col("sha256") != F.col("ledger_sha256"), "changed")
-        .when(~F.col("in_bronze"), "output_missing")
-        .otherwise("unchanged")
-    )
-    flags = {"in_folder": "sha256", "in_ledger": "ledger_sha256", "in_bronze": "stored"}
-    return (
-        files.join(entries_of(ledger, mode), "file_name", "full")
-        .join(in_bronze, "file_name", "full")
-        .withColumns({flag: F.col(evidence).isNotNull() for flag, evidence in flags.items()})
-        .withColumn("reason", reason)
-        .withColumn("needs_load", F.col("reason").isin("new", "changed", "output_missing"))
-        .drop("stored")
-    )
+def changed_files(files: DataFrame, ledger: DataFrame, stored: DataFrame, mode: str) -> DataFrame:
+    """Line up hashed files, the ledger and the files ``stored`` in bronze; say which need a load, and why."""
+    return _with_reason(_line_up(files, ledger, stored, mode).where("in_folder OR in_ledger OR in_bronze"))
 
 
 def load_bronze(
     spark: SparkSession, locations: Locations, mode: str, run_time: datetime, force: bool = False
 ) -> LoadReport:
     """The first half of ``ingest``: purge and replace bronze rows in one commit, leaving the ledger alone."""
-    fingerprints = fingerprint_files(list_csv_files(spark, locations.source_folder(mode)))
-    bronze = bronze_table(spark, locations.bronze)
+    folder = locations.source_folder(mode)
     ledger = Table(spark, locations.ledger).read_or_empty(LEDGER_SCHEMA)
-    files = keep(_plan(fingerprints, ledger, bronze.read_or_empty(BRONZE_SCHEMA), mode, force))
+    files = keep(_plan(list_csv_files(spark, folder), ledger, bronze_files(spark, locations.bronze), mode, force))
     counts = summarize_ingestion(files)
+    if not counts["n_loaded"] + counts["n_skipped"]:
+        raise NoInputError(f"There is no CSV file in {folder}")
     n_new_rows = 0
     if counts["n_loaded"] or counts["n_purged"]:
         loaded = with_lineage(files.where("action = 'loaded'"), run_time)
         outdated = files.where("in_bronze AND action IN ('loaded', 'purged')").selectExpr("file_name AS source_file")
-        n_new_rows = write_bronze(bronze, loaded, outdated).count()
+        n_new_rows = write_bronze(locations.bronze, loaded, outdated).count()
     return LoadReport(files, n_new_rows=n_new_rows, **counts)
 
 
@@ -105,14 +92,40 @@ def summarize_ingestion(files: DataFrame) -> dict[str, int]:
     return conditional_counts(files, conditions).first().asDict()
 
 
-def _plan(files: DataFrame, ledger: DataFrame, bronze: DataFrame, mode: str, force: bool) -> DataFrame:
-    foreign = entries_of(ledger, OTHER_MODE[mode]).select("file_name", F.lit(True).alias("is_foreign"))
-    is_foreign = F.col("is_foreign").isNotNull()
+def _line_up(files: DataFrame, ledger: DataFrame, stored: DataFrame, mode: str) -> DataFrame:
+    """One row per file name that any side knows, in a single shuffle."""
+    sides = {
+        "in_folder": files,
+        "in_ledger": entries_of(ledger, mode),
+        "in_bronze": stored.select(F.col("source_file").alias("file_name")),
+        "is_foreign": entries_of(ledger, OTHER_MODE[mode]).select("file_name"),
+    }
+    sightings = union_drifted(rows.withColumn("side", F.lit(flag)) for flag, rows in sides.items())
+    details = [F.max(name).alias(name) for name in sightings.columns if name not in ("file_name", "side")]
+    flags = [F.bool_or(F.col("side") == flag).alias(flag) for flag in sides]
+    return over_all_cores(sightings).groupBy("file_name").agg(*details, *flags)
+
+
+def _with_reason(files: DataFrame) -> DataFrame:
+    reason = (
+        F.when(~F.col("in_folder"), "not_in_folder")
+        .when(~F.col("in_ledger"), "new")
+        .when(F.col("sha256") != F.col("ledger_sha256"), "changed")
+        .when(~F.col("in_bronze"), "output_missing")
+        .otherwise("unchanged")
+    )
+    return files.withColumns({"reason": reason, "needs_load": reason.isin("new", "changed", "output_missing")})
+
+
+def _plan(listed: DataFrame, ledger: DataFrame, stored: DataFrame, mode: str, force: bool) -> DataFrame:
+    """Every known file with its action. Only those to be loaded have a whole fingerprint."""
+    must_load = F.col("is_foreign") | F.lit(force)
+    known_sha256 = F.when(F.col("in_bronze") & ~must_load, F.col("ledger_sha256"))
+    files = fingerprint_files(_line_up(listed, ledger, stored, mode).withColumn("known_sha256", known_sha256))
     action = (
-        F.when(F.col("in_folder") & (F.col("needs_load") | is_foreign | F.lit(force)), "loaded")
+        F.when(F.col("in_folder") & (F.col("needs_load") | must_load), "loaded")
         .when(F.col("in_folder"), "skipped")
-        .when(is_foreign, "purged")
+        .when(F.col("is_foreign"), "purged")
         .when(F.col("in_bronze"), "kept")
     )
-    known = changed_files(files, ledger, bronze, mode).join(foreign, "file_name", "full")
-    return known.select(*files.columns, "in_bronze", action.alias("action")).where("action IS NOT NULL")
+    return _with_reason(files).withColumn("action", action).where("action IS NOT NULL")

@@ -2,14 +2,15 @@
 
 import logging
 from dataclasses import dataclass
+from urllib.error import HTTPError
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.errors import NoInputError
 from pricelake.operators.aggregates import conditional_counts
 from pricelake.sources import fileio
-from pricelake.sources.files import fingerprint_files, list_files, map_files, stays_inside, write_files
+from pricelake.sources.files import map_files, over_all_cores, stays_inside, write_files
 from pricelake.storage.folders import Folder
 from pricelake.storage.scratch import Scratch, keep
 
@@ -24,46 +25,54 @@ FETCH_RESULT = (
 
 @dataclass(frozen=True)
 class LandingReport:
-    """How many entries ended in each status, and one row per entry with any ``problem`` it had."""
+    """How many entries ended in each status, and one row per entry with the ``reason`` of any ``problem``."""
 
     entries: DataFrame
     n_landed: int
     n_unchanged: int
     n_errors: int
 
+    def raise_if_fruitless(self) -> None:
+        """Raise ``NoInputError`` if the manifest is empty or every entry failed."""
+        if not self.n_landed + self.n_unchanged:
+            raise NoInputError("Every source failed" if self.n_errors else "The manifest lists no source")
+
 
 def fetch_sources(manifest: DataFrame, folder: str, portal: DataFrame | None = None) -> DataFrame:
     """Store the CSV behind each distinct ``uri`` in ``folder``, named after its hash, unzipping where needed.
 
     Addresses are downloaded, or copied if they name a file. With a ``portal`` table (``uri``,
-    ``status_code``, ``file_bytes``) they are looked up there instead, and those that it does not
-    answer successfully give no row. A source that fails gets a status; it never fails the job.
+    ``status_code``, ``file_bytes``) they are looked up there instead, and those that it lacks
+    give no row. A source that fails gets a status; it never fails the job.
     """
     spark = manifest.sparkSession
     target = Folder(spark, folder).uri
     sources = manifest.select("uri", _is_zip()).distinct()
     if portal is None:
-        answers = sources.withColumn("answer", F.col("uri")).repartition(spark.sparkContext.defaultParallelism)
+        answers = sources.withColumn("answer", _qualified_uri(spark)).repartition(spark.sparkContext.defaultParallelism)
     else:
-        served = portal.where(F.col("status_code") < FIRST_ERROR_STATUS)
-        answers = served.select("uri", F.col("file_bytes").alias("answer")).join(sources, "uri")
+        answers = portal.select("uri", "status_code", F.col("file_bytes").alias("answer")).join(sources, "uri")
 
-    def fetch(answer: str | bytes, is_zip: bool) -> dict:
+    def fetch(answer: str | bytes, is_zip: bool, status_code: int = 0) -> dict:
+        if status_code >= FIRST_ERROR_STATUS:
+            return {"status": f"http_{status_code}", "problem": f"the address answered {status_code}"}
         try:
             if not is_zip:
                 return {"status": "ok", **fileio.store(fileio.read_chunks(answer), target)}
             if isinstance(answer, str):
                 answer = fileio.store(fileio.read_chunks(answer), f"{target}/archives")["path"]
         except fileio.SourceError as error:
-            return {"status": "unreachable", "problem": str(error)}
+            is_refusal = isinstance(error.__cause__, HTTPError)
+            return {"status": f"http_{error.__cause__.code}" if is_refusal else "unreachable", "problem": str(error)}
         return fileio.extract_first_csv(answer, target)
 
-    return map_files(answers, fetch, ["answer", "is_zip"], FETCH_RESULT, drop=["answer"])
+    arguments = [name for name in ("answer", "is_zip", "status_code") if name in answers.columns]
+    return map_files(answers, fetch, arguments, FETCH_RESULT, drop=["answer", "status_code"])
 
 
 def extract_csv(manifest: DataFrame, folder: str, portal: DataFrame | None = None) -> DataFrame:
     """Unpack the first CSV of every ZIP source into ``folder``; report archives with several, none or damage."""
-    archives = fetch_sources(manifest.where(F.col("kind") == "zip"), folder, portal)
+    archives = fetch_sources(manifest.where(F.col("kind") == "zip"), folder, portal).where("status NOT LIKE 'http%'")
     return keep(archives.select("uri", "status", "n_csv_members", "member_name", "n_bytes", "sha256"))
 
 
@@ -75,14 +84,20 @@ def land_sources(
     Entries take effect in ``entry_no`` order and a failed one leaves its file as it was. The call
     fails only if the manifest is empty or every entry failed.
     """
-    spark = manifest.sparkSession
-    with Scratch(spark) as scratch:
+    report = attempt_landing(manifest, folder, portal, force)
+    report.raise_if_fruitless()
+    return report
+
+
+def attempt_landing(manifest: DataFrame, folder: str, portal: DataFrame | None, force: bool) -> LandingReport:
+    """``land_sources`` for a caller that wants the report even if no source works."""
+    with Scratch(manifest.sparkSession) as scratch:
         fetched = scratch.keep(fetch_sources(manifest, scratch.child("fetched"), portal))
         entries = keep(_decide(manifest, fetched, folder, force))
         counts = _summarize(entries)
         landed = entries.where("status = 'landed'")
-        final = landed.groupBy("file_name").agg(F.max_by("path", "entry_no").alias("path"))
-        write_files(final.repartition(spark.sparkContext.defaultParallelism), folder)
+        final = over_all_cores(landed).groupBy("file_name").agg(F.max_by("path", "entry_no").alias("path"))
+        write_files(final, folder)
     return LandingReport(entries.drop("path"), **counts)
 
 
@@ -90,11 +105,23 @@ def _is_zip() -> Column:
     return F.col("kind").eqNullSafe("zip").alias("is_zip")
 
 
+def _qualified_uri(spark: SparkSession) -> Column:
+    """An address without a scheme is a path on Spark's default file system, not on an executor's own disk."""
+    uri = F.col("uri")
+    base = F.when(uri.startswith("/"), Folder(spark, "/").uri.rstrip("/")).otherwise(Folder(spark, ".").child(""))
+    return F.when(uri.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), uri).otherwise(F.concat(base, uri))
+
+
 def _decide(manifest: DataFrame, fetched: DataFrame, folder: str, force: bool) -> DataFrame:
     """Each entry's status, from comparing its CSV with what the folder holds when its turn comes."""
     entries = manifest.select("entry_no", F.concat("source_name", F.lit(".csv")).alias("file_name"), "uri", _is_zip())
-    present = list_files(manifest.sparkSession, folder, recursive=True).join(entries, "file_name", "left_semi")
-    held = fingerprint_files(present).select("file_name", F.col("sha256").alias("held_sha256"))
+    target = Folder(manifest.sparkSession, folder).uri
+    held = map_files(
+        over_all_cores(entries.where(stays_inside()).select("file_name")).distinct(),
+        lambda name: {"held_sha256": fileio.content_hash(f"{target}/{name}")},
+        ["file_name"],
+        "held_sha256 string",
+    )
     earlier = Window.partitionBy("file_name").orderBy("entry_no").rowsBetween(Window.unboundedPreceding, -1)
     current = F.coalesce(F.last("sha256", ignorenulls=True).over(earlier), "held_sha256")
     failed = F.col("sha256").isNull()
@@ -102,7 +129,7 @@ def _decide(manifest: DataFrame, fetched: DataFrame, folder: str, force: bool) -
     unexplained = F.when(stays_inside(), "the address gave no answer").otherwise("the name leads out of the folder")
     return (
         entries.withColumn("uri", F.when(stays_inside(), F.col("uri")))
-        .join(fetched.drop("status"), ["uri", "is_zip"], "left")
+        .join(fetched.withColumnRenamed("status", "outcome"), ["uri", "is_zip"], "left")
         .join(held, "file_name", "left")
         .select(
             "entry_no",
@@ -111,6 +138,7 @@ def _decide(manifest: DataFrame, fetched: DataFrame, folder: str, force: bool) -
             "sha256",
             "n_bytes",
             "n_csv_members",
+            F.when(failed, F.coalesce("outcome", F.lit("unreachable"))).alias("reason"),
             F.when(failed, F.coalesce("problem", unexplained)).alias("problem"),
             "path",
         )
@@ -128,6 +156,4 @@ def _summarize(entries: DataFrame) -> dict[str, int]:
     if n_ambiguous := counts.pop("n_ambiguous"):
         log.warning("%d archives hold several CSV files; the first of each was used", n_ambiguous)
     log.info("Sources: %(n_landed)d landed, %(n_unchanged)d unchanged, %(n_errors)d in error", counts)
-    if not counts["n_landed"] + counts["n_unchanged"]:
-        raise NoInputError("Every source failed" if counts["n_errors"] else "The manifest lists no source")
     return counts

@@ -1,4 +1,4 @@
-"""The ledger: the hash and header that each file had when it was last loaded, under ``<mode>:<file name>``."""
+"""The ledger: the hash that each file had when it was last loaded, under ``<mode>:<file name>``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ def entries_of(ledger: DataFrame, mode: str) -> DataFrame:
     return entries.select(entry_file_name().alias("file_name"), F.col("sha256").alias("ledger_sha256"))
 
 
+def file_modes(ledger: DataFrame) -> DataFrame:
+    """The ``file_mode`` of each recorded ``source_file``. A name recorded in both modes counts as a sample."""
+    entries = ledger.where(_has_mode("real") | _has_mode("sample")).groupBy(entry_file_name().alias("source_file"))
+    return entries.agg(F.when(F.bool_or(_has_mode("sample")), "sample").otherwise("real").alias("file_mode"))
+
+
 def switch_dataset(ledger: DataFrame, mode: str) -> DataFrame:
     """The ledger without the entries of the other mode."""
     return ledger.where(~_has_mode(OTHER_MODE[mode]))
@@ -27,7 +33,7 @@ def switch_dataset(ledger: DataFrame, mode: str) -> DataFrame:
 
 def update_ledger(ledger: DataFrame, loaded: DataFrame, mode: str) -> DataFrame:
     """The ledger with an entry inserted or updated for each loaded file."""
-    entries = loaded.select(F.concat(F.lit(f"{mode}:"), "file_name").alias("entry_key"), "sha256", "header")
+    entries = loaded.select(F.concat(F.lit(f"{mode}:"), "file_name").alias("entry_key"), "sha256")
     return union_drifted([ledger.join(entries, "entry_key", "left_anti"), entries])
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.dataset import RUN_TIME, Dataset
 from pricelake.locations import Locations
 from pricelake.sources import audit, csv_reader, drift, files, ingest, landing, overlap
-from pricelake.sources.bronze import scan_bronze
+from pricelake.sources.bronze import bronze_files, scan_bronze, stored_files
 from pricelake.sources.restore import adopt_loaded_state, restore_downloads
-from pricelake.storage.scratch import keep, output_folder
+from pricelake.storage.scratch import output_folder
 from pricelake.storage.table import Table
 
 
@@ -35,7 +35,7 @@ def extract_archive_csv(spark: SparkSession, data_dir: str, out_dir: str | None
 def landed_file_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Size, hash and encoding of every CSV file in the download folder, and which are copies."""
     folder = restore_downloads(Dataset(spark, data_dir), out_dir).downloads
-    return files.file_inventory(keep(files.fingerprint_files(files.list_csv_files(spark, folder))))
+    return files.file_inventory(files.inspect_folder(spark, folder))
 
 
 def read_raw_csv(
@@ -48,14 +48,14 @@ def read_raw_csv(
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, unknown and moved columns of each landed file."""
-    return drift.header_drift_report(files.fingerprint_files(_landed_csv_files(Dataset(spark, data_dir))))
+    return drift.header_drift_report(files.packed_headers(_landed_csv_files(Dataset(spark, data_dir))))
 
 
 def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files the next load would convert, and why. Nothing is written."""
     data = Dataset(spark, data_dir)
     hashes = _landed_csv_files(data).selectExpr("file_name", "sha2(file_bytes, 256) AS sha256")
-    compared = ingest.changed_files(hashes, data.table("ingest_ledger"), data.bronze(), "real")
+    compared = ingest.changed_files(hashes, data.table("ingest_ledger"), stored_files(data.bronze()), "real")
     return compared.select("file_name", "in_folder", "in_ledger", "in_bronze", "reason", "needs_load")
 
 
@@ -96,7 +96,7 @@ def scan_drifted_bronze(
     """Load the download folder with all its columns, scan it as one table and show how full each column is."""
     locations = restore_downloads(Dataset(spark, data_dir), out_dir)
     ingest.ingest(spark, locations, "real", run_time)
-    return drift.column_fill(scan_bronze(spark, locations.bronze), Table(spark, locations.ledger).read())
+    return drift.column_fill(scan_bronze(spark, locations.bronze), bronze_files(spark, locations.bronze))
 
 
 def replaced_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pricelake.schemas import COLUMN_OF_HEADER, FILE_TABLE_SCHEMA
 from pricelake.sources import fileio, queries
 from pricelake.sources.csv_reader import read_raw_csv, read_records, with_lineage
 from pricelake.sources.drift import header_drift_report
-from pricelake.sources.files import fingerprint_files, list_csv_files, write_files
+from pricelake.sources.files import fingerprint_files, list_csv_files, packed_headers, write_files
 from tests import brute_force
 from tests.builders import csv_bytes, put_files, table, visit
 from tests.comparing import assert_same_rows, rows_of
@@ -71,6 +71,17 @@ def test_cuts_fall_only_between_records(notes, encoding, block_bytes):
     assert (found["encoding"] == "utf-8") == brute_force.is_utf8(written[-1])
 
 
+def test_a_lone_carriage_return_is_part_of_its_field(spark, tmp_path):
+    folder = put_files(tmp_path, {"a.csv": b'Produto;Cep\r\nGN\rV;1\r\n"\r";2\r\r\n'})
+    assert rows_of(read_raw_csv(spark, folder, RUN_TIME), "product", "postcode") == [("\r", "2\r"), ("GN\rV", "1")]
+
+
+def test_headers_of_packed_files_equal_those_of_their_fingerprints(spark):
+    odd = {"breaks.csv": b'a\rb;"c\n""d""";;\r\n1;2;3;4', "blank.csv": b"\r\n\n", "mark.csv": b"\xef\xbb\xbf"}
+    files = table(spark, (AWKWARD_FILES | odd).items(), FILE_TABLE_SCHEMA)
+    assert_same_rows(packed_headers(files), fingerprint_files(files).select("file_name", "header"))
+
+
 def test_a_ragged_record_fails_instead_of_shifting_columns(spark, tmp_path):
     folder = put_files(tmp_path, {"ragged.csv": b"Produto;Cep\nGNV;1;2\n"})
     with pytest.raises(Exception, match="Expected 2 columns"):

@@ -48,6 +48,14 @@ def test_only_changed_files_are_replaced(spark, locations):
     assert bronze_files(spark, locations) == [("grows.csv", 5, LOADED_LATER), ("same.csv", 1, LOADED)]
 
 
+def test_an_unchanged_load_reads_no_bronze_row_and_inspects_no_file(spark, locations):
+    put_files(locations.downloads, {"a.csv": records(2)})
+    ingest(spark, locations, "real", LOADED)
+    stored = [name for name in files_in(locations.bronze) if name.startswith("v") and name.endswith(".parquet")]
+    assert stored and put_files(locations.bronze, dict.fromkeys(stored, b"damaged on purpose"))
+    assert rows_of(ingest(spark, locations, "real", LOADED_LATER).files, "action", "header") == [("skipped", None)]
+
+
 def test_switching_modes_leaves_no_sample_rows_but_needs_files_first(spark, locations):
     put_files(locations.samples, {"example.csv": records(1), "both.csv": records(2)})
     ingest(spark, locations, "sample", LOADED)
