@@ -6,7 +6,8 @@ A mart is written as a table under ``out_dir``, replacing its earlier version, a
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.dataset import Dataset
-from pricelake.marts import dimensions, fact, staging, star, summary
+from pricelake.functions.dates import month_start
+from pricelake.marts import dimensions, fact, lineage, staging, star, summary, validation
 from pricelake.marts.dimensions import LOCALITY
 from pricelake.storage.table import save_table
 
@@ -18,7 +19,7 @@ def stage_observations(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def validated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each observation, where that version is valid."""
-    return Dataset(spark, data_dir).validated()
+    return validation.validated_observations(Dataset(spark, data_dir).staged())
 
 
 def product_dim(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,8 +46,9 @@ def station_brand_history(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def price_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the price fact."""
-    return save_table(fact.price_fact(Dataset(spark, data_dir).validated()), out_dir, "price_fact")
+    """Build the price fact, filed by month."""
+    facts = fact.price_fact(validated_observations(spark, data_dir))
+    return save_table(facts, out_dir, "price_fact", partition=month_start("observed_on"))
 
 
 def weekly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,6 +61,12 @@ def latest_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.latest_summary_rows(_summary(Dataset(spark, data_dir)))
 
 
+def summary_source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source files behind every weekly figure, exposing leftover samples and files that the ledger lacks."""
+    data = Dataset(spark, data_dir)
+    return lineage.summary_source_lineage(data.validated(LOCALITY), data.table("ingest_ledger"))
+
+
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station with its locality key, its company and the size of that company."""
     marts = _marts(Dataset(spark, data_dir))

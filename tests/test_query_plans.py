@@ -55,6 +55,13 @@ def test_the_summary_reads_only_the_columns_that_can_affect_it(spark, small_dir,
     assert not re.search("address_extra|station_name|street|district|postcode|unit|brand", columns)
 
 
+def test_a_key_filter_goes_below_deduplication_but_the_price_filter_does_not(spark, small_dir, capsys):
+    marts.validated_observations(spark, small_dir).where("product = 'GNV'").explain()
+    above, below = (re.findall("Filter (.*)", part) for part in capsys.readouterr().out.split("Exchange"))
+    assert len(above) == len(below) == 1
+    assert "GNV" in below[0] and "sale_price" not in below[0] and "sale_price" in above[0]
+
+
 def test_a_load_time_filter_reaches_the_scan(spark, small_dir, capsys):
     _, new_rows = Dataset(spark, small_dir).bronze_around(LAST_BUILD_TIME)
     assert "GreaterThanOrEqual(ingested_at" in plan_of(new_rows, capsys)
