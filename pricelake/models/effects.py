@@ -1,12 +1,19 @@
 """What lies behind a price: the station's own premium, and the cost that it passes on."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.marts.validation import has_plausible_price
-from pricelake.schemas import STATE_MARKET, STATE_SERIES
+from pricelake.operators.joins import join_back
+from pricelake.schemas import STATE_MARKET, STATE_SERIES, STATION_SERIES
 from pricelake.storage.scratch import Scratch, cached, keep
 
+# The two-sided 5% point of the normal distribution.
+SIGNIFICANT_T = 1.96
+PERFECT_FIT = 1e-9
+
 
 def station_price_effects(observations: DataFrame, iterations: int = 10) -> DataFrame:
     """Each station's lasting ``price_factor`` over its state's weekly level: 1.03 is 3% above the market.
@@ -42,3 +49,60 @@ def cost_pass_through(observations: DataFrame, min_observations: int = 10) -> Da
         .where(F.col("both_vary") & (F.col("n_observations") >= min_observations))
         .drop("both_vary")
     )
+
+
+def asymmetric_pass_through(observations: DataFrame, min_steps: int = 30, max_days: int = 28) -> DataFrame:
+    """Whether pump prices follow rising purchase prices faster than falling ones; a null state is the nation.
+
+    A step joins two successive visits with a purchase price. Its change of sale price is fitted by least
+    squares on the rise and the fall of the purchase price, and the two slopes are compared by a t-test.
+    """
+    steps = keep(_steps(observations, max_days))
+    count, change = F.col("count"), F.col("rise") + F.col("fall")
+    terms = ("rise", "fall", "sale")
+    means = steps.groupBy(*STATE_SERIES).agg(
+        F.sum(count).alias("n_steps"),
+        *((F.sum(count * F.col(term)) / F.sum(count)).alias(f"mean_{term}") for term in terms),
+        ((F.count_distinct(change) >= 3) & (F.min(change) < 0) & (F.max(change) > 0)).alias("is_varied"),
+    )
+
+    def centred(term: str) -> Column:
+        return F.col(term) - F.col(f"mean_{term}")
+
+    pairs = combinations_with_replacement(terms, 2)
+    products = [F.sum(count * centred(one) * centred(other)).alias(f"{one}_{other}") for one, other in pairs]
+    t_statistic = F.col("t_statistic")
+    verdict = F.when(t_statistic > SIGNIFICANT_T, "rises_faster").when(t_statistic < -SIGNIFICANT_T, "falls_faster")
+    standard_error = F.expr("sqrt(residual / (n_steps - 3) * (rise_rise + 2 * rise_fall + fall_fall) / determinant)")
+    return (
+        join_back(steps, means.where(F.col("is_varied") & (F.col("n_steps") >= min_steps)), STATE_SERIES)
+        .groupBy(*STATE_SERIES, "n_steps")
+        .agg(*products)
+        .withColumn("determinant", F.expr("rise_rise * fall_fall - rise_fall * rise_fall"))
+        .withColumn("rise_slope", F.expr("(rise_sale * fall_fall - fall_sale * rise_fall) / determinant"))
+        .withColumn("fall_slope", F.expr("(fall_sale * rise_rise - rise_sale * rise_fall) / determinant"))
+        .withColumn("residual", F.expr("sale_sale - rise_slope * rise_sale - fall_slope * fall_sale"))
+        .withColumn("gap", F.when(F.col("residual") >= PERFECT_FIT, F.col("rise_slope") - F.col("fall_slope")))
+        .withColumn("t_statistic", F.try_divide("gap", standard_error))
+        .withColumn("verdict", verdict.otherwise("undecided"))
+        .select(*STATE_SERIES, "n_steps", "rise_slope", "fall_slope", "t_statistic", "verdict")
+    )
+
+
+def _steps(observations: DataFrame, max_days: int) -> DataFrame:
+    """How often each pair of price changes occurs, once under its state and once under the nation."""
+    timeline = Window.partitionBy(*STATION_SERIES).orderBy("observed_on")
+
+    def change(price: str) -> Column:
+        return (F.col(price) - F.lag(price).over(timeline)).cast("double")
+
+    return (
+        observations.where(F.col("has_margin") & has_plausible_price())
+        .withColumn("days", F.datediff("observed_on", F.lag("observed_on").over(timeline)))
+        .withColumns({"sale": change("sale_price"), "cost": change("purchase_price")})
+        .where(F.col("days") <= max_days)
+        .groupBy(*STATE_SERIES, "sale", "cost")
+        .count()
+        .withColumn("state", F.explode(F.array("state", F.lit(None))))
+        .withColumns({"rise": F.greatest("cost", F.lit(0.0)), "fall": F.least("cost", F.lit(0.0))})
+    )

@@ -22,6 +22,11 @@ def cost_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.cost_pass_through(Dataset(spark, data_dir).market_observations("purchase_price"))
 
 
+def asymmetric_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, in each state and nationwide, whether pump prices follow rising costs faster than falling ones."""
+    return effects.asymmetric_pass_through(Dataset(spark, data_dir).market_observations("purchase_price"))
+
+
 def forecast_weekly_median(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Forecasts of each state's next weekly median from ``test_from`` on, beside simply repeating the last one."""
     return forecast.forecast_weekly_median(weekly_figures(Dataset(spark, data_dir).market_observations()), test_from)
