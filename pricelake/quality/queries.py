@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.dataset import LAST_BUILD_TIME, Dataset
 from pricelake.marts.dimensions import LOCALITY, locality_key
 from pricelake.marts.fact import with_locality_id
-from pricelake.marts.staging import stage_observations
+from pricelake.marts.staging import STAGED_COLUMNS, stage_observations
 from pricelake.marts.star import derive_marts
 from pricelake.marts.validation import validated_observations
 from pricelake.operators.aggregates import distinct_keys
-from pricelake.quality import checks, exclusions, revisions, rules, suite
-from pricelake.storage.scratch import Scratch, keep
+from pricelake.quality import checks, exclusions, revisions, rules, suite, tax_ids
+from pricelake.storage.scratch import Scratch
 from pricelake.storage.table import save_table
 
 log = logging.getLogger(__name__)
@@ -29,9 +30,11 @@ def quality_report(spark: SparkSession, data_dir: str, fail_on_error: bool = Fal
     """
     data = Dataset(spark, data_dir)
     with Scratch(spark) as scratch:
-        states, valid = data.states(), scratch.keep(data.validated())
+        # No check looks at names, addresses, units or brands, so those are neither read nor cleaned.
+        states, valid = data.states(), scratch.keep(data.validated([*LOCALITY, "purchase_price"]))
+        valid = valid.withColumns({name: F.lit("") for name in STAGED_COLUMNS if name not in valid.columns})
         tables = {"states": states, "stage_observations": data.staged(), "validated_observations": valid}
-        report = keep(suite.quality_report(tables | derive_marts(valid, states)))
+        report = suite.quality_report(tables | derive_marts(valid, states))
     errors = suite.failed_checks(report)["error"]
     for error in errors:
         log.error("Data check failed: %s", error)
@@ -80,6 +83,12 @@ def check_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.implausible_prices(Dataset(spark, data_dir).validated(["sale_price"]))
 
 
+def check_tax_id_digits(spark: SparkSession, data_dir: str, table: str = "reissued_prices") -> DataFrame:
+    """The stations of a bronze table whose tax id has 14 digits but wrong check digits."""
+    staged = stage_observations(Dataset(spark, data_dir).table(table))
+    return tax_ids.stations_with_wrong_check_digits(validated_observations(staged, ["station_name"], shared=True))
+
+
 def check_negative_margin_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether too many observations are sold below their purchase price."""
     return rules.negative_margin_share(Dataset(spark, data_dir).validated(["purchase_price"]))

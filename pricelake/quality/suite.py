@@ -1,15 +1,17 @@
 """The checks that every build of the warehouse must face, and their report.
 
-Every check comes down to counting some rows per key, and perhaps comparing that with a second count.
-Stated like this, the whole suite takes one scan of each table and one shuffle, however many checks it has.
+Every check comes down to counting some rows, in all or per key, and perhaps comparing that with a second
+count. Counts in all are taken together with the row counts, in one aggregate that shuffles no row. Only
+uniqueness and relationships shuffle their keys.
 To see the rows behind a failure, use the check of the same name in ``pricelake.quality.checks``.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,20 +126,30 @@ def warehouse_checks() -> tuple[Check, ...]:
 
 def quality_report(tables: Mapping[str, DataFrame], suite: Sequence[Check] | None = None) -> DataFrame:
     """One row per check with its number of failures and its status: ``pass``, or else its severity."""
+    return run_checks(tables, suite)[0]
+
+
+def run_checks(tables: Mapping[str, DataFrame], suite: Sequence[Check] | None = None) -> tuple[DataFrame, dict]:
+    """The finished ``quality_report`` and the row count of each checked table, from a single query."""
     suite = suite or warehouse_checks()
     check_no = F.col("check_no")
     failures = F.coalesce(*(F.when(check_no == no, check.failures.cast("bigint")) for no, check in enumerate(suite)))
-    found = _tally(tables, suite).select("check_no", failures.alias("failures")).where("failures > 0")
-    labels = F.lit([[check.counted.table, check.kind, check.target, check.severity] for check in suite])
-    label, names = labels[check_no], ("table_name", "check_kind", "target", "severity")
-    every_check = found.sparkSession.range(len(suite), numPartitions=1).selectExpr("int(id)", "0L")
-    return (
-        found.union(every_check)
-        .groupBy("check_no")
-        .agg(*(label[at].alias(name) for at, name in enumerate(names)), F.sum("failures").alias("failures"))
-        .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
-        .drop("check_no")
-    )
+    counts = union_drifted([_totals(tables, suite), *_counts_per_key(tables, suite)])
+    n_failures = F.zeroifnull(F.sum(F.when(F.col("counted").isNotNull(), failures)))
+    found = sorted(counts.groupBy("check_no").agg(n_failures.alias("failures"), F.max("n_rows").alias("n")).collect())
+    report = [
+        {
+            "table_name": check.counted.table,
+            "check_kind": check.kind,
+            "target": check.target,
+            "severity": check.severity,
+            "failures": row.failures,
+            "status": check.severity if row.failures else "pass",
+        }
+        for check, row in zip(suite, found)
+    ]
+    row_counts = {check.counted.table: row.n for check, row in zip(suite, found)}
+    return counts.sparkSession.createDataFrame(pa.Table.from_pylist(report)), row_counts
 
 
 def failed_checks(report: DataFrame) -> dict[str, list[str]]:
@@ -158,17 +170,39 @@ def _values(table: str, column: str) -> Tally:
     return Tally(table, F.col(column).isNotNull(), F.col(column))
 
 
-def _tally(tables: Mapping[str, DataFrame], suite: Sequence[Check]) -> DataFrame:
-    """Both counts of every check and key. Each row casts one vote per tally that it belongs to."""
-    votes = defaultdict(list)
+def _tallies(suite: Sequence[Check]) -> Iterator[tuple[int, str, Tally]]:
     for check_no, check in enumerate(suite):
-        for tally in filter(None, (check.counted, check.against)):
-            vote = F.struct(
-                F.lit(check_no).alias("check_no"),
-                F.lit(tally.key).cast("string").alias("key"),
-                F.lit(tally is check.against).alias("is_against"),
-            )
-            votes[tally.table].append(vote if tally.where is None else F.when(tally.where, vote))
-    cast = union_drifted(tables[name].select(F.inline(F.array(*ballot))) for name, ballot in votes.items())
-    sides = {"counted": ~F.col("is_against"), "against": F.col("is_against")}
-    return conditional_counts(cast.where(F.col("check_no").isNotNull()), sides, ["check_no", "key"])
+        yield check_no, "counted", check.counted
+        if check.against:
+            yield check_no, "against", check.against
+
+
+def _totals(tables: Mapping[str, DataFrame], suite: Sequence[Check]) -> DataFrame:
+    """One row per check, with its table's ``n_rows`` and those of its counts that need no key."""
+    conditions, totals = defaultdict(list), defaultdict(lambda: "bigint(NULL)")
+    for check_no, side, tally in _tallies(suite):
+        own = conditions[tally.table]
+        if tally.key is None:
+            totals[check_no, side] = f"count_if(origin = '{tally.table}' AND meets_{len(own)})"
+            own.append(F.lit(True if tally.where is None else tally.where).alias(f"meets_{len(own)}"))
+    rows = union_drifted(tables[name].select(F.lit(name).alias("origin"), *own) for name, own in conditions.items())
+    per_check = ", ".join(
+        f"struct({no} AS check_no, {totals[no, 'counted']} AS counted, {totals[no, 'against']} AS against, "
+        f"count_if(origin = '{check.counted.table}') AS n_rows)"
+        for no, check in enumerate(suite)
+    )
+    return rows.selectExpr(f"inline(array({per_check}))")
+
+
+def _counts_per_key(tables: Mapping[str, DataFrame], suite: Sequence[Check]) -> Iterator[DataFrame]:
+    """Both counts of each key of the checks that have keys, if there are any. Tasks add them up before the shuffle."""
+    votes = defaultdict(list)
+    for check_no, side, tally in _tallies(suite):
+        if tally.key is not None:
+            own_no = F.lit(check_no) if tally.where is None else F.when(tally.where, check_no)
+            fields = {"check_no": own_no, "key": tally.key.cast("string"), "is_against": F.lit(side == "against")}
+            votes[tally.table].append(F.struct(*(value.alias(name) for name, value in fields.items())))
+    if votes:
+        cast = union_drifted(tables[name].select(F.inline(F.array(*ballot))) for name, ballot in votes.items())
+        sides = {"counted": ~F.col("is_against"), "against": F.col("is_against")}
+        yield conditional_counts(cast.where(F.col("check_no").isNotNull()), sides, ["check_no", "key"])
