@@ -8,11 +8,14 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.errors import PricelakeError, QualityError
 from pricelake.locations import Locations
+from pricelake.plans.catalog import publish_names
 from pricelake.plans.refresh import refresh
-from pricelake.plans.warehouse import Warehouse, build_warehouse
+from pricelake.plans.report import last_report
+from pricelake.plans.warehouse import Build, Warehouse, build_warehouse
 from pricelake.quality.checks import check_freshness
 from pricelake.schemas import ARRIVAL_SCHEMA
 from pricelake.session import build_session
@@ -45,6 +48,9 @@ ARGUMENTS = {
     "--states": {"help": "CSV or Parquet lookup: state, state_name, region (default: the states of Brazil)"},
     "--bronze": {"help": "read bronze from this table, path or glob instead of the installation's"},
     "--force": {"action": "store_true", "help": "do not skip files whose content is unchanged"},
+    "--strict": {"action": "store_true", "help": "fail on a malformed date instead of reading it as null"},
+    "--catalog": {"action": "store_true", "help": "also publish in Spark's catalog, as marts.<table>"},
+    "--batch-bytes": {"type": int, "help": "commit after about this many bytes (default: after the whole backlog)"},
     "--time": {"type": datetime.fromisoformat, "help": "the time of the run, in UTC (default: now)"},
     "--arrivals": {"required": True, "help": "Parquet folder: arrival_id, arrived_at, file_name, file_bytes"},
     "--data": {"required": True, "help": "the dataset folder"},
@@ -90,20 +96,26 @@ def _ingest(options: argparse.Namespace) -> None:
 def _build(options: argparse.Namespace) -> None:
     """Rebuild and check the marts, and publish them if they are clean."""
     bronze = options.bronze or options.root.bronze
-    build_warehouse(_spark(), bronze, options.root.warehouse, _states(options)).raise_if_blocked()
+    _conclude(build_warehouse(_spark(), bronze, options.root.warehouse, _states(options), options.strict), options)
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Land, ingest and build in one run."""
     manifest = _manifest(options) if options.mode == "real" else None
-    mode, states = options.mode, _states(options)
-    refresh(_spark(), options.root, mode, _time(options), states, manifest, force=options.force).raise_if_blocked()
+    run = (options.root, options.mode, _time(options), _states(options), manifest)
+    _conclude(refresh(_spark(), *run, force=options.force, strict=options.strict), options)
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Load the files that arrived since the last call, and refresh the marts."""
-    arrivals = read_stream(_spark(), options.arrivals, ARRIVAL_SCHEMA)
-    refresh_on_arrival(arrivals, options.root, _states(options)).raise_if_blocked()
+    arrivals = read_stream(_spark(), options.arrivals, ARRIVAL_SCHEMA, options.batch_bytes)
+    _conclude(refresh_on_arrival(arrivals, options.root, _states(options), options.strict), options)
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Show what the last refresh did with each source, file and table, problems first."""
+    is_problem = F.col("status").isin("error", "warn", "blocked")
+    _deliver(last_report(_spark(), options.root).orderBy(is_problem.desc(), "stage", "item"), options)
 
 
 def _freshness(options: argparse.Namespace) -> None:
@@ -144,12 +156,14 @@ def _query(options: argparse.Namespace) -> None:
     _deliver(query(_spark(), options.data), options)
 
 
+BUILD_OPTIONS = ("--states", "--strict", "--catalog")
 COMMANDS = {
     "land": (_land, ["--root", "--manifest", "--force"]),
     "ingest": (_ingest, ["--root", "--mode", "--time", "--force"]),
-    "build": (_build, ["--root", "--bronze", "--states"]),
-    "refresh": (_refresh, ["--root", "--mode", "--manifest", "--states", "--time", "--force"]),
-    "watch": (_watch, ["--root", "--arrivals", "--states"]),
+    "build": (_build, ["--root", "--bronze", *BUILD_OPTIONS]),
+    "refresh": (_refresh, ["--root", "--mode", "--manifest", "--time", "--force", *BUILD_OPTIONS]),
+    "watch": (_watch, ["--root", "--arrivals", "--batch-bytes", *BUILD_OPTIONS]),
+    "report": (_report, ["--root", "--output"]),
     "freshness": (_freshness, ["--root", "--bronze", "--time"]),
     "compact": (_compact, ["--root"]),
     "sql": (_sql, ["statement", "--root", "--output"]),
@@ -187,6 +201,12 @@ def _manifest(options: argparse.Namespace) -> DataFrame:
     return load_manifest(_spark(), options.manifest)
 
 
+def _conclude(build: Build, options: argparse.Namespace) -> None:
+    if options.catalog:
+        publish_names(_spark(), Warehouse(_spark(), options.root.warehouse))
+    build.raise_if_blocked()
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

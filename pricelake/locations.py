@@ -13,6 +13,7 @@ class Locations:
     ledger: str
     warehouse: str
     arrivals: str
+    reports: str
 
     @classmethod
     def under(cls, root: str) -> "Locations":

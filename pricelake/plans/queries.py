@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pricelake.dataset import RUN_TIME, Dataset
 from pricelake.locations import Locations
 from pricelake.plans import warehouse
-from pricelake.plans.refresh import refresh, refresh_week_by_week
+from pricelake.plans.refresh import publish_week_by_week, refresh, refresh_week_by_week
+from pricelake.plans.report import last_report
 from pricelake.sources.restore import adopt_loaded_state, restore_downloads, restore_samples
 from pricelake.storage.scratch import output_folder
 
@@ -46,3 +47,24 @@ def publish_if_clean(spark: SparkSession, data_dir: str, out_dir: str | None = N
     data = Dataset(spark, data_dir)
     locations = Locations.under(output_folder(spark, out_dir))
     return refresh_week_by_week(data.table("file_arrivals"), locations, data.states())
+
+
+def publish_to_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Refresh once per week of arrivals under stable catalog names; what another session reads after each run."""
+    data = Dataset(spark, data_dir)
+    locations = Locations.under(output_folder(spark, out_dir))
+    return publish_week_by_week(data.table("file_arrivals"), locations, data.states(), strict)
+
+
+def refresh_run_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The weekly run on existing bronze. Returns its stored report, with a row per source, file and table."""
+    data = Dataset(spark, data_dir)
+    locations = restore_downloads(data, out_dir)
+    adopt_loaded_state(data, locations)
+    manifest, portal = data.table("source_manifest"), data.table("portal_files")
+    refresh(spark, locations, "real", run_time, data.states(), manifest, portal)
+    return last_report(spark, locations)

@@ -4,22 +4,50 @@ Each stage is idempotent and commits atomically, and a failed stage raises befor
 After a stop at any point, the remedy is to run the same call again.
 """
 
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.errors import MissingColumnsError
 from pricelake.functions.dates import week_start
 from pricelake.locations import Locations
+from pricelake.plans.catalog import publish_names
+from pricelake.plans.report import RunReport
 from pricelake.plans.warehouse import Build, Warehouse, build_warehouse
 from pricelake.sources.arrivals import load_arrivals
 from pricelake.sources.ingest import ingest
-from pricelake.sources.landing import land_sources
+from pricelake.sources.landing import attempt_landing
+from pricelake.storage.folders import Folder
+
+log = logging.getLogger(__name__)
 
 RUN_LOG_SCHEMA = (
     "run_week date, n_facts bigint, n_errors bigint, n_warnings bigint, published boolean, "
     "live_week date, live_facts bigint"
 )
+READING_SCHEMA = "run_week date, mart_name string, live_week date, n_rows bigint, newest_date date"
+# The marts as a consumer names them, and the column that tells how recent each is.
+DATE_OF_MART = {
+    "marts.product_dim": "date(NULL)",
+    "marts.locality_dim": "date(NULL)",
+    "marts.station_dim": "last_observed_on",
+    "marts.price_fact": "observed_on",
+    "marts.weekly_summary": "week",
+}
+
+
+@dataclass(frozen=True)
+class WeeklyRun:
+    """One week's ``build``, unless it failed, and the build that was live after it."""
+
+    week: date
+    build: Build | None
+    live_week: date | None
+    live: Build | None
 
 
 def refresh(
@@ -31,34 +59,79 @@ def refresh(
     manifest: DataFrame | None = None,
     portal: DataFrame | None = None,
     force: bool = False,
+    strict: bool = False,
 ) -> Build:
     """Land the manifest's sources, load bronze, and build, check and publish the marts.
 
-    Mode ``sample`` fetches nothing and loads the sample folder in place of the real data.
+    Mode ``sample`` fetches nothing and loads the sample folder in place of the real data. Whether or not
+    the run succeeds, ``last_report`` tells afterwards what each stage that it reached did.
     """
     folder = locations.source_folder(mode)
-    if mode == "real":
-        if manifest is None:
-            raise ValueError("A run in mode 'real' needs a manifest")
-        land_sources(manifest, folder, portal, force)
-    ingest(spark, locations, mode, run_time, force)
-    return build_warehouse(spark, locations.bronze, locations.warehouse, states)
+    if mode == "real" and manifest is None:
+        raise ValueError("A run in mode 'real' needs a manifest")
+    with RunReport(spark, locations) as report:
+        if mode == "real":
+            landing = attempt_landing(manifest, folder, portal, force)
+            report.add_landing(landing)
+            landing.raise_if_fruitless()
+        report.add_load(ingest(spark, locations, mode, run_time, force))
+        build = build_warehouse(spark, locations.bronze, locations.warehouse, states, strict)
+        report.add_build(build)
+    return build
 
 
-def refresh_week_by_week(arrivals: DataFrame, locations: Locations, states: DataFrame) -> DataFrame:
-    """Work through a backlog of arrivals with one refresh per week, and log what consumers saw after each.
+def weekly_runs(
+    arrivals: DataFrame, locations: Locations, states: DataFrame, strict: bool = False
+) -> Iterator[WeeklyRun]:
+    """Work through a backlog of arrivals with one refresh per week. Weeks finished by an earlier call are reused.
 
-    A blocked run keeps its bronze, so that the corrections of a later week can repair it.
+    A run that is blocked, or fails for want of a column, keeps its bronze so that a later week can repair it.
+    Only a column that is still missing in the last week raises.
     """
     spark = arrivals.sparkSession
-    warehouse = Warehouse(spark, locations.warehouse)
+    warehouse, failures = Warehouse(spark, locations.warehouse), Folder(spark, f"{locations.arrivals}/failed_builds")
+    finished = {build.label: build for build in warehouse.history()}
     arrival_week = week_start(F.to_date("arrived_at"))
-    runs = []
-    for week in sorted(arrivals.agg(F.collect_set(arrival_week)).first()[0]):
-        load_arrivals(spark, arrivals.where(arrival_week == week), locations)
-        build = warehouse.build(locations.bronze, states, label=week.isoformat())
-        outcome = (week, build.row_counts["price_fact"], len(build.errors), len(build.warnings), build.published)
-        live = warehouse.live()
-        seen = (date.fromisoformat(live.label), live.table("price_fact").count()) if live else (None, None)
-        runs.append(outcome + seen)
-    return spark.createDataFrame(runs, RUN_LOG_SCHEMA)
+    n_arrivals, live, label = 0, (None, None), None
+    for week, n_new in sorted(arrivals.groupBy(arrival_week).count().collect()):
+        n_arrivals += n_new
+        label = f"{week}-after-{n_arrivals}-arrivals"
+        if label not in finished and not failures.has(label):
+            load_arrivals(spark, arrivals.where(arrival_week == week), locations)
+            try:
+                finished[label] = warehouse.build(locations.bronze, states, label, strict)
+            except MissingColumnsError as error:
+                log.error("Could not build the week of %s: %s", week, error)
+                failures.write_text(label, str(error))
+        build = finished.get(label)
+        live = (week, build) if build and build.published else live
+        yield WeeklyRun(week, build, *live)
+    if label and label not in finished:
+        raise MissingColumnsError(failures.read_text(label))
+
+
+def refresh_week_by_week(arrivals: DataFrame, locations: Locations, states: DataFrame) -> DataFrame:
+    """Make the ``weekly_runs``, and log what each built and what consumers saw after it."""
+    rows = []
+    for run in weekly_runs(arrivals, locations, states):
+        built, live_facts = (None, None, None, False), run.live and run.live.table("price_fact").count()
+        if build := run.build:
+            built = build.row_counts["price_fact"], len(build.errors), len(build.warnings), build.published
+        rows.append((run.week, *built, run.live_week, live_facts))
+    return arrivals.sparkSession.createDataFrame(rows, RUN_LOG_SCHEMA)
+
+
+def publish_week_by_week(
+    arrivals: DataFrame, locations: Locations, states: DataFrame, strict: bool = False
+) -> DataFrame:
+    """Make the ``weekly_runs``, publish each clean one in the catalog, and log what another session then reads."""
+    spark, rows = arrivals.sparkSession, []
+    reader, warehouse = spark.newSession(), Warehouse(spark, locations.warehouse)
+    survey = " UNION ALL ".join(f"SELECT '{own}', count(*), max({day}) FROM {own}" for own, day in DATE_OF_MART.items())
+    for run in weekly_runs(arrivals, locations, states, strict):
+        readings = [(name, None, None) for name in DATE_OF_MART]
+        if run.live:
+            publish_names(spark, warehouse, run.live)
+            readings = reader.sql(survey).collect()
+        rows += [(run.week, name, run.live_week, *figures) for name, *figures in readings]
+    return spark.createDataFrame(rows, READING_SCHEMA)

@@ -6,6 +6,8 @@ marts at once, and keep the earlier ones after an error or a stop.
 """
 
 import logging
+from collections.abc import Iterator
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.errors import NoInputError
-from pricelake.marts.staging import stage_observations
+from pricelake.functions.dates import month_start
+from pricelake.marts.staging import STAGED_COLUMNS, stage_observations
 from pricelake.marts.star import derive_marts
 from pricelake.marts.validation import validated_observations
-from pricelake.operators.aggregates import count_rows
-from pricelake.quality.suite import failed_checks, quality_report, raise_on_errors
+from pricelake.quality.suite import failed_checks, raise_on_errors, run_checks
 from pricelake.session import run_concurrently
-from pricelake.sources.bronze import bronze_version, scan_bronze
+from pricelake.sources.bronze import bronze_version, require_columns, scan_bronze
 from pricelake.storage.folders import Folder
 from pricelake.storage.scratch import Scratch
 from pricelake.storage.versions import Version, VersionedFolder
@@ -28,6 +30,7 @@ log = logging.getLogger(__name__)
 
 STAGING_LAYER = "staging"
 REPORT = "quality_report"
+FILED_BY_MONTH = {"price_fact": "observed_on"}
 # The layer of each relation. Staging holds views; the lookup layer keeps the name that consumers know.
 LAYER_OF = {
     "states": "apoio",
@@ -53,20 +56,33 @@ class Build:
         self.published: bool = version.info["published"]
         self.errors: list[str] = version.info["failed"]["error"]
         self.warnings: list[str] = version.info["failed"]["warn"]
+        self.statuses: dict[str, str] = version.info["statuses"]
         self.row_counts: dict[str, int] = version.info["row_counts"]
         self.bronze_version: str | None = version.info["bronze_version"]
 
     def table(self, name: str) -> DataFrame:
-        """A table of this build, or a staging view, which shows bronze as it stands now."""
+        """A table of this build, or a staging view of the bronze commit that it was built from."""
         if LAYER_OF[name] == STAGING_LAYER:
-            return _staging_views(scan_bronze(self._spark, self._info["bronze"]))[name]
-        schema = StructType.fromJson(self._info["schemas"][name])
-        return self._spark.read.schema(schema).parquet(_table_path(self.path, name))
+            return _staging_views(scan_bronze(self._spark, self._info["bronze"], self.bronze_version))[name]
+        return self._files(name).drop("month")
+
+    def month_of(self, name: str, month: date) -> DataFrame:
+        """One month of a table that is filed by month, without touching the others."""
+        return self._files(name).where(F.col("month") == month.replace(day=1)).drop("month")
+
+    def table_path(self, name: str) -> str:
+        return _table_path(self.path, name)
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._info["schemas"][name])
+
+    def _files(self, name: str) -> DataFrame:
+        return self._spark.read.schema(self.schema(name).add("month", "date")).parquet(self.table_path(name))
 
     def register_views(self) -> None:
         """Make every relation available to SQL in this session as ``<layer>_<name>``."""
         for name in LAYER_OF:
-            _register(self.table(name), name)
+            self.table(name).createOrReplaceTempView(f"{LAYER_OF[name]}_{name}")
 
     def raise_if_blocked(self) -> None:
         """Raise ``QualityError`` naming the checks that kept this build from being published."""
@@ -94,15 +110,16 @@ class Warehouse:
         self._spark = spark
         self._builds = VersionedFolder(spark, location)
 
+    def history(self) -> Iterator[Build]:
+        """The finished builds, published or not, newest first."""
+        return (Build(self._builds, version) for version in self._builds.history())
+
     def latest(self) -> Build | None:
-        """The last finished build, published or not."""
-        version = self._builds.latest()
-        return version and Build(self._builds, version)
+        return next(self.history(), None)
 
     def live(self) -> Build | None:
         """The build that consumers see: the last published one."""
-        builds = (Build(self._builds, version) for version in self._builds.history())
-        return next((build for build in builds if build.published), None)
+        return next((build for build in self.history() if build.published), None)
 
     def open(self) -> Build:
         """The live build, for a consumer. Its tables stay consistent with each other whatever is published next."""
@@ -111,14 +128,17 @@ class Warehouse:
             raise NoInputError(f"Nothing has been published in {self._builds.uri}")
         return build
 
-    def build(self, bronze_location: str, states: DataFrame, label: str | None = None) -> Build:
-        """Rebuild every mart from all of bronze, run every check, and publish unless one is an error."""
+    def build(self, bronze_location: str, states: DataFrame, label: str | None = None, strict: bool = False) -> Build:
+        """Rebuild every mart from all of bronze, run every check, and publish unless one is an error.
+
+        It fails, publishing nothing, if no file has a needed column or, with ``strict``, on a malformed date.
+        Its staging views are ``staging_<name>`` in this session or, if it is blocked, ``blocked_<name>``.
+        """
         spark = self._spark
         bronze = Folder(spark, bronze_location).uri
         origin = {"bronze": bronze, "bronze_version": bronze_version(spark, bronze)}
-        views = _staging_views(scan_bronze(spark, bronze))
-        for name, view in views.items():
-            _register(view, name)
+        views = _staging_views(scan_bronze(spark, bronze, origin["bronze_version"]), strict)
+        require_columns(spark, bronze, STAGED_COLUMNS)
         version = self._builds.begin()
         path = self._builds.child(version)
         with Scratch(spark) as scratch:
@@ -128,22 +148,20 @@ class Warehouse:
             tables = run_concurrently(
                 spark, {name: partial(materialize, rows, path, name) for name, rows in planned.items()}
             )
-            checked = {**tables, **views, "validated_observations": valid}
-            findings = run_concurrently(
-                spark,
-                {
-                    REPORT: lambda: materialize(quality_report(checked), path, REPORT),
-                    "row_counts": lambda: count_rows(checked).first().asDict(),
-                },
-            )
-        tables[REPORT] = findings[REPORT]
+            report, row_counts = run_checks({**tables, **views, "validated_observations": valid})
+        tables[REPORT] = materialize(report.coalesce(1), path, REPORT)
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
-        info = {"label": label, **origin, "row_counts": findings["row_counts"], "schemas": schemas}
-        return self._publish_if_clean(version, tables[REPORT], info)
+        info = {"label": label, **origin, "row_counts": row_counts, "schemas": schemas}
+        build = self._publish_if_clean(version, report, info)
+        for name, view in views.items():
+            view.createOrReplaceTempView(f"{STAGING_LAYER if build.published else 'blocked'}_{name}")
+        return build
 
     def _publish_if_clean(self, version: str, report: DataFrame, info: dict) -> Build:
         failed = failed_checks(report)
-        verdict = {"published": not failed["error"], "failed": failed}
+        outcomes = sorted(report.collect(), key=lambda row: ("pass", "warn", "error").index(row.status))
+        worst = {row.table_name: row.status for row in outcomes}
+        verdict = {"published": not failed["error"], "failed": failed, "statuses": worst}
         build = Build(self._builds, self._builds.commit(version, verdict | info))
         for warning in build.warnings:
             log.warning("Data check warns: %s", warning)
@@ -154,30 +172,32 @@ class Warehouse:
         return build
 
 
-def build_warehouse(spark: SparkSession, bronze_location: str, warehouse_location: str, states: DataFrame) -> Build:
+def build_warehouse(
+    spark: SparkSession, bronze_location: str, warehouse_location: str, states: DataFrame, strict: bool = False
+) -> Build:
     """Build, check and, if clean, publish the warehouse from the bronze at ``bronze_location``."""
-    return Warehouse(spark, warehouse_location).build(bronze_location, states)
+    return Warehouse(spark, warehouse_location).build(bronze_location, states, strict=strict)
 
 
 def materialize(rows: DataFrame, build_path: str, name: str) -> DataFrame:
     """Write one table of a build as plain Parquet in its layer's folder, and read it back."""
-    path = _table_path(build_path, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    path, writer = _table_path(build_path, name), rows.write
+    if name in FILED_BY_MONTH:
+        # Rebalancing gives each month few, full files and still splits a large one.
+        monthly = rows.withColumn("month", month_start(FILED_BY_MONTH[name])).hint("rebalance", "month")
+        writer = monthly.write.partitionBy("month")
+    writer.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("month")
 
 
 def _table_path(build_path: str, name: str) -> str:
     return f"{build_path}/{LAYER_OF[name]}/{name}"
 
 
-def _staging_views(bronze: DataFrame) -> dict[str, DataFrame]:
-    staged = stage_observations(bronze)
+def _staging_views(bronze: DataFrame, strict: bool = False) -> dict[str, DataFrame]:
+    staged = stage_observations(bronze, strict)
     return {"stage_observations": staged, "validated_observations": validated_observations(staged)}
 
 
-def _register(rows: DataFrame, name: str) -> None:
-    rows.createOrReplaceTempView(f"{LAYER_OF[name]}_{name}")
-
-
 def _lookup(values: dict) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))

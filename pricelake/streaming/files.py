@@ -21,10 +21,10 @@ def stream_files_to_bronze(arrivals: DataFrame, locations: Locations) -> DataFra
     return bronze.read()
 
 
-def refresh_on_arrival(arrivals: DataFrame, locations: Locations, states: DataFrame) -> Build:
+def refresh_on_arrival(arrivals: DataFrame, locations: Locations, states: DataFrame, strict: bool = False) -> Build:
     """Load the files that have arrived and rebuild the marts if bronze has moved on since the last build.
 
-    A blocked build does not raise, so later arrivals can still correct it.
+    Loading comes first, so later arrivals can still correct a build that was blocked or failed.
     """
     spark = arrivals.sparkSession
     stream_files_to_bronze(arrivals, locations)
@@ -32,4 +32,4 @@ def refresh_on_arrival(arrivals: DataFrame, locations: Locations, states: DataFr
     last = warehouse.latest()
     if last and last.bronze_version == bronze_version(spark, locations.bronze):
         return last
-    return warehouse.build(locations.bronze, states)
+    return warehouse.build(locations.bronze, states, strict=strict)

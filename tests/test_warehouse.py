@@ -9,6 +9,7 @@ from pricelake.errors import MissingColumnsError, NoInputError, QualityError
 from pricelake.locations import Locations
 from pricelake.plans import queries
 from pricelake.plans.refresh import refresh
+from pricelake.plans.report import last_report
 from pricelake.plans.warehouse import Warehouse
 from pricelake.schemas import MANIFEST_SCHEMA
 from tests import brute_force
@@ -54,7 +55,34 @@ def test_a_failed_landing_stops_the_refresh(spark, states, tmp_path):
     manifest = table(spark, [(1, "a", "csv", f"{tmp_path}/nowhere.csv")], MANIFEST_SCHEMA)
     with pytest.raises(NoInputError):
         refresh(spark, locations, "real", RUN_TIME, states, manifest)
-    assert [path.name for path in tmp_path.iterdir()] == ["downloads"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["downloads", "reports"]
+    assert_same_rows(last_report(spark, locations), [("land", "a", 1, "error", "unreachable", None, None)])
+
+
+def test_the_report_of_a_run_on_existing_bronze(spark, odd_dir):
+    landed, folder = brute_force.land(odd_dir)
+    entries = {entry["entry_no"]: entry for entry in brute_force.read_table(odd_dir, "source_manifest")}
+    answers = {answer["uri"]: answer for answer in brute_force.read_table(odd_dir, "portal_files")}
+
+    def reason(entry_no):
+        answer = answers.get(entries[entry_no]["uri"])
+        if answer is None or answer["status_code"] >= 400:
+            return f"http_{answer['status_code']}" if answer else "unreachable"
+        return "unreadable" if brute_force.csv_members(answer["file_bytes"]) is None else "no_csv"
+
+    expected = [
+        ("land", name[:-4], entry_no, status, reason(entry_no) if status == "error" else None, None, None)
+        for entry_no, name, status, *_ in landed
+    ]
+    model = brute_force.Installation(odd_dir)
+    for name, action in model.load(folder, "real", RUN_TIME).items():
+        encoding = ("utf-8" if brute_force.is_utf8(folder[name]) else "latin-1") if action == "loaded" else None
+        expected.append(("load", name, None, action, None, encoding, len(model.bronze[name])))
+    status = "CASE WHEN n_errors > 0 THEN 'error' WHEN n_warnings > 0 THEN 'warn' ELSE 'pass' END"
+    columns = f"'build', table_name, NULL, {status}, NULL, NULL, n_rows"
+    expected += sql_rows(brute_force.connect_to_rows(odd_dir, model.rows()), "build_warehouse", columns)
+    expected.append(("publish", "marts", None, "blocked", None, None, None))
+    assert_same_rows(queries.refresh_run_report(spark, odd_dir), expected)
 
 
 def test_the_weekly_run_and_its_repetition(spark, odd_dir, tmp_path):
