@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from statistics import median
 
 from pricelake.llm.markup import BOX_TAGS, HEADING_TAGS, Block, Element
 
@@ -11,7 +12,8 @@ MENU_LINK_SHARE = 0.6
 # On fewer pages than this, text that recurs inside ``article`` elements is as likely a reprint as a template.
 PAGES_TO_OVERRULE_MARKUP = 8
 LEAST_ARTICLE_SHARE = 0.2
-HEADLINE_BONUS = 4
+# How much more a box counts if it holds the headline, and if its name says that it holds content.
+HEADLINE_BONUS, NAME_BONUS = 4, 3
 
 
 def choose_blocks(
@@ -25,20 +27,21 @@ def choose_blocks(
     """
     weights = [(len(block.text) - block.link_chars + 1) * (1.02 - share) for block, share in zip(blocks, spread)]
     declared = _declared_article(elements, blocks, weights)
-    region = declared or _densest_region(elements, blocks, weights)
+    region = declared or _densest_region(elements, blocks, weights, _headline(elements, blocks, spread))
     if not region:
         return []
-    slots = _inherited(elements, [own.tag in BOX_TAGS or own.signature != own.tag for own in elements])
-    slot_weights = Counter()
+    styles, style_weights = _styles(elements), Counter()
     for place in region:
-        slot_weights[elements[slots[blocks[place].element]].signature] += weights[place]
-    running_text = slot_weights.most_common(1)[0][0]
+        style_weights[styles[blocks[place].element]] += weights[place]
+    running_style = style_weights.most_common(1)[0][0]
+    reprinted = median(spread[place] for place in region if styles[blocks[place].element] == running_style)
 
     def is_inserted(place: int) -> bool:
         block, tag = blocks[place], elements[blocks[place].element].tag
-        is_set_apart = elements[slots[block.element]].signature != running_text
+        is_set_apart = styles[block.element] != running_style
         is_menu = block.link_chars > MENU_LINK_SHARE * len(block.text) and (is_set_apart or tag != "p")
-        return tag not in HEADING_TAGS and (is_menu or (is_set_apart and covered[place] >= COVERED_FROM))
+        is_repeat = covered[place] >= COVERED_FROM and COVERED_FROM * spread[place] > reprinted
+        return tag not in HEADING_TAGS and (is_menu or (is_set_apart and is_repeat))
 
     def length(places: list[int]) -> int:
         return sum(len(blocks[place].text) for place in places)
@@ -49,6 +52,13 @@ def choose_blocks(
     return [blocks[place] for place in (prose if markup_decides or not unique else unique)]
 
 
+def _headline(elements: list[Element], blocks: list[Block], spread: Sequence[float]) -> int:
+    """The place of the first of the highest headings that are not the site's own; past the end if there is none."""
+    tags = (elements[block.element].tag for block in blocks)
+    own = [(tag, place) for place, tag in enumerate(tags) if tag in ("h1", "h2") and spread[place] < SITE_WIDE_FROM]
+    return min(own, default=("", len(blocks)))[1]
+
+
 def _declared_article(elements: list[Element], blocks: list[Block], weights: list[float]) -> list[int]:
     """The blocks of the weightiest ``article`` element, unless it is a mere teaser."""
     outermost = [0] * len(elements)
@@ -64,32 +74,45 @@ def _declared_article(elements: list[Element], blocks: list[Block], weights: lis
     return [place for place, block in enumerate(blocks) if outermost[block.element] == best]
 
 
-def _densest_region(elements: list[Element], blocks: list[Block], weights: list[float]) -> list[int]:
+def _densest_region(elements: list[Element], blocks: list[Block], weights: list[float], headline: int) -> list[int]:
     """The blocks of the box that holds most unique text and of its like-styled siblings, from the headline on."""
     if not blocks:
         return []
     boxes = _inherited(elements, [element.tag in BOX_TAGS or element.tag == "td" for element in elements])
-    holders = [boxes[elements[block.element].parent] for block in blocks]
+    holders = [
+        boxes[block.element if elements[block.element].names_content else elements[block.element].parent]
+        for block in blocks
+    ]
     scores = Counter()
     for holder, weight in zip(holders, weights):
         scores[holder] += weight
         scores[boxes[elements[holder].parent]] += weight / 2 if holder else 0
-    headlines = [place for place, block in enumerate(blocks) if elements[block.element].tag == "h1"]
-    headline = max(headlines, key=weights.__getitem__, default=len(blocks))
     for holder in set(holders[headline : headline + 2]):
         scores[holder] *= HEADLINE_BONUS
-    best = scores.most_common(1)[0][0]
+    best = max(scores, key=lambda box: scores[box] * (NAME_BONUS if elements[box].names_content else 1))
 
     def inside(is_root: list[bool]) -> list[int]:
         roots = _inherited(elements, is_root)
         return [place for place, block in enumerate(blocks) if is_root[roots[block.element]]]
 
-    body = inside([element == elements[best] for element in elements])
+    body = inside([number == best for number in range(len(elements))])
+    if elements[best].signature not in ("div", "td") or headline < body[0]:
+        body = inside([element == elements[best] for element in elements])
     around = inside([number == elements[best].parent for number in range(len(elements))])
     lead = range(headline, body[0])
     return [*(lead if headline >= around[0] else lead[:1]), *body]
 
 
+def _styles(elements: list[Element]) -> list[int]:
+    """A number for each element, equal for those that lie in the same nesting of boxes and classes."""
+    numbers, styles = {}, [0] * len(elements)
+    for number, element in enumerate(elements):
+        styles[number] = styles[element.parent]
+        if element.tag in BOX_TAGS or element.signature != element.tag:
+            styles[number] = numbers.setdefault((styles[number], element.signature), len(numbers) + 1)
+    return styles
+
+
 def _inherited(elements: list[Element], is_chosen: list[bool]) -> list[int]:
     """For each element, the nearest chosen one among itself and those around it; else the page."""
     nearest = [0] * len(elements)

@@ -82,7 +82,7 @@ def _pack_pages(pages: pa.Array) -> pa.Array:
     for page in to_strings(pages):
         elements, blocks = parse_page(page)
         stream = "".join(f"<{elements[block.element].signature}> {block.text}\n" for block in blocks)
-        tree = [(element.parent, element.tag, element.signature) for element in elements]
+        tree = [(element.parent, element.tag, element.signature, element.names_content) for element in elements]
         streams.append(compress(stream.encode()))
         layouts.append(compress(json.dumps([tree, [(block.element, block.link_chars) for block in blocks]]).encode()))
     return pa.StructArray.from_arrays([pa.array(own, pa.binary()) for own in (streams, layouts)], ["stream", "layout"])

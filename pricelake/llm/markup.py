@@ -23,11 +23,18 @@ FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 # Words in a class, id or role that tell what an element holds.
 ADVERT_HINTS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
 FURNITURE_HINTS = ADVERT_HINTS | frozenset(
-    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
-    dialog disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    related replies reply share sharing sidebar signup social subscribe toolbar topbar widget""".split()
+    """alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright crumbs dialog disclaimer discussion disqus foot footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice overlay pager pagination paywall popular popup rail recommended related replies reply respond
+    share sharing side sidebar signup social subscribe toolbar topbar trending widget""".split()
 )
 CONTENT_HINTS = frozenset("article content entry post story".split())
+# Headings that open a box of comments, adverts or further links, in English, German, French and Spanish.
+FURNITURE_HEADING = re.compile(
+    r"\W*\d*\s?(?:(?:reader )?comments?|kommentare|commentaires|comentarios|leave a (?:comment|reply)"
+    r"|advertisement|anzeige|publicité|publicidad|related (?:articles|posts|stories)|most read)[\W\d]*",
+    re.IGNORECASE,
+)
 
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -40,6 +47,7 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Class names such as "has-sidebar" or "tag-cookies" describe something other than their own element.
 QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+SERIAL_NUMBER = re.compile(r"[-_][0-9]+")
 OVERLONG_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 
 
@@ -63,6 +71,7 @@ class Element:
     parent: int
     tag: str
     signature: str
+    names_content: bool = False
 
 
 @dataclass(slots=True)
@@ -151,11 +160,12 @@ class _Reader:
 
     def _add_element(self, opened: _OpenTag, classes: str, hints: frozenset[str]) -> None:
         tag, number = opened.tag, len(self.elements)
-        self.elements.append(Element(opened.element, tag, tag + classes))
+        names_content = tag in ("article", "main") or hints == {"main"} or not hints.isdisjoint(CONTENT_HINTS)
+        self.elements.append(Element(opened.element, tag, tag + classes, names_content))
         opened.element = number
         if tag == "body":
             return
-        opened.in_content |= tag in ("article", "main") or not hints.isdisjoint(CONTENT_HINTS)
+        opened.in_content |= names_content
         is_site_header = (tag == "header" or "header" in hints) and not opened.in_content
         if tag in FURNITURE_TAGS or (tag == "header" and is_site_header):
             self._furniture.add(number)
@@ -163,6 +173,11 @@ class _Reader:
             self._suspects.add(number)
 
     def without_furniture(self) -> list[Block]:
+        for block in self._blocks:
+            own = self.elements[block.element]
+            opens_box = own.parent == block.element - 1 and self.elements[own.parent].tag in ("div", "section")
+            if opens_box and own.tag in HEADING_TAGS and FURNITURE_HEADING.fullmatch(block.text):
+                self._suspects.add(own.parent)
         furniture = self._furniture | (self._suspects - self._frames())
         for number, element in enumerate(self.elements):
             if element.parent in furniture:
@@ -188,12 +203,12 @@ def _subtree_sums(elements: list[Element], values: list[float]) -> list[float]:
 
 
 def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's classes without their digits, the words that hint at its role, and whether it is hidden."""
+    """An element's classes without serial numbers, the words that hint at its role, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     style = values.get("style", "").replace(" ", "").lower()
     is_hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     if not names:
         return "", frozenset(), is_hidden
-    classes = "".join(f".{word}" for word in HINT_WORD.findall(values.get("class") or values.get("id", "")))
+    classes = "".join(f".{own}" for own in SERIAL_NUMBER.sub("", values.get("class") or values.get("id", "")).split())
     return classes, frozenset(word.lower() for word in HINT_WORD.findall(QUALIFIER.sub("", names))), is_hidden

@@ -40,6 +40,7 @@ def test_boilerplate_without_any_telling_markup_is_found_by_repetition(spark, sh
     layouts = {
         "flat": (3, f"<p>{prose('menu', 8)}</p>%s<p>{notice}</p>"),
         "boxes": (40, f"<div>{notice}</div><div class=x>%s<div class=y>ADVERT</div></div><div>{prose('end', 9)}</div>"),
+        "bare": (20, f"<div>{notice}</div><div>%s<div>ADVERT</div></div>"),
         "marked": (12, f"<article>%s<p>{notice}</p></article>"),
     }
     rows, expected = [], []
@@ -73,10 +74,14 @@ def test_odd_rows_and_reprints_keep_their_text(spark):
         ("<form><div class='layout has-sidebar'><h1>H</h1><p>the story</p></div></form>", "H the story"),
         ("<div><h1>H</h1><p>the story</p><ul><li><a href=1>More</a><li><a href=2>Less</a></ul></div>", "H the story"),
         ("<div class=a><h1>H</h1><p>the story</p></div><div class=b><div><p>a long remark</p></div>", "H the story"),
+        ("<div><h2>H</h2><p>the story</p></div><div><p>a long remark</p></div>", "H the story"),
+        ("<div class=c1><h1>H</h1><p>x</p></div><div class=c2><p>ad</p></div><div class=c1><p>y</p></div>", "H x y"),
+        ("<article><h1>H</h1><p>x</p><div><h3>2 Comments</h3><p>a long remark</p></div></article>", "H x"),
+        ("<div>A shop that sells things</div><div id=content>the story<br>goes on</div>", "the story goes on"),
         ("<nav>only a menu</nav><footer>and a footer</footer>", ""),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_markup_is_read_as_a_browser_would_show_it(page, text):
     assert text_of_lone_page(page) == text
