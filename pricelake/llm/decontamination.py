@@ -75,7 +75,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows, unchanged, into which no item has leaked."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    leaks = find_leaks(docs, benchmark)
+    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
 
 
 def _canonical(rows: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ti
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row, with all its columns, for the smallest id of each group of ``group_near_duplicates``."""
     kept = group_near_duplicates(docs, width, percent).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:

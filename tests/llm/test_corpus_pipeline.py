@@ -21,7 +21,7 @@ def test_each_stage_acts_on_its_own_case_and_leaves_the_rest_alone(spark, small_
     # The address and the damaged text are made up for the test.
     texts = [clean, clean.upper().replace(" ", "!! "), f"{clean} more", f"{leaky} {item}", f"{private} a@mail.example"]
     rows = [(doc_id, text, None, None, len(text)) for doc_id, text in [*enumerate(texts), (0, clean)]]
-    docs = given = with_clashing(table(spark, DOCUMENTS, rows), "score", "kept", "spans", "decoded")
+    docs = given = with_clashing(table(spark, DOCUMENTS, rows), "score", "kept", "spans", "decoded", "odd.name")
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = settle(stage(spark, docs, small_dir))
