@@ -127,11 +127,11 @@ def publish_week_by_week(
     """Make the ``weekly_runs``, publish each clean one in the catalog, and log what another session then reads."""
     spark, rows = arrivals.sparkSession, []
     reader, warehouse = spark.newSession(), Warehouse(spark, locations.warehouse)
-    survey = " UNION ALL ".join(f"SELECT '{own}', count(*), max({day}) FROM {own}" for own, day in DATE_OF_MART.items())
+    census = " UNION ALL ".join(f"SELECT '{own}', count(*), max({day}) FROM {own}" for own, day in DATE_OF_MART.items())
     for run in weekly_runs(arrivals, locations, states, strict):
         readings = [(name, None, None) for name in DATE_OF_MART]
         if run.live:
             publish_names(spark, warehouse, run.live)
-            readings = reader.sql(survey).collect()
+            readings = reader.sql(census).collect()
         rows += [(run.week, name, run.live_week, *figures) for name, *figures in readings]
     return spark.createDataFrame(rows, READING_SCHEMA)

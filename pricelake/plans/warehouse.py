@@ -56,7 +56,7 @@ class Build:
         self.published: bool = version.info["published"]
         self.errors: list[str] = version.info["failed"]["error"]
         self.warnings: list[str] = version.info["failed"]["warn"]
-        self.statuses: dict[str, str] = version.info["statuses"]
+        self.statuses: dict[str, str] = version.info.get("statuses", {})
         self.row_counts: dict[str, int] = version.info["row_counts"]
         self.bronze_version: str | None = version.info["bronze_version"]
 

@@ -112,7 +112,7 @@ def fingerprint_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataF
 
 def packed_headers(files: DataFrame) -> DataFrame:
     """``file_name`` and ``header`` of files whose content is a column, without sending that to Python."""
-    as_utf8 = F.regexp_replace(F.try_validate_utf8(F.col("file_bytes").cast("string")), r"\A﻿", "")
+    as_utf8 = F.regexp_replace(F.try_validate_utf8(F.col("file_bytes").cast("string")), r"\A\ufeff", "")
     text = F.coalesce(as_utf8, F.decode("file_bytes", "ISO-8859-1"))
     record = F.regexp_extract(text, r'\A(?:\r?\n)*+((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))*+)', 1)
     fields = F.regexp_extract_all(F.concat("record", F.lit(";")), F.lit(r'("(?:[^"]++|"")*+"|[^;]*+);'))
