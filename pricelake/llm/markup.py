@@ -97,7 +97,7 @@ def parse_page(page: str) -> tuple[list[Element], list[Block]]:
 
     Any string is accepted and takes linear time: unclosed tags end with their parent, and stray ones are ignored.
     """
-    reader, parts = _Reader(), MARKUP.split(page.removeprefix("﻿"))
+    reader, parts = _Reader(), MARKUP.split(page.removeprefix("\ufeff"))
     for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             reader.add_text(text)

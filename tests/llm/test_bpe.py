@@ -13,7 +13,7 @@ from pricelake.llm import bpe, queries
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.builders import documents, prose, table, with_clashing
 
-TRICKY = st.sampled_from([*" \t\n\r\x0b\x1c\x85\xa0 　'sdt1²é́ß中😀.!\x00", "'ll", "<|endoftext|>"])
+TRICKY = st.sampled_from([*" \t\n\r\x0b\x1c\x85\xa0\u2028\u3000'sdt1²é\u0301ß中😀.!\x00", "'ll", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")

@@ -79,7 +79,7 @@ def test_odd_rows_and_reprints_keep_their_text(spark):
         ("<article><h1>H</h1><p>x</p><div><h3>2 Comments</h3><p>a long remark</p></div></article>", "H x"),
         ("<div>A shop that sells things</div><div id=content>the story<br>goes on</div>", "the story goes on"),
         ("<nav>only a menu</nav><footer>and a footer</footer>", ""),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
     ids=range(14),
 )
