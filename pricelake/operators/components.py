@@ -15,7 +15,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     """
     with Scratch(links.sparkSession) as scratch:
         ordered = links.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-        edges = scratch.keep(_small_star(ordered.where("high != low")))
+        edges = scratch.keep(ordered.where("high != low"))
         while not _is_star_forest(edges):
             edges = scratch.keep(_small_star(_large_star(edges)))
         members = edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))
