@@ -46,10 +46,16 @@ class MinHashScheme:
         shingles, counts = _shingles(words, words.hashes(), self.width, hash_pairs)
         samples = _min_hashes(shingles, counts)
         bands = samples[:, : self.n_bands * self.band_size].reshape(len(texts), self.n_bands, -1).sum(axis=2)
-        n_distinct = [np.count_nonzero(opens_run(np.sort(own))) for own in np.split(shingles, np.cumsum(counts)[:-1])]
+        n_distinct = [len(own) for own in _distinct_per_text(shingles, counts)]
         columns = [pa.array(n_distinct, pa.int64()), _rows_as_lists(bands), _rows_as_lists(_odd_sketches(samples))]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "bands", "sketch"])
 
+    def hashed_sets(self, texts: pa.Array) -> pa.Array:
+        """The distinct hashes of each text's shingles."""
+        words = Words(texts, fold_case=True)
+        sets = _distinct_per_text(*_shingles(words, words.hashes(), self.width, hash_pairs))
+        return to_lists(np.concatenate(sets).view(np.int64), bounds_of([len(own) for own in sets]))
+
 
 def sketch_distances(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     """In how many bits each of ``others`` differs from ``sketch``. Shared samples cancel out."""
@@ -92,6 +98,11 @@ def _shingles(words: Words, codes: np.ndarray, width: int, combine: Callable) ->
     return fold_windows(padded, width, combine)[ranges(starts[:-1], counts)], counts
 
 
+def _distinct_per_text(shingles: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    ordered = map(np.sort, np.split(shingles, np.cumsum(counts)[:-1]))
+    return [own[opens_run(own)] for own in ordered]
+
+
 def _min_hashes(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A row of samples per text: its least shingle under each permutation, hashed with the sample's number."""
     numbers = np.arange(1, N_SAMPLES + 1, dtype=np.uint64)

@@ -4,8 +4,11 @@ Only the groups are wanted, so the pairs of a bucket are never listed:
 
 1. Equal texts are reduced to one original before anything is compared.
 2. Each member of a bucket is compared with the bucket's anchor, its smallest id. That joins most copies.
-3. What is left to find are links between members that are still in different groups. Members outside a
-   bucket's largest group meet all its members in bounded tiles, and a tile returns a spanning forest.
+3. What is left to find are links between members that are still in different groups. Counting shingles
+   rules out those that share too little with all other groups together, which empties the buckets that
+   only a common passage has filled.
+4. The remaining members outside a bucket's largest group meet its members in bounded tiles, and a tile
+   returns a spanning forest.
 
 Texts travel only for the documents that the sketches could not rule out.
 """
@@ -21,7 +24,7 @@ from pricelake.llm.arrays import byte_lengths, slices, to_matrix
 from pricelake.llm.components import label_components
 from pricelake.llm.jobs import identified_texts, settle, spread, text_function
 from pricelake.llm.minhash import SIGNATURE, MinHashScheme, ShingleSets, estimate_similarity, sketch_distances
-from pricelake.operators.joins import join_back
+from pricelake.operators.joins import join_back, within
 from pricelake.storage.scratch import Scratch
 
 LINK = "doc_id long, other_id long"
@@ -54,7 +57,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ti
         suspects = settle(_with_texts(originals.join(members.select("doc_id").distinct(), "doc_id"), texts), scratch)
 
         stars = label_components(_links_to_anchors(members, suspects, scheme))
-        remaining = _links_between_groups(_tiles(members, suspects, stars, tile_bytes, scratch), suspects, scheme)
+        rivals = _able_to_link(_in_mixed_buckets(members, suspects, stars, scratch), suspects, scheme, scratch)
+        remaining = _links_between_groups(_tiles(rivals, suspects, tile_bytes), suspects, scheme)
         first_copies = originals.select("digest", F.col("doc_id").alias("other_id"))
         copies = join_back(worded.select("doc_id", "digest"), first_copies, ["digest"]).where("doc_id != other_id")
         groups = label_components(remaining.union(stars).union(copies.drop("digest")))
@@ -105,15 +109,37 @@ def _links_to_anchors(members: DataFrame, suspects: DataFrame, scheme: MinHashSc
     return with_both(close, "text").mapInArrow(confirm, LINK)
 
 
-def _tiles(members: DataFrame, suspects: DataFrame, groups: DataFrame, tile_bytes: int, scratch: Scratch) -> DataFrame:
-    """The buckets that still span several groups, without their anchors, each cut into a grid of tiles.
+def _in_mixed_buckets(members: DataFrame, suspects: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members, anchors aside, of the buckets in which they still belong to several groups."""
+    labels = _with_groups(suspects.select("doc_id", "weight"), groups)
+    rest = members.where("doc_id != anchor AND size > 2").select("bucket", "band", "doc_id").join(labels, "doc_id")
+    return settle(within(rest, _spanning_groups(rest, "bucket")), scratch)
+
+
+def _able_to_link(members: DataFrame, suspects: DataFrame, scheme: MinHashScheme, scratch: Scratch) -> DataFrame:
+    """The members that have enough shingles in common with other groups. Nothing else can reach the similarity."""
+    docs = suspects.join(members.select("doc_id", "component_id").distinct(), "doc_id")
+    sets = text_function(scheme.hashed_sets, "array<long>")("text").alias("set")
+    docs = settle(docs.select("doc_id", "component_id", sets), scratch)
+    shingles = docs.select("doc_id", "component_id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    common = settle(_spanning_groups(shingles, "shingle"), scratch)
+    private = shingles.join(common, "shingle", "left_anti").groupBy("doc_id", "size").count()
+    loners = private.where(100 * F.col("count") > (100 - scheme.percent) * F.col("size").cast("long"))
+    return settle(members.join(loners, "doc_id", "left_anti"), scratch)
+
+
+def _spanning_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in more than one group."""
+    is_mixed = F.min("component_id") < F.max("component_id")
+    return rows.groupBy(key).agg(is_mixed.alias("is_mixed")).where("is_mixed").select(key)
+
+
+def _tiles(rest: DataFrame, suspects: DataFrame, tile_bytes: int) -> DataFrame:
+    """Cut each bucket that spans several groups into a grid of tiles.
 
     A row of the grid holds some of the members outside the bucket's largest group, which probe, and a
     column some of all members, which are the targets.
     """
-    labels = _with_groups(suspects.select("doc_id", "weight"), groups)
-    rest = members.where("doc_id != anchor AND size > 2").select("bucket", "band", "doc_id")
-    rest = settle(rest.join(labels, "doc_id"), scratch)
     heaviest = F.max(F.struct("weight", "component_id"))
     grids = (
         rest.groupBy("bucket", "component_id")

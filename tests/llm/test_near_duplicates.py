@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from pricelake.llm import queries
+from pricelake.llm import near_duplicates, queries
 from pricelake.llm.components import label_components
 from pricelake.llm.minhash import MinHashScheme, estimate_similarity, sketch_distances
 from pricelake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -50,7 +50,7 @@ def test_crowded_buckets_chains_and_odd_texts_lose_no_link(spark):
     for _ in range(25):
         chain.append(edited(chain[-1], 3, dice))
     limit = random_words("limit", 104)
-    odd = [None, "", " \t\n", "One", "one", "ONE two", "one\x0btwo", "É", "é", "a b", "a b", "x " * 50, "x x x x"]
+    odd = [None, "", " \t\n", "One", "one", "ONE two", "one\x0btwo", "É", "é", "a\u00a0b", "a b", "x " * 50, "x x x x"]
     long = [prose("long", 200_000), prose("long", 199_000), "y" * 300_000]
     texts = [" ".join(words) for words in (*crowd, *chain, limit[:103], limit[:83], limit[22:])] + odd + long
     texts = dict(zip(dice.sample(range(-500, 500), len(texts) + 200), texts + [prose("copy", 30)] * 200))
@@ -58,6 +58,18 @@ def test_crowded_buckets_chains_and_odd_texts_lose_no_link(spark):
     assert_same_rows(found, groups_by_all_pairs(texts, 4))
 
 
+def test_a_common_passage_sends_no_document_into_the_tiles(spark, monkeypatch):
+    texts = {doc_id: f"{prose('passage', 75)} {prose(doc_id, 25)}" for doc_id in range(300)}
+    cut_into_tiles, n_tiled = near_duplicates._tiles, []
+
+    def counting(members, *others):
+        n_tiled.append(members.count())
+        return cut_into_tiles(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    assert group_near_duplicates(documents(spark, texts)).where("kept").count() == 300 and n_tiled == [0]
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_own_columns(spark):
     text = prose(1, 40)
     rows = [(3, text), (2, text.upper()), (2, text.upper()), (None, text), (5, None), (6, None)]
