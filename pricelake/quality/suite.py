@@ -6,22 +6,22 @@ uniqueness and relationships shuffle their keys.
 To see the rows behind a failure, use the check of the same name in ``pricelake.quality.checks``.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.errors import QualityError
-from pricelake.functions.numbers import ratio
 from pricelake.marts.dimensions import GAS_CATEGORY, LIQUID_CATEGORY
 from pricelake.marts.validation import has_plausible_price
 from pricelake.operators.aggregates import conditional_counts
 from pricelake.operators.joins import union_drifted
 from pricelake.quality.checks import TOLERATED_SHARE
+from pricelake.session import run_concurrently
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,55 +37,69 @@ class Tally:
 class Check:
     """A rule about the table that it has ``counted``.
 
-    ``failures`` says how many failures one key stands for, from its columns ``counted`` and ``against``.
+    ``failures`` turns the two counts into a number of failures. Counts per key are columns, and others integers.
     """
 
     kind: str
     target: str
     counted: Tally
-    failures: Column
+    failures: Callable
     against: Tally | None = None
     severity: str = "error"
 
 
+def _each_row(counted: int, _: int) -> int:
+    return counted
+
+
+def _repeats(counted: Column, _: Column) -> Column:
+    return counted > 1
+
+
+def _is_too_many(part: int, whole: int) -> bool:
+    return whole > 0 and part / whole > TOLERATED_SHARE
+
+
 def not_null(table: str, column: str) -> Check:
     """Each null is a failure."""
-    return Check("not_null", column, Tally(table, F.isnull(column)), F.col("counted"))
+    return Check("not_null", column, Tally(table, F.isnull(column)), _each_row)
 
 
 def unique(table: str, column: str) -> Check:
     """Each non-null value that repeats is a failure."""
-    return Check("unique", column, _values(table, column), F.col("counted") > 1)
+    return Check("unique", column, _values(table, column), _repeats)
 
 
 def unique_combination(table: str, *columns: str) -> Check:
     """Each combination that repeats is a failure. Nulls group together."""
     combinations = Tally(table, key=F.to_json(F.struct(*columns)))
-    return Check("unique_combination", ",".join(columns), combinations, F.col("counted") > 1)
+    return Check("unique_combination", ",".join(columns), combinations, _repeats)
 
 
 def accepted_values(table: str, column: str, *accepted: str) -> Check:
     """Each other non-null value is a failure."""
-    return Check("accepted_values", column, Tally(table, ~F.col(column).isin(*accepted), F.col(column)), F.lit(1))
+    others = Tally(table, ~F.col(column).isin(*accepted), F.col(column))
+    return Check("accepted_values", column, others, lambda counted, _: counted > 0)
 
 
 def relationship(table: str, key: str, dimension: str) -> Check:
     """Each row whose non-null key the dimension lacks is a failure."""
-    orphans = F.when(F.col("against") == 0, F.col("counted"))
+
+    def orphans(counted: Column, against: Column) -> Column:
+        return F.when(against == 0, counted)
+
     return Check("relationship", key, _values(table, key), orphans, against=_values(dimension, key))
 
 
 def negative_margin_share(table: str) -> Check:
     """A warning if too many of the known margins are negative."""
     known, negative = F.col("has_margin"), F.col("has_margin") & F.col("is_negative_margin")
-    too_many = ratio("counted", "against") > TOLERATED_SHARE
-    return Check("negative_margin_share", "*", Tally(table, negative), too_many, Tally(table, known), "warn")
+    return Check("negative_margin_share", "*", Tally(table, negative), _is_too_many, Tally(table, known), "warn")
 
 
 def exclusion_rate(table: str, source: str) -> Check:
     """A warning if the table has lost too many of its source's rows."""
-    too_many = ratio(F.col("against") - F.col("counted"), "against") > TOLERATED_SHARE
-    return Check("exclusion_rate", "*", Tally(table), too_many, Tally(source), "warn")
+    return Check("exclusion_rate", "*", Tally(table), lambda kept, n: _is_too_many(n - kept, n), Tally(source), "warn")
 
 
 @cache
@@ -117,7 +131,7 @@ def warehouse_checks() -> tuple[Check, ...]:
         relationship("price_fact", "tax_id", "station_dim"),
         relationship("price_fact", "product", "product_dim"),
         relationship("price_fact", "locality_id", "locality_dim"),
-        Check("range", "sale_price", Tally("price_fact", ~has_plausible_price()), F.col("counted")),
+        Check("range", "sale_price", Tally("price_fact", ~has_plausible_price()), _each_row),
         not_null("weekly_summary", "median_price"),
         not_null("weekly_summary", "n_observations"),
         unique_combination("weekly_summary", "week", "state", "product"),
@@ -130,26 +144,27 @@ def quality_report(tables: Mapping[str, DataFrame], suite: Sequence[Check] | Non
 
 
 def run_checks(tables: Mapping[str, DataFrame], suite: Sequence[Check] | None = None) -> tuple[DataFrame, dict]:
-    """The finished ``quality_report`` and the row count of each checked table, from a single query."""
-    suite = suite or warehouse_checks()
-    check_no = F.col("check_no")
-    failures = F.coalesce(*(F.when(check_no == no, check.failures.cast("bigint")) for no, check in enumerate(suite)))
-    counts = union_drifted([_totals(tables, suite), *_counts_per_key(tables, suite)])
-    n_failures = F.zeroifnull(F.sum(F.when(F.col("counted").isNotNull(), failures)))
-    found = sorted(counts.groupBy("check_no").agg(n_failures.alias("failures"), F.max("n_rows").alias("n")).collect())
+    """The finished ``quality_report``, and the row count of each checked table."""
+    spark, suite = next(iter(tables.values())).sparkSession, suite or warehouse_checks()
+    jobs = {"totals": partial(_totals, tables, suite), "by key": partial(_failures_by_key, tables, suite)}
+    totals, by_key = run_concurrently(spark, jobs).values()
+    failures = [
+        check.failures(totals[check.counted], totals[check.against]) if check.counted.key is None else by_key[check_no]
+        for check_no, check in enumerate(suite)
+    ]
     report = [
         {
             "table_name": check.counted.table,
             "check_kind": check.kind,
             "target": check.target,
             "severity": check.severity,
-            "failures": row.failures,
-            "status": check.severity if row.failures else "pass",
+            "failures": int(n_failures),
+            "status": check.severity if n_failures else "pass",
         }
-        for check, row in zip(suite, found)
+        for check, n_failures in zip(suite, failures)
     ]
-    row_counts = {check.counted.table: row.n for check, row in zip(suite, found)}
-    return counts.sparkSession.createDataFrame(pa.Table.from_pylist(report)), row_counts
+    row_counts = {check.counted.table: totals[check.counted.table] for check in suite}
+    return spark.createDataFrame(pa.Table.from_pylist(report)), row_counts
 
 
 def failed_checks(report: DataFrame) -> dict[str, list[str]]:
@@ -177,32 +192,40 @@ def _tallies(suite: Sequence[Check]) -> Iterator[tuple[int, str, Tally]]:
             yield check_no, "against", check.against
 
 
-def _totals(tables: Mapping[str, DataFrame], suite: Sequence[Check]) -> DataFrame:
-    """One row per check, with its table's ``n_rows`` and those of its counts that need no key."""
-    conditions, totals = defaultdict(list), defaultdict(lambda: "bigint(NULL)")
-    for check_no, side, tally in _tallies(suite):
-        own = conditions[tally.table]
+def _totals(tables: Mapping[str, DataFrame], suite: Sequence[Check]) -> Counter:
+    """The count of every tally that has no key and, under its name, the row count of every table."""
+    plain = {tally.table: [] for *_, tally in _tallies(suite)}
+    for *_, tally in _tallies(suite):
         if tally.key is None:
-            totals[check_no, side] = f"count_if(origin = '{tally.table}' AND meets_{len(own)})"
-            own.append(F.lit(True if tally.where is None else tally.where).alias(f"meets_{len(own)}"))
-    rows = union_drifted(tables[name].select(F.lit(name).alias("origin"), *own) for name, own in conditions.items())
-    per_check = ", ".join(
-        f"struct({no} AS check_no, {totals[no, 'counted']} AS counted, {totals[no, 'against']} AS against, "
-        f"count_if(origin = '{check.counted.table}') AS n_rows)"
-        for no, check in enumerate(suite)
-    )
-    return rows.selectExpr(f"inline(array({per_check}))")
+            plain[tally.table].append(tally)
 
+    def flags(name: str) -> DataFrame:
+        conditions = (F.lit(True) if tally.where is None else tally.where for tally in plain[name])
+        meets = (condition.alias(f"meets_{number}") for number, condition in enumerate(conditions))
+        return tables[name].select(F.lit(name).alias("origin"), F.lit(True).alias("n_rows"), *meets)
 
-def _counts_per_key(tables: Mapping[str, DataFrame], suite: Sequence[Check]) -> Iterator[DataFrame]:
-    """Both counts of each key of the checks that have keys, if there are any. Tasks add them up before the shuffle."""
+    rows, totals = union_drifted(map(flags, plain)), Counter()
+    for name, *counts in conditional_counts(rows, {own: F.col(own) for own in rows.columns[1:]}, ["origin"]).collect():
+        totals.update(dict(zip([name, *plain[name]], counts)))
+    return totals
+
+
+def _failures_by_key(tables: Mapping[str, DataFrame], suite: Sequence[Check]) -> Counter:
+    """The failures of each check that has keys, by its number. Tasks add up their keys before the shuffle."""
     votes = defaultdict(list)
     for check_no, side, tally in _tallies(suite):
         if tally.key is not None:
             own_no = F.lit(check_no) if tally.where is None else F.when(tally.where, check_no)
             fields = {"check_no": own_no, "key": tally.key.cast("string"), "is_against": F.lit(side == "against")}
             votes[tally.table].append(F.struct(*(value.alias(name) for name, value in fields.items())))
-    if votes:
-        cast = union_drifted(tables[name].select(F.inline(F.array(*ballot))) for name, ballot in votes.items())
-        sides = {"counted": ~F.col("is_against"), "against": F.col("is_against")}
-        yield conditional_counts(cast.where(F.col("check_no").isNotNull()), sides, ["check_no", "key"])
+    if not votes:
+        return Counter()
+    cast = union_drifted(tables[name].select(F.inline(F.array(*ballot))) for name, ballot in votes.items())
+    sides = {"counted": ~F.col("is_against"), "against": F.col("is_against")}
+    counts = conditional_counts(cast.where(F.col("check_no").isNotNull()), sides, ["check_no", "key"])
+    failures = [
+        F.when(F.col("check_no") == check_no, check.failures(*map(F.col, sides)).cast("bigint"))
+        for check_no, check in enumerate(suite)
+        if check.counted.key is not None
+    ]
+    return Counter(dict(counts.groupBy("check_no").agg(F.zeroifnull(F.sum(F.coalesce(*failures)))).collect()))
