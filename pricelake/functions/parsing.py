@@ -14,7 +14,9 @@ DECIMAL_NUMBER = r"\A\s*[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9
 def parse_day_first(text: Column | str, strict: bool = False) -> Column:
     """Read day/month/year. Malformed and impossible dates become null, or fail the job if ``strict``."""
     trimmed = clean_text(text)
-    date = F.when(trimmed.rlike(DAY_FIRST_DATE), F.try_to_date(trimmed, "d/M/yyyy"))
+    # A cast of the turned-round parts is cheaper than a date formatter.
+    year_first = F.array_join(F.reverse(F.split(trimmed, "/")), "-")
+    date = F.when(trimmed.rlike(DAY_FIRST_DATE), year_first.try_cast("date"))
     if not strict:
         return date
     failure = F.raise_error(F.format_string("Malformed date: '%s'", trimmed))
