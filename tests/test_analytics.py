@@ -65,8 +65,8 @@ def test_a_rebranding_looks_eight_weeks_each_way(spark):
 
 
 def test_presence_breaks_after_twenty_nine_days(spark):
-    visits = table(spark, [("a", [day(57), day(0), day(28)])], "tax_id string, dates array<date>")
-    assert rows_of(presence_periods(visits)) == [("a", day(0), day(28), 2), ("a", day(57), day(57), 1)]
+    visits = table(spark, [("a", day(on)) for on in (57, 0, 28, 28)], "tax_id string, observed_on date")
+    assert rows_of(presence_periods(visits).drop("dates")) == [("a", day(0), day(28), 2), ("a", day(57), day(57), 1)]
 
 
 def test_overlapping_files_disagree_on_null_but_agree_on_two_nulls(spark):
