@@ -10,7 +10,8 @@ Only the groups are wanted, so the pairs of a bucket are never listed:
 4. The remaining members outside a bucket's largest group meet its members in bounded tiles, and a tile
    returns a spanning forest.
 
-Texts travel only for the documents that the sketches could not rule out.
+The corpus is joined once to pick out the texts that share a bucket. After that, texts travel only for the
+pairs and tiles that the sketches could not rule out.
 """
 
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ MEMBER_BYTES = 1024
 CONFIRMED_AT_ONCE = 32
 
 
-def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, tile_bytes: int = 4 << 20) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, tile_bytes: int = 1 << 20) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of ``percent`` or more.
 
     A document's set is its distinct shingles of ``width`` words, with A to Z in lower case; a shorter text
@@ -42,7 +43,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ti
 
     A null or blank text has no shingles and no links, and a text of any length is handled whole. Rows
     without an id take no part. Rows that share an id are one document, which is linked through any of its
-    texts and reports the largest set. Other columns are ignored.
+    texts and reports the largest set. Other columns are ignored, and an empty table gives an empty one.
     """
     scheme = MinHashScheme(width, percent)
     texts = identified_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -53,12 +54,12 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ti
         originals = worded.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
         )
-        members = settle(_shared_buckets(originals), scratch)
-        suspects = settle(_with_texts(originals.join(members.select("doc_id").distinct(), "doc_id"), texts), scratch)
+        collisions = settle(_collisions(originals), scratch)
+        suspects = settle(_with_texts(originals.join(collisions, "doc_id"), texts), scratch)
 
-        stars = label_components(_links_to_anchors(members, suspects, scheme))
-        rivals = _able_to_link(_in_mixed_buckets(members, suspects, stars, scratch), suspects, scheme, scratch)
-        remaining = _links_between_groups(_tiles(rivals, suspects, tile_bytes), suspects, scheme)
+        stars = label_components(_links_to_anchors(suspects, scheme))
+        rivals = _able_to_link(_in_mixed_buckets(suspects, stars, scratch), scheme, scratch)
+        remaining = _links_between_groups(_tiles(rivals, tile_bytes), suspects, scheme)
         first_copies = originals.select("digest", F.col("doc_id").alias("other_id"))
         copies = join_back(worded.select("doc_id", "digest"), first_copies, ["digest"]).where("doc_id != other_id")
         groups = label_components(remaining.union(stars).union(copies.drop("digest")))
@@ -73,26 +74,33 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
-def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, each with the bucket's ``anchor``."""
+def _collisions(originals: DataFrame) -> DataFrame:
+    """Each document that shares a bucket, with the ``anchors`` and the larger ``buckets`` of which it is a follower."""
     members = originals.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("size"))
-    return join_back(members, buckets.where("size > 1"), ["bucket"])
+    follows = F.col("doc_id") != F.col("anchor")
+    return (
+        join_back(members, buckets.where("size > 1"), ["bucket"])
+        .groupBy("doc_id")
+        .agg(
+            F.collect_set(F.when(follows, F.col("anchor"))).alias("anchors"),
+            F.collect_set(F.when(follows & (F.col("size") > 2), F.struct("bucket", "band"))).alias("buckets"),
+        )
+    )
 
 
 def _with_texts(originals: DataFrame, texts: DataFrame) -> DataFrame:
     found = originals.join(texts, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
-    return found.select("doc_id", "bands", "sketch", "text", (F.octet_length("text") + MEMBER_BYTES).alias("weight"))
+    return found.drop("digest").withColumn("weight", F.octet_length("text") + MEMBER_BYTES)
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _links_to_anchors(members: DataFrame, suspects: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    def with_both(pairs: DataFrame, name: str) -> DataFrame:
-        own = suspects.select("doc_id", name)
-        return pairs.join(own, "doc_id").join(own.toDF("other_id", f"other_{name}"), "other_id")
+def _links_to_anchors(suspects: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    def with_other(pairs: DataFrame, name: str) -> DataFrame:
+        return pairs.join(suspects.select("doc_id", name).toDF("other_id", f"other_{name}"), "other_id")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,30 +110,32 @@ def _links_to_anchors(members: DataFrame, suspects: DataFrame, scheme: MinHashSc
                 own = np.arange(len(pairs))
                 yield pairs.select(["doc_id", "other_id"]).filter(sets.are_similar(own, own + len(pairs)))
 
-    pairs = members.where("doc_id != anchor").select("doc_id", F.col("anchor").alias("other_id")).distinct()
+    pairs = suspects.select("doc_id", "sketch", F.explode("anchors").alias("other_id"))
     differing = F.zip_with("sketch", "other_sketch", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
     is_close = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits) <= scheme.max_distance
-    close = with_both(pairs, "sketch").where(is_close).select("doc_id", "other_id")
-    return with_both(close, "text").mapInArrow(confirm, LINK)
+    close = with_other(pairs, "sketch").where(is_close).select("doc_id", "other_id")
+    return with_other(close.join(suspects.select("doc_id", "text"), "doc_id"), "text").mapInArrow(confirm, LINK)
 
 
-def _in_mixed_buckets(members: DataFrame, suspects: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members, anchors aside, of the buckets in which they still belong to several groups."""
-    labels = _with_groups(suspects.select("doc_id", "weight"), groups)
-    rest = members.where("doc_id != anchor AND size > 2").select("bucket", "band", "doc_id").join(labels, "doc_id")
-    return settle(within(rest, _spanning_groups(rest, "bucket")), scratch)
+def _in_mixed_buckets(suspects: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """The suspects that follow in a bucket together with other groups, each with its group and just those buckets."""
+    labelled = settle(_with_groups(suspects.select("doc_id", "buckets"), groups), scratch)
+    members = labelled.select("doc_id", "component_id", F.inline("buckets"))
+    mixed = within(members, _spanning_groups(members, "bucket")).groupBy("doc_id", "component_id")
+    buckets = F.collect_set(F.struct("bucket", "band")).alias("buckets")
+    return mixed.agg(buckets).join(suspects.drop("buckets"), "doc_id")
 
 
-def _able_to_link(members: DataFrame, suspects: DataFrame, scheme: MinHashScheme, scratch: Scratch) -> DataFrame:
-    """The members that have enough shingles in common with other groups. Nothing else can reach the similarity."""
-    docs = suspects.join(members.select("doc_id", "component_id").distinct(), "doc_id")
-    sets = text_function(scheme.hashed_sets, "array<long>")("text").alias("set")
-    docs = settle(docs.select("doc_id", "component_id", sets), scratch)
-    shingles = docs.select("doc_id", "component_id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+def _able_to_link(rivals: DataFrame, scheme: MinHashScheme, scratch: Scratch) -> DataFrame:
+    """Those that have enough shingles in common with other groups. Nothing else can reach the similarity."""
+    sets = text_function(scheme.hashed_sets, "array<long>")("text")
+    rivals = settle(rivals.withColumn("set", sets).drop("text", "anchors"), scratch)
+    sized = rivals.withColumn("size", F.size("set").cast("long"))
+    shingles = sized.select("doc_id", "component_id", "size", F.explode("set").alias("shingle"))
     common = settle(_spanning_groups(shingles, "shingle"), scratch)
     private = shingles.join(common, "shingle", "left_anti").groupBy("doc_id", "size").count()
-    loners = private.where(100 * F.col("count") > (100 - scheme.percent) * F.col("size").cast("long"))
-    return settle(members.join(loners, "doc_id", "left_anti"), scratch)
+    loners = private.where(100 * F.col("count") > (100 - scheme.percent) * F.col("size"))
+    return settle(sized.drop("set").join(loners, ["doc_id", "size"], "left_anti"), scratch)
 
 
 def _spanning_groups(rows: DataFrame, key: str) -> DataFrame:
@@ -134,15 +144,16 @@ def _spanning_groups(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(is_mixed.alias("is_mixed")).where("is_mixed").select(key)
 
 
-def _tiles(rest: DataFrame, suspects: DataFrame, tile_bytes: int) -> DataFrame:
+def _tiles(rivals: DataFrame, tile_bytes: int) -> DataFrame:
     """Cut each bucket that spans several groups into a grid of tiles.
 
     A row of the grid holds some of the members outside the bucket's largest group, which probe, and a
     column some of all members, which are the targets.
     """
+    members = rivals.select("*", F.inline("buckets")).withColumn("earlier_bands", F.slice("bands", 1, F.col("band")))
     heaviest = F.max(F.struct("weight", "component_id"))
     grids = (
-        rest.groupBy("bucket", "component_id")
+        members.groupBy("bucket", "component_id")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
         .agg(
@@ -160,12 +171,10 @@ def _tiles(rest: DataFrame, suspects: DataFrame, tile_bytes: int) -> DataFrame:
 
     own_column, own_row = line(column, n_rows, n_columns), line(row * n_columns, n_columns, F.lit(1).cast("long"))
     return (
-        join_back(rest, grids.where("n_rows > 0"), ["bucket"])
-        .join(suspects.select("doc_id", "bands", "sketch"), "doc_id")
+        join_back(members, grids.where("n_rows > 0"), ["bucket"])
         .withColumn("tile", F.explode(F.when(is_outside, F.array_union(own_column, own_row)).otherwise(own_column)))
         .select(
-            *("bucket", "tile", "doc_id", "component_id", "sketch"),
-            F.slice("bands", 1, F.col("band")).alias("earlier_bands"),
+            *("bucket", "tile", "doc_id", "component_id", "sketch", "earlier_bands"),
             is_outside.alias("is_outside"),
             (is_outside & (F.expr("tile div n_columns") == row)).alias("is_probe"),
             (tile % n_columns == column).alias("is_target"),
