@@ -28,7 +28,8 @@ def encode(docs: DataFrame, tokenizer: "Tokenizer", round_trip: bool = False) ->
     """Add ``token_ids``, the ids of the whole ``text``, without special tokens.
 
     With ``round_trip`` the same task also decodes the ids into the bytes ``decoded``. Every row gives one
-    row, a null text is empty, and columns of these names are replaced.
+    row, repeated or however long, so an empty table stays empty. A null text is empty, pairs of equal rank
+    merge from the left, and columns of these names are replaced.
     """
     if not round_trip:
         return docs.withColumn("token_ids", text_function(tokenizer.encode, "array<int>", SLICE_BYTES)("text"))

@@ -44,7 +44,8 @@ def find_leaks(
     without text, is too common to be evidence.
 
     Null and empty documents match nothing, and rows without a ``doc_id`` take no part. Rows that share an id
-    are one document, and repeated items count once. Other columns are ignored.
+    are one document, and repeated items count once. Other columns are ignored, and if either table is empty
+    so is the result.
     """
     items = _canonical(benchmark.select("item_id", "text").distinct().withColumn("item", F.xxhash64("item_id", "text")))
     items = items.withColumn("n_words", F.size("words")).where(F.col("n_words") >= min(SHORTEST_ITEM, width))

@@ -41,7 +41,8 @@ def extract_main_text(
     references decoded and white space collapsed. ``shard_bytes`` bounds a task and does not change the result.
 
     Every row gives one row, repeated or without an id. Null or empty ``html`` gives an empty text, and a page
-    of any length is handled whole. A page without a host is compared with none. Other columns are ignored.
+    of any length is handled whole. A page without a host is compared with none. Of equally good regions
+    the first is the article. Other columns are ignored, and an empty table gives an empty one.
     """
     located = pages.select(F.col("page_id").cast("long"), "url", "html", host_of("url").alias("host"))
     size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + PAGE_BYTES)

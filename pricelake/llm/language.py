@@ -105,7 +105,8 @@ def identify_pages(pages: DataFrame, model: TextModel, strength: float = 4.0) ->
     domain's, that towards its suffix's and that towards the crawl's, each with the weight of ``strength`` pages.
 
     Every row gives one row, repeated or without an id. Null or letterless ``html`` is judged by the address,
-    and a null ``url`` by the crawl's prior. Ties go to the first language by name. Other columns are ignored.
+    and a null ``url`` by the crawl's prior. Ties go to the first language by name. Other columns are ignored,
+    and an empty table gives an empty one.
     """
 
     def read(html: pa.Array) -> pa.Array:

@@ -37,7 +37,8 @@ def search(
 
     Rows without an id or a vector, or with a component that is null or beyond 2**53, take no part. Rows that
     share an id count once, with the least vector. A shorter vector is padded with zeros. A score that does
-    not fit a long is ranked exactly and returned as null. Other columns are ignored.
+    not fit a long is ranked exactly and returned as null. Other columns are ignored, and if either table is
+    empty so is the result.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     n_shards = n_parts(candidates.sparkSession, candidates.count(), shard_rows)
