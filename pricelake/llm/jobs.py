@@ -47,6 +47,15 @@ def settle(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
+    """At most ``max_rows`` rows, first in the order of a hash of ``keys``, so that partitioning does not matter.
+
+    A plain limit would gather that many from every partition. Here only about twice as many leave the scan.
+    """
+    order, share = F.xxhash64(*keys), min((2 * max_rows + 100) / max(rows.count(), 1), 1)
+    return rows.where(order <= int(share * 2**64) - 2**63 - 1).orderBy(order).limit(max_rows)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id, with a null text made empty."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))

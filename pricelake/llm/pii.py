@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.arrays import to_strings
 from pricelake.llm.crf import SkipChainField
-from pricelake.llm.jobs import text_function
+from pricelake.llm.jobs import bounded_sample, text_function
 from pricelake.llm.mentions import Mentions, Span
 from pricelake.llm.pii_examples import invent_examples
 from pricelake.llm.pii_patterns import RULES, pattern_spans
@@ -41,8 +41,8 @@ def find(docs: DataFrame, field: SkipChainField) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of all personal data in the whole ``text``.
 
     Places count code points and the end is exclusive. Spans come by kind, ``PATTERN_KINDS`` first, and then by
-    start; only those of different patterns overlap. Every row gives one row, a null text has no spans, and an
-    existing ``spans`` is replaced.
+    start; only those of different patterns overlap. Every row gives one row, repeated or however long, so an
+    empty table stays empty. A null or empty text has no spans, and an existing ``spans`` is replaced.
     """
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -70,8 +70,8 @@ def find_spans(texts: list[str], field: SkipChainField) -> list[list[Span]]:
 
 
 def _sample(rows: DataFrame, max_rows: int, max_chars: int) -> list:
-    short = rows.where(F.length("text").between(1, max_chars))
-    return short.orderBy(F.xxhash64(*rows.columns)).limit(max_rows).collect()
+    short = rows.where(F.length("text").between(1, max_chars)).withColumn("text", F.make_valid_utf8("text"))
+    return bounded_sample(short, max_rows, *rows.columns).collect()
 
 
 def _fit(examples: list[tuple[str, list[Span]]]) -> SkipChainField:

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 
 from pricelake.llm.arrays import bounds_of, hash_pairs, opens_run, owners_of, range_sums, to_lists, to_matrix
 from pricelake.llm.factorisation import FactorisationMachine, SparseRows
-from pricelake.llm.jobs import settle, text_function
+from pricelake.llm.jobs import bounded_sample, settle, text_function
 from pricelake.llm.words import Words
 from pricelake.storage.scratch import Scratch
 
@@ -54,12 +54,14 @@ def train(
     inputs = docs.select("doc_id", "text", _hashed_metadata(docs, metadata).alias("metadata"))
     entries = text_function(_entries, "features array<int>, weights array<float>")("text", "metadata")
     with Scratch(docs.sparkSession) as scratch:
-        chosen = settle(known.orderBy(order).limit(max_rows), scratch)
+        chosen = settle(bounded_sample(known, max_rows, "doc_id"), scratch)
         examples = inputs.join(F.broadcast(chosen), "doc_id").select(order, "label", entries.alias("entries"))
         examples = settle(examples.select("order", "label", "entries.*"), scratch)
         sizes = examples.select("order", F.size("features").alias("size")).orderBy("order", "size").limit(max_rows)
-        n_rows = np.searchsorted(np.cumsum(sizes.toArrow()["size"].to_numpy()), max_entries, side="right")
-        sample = examples.orderBy("order", F.size("features")).limit(int(n_rows)).toArrow()
+        orders, n_entries = (column.to_numpy() for column in sizes.toArrow().columns)
+        fitting = orders[np.cumsum(n_entries) <= max_entries].tolist()
+        examples = examples.where(F.col("order") <= max(fitting, default=0))
+        sample = examples.orderBy("order", F.size("features")).limit(len(fitting)).toArrow()
     features, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "weights"))
     rows = SparseRows(features, values, bounds_of(pc.list_value_length(sample["features"]).to_numpy()))
     return QualityModel(FactorisationMachine.fit(rows, sample["label"].to_numpy(), N_FEATURES, rank, steps), metadata)
@@ -68,8 +70,8 @@ def train(
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that the whole ``text`` is good, without any shuffle.
 
-    Every row gives one row and a score. A null text is empty, null metadata is a value of its own, and an
-    existing ``score`` is replaced.
+    Every row gives one row, however long, and equal rows get equal scores; an empty table stays empty. A null
+    text is empty, null metadata is a value of its own, and an existing ``score`` is replaced.
     """
     return docs.withColumn("score", _score(docs, model))
 
