@@ -1,23 +1,30 @@
 """A random forest that Spark's own trainer fits, and that scores rows as a plain column expression."""
 
-import json
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricelake.storage.scratch import Scratch
 
-NODES = "array<struct<feature: int, threshold: double, left: int, right: int, chance: double>>"
+
+class Node(NamedTuple):
+    """Children are places in the forest's list of nodes. Both children of a leaf are the leaf itself."""
+
+    left: int
+    right: int
+    chance: float
+    feature: int = 0
+    threshold: float = 0.0
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Each tree is a list of ``NODES`` with its root first. Both children of a leaf are the leaf itself."""
-
-    trees: list[list[dict]]
+    nodes: list[Node]
+    roots: list[int]
     depth: int
 
     @classmethod
@@ -25,29 +32,40 @@ class Forest:
         """Learn ``label``, 0 or 1, from the array ``features``. Only the trees are collected."""
         trainer = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=0)
         model = trainer.fit(examples.select("label", array_to_vector(F.col("features")).alias("features")))
-        node, is_leaf = F.col("nodeData"), F.col("nodeData.leftChild") < 0
-        positives = F.coalesce(F.get(node["impurityStats"], 1), F.lit(0.0))
-        fields = F.struct(
-            F.greatest(node["split"]["featureIndex"], F.lit(0)).alias("feature"),
-            F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
-            *(F.when(is_leaf, node["id"]).otherwise(node[f"{side}Child"]).alias(side) for side in ("left", "right")),
-            F.coalesce(F.try_divide(positives, positives + node["impurityStats"][0]), F.lit(0.5)).alias("chance"),
-        )
         with Scratch(examples.sparkSession) as scratch:
             model.save(scratch.child("forest"))
             saved = examples.sparkSession.read.parquet(scratch.child("forest/data"))
-            nodes = sorted(saved.select("treeID", node["id"], fields).collect())
-        return cls([[own.asDict() for tree, _, own in nodes if tree == number] for number in range(n_trees)], depth)
+            rows = sorted(saved.select("treeID", "nodeData.*").collect(), key=lambda row: (row.treeID, row.id))
+        roots = [place for place, row in enumerate(rows) if row.id == 0]
+        return cls([_node(row, roots[row.treeID]) for row in rows], roots, depth)
 
     def probability(self, features: Column) -> Column:
         """The mean, over the trees, of the share of positive examples in the leaf that ``features`` reach."""
+        left, right, chance, feature, threshold = map(_constant_array, zip(*self.nodes))
 
-        def vote(tree: Column) -> Column:
+        def mean_vote(own: Column) -> Column:
             def descend(node: Column, _: Column) -> Column:
-                goes_left = features[node["feature"]] <= node["threshold"]
-                return tree[F.when(goes_left, node["left"]).otherwise(node["right"])]
+                return F.when(own[feature[node]] <= threshold[node], left[node]).otherwise(right[node])
+
+            def with_vote(total: Column, root: Column) -> Column:
+                return total + chance[F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)]
+
+            return F.aggregate(_constant_array(self.roots), F.lit(0.0), with_vote) / len(self.roots)
+
+        # As an argument the features are computed once; inlined, they would be computed at every node.
+        return F.transform(F.array(features), mean_vote)[0]
+
+
+def _node(saved: Row, root: int) -> Node:
+    counts = saved.impurityStats
+    chance = sum(counts[1:]) / sum(counts) if sum(counts) else 0.5
+    if saved.leftChild < 0:
+        return Node(root + saved.id, root + saved.id, chance)
+    (threshold,) = saved.split.leftCategoriesOrThreshold
+    return Node(root + saved.leftChild, root + saved.rightChild, chance, saved.split.featureIndex, threshold)
 
-            return F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), tree[0], descend)["chance"]
 
-        trees = F.from_json(F.lit(json.dumps(self.trees)), f"array<{NODES}>")
-        return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + vote(tree)) / len(self.trees)
+def _constant_array(values: list) -> Column:
+    """Thousands of numbers as one expression, which the optimizer folds into a single literal."""
+    kind = "double" if isinstance(values[0], float) else "int"
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")

@@ -7,8 +7,8 @@ have people add ``is_secret`` to some of them, ``train`` on those, and ``scan``.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.forest import Forest
-from pricelake.llm.jobs import settle
+from pricelake.llm.forest import Forest, Node
+from pricelake.llm.jobs import bounded_sample, settle
 from pricelake.operators.joins import join_back
 from pricelake.storage.scratch import Scratch
 
@@ -79,9 +79,9 @@ def train(
     columns = ["value", "path", "before", "after", "is_secret"]
     labelled = findings.select(*columns).dropna(subset=["value", "is_secret"]).distinct()
     with Scratch(findings.sparkSession) as scratch:
-        sample = settle(labelled.orderBy(F.xxhash64(*columns)).limit(max_rows), scratch)
+        sample = settle(bounded_sample(settle(labelled, scratch), max_rows, *columns), scratch)
         if sample.isEmpty():
-            return Forest([[{"feature": 0, "left": 0, "right": 0, "chance": 1.0}]], 1)
+            return Forest([Node(left=0, right=0, chance=1.0)], roots=[0], depth=1)
         examples = _with_features(sample, dictionary).orderBy(F.xxhash64(*columns)).limit(max_rows)
         examples = examples.select("features", F.col("is_secret").cast("double").alias("label"))
         return Forest.fit(settle(examples, scratch), n_trees, depth)
@@ -94,7 +94,7 @@ def scan(
 
     The values themselves are not returned. A null or empty text has no candidates, a text of any length is
     scanned whole, and a null path is an empty one. Rows equal in id, path and text count once, with or without
-    an id. Other columns are ignored.
+    an id. A tie with the threshold is a secret. Other columns are ignored, and an empty table gives an empty one.
     """
     with Scratch(docs.sparkSession) as scratch:
         judged = _with_features(settle(find_candidates(docs, path), scratch), dictionary).select(
