@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.arrays import SLICE_BYTES, byte_lengths, slices
@@ -33,6 +33,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def dealt_evenly(rows: DataFrame, number: str, *keys: str) -> GroupedData:
+    """Group by an integer column and any ``keys``. Successive numbers go to the partitions in turn.
+
+    Hashing would give some partitions several heavy groups and others none.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(n_partitions, number).groupBy(number, *keys)
+
+
 def settle(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Store ``rows`` in the shared folder, and let Spark drop the shuffle files behind them right away.
 

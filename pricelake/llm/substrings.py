@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricelake.llm.arrays import (
@@ -29,7 +29,7 @@ from pricelake.llm.arrays import (
     range_sums,
 )
 from pricelake.llm.count_min import CountMin, pack_keys, unpack_keys
-from pricelake.llm.jobs import identified_texts, n_parts, settle
+from pricelake.llm.jobs import dealt_evenly, identified_texts, n_parts, settle
 from pricelake.llm.words import Words
 
 KEYS_PER_TEXT_BYTE = 8
@@ -49,26 +49,28 @@ def remove_repeats(
     the result; larger values make fewer and fuller messages, so raise them with the executors' memory.
 
     A null text is empty, and a text of any length is handled whole. Rows without an id take no part. Rows
-    that share an id are one document, with the greatest of their texts. Other columns are ignored.
+    that share an id are one document, with the greatest of their texts. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     spark, texts = docs.sparkSession, identified_texts(docs)
     total = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     n_shards = n_parts(spark, total, shard_bytes)
     passes = _Passes(width, n_shards, min(math.ceil(total / n_shards) * KEYS_PER_TEXT_BYTE, 1 << 32))
 
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_parts(spark, total, block_bytes)))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_parts(spark, total, block_bytes))).cast("int")
 
-    def blocks():
-        return texts.withColumn("block", block).groupBy("block")
+    def blocks() -> GroupedData:
+        return dealt_evenly(texts.withColumn("block", block), "block")
 
-    sketches = blocks().applyInArrow(lambda rows: passes.sketch(rows), "block long, shard long, keys binary")
-    answers = settle(sketches.groupBy("shard").applyInArrow(_merge_and_answer, "block long, shard long, bits binary"))
-    suspects = blocks().cogroup(answers.groupBy("block")).applyInArrow(
+    sketches = blocks().applyInArrow(lambda rows: passes.sketch(rows), "block int, shard int, keys binary")
+    merged = dealt_evenly(sketches, "shard").applyInArrow(_merge_and_answer, "block int, shard int, bits binary")
+    answers = settle(merged)
+    suspects = blocks().cogroup(dealt_evenly(answers, "block")).applyInArrow(
         lambda rows, mail: passes.fingerprint(rows, mail), "high long, low long, doc_id long, start int"
     )
     firsts = suspects.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
     verdicts = answers.unionByName(firsts.withColumn("block", block), allowMissingColumns=True)
-    return blocks().cogroup(verdicts.groupBy("block")).applyInArrow(
+    return blocks().cogroup(dealt_evenly(verdicts, "block")).applyInArrow(
         lambda rows, mail: passes.cut(rows, mail), "doc_id long, text string, n_words long, n_removed long"
     )
 
@@ -98,7 +100,8 @@ class _Passes:
         shards, keys = np.divmod(_Block(rows, self).counted_keys, self.shard_keys)
         starts = np.flatnonzero(opens_run(shards))
         packed = pa.array(map(pack_keys, np.split(keys, starts)[1:]), pa.binary())
-        return pa.table({"block": pa.repeat(rows["block"][0], len(starts)), "shard": shards[starts], "keys": packed})
+        block = pa.repeat(rows["block"][0], len(starts))
+        return pa.table({"block": block, "shard": shards[starts].astype(np.int32), "keys": packed})
 
     def fingerprint(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, self)
