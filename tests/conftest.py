@@ -37,8 +37,7 @@ def dataset_dir(name: str) -> Path:
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.ui.retainedExecutions": "10",
