@@ -33,13 +33,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def dealt_evenly(rows: DataFrame, number: str, *keys: str) -> GroupedData:
-    """Group by an integer column and any ``keys``. Successive numbers go to the partitions in turn.
+def dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Group by an integer column. Successive numbers go to the partitions in turn.
 
     Hashing would give some partitions several heavy groups and others none.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(n_partitions, number).groupBy(number, *keys)
+    return rows.repartitionById(n_partitions, number).groupBy(number)
 
 
 def settle(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
