@@ -15,8 +15,9 @@ def parse_day_first(text: Column | str, strict: bool = False) -> Column:
     """Read day/month/year. Malformed and impossible dates become null, or fail the job if ``strict``."""
     trimmed = clean_text(text)
     # A cast of the turned-round parts is cheaper than a date formatter.
-    year_first = F.array_join(F.reverse(F.split(trimmed, "/")), "-")
-    date = F.when(trimmed.rlike(DAY_FIRST_DATE), year_first.try_cast("date"))
+    day, year = F.substring_index(trimmed, "/", 1), F.substring_index(trimmed, "/", -1)
+    month = F.substring_index(F.substring_index(trimmed, "/", 2), "/", -1)
+    date = F.when(trimmed.rlike(DAY_FIRST_DATE), F.concat_ws("-", year, month, day).try_cast("date"))
     if not strict:
         return date
     failure = F.raise_error(F.format_string("Malformed date: '%s'", trimmed))
