@@ -1,11 +1,13 @@
 """The main text of web pages: what is left once the substrings that a host's pages share are removed.
 
-A host may hold a third of a crawl, so its pages are dealt into shards. A substring that is on some share of a
-host's pages is on that share in at least one shard (Savasere, Omiecinski and Navathe, 1995), so none is lost:
-
-1. A suffix array over each shard proposes its long repeated substrings.
-2. Every shard of the host counts its pages for every proposal.
-3. Every shard removes what the confirmed substrings cover, and keeps the unique runs.
+A host may hold a third of a crawl, so its pages are dealt into shards. A repeat has to be on some share of the
+host's pages, and a uniform threshold (Cao and Wang, 2004) finds all of them:
+
+1. A suffix array over each shard proposes the long substrings that are on half that share of its own pages.
+2. The shards that stay silent hold less than half of the pages that a repeat needs, so its proposals must add
+   up to the other half. What passes is at most 200 / percent average pages' worth, however large the host is.
+3. Every shard of the host counts its pages for each of those.
+4. Every shard removes what the confirmed substrings cover, and keeps the unique runs.
 """
 
 import json
@@ -28,6 +30,9 @@ from pricelake.llm.words import Words
 
 PAGE_BYTES = 4096
 LEAST_PAGES = 2
+# A substring travels with the size of its host, so that nothing has to be joined on a hot host.
+HOSTED_SUBSTRING = ["host", "host_pages", "n_shards", "substring"]
+TALLY = "host string, host_pages long, n_shards long, substring long, n_pages long"
 
 
 def extract_main_text(
@@ -51,7 +56,7 @@ def extract_main_text(
     parsed = located.withColumn("html", text_function(_pack_pages, "stream binary, layout binary")("html"))
     sharded = (
         parsed.select("page_id", "url", "host", "html.*")
-        .join(hosts.where("n_shards > 1").select("host", "n_shards"), "host", "left")
+        .join(hosts.where("n_shards > 1"), "host", "left")
         .fillna({"n_shards": 1})
         .withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.col("n_shards")))
     )
@@ -65,18 +70,23 @@ def extract_main_text(
         copies = spread(substrings, "host", "substring").withColumn("shard", shard)
         return copies.toDF(*copies.columns).groupBy("host", "shard")
 
-    proposed = shards().applyInArrow(lambda rows: passes.propose(rows), "host string, substring long")
-    counted = shards().cogroup(to_all_shards(proposed.distinct().join(hosts, "host"))).applyInArrow(
-        lambda rows, asked: passes.count(rows, asked), "host string, substring long, n_pages long"
+    proposed = shards().applyInArrow(lambda rows: passes.propose(rows), TALLY)
+    counted = shards().cogroup(to_all_shards(_on_share_of_host(proposed, percent / 2))).applyInArrow(
+        lambda rows, asked: passes.count(rows, asked), TALLY
     )
-    totals = counted.groupBy("host", "substring").agg(F.sum("n_pages").alias("n_pages")).join(hosts, "host")
-    repeats = totals.where(f"n_pages >= {LEAST_PAGES} AND 100 * n_pages >= {percent} * host_pages")
+    repeats = _on_share_of_host(counted, percent).where(F.col("n_pages") >= LEAST_PAGES)
     texts = shards().cogroup(to_all_shards(repeats)).applyInArrow(
         lambda rows, found: passes.remove(rows, found), "page_id long, url string, text string"
     )
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _on_share_of_host(tallies: DataFrame, percent: float) -> DataFrame:
+    """The substrings whose ``n_pages``, summed over the shards, reach ``percent`` of their host's pages."""
+    totals = tallies.groupBy(*HOSTED_SUBSTRING).agg(F.sum("n_pages").alias("n_pages"))
+    return totals.where(100 * F.col("n_pages") >= percent * F.col("host_pages"))
+
+
 def _pack_pages(pages: pa.Array) -> pa.Array:
     """Each page compressed for the shuffle: its token stream, with a line per block, and its layout."""
     compress, streams, layouts = zstandard.ZstdCompressor(1).compress, [], []
@@ -107,11 +117,14 @@ class _Passes:
     percent: int
 
     def propose(self, shard: pa.Table) -> pa.Table:
-        host, tokens = shard["host"][0], Words(pa.array(_decompress(shard["stream"]), pa.binary()))
-        floor = LEAST_PAGES if shard["n_shards"][0].as_py() == 1 else 1
-        min_pages = max(math.ceil(len(shard) * self.percent / 100), floor)
-        starts = shared_substrings(tokens, self.length, min_pages) if host.as_py() else np.zeros(0, np.int64)
-        return pa.table({"host": pa.repeat(host, len(starts)), "substring": self._fingerprints(tokens)[starts]})
+        site = shard.select(["host", "host_pages", "n_shards"])[:1].to_pylist()[0]
+        min_pages = math.ceil(len(shard) * self.percent / 200)
+        if site["n_shards"] == 1:
+            site["host_pages"], min_pages = len(shard), max(math.ceil(len(shard) * self.percent / 100), LEAST_PAGES)
+        tokens = Words(pa.array(_decompress(shard["stream"]) if site["host"] else [], pa.binary()))
+        starts, n_pages = shared_substrings(tokens, self.length, min_pages)
+        columns = {name: pa.repeat(value, len(starts)) for name, value in site.items()}
+        return pa.table({**columns, "substring": self._fingerprints(tokens)[starts], "n_pages": n_pages})
 
     def count(self, shard: pa.Table, proposals: pa.Table) -> pa.Table:
         n_pages = np.zeros(len(proposals), np.int64)
@@ -119,7 +132,7 @@ class _Passes:
             tokens = Words(pa.array(_decompress(shard["stream"]), pa.binary()))
             starts, found = self._occurrences(tokens, proposals)
             n_pages = count_pages(found, owners_of(tokens.counts)[starts], len(proposals))
-        return proposals.select(["host", "substring"]).append_column("n_pages", pa.array(n_pages)).filter(n_pages > 0)
+        return proposals.select(HOSTED_SUBSTRING).append_column("n_pages", pa.array(n_pages)).filter(n_pages > 0)
 
     def remove(self, shard: pa.Table, repeats: pa.Table) -> pa.Table:
         streams = _decompress(shard["stream"])

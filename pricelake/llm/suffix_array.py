@@ -25,15 +25,16 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = np.cumsum(differs)
 
 
-def shared_substrings(streams: Words, length: int, min_pages: int) -> np.ndarray:
-    """One start of each substring of ``length`` tokens that occurs in ``min_pages`` or more of the streams."""
+def shared_substrings(streams: Words, length: int, min_pages: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each substring of ``length`` tokens that ``min_pages`` or more streams hold: one start, and how many hold it."""
     order, continues = suffix_array(streams.ids(), length)
     stays_in_page = np.zeros(len(streams), bool)
     stays_in_page[streams.window_starts(length)] = True
     is_whole = stays_in_page[order]
     starts, intervals = order[is_whole], np.cumsum(~continues)[is_whole]
-    n_pages = count_pages(intervals, owners_of(streams.counts)[starts])
-    return starts[opens_run(intervals) & (n_pages[intervals] >= min_pages)]
+    n_pages = count_pages(intervals, owners_of(streams.counts)[starts])[intervals]
+    is_listed = opens_run(intervals) & (n_pages >= min_pages)
+    return starts[is_listed], n_pages[is_listed]
 
 
 def count_pages(substrings: np.ndarray, pages: np.ndarray, n_substrings: int = 0) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pricelake.llm import queries
+from pricelake.llm import extraction, queries
 from pricelake.llm.article import choose_blocks
 from pricelake.llm.extraction import extract_main_text
 from pricelake.llm.markup import parse_page
@@ -53,6 +53,35 @@ def test_boilerplate_without_any_telling_markup_is_found_by_repetition(spark, sh
     assert rows_of(extract_main_text(table(spark, PAGES, rows), shard_bytes=shard_bytes), "page_id", "text") == expected
 
 
+def test_a_host_of_large_pages_sends_only_its_repeats_to_all_shards(spark, monkeypatch):
+    stories = [prose(number, 400) for number in range(60)]
+    layout = f"<p>%s</p><p>{prose('notice', 25)}</p>"
+    rows = [(number, f"http://large.example/{number}", layout % story) for number, story in enumerate(stories)]
+    on_share_of_host, n_sent = extraction._on_share_of_host, []
+
+    def counting(*arguments):
+        passed = on_share_of_host(*arguments)
+        n_sent.append(passed.count())
+        return passed
+
+    monkeypatch.setattr(extraction, "_on_share_of_host", counting)
+    texts = extract_main_text(table(spark, PAGES, rows), shard_bytes=15_000)
+    assert rows_of(texts, "page_id", "text") == list(enumerate(stories))
+    assert n_sent == [21, 21]
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 200_000, 9_000])
+def test_the_share_of_pages_is_judged_exactly_however_the_host_is_sharded(spark, shard_bytes):
+    just_enough, one_too_few = prose("advert", 20), prose("quote", 20)
+    inserts = [just_enough] * 20 + [one_too_few] * 19 + [""] * 161
+    rows, expected = [], []
+    for number, insert in enumerate(inserts):
+        story = prose(number, 60)
+        rows.append((number, f"http://a.example/{number}", f"<article><p>{story}</p><div>{insert}</div></article>"))
+        expected.append((number, f"{story} {insert}" if insert == one_too_few else story))
+    assert rows_of(extract_main_text(table(spark, PAGES, rows), shard_bytes=shard_bytes), "page_id", "text") == expected
+
+
 def test_odd_rows_and_reprints_keep_their_text(spark):
     story, long = prose(1, 30), prose(2, 200_000)
     cases = [(1, "http://a.example/", None, ""), (2, None, "", ""), (None, None, "bare text", "bare text")]
@@ -102,7 +131,9 @@ def test_the_suffix_array_is_sorted_to_its_depth(tokens, depth):
 
 @given(st.lists(st.text("ab", max_size=12), min_size=1, max_size=5))
 def test_shared_substrings_equal_those_found_by_counting(pages):
-    starts = shared_substrings(Words(pa.array([" ".join(page) for page in pages])), length=3, min_pages=2)
+    starts, n_pages = shared_substrings(Words(pa.array([" ".join(page) for page in pages])), length=3, min_pages=2)
     windows = {page[start : start + 3] for page in pages for start in range(len(page) - 2)}
     expected = sorted(window for window in windows if sum(window in page for page in pages) >= 2)
-    assert sorted("".join(pages)[start : start + 3] for start in starts) == expected
+    found = ["".join(pages)[start : start + 3] for start in starts]
+    assert sorted(found) == expected
+    assert n_pages.tolist() == [sum(window in page for page in pages) for window in found]
