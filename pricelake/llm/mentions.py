@@ -2,8 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from pricelake.llm.arrays import bounds_of, dense_ids, flat_bytes, hash_pairs, ranges
+from pricelake.llm.arrays import bounds_of, dense_ids, flat_bytes, hash_pairs, number_pairs, ranges, to_binary
 from pricelake.llm.crf import Graph
 from pricelake.llm.words import hash_spans
 
@@ -20,13 +21,15 @@ JOINING_GAPS = (" ", "-", ".", "/", "'", "’", " (", ") ")
 # Two dummy words on either side keep every token's context inside its own text.
 OPENING, CLOSING = b" qz qz\n", b"\nqz qz "
 SHORTEST_LINKED_TOKEN = 3
+# What may differ between mentions of one name: accents, letters spelt out in ASCII, and a plural or genitive s.
+RESPELLINGS = {r"\p{Mn}": "", "ß": "ss", "([aou])e": r"\1", r"(\pL{3})s$": r"\1"}
 
 
 class Mentions:
     """Tokens are runs of letters and digits. Those that start with a capital or a digit are the nodes.
 
-    Chain edges join neighbouring nodes. Skip edges join each node to the first of its text that has the same
-    letters, whatever their case, ending or separators: a star, so any two mentions are at most two steps apart.
+    Chain edges join neighbouring nodes. Skip edges join each node to the first of its text that is equal to it
+    but for case and ``RESPELLINGS``: a star, so any two mentions are at most two steps apart.
     """
 
     def __init__(self, texts: list[str], known: list[list[Span]]):
@@ -65,8 +68,8 @@ class Mentions:
             [self.labels(known, ["card", "phone"]).astype(np.uint64)],
         ]
         features = np.array([_hash_all(is_digits + 2 * number, parts) for number, parts in enumerate(templates)])
-        followers = np.flatnonzero(self._continues)
-        self.graph = Graph(features, np.array([followers - 1, followers]), self._skip_edges(words[nodes]))
+        followers, skips = np.flatnonzero(self._continues), self._skip_edges(starts[nodes], ends[nodes])
+        self.graph = Graph(features, np.array([followers - 1, followers]), skips)
 
     def labels(self, spans: list[list[Span]], kinds: list[str]) -> np.ndarray:
         """For each node, the number from 1 of the kind whose span it starts in, or 0."""
@@ -109,13 +112,24 @@ class Mentions:
     def _code_points(self, places: np.ndarray) -> np.ndarray:
         return places - np.searchsorted(self._continuations, places)
 
-    def _skip_edges(self, words: np.ndarray) -> np.ndarray:
+    def _skip_edges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         linked = np.flatnonzero(self._ends - self._starts >= SHORTEST_LINKED_TOKEN)
-        groups = dense_ids(hash_pairs(self._owners[linked].astype(np.uint64), words[linked]))
+        lengths = (ends - starts)[linked]
+        tokens = to_binary(self._data[ranges(starts[linked], lengths)], bounds_of(lengths)).view(pa.string())
+        groups = number_pairs(self._owners[linked], _stem_ids(tokens))
         is_first = np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
         return np.array([linked[is_first][groups[~is_first]], linked[~is_first]])
 
 
+def _stem_ids(tokens: pa.Array) -> np.ndarray:
+    """Numbers that are equal for similar tokens. Each distinct token is respelt once."""
+    encoded = pc.dictionary_encode(tokens)
+    stems = pc.utf8_lower(pc.utf8_normalize(encoded.dictionary, "NFKD"))
+    for pattern, replacement in RESPELLINGS.items():
+        stems = pc.replace_substring_regex(stems, pattern, replacement)
+    return dense_ids(stems)[encoded.indices.to_numpy()]
+
+
 def _hash_all(hashes: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
     for part in parts:
         hashes = hash_pairs(hashes, part)

@@ -75,6 +75,13 @@ def test_a_distant_mention_is_labelled_only_through_its_skip_edge(field):
     assert pii.find_spans(["Then Dr. Okafor left.", later], field)[1] == []
 
 
+@pytest.mark.parametrize("mention", ["Zölberg", "Zolberg", "Zoelberg", "Zo\u0308lberg", "Zölbergs"])
+def test_a_respelt_mention_shares_the_label_and_another_name_does_not(field, mention):
+    later = f"{prose(1, 300)}. We liked {mention} a lot."
+    assert found_in(f"Then Dr. Zölberg left. {later}", field) == [("name", "Zölberg"), ("name", mention)]
+    assert found_in(f"Then Dr. Zalberg left. {later}", field) == [("name", "Zalberg")]
+
+
 def test_names_addresses_and_numbers_are_placed_by_code_points(field):
     text = "😀 Grüße. My name is Émile Zolberg. She lives at 221 Baker Street. Phone: 555-010-9999"
     expected = [("name", "Émile Zolberg"), ("address", "221 Baker Street"), ("number", "555-010-9999")]
