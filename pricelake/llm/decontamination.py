@@ -3,9 +3,10 @@
 Everything is DataFrame functions; no Python runs on the executors.
 
 1. Each text becomes its words, without case or punctuation, and its template, which has typed placeholders.
+   A run of one type fills one slot, so "Mary Ann" can stand for "Tom" and "twenty-five" for "12".
 2. Windows of both are hashed and joined with the benchmark's. A Bloom filter of bounded size comes first,
    so that only likely matches are ever shuffled, however large the benchmark is.
-3. Windows at one offset between a document and an item form an alignment. Its template windows count only
+3. Template windows at one offset between a document and an item form an alignment, which counts only
    if its slots are consistent: the item's names and units must map one to one on those of the document.
 """
 
@@ -53,10 +54,8 @@ def find_leaks(
         index = settle(_item_windows(items, width), scratch)
         short = [row[0] for row in index.where(F.col("n_words") < width).select("n_words").distinct().collect()]
         texts = _canonical(docs.select("doc_id", "text").where("doc_id IS NOT NULL"))
-        hits = _passing_filter(_windows(texts, width, short), index).select(
-            "doc_id", "key", "start", F.slice("words", F.col("start") + 1, width).alias("found")
-        )
-        coverage = _coverage(hits.join(index, "key"))
+        likely = _passing_filter(_windows(texts, width, short), index)
+        coverage = _coverage(likely.select("doc_id", "key", "start", _fillers(width).alias("found")).join(index, "key"))
 
         def suffices(n_covered: str) -> Column:
             return (F.col(n_covered) >= min_words) | (100 * F.col(n_covered) >= percent * F.col("n_words"))
@@ -81,7 +80,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _canonical(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by the arrays ``words`` and ``template``, which are equally long."""
+    """Replace ``text`` by its ``words``, their ``types`` and the ``bounds`` between the parts of its template."""
 
     def placeholder(token: Column, word: Column) -> Column:
         typed = F.when((word >= "0") & (word < ":"), NUMBER)
@@ -89,17 +88,33 @@ def _canonical(rows: DataFrame) -> DataFrame:
             typed = typed.when(word.isin(words.split()), slot)
         return typed.when(token != word, NAME).otherwise(word)
 
+    def is_bound(place: Column) -> Column:
+        own = F.get("types", place)
+        return ~(own.startswith("<") & own.eqNullSafe(F.get("types", place - 1)))
+
     return (
         rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "words", placeholder))
+        .withColumn("types", F.zip_with("tokens", "words", placeholder))
+        .withColumn("bounds", F.filter(F.sequence(F.lit(0), F.size("words")), is_bound))
         .drop("text", "tokens")
     )
 
 
-def _key(column: str, width: int) -> Column:
-    """The hash of the window at ``start``. Places past the end add nothing, so a short text is one window."""
-    return F.xxhash64(F.lit(column), *(F.get(column, F.col("start") + offset) for offset in range(width)))
+def _word_key(width: int) -> Column:
+    """The hash of the words from ``start`` on. Places past the end add nothing, so a short text is one window."""
+    return F.xxhash64(F.lit("words"), *(F.get("words", F.col("start") + offset) for offset in range(width)))
+
+
+def _template(width: int) -> list[Column]:
+    """The fixed words and placeholders of the template, from its part ``start`` on."""
+    return [F.get("types", F.get("bounds", F.col("start") + offset)) for offset in range(width)]
+
+
+def _fillers(width: int) -> Column:
+    """For each part of that window of the template, a hash of the words that stand there."""
+    firsts, ends = (F.slice("bounds", F.col("start") + shift, width) for shift in (1, 2))
+    return F.zip_with(firsts, ends, lambda first, end: F.xxhash64(F.slice("words", first + 1, end - first)))
 
 
 def _with_starts(rows: DataFrame, width: int) -> DataFrame:
@@ -108,22 +123,29 @@ def _with_starts(rows: DataFrame, width: int) -> DataFrame:
 
 def _windows(texts: DataFrame, width: int, short_widths: list[int]) -> DataFrame:
     widths = [width, *short_widths]
-    keys = F.array(_key("template", width), *(_key("words", own) for own in widths))
+    keys = F.array(F.xxhash64(*_template(width)), *map(_word_key, widths))
     return _with_starts(texts, min(widths)).withColumn("key", F.explode(keys))
 
 
 def _item_windows(items: DataFrame, width: int) -> DataFrame:
-    """The benchmark's windows. A template is listed if it has a slot, but not more slots than fixed words."""
-    n_slots = F.size(F.filter("pattern", lambda part: part.startswith("<")))
-    is_telling = n_slots.between(1, width // 2) & (F.col("n_words") >= width)
-    keys = F.array_compact(F.array(_key("words", width), F.when(is_telling, _key("template", width))))
-    return (
-        _with_starts(items, width)
-        .withColumn("expected", F.slice("words", F.col("start") + 1, width))
-        .withColumn("pattern", F.slice("template", F.col("start") + 1, width))
-        .withColumn("key", F.explode(keys))
-        .select("key", "item", "item_id", "n_words", F.col("start").alias("item_start"), "expected", "pattern")
+    """The benchmark's windows, with the ``places`` of the words that each covers.
+
+    A template is listed if it has a slot, but not more slots than fixed words. Only templates have an ``item_start``.
+    """
+    windows, start, item = _with_starts(items, width), F.col("start"), ["item", "item_id", "n_words"]
+    verbatim = windows.select(
+        *item, _word_key(width).alias("key"), F.sequence(start, F.least(start + width, "n_words") - 1).alias("places")
     )
+    templates = windows.where(start + width < F.size("bounds")).select(
+        *item,
+        F.xxhash64(*_template(width)).alias("key"),
+        F.sequence(F.get("bounds", start), F.get("bounds", start + width) - 1).alias("places"),
+        start.alias("item_start"),
+        F.array(*_template(width)).alias("pattern"),
+        _fillers(width).alias("expected"),
+    )
+    n_slots = F.size(F.filter("pattern", lambda part: part.startswith("<")))
+    return verbatim.unionByName(templates.where(n_slots.between(1, width // 2)), allowMissingColumns=True)
 
 
 def _passing_filter(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -137,9 +159,7 @@ def _passing_filter(windows: DataFrame, index: DataFrame) -> DataFrame:
 
 def _coverage(hits: DataFrame) -> DataFrame:
     """How many of an item's words each document covers. No collected set is larger than one item."""
-    pair, length = ["doc_id", "item", "item_id", "n_words"], F.size("expected")
-    places = F.sequence("item_start", F.col("item_start") + length - 1)
-    is_verbatim = F.slice("found", 1, length) == F.col("expected")
+    pair, offset = ["doc_id", "item", "item_id", "n_words"], (F.col("start") - F.col("item_start")).alias("offset")
     # Numbers are left free, because two equal numbers in a question are mostly a coincidence.
     slots = F.filter(F.arrays_zip("pattern", "expected", "found"), lambda slot: slot["pattern"].isin(NAME, UNIT))
 
@@ -149,10 +169,9 @@ def _coverage(hits: DataFrame) -> DataFrame:
     def is_unambiguous(side: str) -> Column:
         return F.size(F.array_distinct(F.col("slots")[side])) == F.size("slots")
 
-    alignments = hits.groupBy(*pair, (F.col("start") - F.col("item_start")).alias("offset")).agg(
-        union(places).alias("places"), union(F.when(is_verbatim, places)).alias("verbatim"), union(slots).alias("slots")
-    )
-    counted = F.when(is_unambiguous("expected") & is_unambiguous("found"), F.col("places")).otherwise(F.col("verbatim"))
-    return alignments.groupBy(*pair).agg(
-        F.size(union(counted)).alias("n_covered"), F.size(union("verbatim")).alias("n_verbatim")
+    alignments = hits.groupBy(*pair, offset).agg(union("places").alias("places"), union(slots).alias("slots"))
+    consistent = alignments.where(is_unambiguous("expected") & is_unambiguous("found"))
+    verbatim = F.when(F.col("offset").isNull(), F.col("places"))
+    return consistent.groupBy(*pair).agg(
+        F.size(union("places")).alias("n_covered"), F.size(union(verbatim)).alias("n_verbatim")
     )

@@ -40,6 +40,16 @@ def test_other_numbers_names_and_units_are_caught_if_the_slots_are_consistent(sp
     assert_same_rows(leaks.select("doc_id", "coverage", "reparameterised"), expected)
 
 
+def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
+    wordy = QUESTION.format("Mary Ann Li", "twenty-five", "km", "Mr. Roy", "Mary Ann Li", "two hundred ten", "km")
+    muddled = QUESTION.format("Mary Ann Li", "twenty-five", "km", "Mr. Roy", "Mary Jo Li", "two hundred ten", "km")
+    docs = documents(spark, {1: f"{prose(1, 50)} {wordy}", 2: ORIGINAL, 3: muddled})
+    leaks = find_leaks(docs, table(spark, ITEMS, [(7, ORIGINAL)]))
+    assert rows_of(leaks, "doc_id", "coverage", "reparameterised") == [(1, 1.0, True), (2, 1.0, False)]
+    leaks = find_leaks(docs.where("doc_id = 2"), table(spark, ITEMS, [(8, wordy)]))
+    assert rows_of(leaks, "doc_id", "coverage", "reparameterised") == [(2, 1.0, True)]
+
+
 def test_short_and_odd_items_and_odd_documents(spark):
     short = "Who painted the blue harbour?"
     benchmark = table(spark, ITEMS, [(1, short), (1, short), (2, "Yes."), (3, None), (4, ""), (None, ORIGINAL)])
