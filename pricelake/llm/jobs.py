@@ -1,7 +1,7 @@
 """Spark-side helpers that the operators share."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -14,11 +14,17 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_function(kernel: Callable[..., pa.Array], returns: str, budget: int = SLICE_BYTES) -> Callable[..., Column]:
-    """A column function that gives ``kernel`` its columns in slices of about ``budget`` bytes of the first."""
+    """A column function that gives ``kernel`` its columns in slices of about ``budget`` bytes of the first.
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = slices(byte_lengths(columns[0]), budget)
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
+    Each slice's result goes back at once, so neither Python nor the JVM holds that of a whole batch.
+    """
+
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # Spark passes a lone column without its tuple.
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(byte_lengths(columns[0]), budget):
+                yield kernel(*(column[part] for column in columns))
 
     return F.arrow_udf(apply, returns)
 

@@ -1,6 +1,8 @@
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from pricelake.llm.jobs import bounded_sample
+from pricelake.llm.jobs import bounded_sample, text_function
 from tests.comparing import assert_same_rows
 
 
@@ -10,6 +12,16 @@ def test_a_bounded_sample_is_the_start_of_the_hash_order_however_the_rows_are_pa
         assert_same_rows(bounded_sample(spark.range(5000, numPartitions=n_partitions), 40, "id"), expected)
 
 
+def test_results_stay_with_their_rows_when_a_batch_is_cut_into_slices(spark):
+    def label(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        assert len(texts) <= 4
+        return pc.binary_join_element_wise(texts, ids.cast(pa.string()), "-")
+
+    rows = spark.range(50, numPartitions=1).withColumn("text", F.repeat(F.lit("x"), F.col("id").cast("int")))
+    labelled = rows.select("id", text_function(label, "string", budget=1000)("text", "id"))
+    assert_same_rows(labelled, [(number, f"{'x' * number}-{number}") for number in range(50)])
+
+
 def test_a_small_table_is_sampled_whole(spark):
     for n_rows in (0, 7):
         assert bounded_sample(spark.range(n_rows), 40, "id").count() == n_rows
