@@ -3,21 +3,17 @@
 import base64
 import heapq
 from collections.abc import Mapping
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.arrays import GOLDEN_GAMMA, bounds_of, flat_bytes, ranges, to_lists, to_strings
 from pricelake.llm.jobs import text_function
-
-# The split pattern that goes with byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from pricelake.llm.pieces import SPLIT_PATTERN, split_pieces
 
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 NO_TOKEN = np.iinfo(np.int32).max
@@ -56,7 +52,7 @@ class Tokenizer:
     """A vocabulary in which a token's id is also its rank: the pair that makes the lowest id merges first."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -76,10 +72,10 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Each distinct piece of the batch is encoded once."""
-        split = [self._pattern.findall(text) for text in to_strings(texts)]
-        pieces = pc.dictionary_encode(pa.array(list(chain.from_iterable(split)), pa.string()))
-        encoded = self._encode_pieces(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
-        return to_lists(encoded.values, encoded.offsets.to_numpy()[bounds_of([len(own) for own in split])])
+        pieces, bounds = split_pieces(to_strings(texts), self._pattern)
+        distinct = pc.dictionary_encode(pieces)
+        encoded = self._encode_pieces(distinct.dictionary).take(distinct.indices)
+        return to_lists(encoded.values, encoded.offsets.to_numpy()[bounds])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         flat = pc.list_flatten(ids).fill_null(-1).to_numpy()
