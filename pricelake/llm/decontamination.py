@@ -8,6 +8,7 @@ Everything is DataFrame functions; no Python runs on the executors.
    so that only likely matches are ever shuffled, however large the benchmark is.
 3. Template windows at one offset between a document and an item form an alignment, which counts only
    if its slots are consistent: the item's names and units must map one to one on those of the document.
+   Slots alone match by chance, so the alignment as a whole must also hold enough fixed words.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -55,7 +56,8 @@ def find_leaks(
         short = [row[0] for row in index.where(F.col("n_words") < width).select("n_words").distinct().collect()]
         texts = _canonical(docs.select("doc_id", "text").where("doc_id IS NOT NULL"))
         likely = _passing_filter(_windows(texts, width, short), index)
-        coverage = _coverage(likely.select("doc_id", "key", "start", _fillers(width).alias("found")).join(index, "key"))
+        hits = likely.select("doc_id", "key", "start", _fillers(width).alias("found")).join(index, "key")
+        coverage = _coverage(hits, least_fixed=width - width // 2)
 
         def suffices(n_covered: str) -> Column:
             return (F.col(n_covered) >= min_words) | (100 * F.col(n_covered) >= percent * F.col("n_words"))
@@ -130,12 +132,13 @@ def _windows(texts: DataFrame, width: int, short_widths: list[int]) -> DataFrame
 def _item_windows(items: DataFrame, width: int) -> DataFrame:
     """The benchmark's windows, with the ``places`` of the words that each covers.
 
-    A template is listed if it has a slot, but not more slots than fixed words. Only templates have an ``item_start``.
+    Every template that has a slot is listed. Only templates have an ``item_start`` and the places of ``fixed`` words.
     """
     windows, start, item = _with_starts(items, width), F.col("start"), ["item", "item_id", "n_words"]
     verbatim = windows.select(
         *item, _word_key(width).alias("key"), F.sequence(start, F.least(start + width, "n_words") - 1).alias("places")
     )
+    parts = F.slice("bounds", start + 1, width)
     templates = windows.where(start + width < F.size("bounds")).select(
         *item,
         F.xxhash64(*_template(width)).alias("key"),
@@ -143,9 +146,9 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
         start.alias("item_start"),
         F.array(*_template(width)).alias("pattern"),
         _fillers(width).alias("expected"),
+        F.filter(parts, lambda place: ~F.get("types", place).startswith("<")).alias("fixed"),
     )
-    n_slots = F.size(F.filter("pattern", lambda part: part.startswith("<")))
-    return verbatim.unionByName(templates.where(n_slots.between(1, width // 2)), allowMissingColumns=True)
+    return verbatim.unionByName(templates.where(F.size("fixed") < width), allowMissingColumns=True)
 
 
 def _passing_filter(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -157,8 +160,12 @@ def _passing_filter(windows: DataFrame, index: DataFrame) -> DataFrame:
     return probed.where(F.col("filter_bits").bitwiseAND(bits) == bits)
 
 
-def _coverage(hits: DataFrame) -> DataFrame:
-    """How many of an item's words each document covers. No collected set is larger than one item."""
+def _coverage(hits: DataFrame, least_fixed: int) -> DataFrame:
+    """How many of an item's words each document covers. No collected set is larger than one item.
+
+    An alignment needs ``least_fixed`` fixed words over all its windows. Some items have fewer, so one that spans
+    the whole item needs only one fixed word or unchanged name.
+    """
     pair, offset = ["doc_id", "item", "item_id", "n_words"], (F.col("start") - F.col("item_start")).alias("offset")
     # Numbers are left free, because two equal numbers in a question are mostly a coincidence.
     slots = F.filter(F.arrays_zip("pattern", "expected", "found"), lambda slot: slot["pattern"].isin(NAME, UNIT))
@@ -169,9 +176,15 @@ def _coverage(hits: DataFrame) -> DataFrame:
     def is_unambiguous(side: str) -> Column:
         return F.size(F.array_distinct(F.col("slots")[side])) == F.size("slots")
 
-    alignments = hits.groupBy(*pair, offset).agg(union("places").alias("places"), union(slots).alias("slots"))
+    alignments = hits.groupBy(*pair, offset).agg(
+        union("places").alias("places"), union(slots).alias("slots"), F.size(union("fixed")).alias("n_fixed")
+    )
     consistent = alignments.where(is_unambiguous("expected") & is_unambiguous("found"))
-    verbatim = F.when(F.col("offset").isNull(), F.col("places"))
-    return consistent.groupBy(*pair).agg(
+    is_verbatim, n_fixed = F.col("offset").isNull(), F.col("n_fixed")
+    keeps_name = F.exists("slots", lambda slot: (slot["pattern"] == NAME) & (slot["expected"] == slot["found"]))
+    is_whole_item = (F.size("places") == F.col("n_words")) & ((n_fixed > 0) | keeps_name)
+    telling = consistent.where(is_verbatim | (n_fixed >= least_fixed) | is_whole_item)
+    verbatim = F.when(is_verbatim, F.col("places"))
+    return telling.groupBy(*pair).agg(
         F.size(union("places")).alias("n_covered"), F.size(union(verbatim)).alias("n_verbatim")
     )

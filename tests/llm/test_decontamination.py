@@ -50,6 +50,25 @@ def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
     assert rows_of(leaks, "doc_id", "coverage", "reparameterised") == [(2, 1.0, True)]
 
 
+def test_questions_made_mostly_of_slots_are_caught_with_other_values(spark):
+    train = "A train travels {} miles in {} hours. How many miles does it travel in {} hours?"
+    gift = "{0} has {1} {2}. {3} gives {4} {5} {2}. How many {2} does {6} have?"
+    race = "{} ran {} km, {} {} km, {} {} km. Who won?"
+    items = [train.format(120, 2, 5), gift.format("Tom", 5, "dollars", "Ann", "him", 3, "he")]
+    items += [race.format("Tom", 5, "Ann", 3, "Bob", 4), train.format(120, 2, 5).upper()]
+    copies = [train.format(300, 4, 7), gift.format("Priya", 9, "euros", "Luis", "her", 4, "she")]
+    copies += [race.format("Kim", 8, "Luis", 9, "Priya", 2), train.format(300, 4, 7).upper()]
+    muddled = copies[1].replace("4 euros", "4 hours")
+    leaks = find_leaks(documents(spark, enumerate([*copies, muddled])), table(spark, ITEMS, enumerate(items)))
+    assert rows_of(leaks) == [(number, number, 1.0, True) for number in range(4)]
+
+
+def test_a_list_that_shares_only_its_slots_with_an_item_is_no_leak(spark):
+    item = "The log reads: Tom 5 km, Ann 3 km, Bob 4 km, Eve 6 km and Joe 2 km. How far did they walk in all?"
+    signpost = "Northby 12 km, Eastwick 30 km, Southam 41 km, Weston 7 km and Midford 9 km."
+    assert rows_of(find_leaks(documents(spark, {1: signpost}), table(spark, ITEMS, [(1, item)]))) == []
+
+
 def test_short_and_odd_items_and_odd_documents(spark):
     short = "Who painted the blue harbour?"
     benchmark = table(spark, ITEMS, [(1, short), (1, short), (2, "Yes."), (3, None), (4, ""), (None, ORIGINAL)])
