@@ -2,10 +2,12 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 from statistics import median
 
 from pricelake.llm.markup import BOX_TAGS, HEADING_TAGS, Block, Element
 
+LEAST_PAGES = 2
 COVERED_FROM = 0.8
 SITE_WIDE_FROM = 0.8
 MENU_LINK_SHARE = 0.6
@@ -17,31 +19,37 @@ HEADLINE_BONUS, NAME_BONUS = 4, 3
 
 
 def choose_blocks(
-    elements: list[Element], blocks: list[Block], covered: Sequence[float], spread: Sequence[float], host_pages: int
+    elements: list[Element],
+    blocks: list[Block],
+    covered: Sequence[float],
+    spread: Sequence[float],
+    host_pages: int,
+    copies: Sequence[int] = (),
 ) -> list[Block]:
     """The article lies where the page's unique text is. Within it, blocks covered by repeats are boilerplate.
 
     ``covered`` is the share of each block's tokens that lie in repeats, and ``spread`` the mean share of the
     host's pages that have them. Sites reprint and quote their own paragraphs, so a block that is set like the
     running text is removed only if it recurs site-wide, and a page that is wholly a reprint keeps its text.
+
+    ``copies`` is the number of pages that have each block, however small a share of the host they are. A block
+    that is set apart is removed from ``LEAST_PAGES`` on, unless the running text was copied along with it.
     """
-    weights = [(len(block.text) - block.link_chars + 1) * (1.02 - share) for block, share in zip(blocks, spread)]
-    declared = _declared_article(elements, blocks, weights)
-    region = declared or _densest_region(elements, blocks, weights, _headline(elements, blocks, spread))
+    weights = _weights(blocks, spread)
+    declared, region, running = _locate(elements, blocks, weights, spread)
     if not region:
         return []
-    styles, style_weights = _styles(elements), Counter()
-    for place in region:
-        style_weights[styles[blocks[place].element]] += weights[place]
-    running_style = style_weights.most_common(1)[0][0]
-    reprinted = median(spread[place] for place in region if styles[blocks[place].element] == running_style)
+    reprinted = median(spread[place] for place in running)
+    copies = copies or [1] * len(blocks)
+    n_reprints = _weighted_median([(copies[place], weights[place]) for place in running])
 
     def is_inserted(place: int) -> bool:
         block, tag = blocks[place], elements[blocks[place].element].tag
-        is_set_apart = styles[block.element] != running_style
+        is_set_apart = place not in running
         is_menu = block.link_chars > MENU_LINK_SHARE * len(block.text) and (is_set_apart or tag != "p")
         is_repeat = covered[place] >= COVERED_FROM and COVERED_FROM * spread[place] > reprinted
-        return tag not in HEADING_TAGS and (is_menu or (is_set_apart and is_repeat))
+        is_copied = copies[place] >= LEAST_PAGES and COVERED_FROM * copies[place] > n_reprints
+        return tag not in HEADING_TAGS and (is_menu or (is_set_apart and (is_repeat or is_copied)))
 
     def length(places: list[int]) -> int:
         return sum(len(blocks[place].text) for place in places)
@@ -52,6 +60,36 @@ def choose_blocks(
     return [blocks[place] for place in (prose if markup_decides or not unique else unique)]
 
 
+def running_text(elements: list[Element], blocks: list[Block], spread: Sequence[float]) -> tuple[set[int], bool]:
+    """The places of the article's running text, and whether anything but headings is set apart within the article."""
+    _, region, running = _locate(elements, blocks, _weights(blocks, spread), spread)
+    set_apart = (elements[blocks[place].element].tag for place in region if place not in running)
+    return running, any(tag not in HEADING_TAGS for tag in set_apart)
+
+
+def _weights(blocks: list[Block], spread: Sequence[float]) -> list[float]:
+    return [(len(block.text) - block.link_chars + 1) * (1.02 - share) for block, share in zip(blocks, spread)]
+
+
+def _locate(
+    elements: list[Element], blocks: list[Block], weights: list[float], spread: Sequence[float]
+) -> tuple[bool, list[int], set[int]]:
+    """Whether the markup declares the article, the places of its blocks, and those that have its main style."""
+    declared = _declared_article(elements, blocks, weights)
+    region = declared or _densest_region(elements, blocks, weights, _headline(elements, blocks, spread))
+    styles, style_weights = _styles(elements), Counter()
+    for place in region:
+        style_weights[styles[blocks[place].element]] += weights[place]
+    running_style = max(style_weights, key=style_weights.get, default=None)
+    return bool(declared), region, {place for place in region if styles[blocks[place].element] == running_style}
+
+
+def _weighted_median(weighted: list[tuple[int, float]]) -> int:
+    values, weights = zip(*sorted(weighted))
+    half = sum(weights) / 2
+    return next((value for value, reached in zip(values, accumulate(weights)) if reached >= half), values[-1])
+
+
 def _headline(elements: list[Element], blocks: list[Block], spread: Sequence[float]) -> int:
     """The place of the first of the highest headings that are not the site's own; past the end if there is none."""
     tags = (elements[block.element].tag for block in blocks)

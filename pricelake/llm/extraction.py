@@ -1,35 +1,41 @@
 """The main text of web pages: what is left once the substrings that a host's pages share are removed.
 
-A host may hold a third of a crawl, so its pages are dealt into shards. A repeat has to be on some share of the
-host's pages, and a uniform threshold (Cao and Wang, 2004) finds all of them:
+A host may hold a third of a crawl, so its pages are dealt into shards. The repeats that are on some share of the
+host's pages show where the article lies, and a uniform threshold (Cao and Wang, 2004) finds all of them:
 
 1. A suffix array over each shard proposes the long substrings that are on half that share of its own pages.
 2. The shards that stay silent hold less than half of the pages that a repeat needs, so its proposals must add
    up to the other half. What passes is at most 200 / percent average pages' worth, however large the host is.
 3. Every shard of the host counts its pages for each of those.
-4. Every shard removes what the confirmed substrings cover, and keeps the unique runs.
+
+An advert or a section's template may be on a far smaller share, so those are counted without any threshold:
+
+4. Every shard lists its substrings that are set apart from the running text. Where an article has such a block,
+   its running text is listed too, to tell an insert from a part of a reprinted article.
+5. The lists are summed by host and fingerprint, and each sum goes back only to the shards that listed it.
+6. Every shard removes what the repeats of both kinds cover, and keeps the unique runs.
 """
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.arrays import bounds_of, fold_windows, hash_pairs, owners_of, range_sums, to_strings
-from pricelake.llm.article import choose_blocks
+from pricelake.llm.article import COVERED_FROM, LEAST_PAGES, choose_blocks, running_text
 from pricelake.llm.jobs import settle, spread, text_function
 from pricelake.llm.markup import Block, Element, host_of, parse_page
 from pricelake.llm.suffix_array import count_pages, shared_substrings
 from pricelake.llm.words import Words
 
 PAGE_BYTES = 4096
-LEAST_PAGES = 2
 # A substring travels with the size of its host, so that nothing has to be joined on a hot host.
 HOSTED_SUBSTRING = ["host", "host_pages", "n_shards", "substring"]
 TALLY = "host string, host_pages long, n_shards long, substring long, n_pages long"
@@ -40,10 +46,12 @@ def extract_main_text(
 ) -> DataFrame:
     """``page_id``, ``url``, the article's ``text`` and its ``n_chars`` for each row of ``pages``.
 
-    A repeat is a run of ``min_tokens`` or more words and block tags that is on ``percent`` of a host's pages,
-    and on two at least. Menus, adverts and comments that differ on every page cannot be found that way, so
-    those that the markup names are left out as well. Blocks are joined by one space, with character
-    references decoded and white space collapsed. ``shard_bytes`` bounds a task and does not change the result.
+    A repeat is a run of ``min_tokens`` or more words and block tags that is on two or more of a host's pages.
+    Blocks that are set apart from the running text on two pages are removed, however large the host. Only repeats
+    on ``percent`` of its pages weigh in locating the article, and running text is removed only if it is site-wide.
+    Menus, adverts and comments that differ on every page cannot be found that way, so those that the markup names
+    are left out as well. Blocks are joined by one space, with character references decoded and white space
+    collapsed. ``shard_bytes`` bounds a task and does not change the result.
 
     Every row gives one row, repeated or without an id. Null or empty ``html`` gives an empty text, and a page
     of any length is handled whole. A page without a host is compared with none. Of equally good regions
@@ -62,20 +70,26 @@ def extract_main_text(
     )
     passes = _Passes(min_tokens, percent)
 
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return rows.toDF(*rows.columns).groupBy("host", "shard")
+
     def shards() -> GroupedData:
-        return spread(sharded, "host", "shard").toDF(*sharded.columns).groupBy("host", "shard")
+        return by_shard(spread(sharded, "host", "shard"))
 
-    def to_all_shards(substrings: DataFrame) -> GroupedData:
+    def to_all_shards(substrings: DataFrame) -> DataFrame:
         shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-        copies = spread(substrings, "host", "substring").withColumn("shard", shard)
-        return copies.toDF(*copies.columns).groupBy("host", "shard")
+        return spread(substrings, "host", "substring").withColumn("shard", shard)
 
     proposed = shards().applyInArrow(lambda rows: passes.propose(rows), TALLY)
-    counted = shards().cogroup(to_all_shards(_on_share_of_host(proposed, percent / 2))).applyInArrow(
-        lambda rows, asked: passes.count(rows, asked), TALLY
+    likely = to_all_shards(_on_share_of_host(proposed, percent / 2))
+    counted = shards().cogroup(by_shard(likely)).applyInArrow(lambda rows, asked: passes.count(rows, asked), TALLY)
+    widespread = to_all_shards(_on_share_of_host(counted, percent).where(F.col("n_pages") >= LEAST_PAGES))
+    listed = shards().cogroup(by_shard(widespread)).applyInArrow(
+        lambda rows, found: passes.list_inserts(rows, found), "host string, shard long, substring long, n_copies long"
     )
-    repeats = _on_share_of_host(counted, percent).where(F.col("n_pages") >= LEAST_PAGES)
-    texts = shards().cogroup(to_all_shards(repeats)).applyInArrow(
+    summed = listed.withColumn("n_copies", F.sum("n_copies").over(Window.partitionBy("host", "substring")))
+    repeats = widespread.unionByName(summed.where(F.col("n_copies") >= LEAST_PAGES), allowMissingColumns=True)
+    texts = shards().cogroup(by_shard(repeats)).applyInArrow(
         lambda rows, found: passes.remove(rows, found), "page_id long, url string, text string"
     )
     return texts.withColumn("n_chars", F.length("text").cast("long"))
@@ -109,9 +123,27 @@ def _decompress(column: pa.ChunkedArray) -> list[bytes]:
     return list(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()))
 
 
+def _pages(shard: pa.Table, streams: list[bytes], tokens: Words) -> Iterator[tuple[list, list, slice, np.ndarray]]:
+    """Each page's elements and blocks, which of the shard's tokens are its own, and its blocks' bounds among those."""
+    for stream, layout, first, end in zip(streams, _decompress(shard["layout"]), tokens.bounds, tokens.bounds[1:]):
+        elements, blocks = _unpack_page(stream, layout)
+        yield elements, blocks, slice(first, end), bounds_of([block.text.count(" ") + 2 for block in blocks])
+
+
+def _block_means(values: np.ndarray, bounds: np.ndarray) -> list[float]:
+    return (range_sums(values, bounds) / np.diff(bounds)).tolist()
+
+
+def _block_copies(n_copies: np.ndarray, bounds: np.ndarray) -> list[int]:
+    """For each block, the highest number of copies that ``COVERED_FROM`` of its tokens reach."""
+    n_tokens = np.diff(bounds)
+    ascending = n_copies[np.lexsort((n_copies, owners_of(n_tokens)))]
+    return ascending[bounds[1:] - np.ceil(COVERED_FROM * n_tokens).astype(np.int64)].tolist()
+
+
 @dataclass(frozen=True)
 class _Passes:
-    """What a task does with one shard of a host in each of the three passes."""
+    """What a task does with one shard of a host in each of the four passes."""
 
     length: int
     percent: int
@@ -134,22 +166,59 @@ class _Passes:
             n_pages = count_pages(found, owners_of(tokens.counts)[starts], len(proposals))
         return proposals.select(HOSTED_SUBSTRING).append_column("n_pages", pa.array(n_pages)).filter(n_pages > 0)
 
+    def list_inserts(self, shard: pa.Table, widespread: pa.Table) -> pa.Table:
+        streams = _decompress(shard["stream"]) if len(shard) and shard["host"][0].as_py() else []
+        tokens = Words(pa.array(streams, pa.binary()))
+        starts, keys = self._insert_keys(shard, streams, tokens, self._shares(tokens, widespread))
+        keys, numbers = np.unique(keys, return_inverse=True)
+        n_copies = count_pages(numbers, owners_of(tokens.counts)[starts])
+        origin = shard.select(["host", "shard"]).take(np.zeros(len(keys), np.int64))
+        return origin.append_column("substring", pa.array(keys)).append_column("n_copies", pa.array(n_copies))
+
     def remove(self, shard: pa.Table, repeats: pa.Table) -> pa.Table:
         streams = _decompress(shard["stream"])
         tokens, host_pages = Words(pa.array(streams, pa.binary())), pc.max(repeats["host_pages"]).as_py() or 1
-        starts, found = self._occurrences(tokens, repeats)
-        shares = np.zeros(len(tokens) + self.length - 1)
-        shares[starts + self.length - 1] = repeats["n_pages"].to_numpy()[found] / host_pages
-        shares = fold_windows(shares, self.length, np.maximum)
+        widespread, summed = (repeats.filter(repeats[count].is_valid()) for count in ("n_pages", "n_copies"))
+        shares, n_copies = self._shares(tokens, widespread), np.zeros(len(tokens))
+        if len(summed):
+            starts, keys = self._insert_keys(shard, streams, tokens, shares)
+            sums = summed["n_copies"].take(pc.index_in(keys, summed["substring"])).fill_null(1)
+            n_copies = self._highest_over(tokens, starts, sums.to_numpy())
 
         texts = []
-        for stream, layout, own in zip(streams, _decompress(shard["layout"]), np.split(shares, tokens.bounds[1:-1])):
-            elements, blocks = _unpack_page(stream, layout)
-            n_tokens = np.array([block.text.count(" ") + 2 for block in blocks], np.int64)
-            means = ((range_sums(values, bounds_of(n_tokens)) / n_tokens).tolist() for values in (own > 0, own))
-            texts.append(" ".join(block.text for block in choose_blocks(elements, blocks, *means, host_pages)))
+        for elements, blocks, own, bounds in _pages(shard, streams, tokens):
+            means = (_block_means(values, bounds) for values in (shares[own] > 0, shares[own]))
+            copies = _block_copies(n_copies[own], bounds) if n_copies[own].any() else ()
+            texts.append(" ".join(block.text for block in choose_blocks(elements, blocks, *means, host_pages, copies)))
         return shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
+    def _shares(self, tokens: Words, widespread: pa.Table) -> np.ndarray:
+        """For each token, the share of the host's pages that have the commonest widespread repeat over it."""
+        starts, found = self._occurrences(tokens, widespread)
+        shares = widespread["n_pages"].to_numpy() / widespread["host_pages"].to_numpy()
+        return self._highest_over(tokens, starts, shares[found])
+
+    def _highest_over(self, tokens: Words, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For each token, the highest value of the substrings that cover it, or 0."""
+        placed = np.zeros(len(tokens) + self.length - 1)
+        placed[starts + self.length - 1] = values
+        return fold_windows(placed, self.length, np.maximum)
+
+    def _insert_keys(
+        self, shard: pa.Table, streams: list[bytes], tokens: Words, shares: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and keys of the substrings that are set apart, and of all on pages with a possible insert.
+
+        Running text gets other keys, so that a quotation is not taken for a copy of the passage that it quotes.
+        """
+        is_set_apart, is_listed = np.zeros((2, len(tokens)), bool)
+        for elements, blocks, own, bounds in _pages(shard, streams, tokens):
+            running, is_listed[own] = running_text(elements, blocks, _block_means(shares[own], bounds))
+            is_set_apart[own] = np.repeat([place not in running for place in range(len(blocks))], np.diff(bounds))
+        starts, touches = tokens.window_starts(self.length), fold_windows(is_set_apart, self.length, np.logical_or)
+        starts = starts[touches[starts] | is_listed[starts]]
+        return starts, self._fingerprints(tokens)[starts] ^ touches[starts]
+
     def _fingerprints(self, tokens: Words) -> np.ndarray:
         return fold_windows(tokens.hashes(), self.length, hash_pairs).view(np.int64)
 

@@ -71,9 +71,9 @@ def test_a_host_of_large_pages_sends_only_its_repeats_to_all_shards(spark, monke
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 200_000, 9_000])
-def test_the_share_of_pages_is_judged_exactly_however_the_host_is_sharded(spark, shard_bytes):
+def test_the_number_of_pages_is_judged_exactly_however_the_host_is_sharded(spark, shard_bytes):
     just_enough, one_too_few = prose("advert", 20), prose("quote", 20)
-    inserts = [just_enough] * 20 + [one_too_few] * 19 + [""] * 161
+    inserts = [prose("banner", 20)] * 20 + [prose("notice", 20)] * 19 + [just_enough] * 2 + [one_too_few] + [""] * 158
     rows, expected = [], []
     for number, insert in enumerate(inserts):
         story = prose(number, 60)
@@ -82,6 +82,21 @@ def test_the_share_of_pages_is_judged_exactly_however_the_host_is_sharded(spark,
     assert rows_of(extract_main_text(table(spark, PAGES, rows), shard_bytes=shard_bytes), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [2 << 20, 30_000])
+def test_rotating_adverts_go_while_reprinted_leads_and_quotations_stay(spark, shard_bytes):
+    cases = []
+    for number in range(150):
+        story, advert = prose(number, 60), f"{prose(('advert', number % 15), 20)} offer{number}"
+        cases.append((f"<p>{story}</p><div>{advert}</div>", story))
+    lead, quoted = prose("lead", 20), prose(0, 15)
+    for story in (prose("reprint", 60), prose("reprint", 62)):
+        cases.append((f"<div>{lead}</div><p>{story}</p><div>{prose(('advert', 0), 20)}</div>", f"{lead} {story}"))
+    cases.append((f"<p>{prose('reply', 60)}</p><div>{quoted}</div>", f"{prose('reply', 60)} {quoted}"))
+    rows = [(n, f"http://a.example/{n}", f"<article>{body}</article>") for n, (body, _) in enumerate(cases)]
+    texts = extract_main_text(table(spark, PAGES, rows), shard_bytes=shard_bytes)
+    assert rows_of(texts, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(cases)]
+
+
 def test_odd_rows_and_reprints_keep_their_text(spark):
     story, long = prose(1, 30), prose(2, 200_000)
     cases = [(1, "http://a.example/", None, ""), (2, None, "", ""), (None, None, "bare text", "bare text")]
