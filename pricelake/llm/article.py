@@ -11,8 +11,6 @@ LEAST_PAGES = 2
 COVERED_FROM = 0.8
 SITE_WIDE_FROM = 0.8
 MENU_LINK_SHARE = 0.6
-# On fewer pages than this, text that recurs inside ``article`` elements is as likely a reprint as a template.
-PAGES_TO_OVERRULE_MARKUP = 8
 LEAST_ARTICLE_SHARE = 0.2
 # How much more a box counts if it holds the headline, and if its name says that it holds content.
 HEADLINE_BONUS, NAME_BONUS = 4, 3
@@ -23,8 +21,7 @@ def choose_blocks(
     blocks: list[Block],
     covered: Sequence[float],
     spread: Sequence[float],
-    host_pages: int,
-    copies: Sequence[int] = (),
+    copies: Sequence[int] | int,
 ) -> list[Block]:
     """The article lies where the page's unique text is. Within it, blocks covered by repeats are boilerplate.
 
@@ -32,7 +29,7 @@ def choose_blocks(
     host's pages that have them. Sites reprint and quote their own paragraphs, so a block that is set like the
     running text is removed only if it recurs site-wide, and a page that is wholly a reprint keeps its text.
 
-    ``copies`` is the number of pages that have each block, however small a share of the host they are. A block
+    ``copies`` is the number of pages that have each block, or one number for all. However large the host, a block
     that is set apart is removed from ``LEAST_PAGES`` on, unless the running text was copied along with it.
     """
     weights = _weights(blocks, spread)
@@ -40,7 +37,7 @@ def choose_blocks(
     if not region:
         return []
     reprinted = median(spread[place] for place in running)
-    copies = copies or [1] * len(blocks)
+    copies = [copies] * len(blocks) if isinstance(copies, int) else copies
     n_reprints = _weighted_median([(copies[place], weights[place]) for place in running])
 
     def is_inserted(place: int) -> bool:
@@ -56,7 +53,7 @@ def choose_blocks(
 
     prose = [place for place in region if not is_inserted(place)]
     unique = [place for place in prose if spread[place] < SITE_WIDE_FROM]
-    markup_decides = declared and (host_pages < PAGES_TO_OVERRULE_MARKUP or 2 * length(unique) < length(prose))
+    markup_decides = declared and 2 * length(unique) < length(prose)
     return [blocks[place] for place in (prose if markup_decides or not unique else unique)]
 
 

@@ -177,7 +177,7 @@ class _Passes:
 
     def remove(self, shard: pa.Table, repeats: pa.Table) -> pa.Table:
         streams = _decompress(shard["stream"])
-        tokens, host_pages = Words(pa.array(streams, pa.binary())), pc.max(repeats["host_pages"]).as_py() or 1
+        tokens = Words(pa.array(streams, pa.binary()))
         widespread, summed = (repeats.filter(repeats[count].is_valid()) for count in ("n_pages", "n_copies"))
         shares, n_copies = self._shares(tokens, widespread), np.zeros(len(tokens))
         if len(summed):
@@ -188,8 +188,8 @@ class _Passes:
         texts = []
         for elements, blocks, own, bounds in _pages(shard, streams, tokens):
             means = (_block_means(values, bounds) for values in (shares[own] > 0, shares[own]))
-            copies = _block_copies(n_copies[own], bounds) if n_copies[own].any() else ()
-            texts.append(" ".join(block.text for block in choose_blocks(elements, blocks, *means, host_pages, copies)))
+            copies = _block_copies(n_copies[own], bounds) if n_copies[own].any() else 1
+            texts.append(" ".join(block.text for block in choose_blocks(elements, blocks, *means, copies)))
         return shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     def _shares(self, tokens: Words, widespread: pa.Table) -> np.ndarray:

@@ -53,6 +53,14 @@ def test_boilerplate_without_any_telling_markup_is_found_by_repetition(spark, sh
     assert rows_of(extract_main_text(table(spark, PAGES, rows), shard_bytes=shard_bytes), "page_id", "text") == expected
 
 
+def test_a_notice_in_every_article_goes_at_any_size_of_host(spark):
+    places = [(n_pages, number) for n_pages in (2, 3, 7, 8) for number in range(n_pages)]
+    stories = [prose(place, 60) for place in places]
+    layout = f"<article><p>%s</p><p>{prose('notice', 25)}</p></article>"
+    rows = [(n, "http://of%d.example/%d" % place, layout % stories[n]) for n, place in enumerate(places)]
+    assert rows_of(extract_main_text(table(spark, PAGES, rows)), "page_id", "text") == list(enumerate(stories))
+
+
 def test_a_host_of_large_pages_sends_only_its_repeats_to_all_shards(spark, monkeypatch):
     stories = [prose(number, 400) for number in range(60)]
     layout = f"<p>%s</p><p>{prose('notice', 25)}</p>"
