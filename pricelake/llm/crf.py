@@ -16,15 +16,20 @@ LEAST_OCCURRENCES = 8
 
 @dataclass(frozen=True)
 class Graph:
-    """Nodes with a row of feature hashes for each template, and two rows of node numbers for each kind of edge."""
+    """Nodes with a row of feature hashes for each template, and two rows of node numbers for each kind of edge.
+
+    An echo hears the other nodes, but only echoes hear it, so a "will" in every sentence cannot clear a "Dr. Will".
+    """
 
     features: np.ndarray
     chain: np.ndarray
     skips: np.ndarray
+    other_edges: tuple[np.ndarray, ...] = ()
+    is_echo: np.ndarray | bool = False
 
     @property
-    def edges(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.chain, self.skips
+    def edges(self) -> tuple[np.ndarray, ...]:
+        return self.chain, self.skips, *self.other_edges
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,8 @@ class SkipChainField:
         """Maximise the penalised likelihood by AdaGrad. Its gradient is the counts seen less those expected."""
         hashes, counts = np.unique(graph.features, return_counts=True)
         known = hashes[counts >= LEAST_OCCURRENCES]
-        weights, potentials = np.zeros((n_labels, len(known) + 1), "f4"), np.zeros((2, n_labels, n_labels), "f4")
+        weights = np.zeros((n_labels, len(known) + 1), "f4")
+        potentials = np.zeros((len(graph.edges), n_labels, n_labels), "f4")
         field, truth = cls(known, weights, potentials), np.eye(n_labels, dtype="f4")[:, labels]
         columns, squares = field._columns(graph), [np.ones_like(weights), np.ones_like(potentials)]
         pairs_seen = np.array([truth[:, left] @ truth[:, right].T for left, right in graph.edges])
@@ -69,10 +75,13 @@ class SkipChainField:
         beliefs = sum(self.weights.take(template, axis=1) for template in columns)
         factors = np.exp(self.potentials)
         received = [np.zeros((2, len(beliefs), ends.shape[1]), "f4") for ends in graph.edges]
+        is_echo = np.broadcast_to(graph.is_echo, beliefs.shape[1])
+        audible = [~is_echo[ends] | is_echo[ends[::-1]] for ends in graph.edges]
         for _ in range(SWEEPS):
-            for ends, factor, messages in zip(graph.edges, factors, received):
+            for ends, factor, messages, is_heard in zip(graph.edges, factors, received, audible):
                 for sender, receiver, oriented in ((1, 0, factor), (0, 1, factor.T)):
                     sent = np.log(oriented @ _softmax(beliefs.take(ends[sender], axis=1) - messages[sender]))
+                    sent *= is_heard[sender]
                     for own, change in zip(beliefs, sent - messages[receiver]):
                         np.add.at(own, ends[receiver], change)
                     messages[receiver] = sent

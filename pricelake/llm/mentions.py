@@ -1,10 +1,12 @@
 """The tokens of some texts that could be part of a name, an address or a number, as a graph to be labelled."""
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricelake.llm.arrays import bounds_of, dense_ids, flat_bytes, hash_pairs, number_pairs, ranges, to_binary
+from pricelake.llm.arrays import bounds_of, dense_ids, flat_bytes, hash_pairs, owners_of, ranges, to_binary
 from pricelake.llm.crf import Graph
 from pricelake.llm.words import hash_spans
 
@@ -13,23 +15,32 @@ Span = tuple[str, int, int]
 SMALL, CAPITALISED, CAPITALS, DIGITS = range(4)
 IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 FOLDED_BYTES = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-IS_CAPITAL = np.array([chr(point).isupper() for point in range(0x800)])
+IS_CAPITAL = np.array([chr(point).isupper() for point in range(0x20000)])
 # The first bytes and the lengths of the UTF-8 sequences that are punctuation and symbols.
 PUNCTUATION_LEADS = {0xC2: 2, 0xE2: 3}
 # What may stand between two tokens of one entity.
 JOINING_GAPS = (" ", "-", ".", "/", "'", "’", " (", ") ")
-# Two dummy words on either side keep every token's context inside its own text.
-OPENING, CLOSING = b" qz qz\n", b"\nqz qz "
-SHORTEST_LINKED_TOKEN = 3
+# Dummy words on either side keep every token's context inside its own text.
+OPENING, CLOSING = b" qz qz qz\n", b"\nqz qz "
+# A token is linked from this many characters on, or this many bytes: two ideographs make a name.
+SHORTEST_LINKED_TOKEN, SHORTEST_LINKED_BYTES = 3, 6
+# Words after which a name may come without a capital, and over how many tokens it may then run.
+CUES = (
+    *"mr mrs ms dr prof dear sincerely regards name: patient: herr herrn frau monsieur madame mme señor señora".split(),
+    *("sr", "my name is", "his name is", "her name is", "mein name ist", "m appelle", "me llamo"),
+)
+CUE_REACH = 4
 # What may differ between mentions of one name: accents, letters spelt out in ASCII, and a plural or genitive s.
 RESPELLINGS = {r"\p{Mn}": "", "ß": "ss", "([aou])e": r"\1", r"(\pL{3})s$": r"\1"}
 
 
 class Mentions:
-    """Tokens are runs of letters and digits. Those that start with a capital or a digit are the nodes.
+    """Tokens are runs of letters and digits. Anchors start with a capital or a digit, or follow one of ``CUES``.
 
-    Chain edges join neighbouring nodes. Skip edges join each node to the first of its text that is equal to it
-    but for case and ``RESPELLINGS``: a star, so any two mentions are at most two steps apart.
+    The nodes are the anchors and their echoes: the other tokens of the same text that are equal to an anchor but
+    for case and ``RESPELLINGS``. Skip edges join each node to the first such anchor: a star, so any two mentions
+    are at most two steps apart. Chain edges join neighbouring nodes, unless only one of them is in small letters.
+    Edges at small words have their own potentials, since most such words are ordinary ones.
     """
 
     def __init__(self, texts: list[str], known: list[list[Span]]):
@@ -38,20 +49,28 @@ class Mentions:
         self._origins = self._code_points(self._byte_bounds) + len(OPENING)
         starts, ends = self._tokens()
         classes = self._classes(starts)
-        nodes = np.flatnonzero(classes != SMALL)
+        words = hash_spans(FOLDED_BYTES[self._data], starts, ends - starts)
+        token_bounds = np.searchsorted(starts, self._byte_bounds)
+        owners, is_dummy = owners_of(np.diff(token_bounds)), np.zeros(len(starts), bool)
+        is_dummy[token_bounds[:-1, None] + [0, 1, 2]] = is_dummy[token_bounds[1:, None] - [1, 2]] = True
+
+        is_small = classes == SMALL
+        is_anchor = (~is_small | self._follows_cue(words, is_small, starts, ends)) & ~is_dummy
+        hubs = self._hubs(starts, ends, owners, is_anchor, is_dummy)
+        is_node = is_anchor | (hubs >= 0)
+        nodes = np.flatnonzero(is_node)
         self._starts, self._ends = self._code_points(starts[nodes]), self._code_points(ends[nodes])
-        self._owners = np.searchsorted(self._byte_bounds, starts[nodes], side="right") - 1
+        self._owners = owners[nodes]
 
-        words = hash_spans(FOLDED_BYTES[self._data], starts, ends - starts)
-        before, after = (hash_spans(self._data, ends[own], starts[own + 1] - ends[own]) for own in (nodes - 1, nodes))
-        gaps, gap_bounds = flat_bytes(pa.array(JOINING_GAPS))
-        is_joining = np.isin(before, hash_spans(gaps, gap_bounds[:-1], np.diff(gap_bounds)))
-        self._continues = is_joining & (classes[nodes - 1] != SMALL)
+        before, after = (self._gaps_before(own, starts, ends) for own in (nodes, nodes + 1))
+        is_joining = np.isin(before, _hashes_of(JOINING_GAPS))
+        self._continues = is_joining & is_node[nodes - 1] & (is_small[nodes - 1] == is_small[nodes])
         self._is_known = self.labels([[("", *span[1:]) for span in own] for own in known], [""]) > 0
 
         longest_told = np.array([0, 2, 2, 12])[classes]
         shapes = (classes + 4 * np.minimum(ends - starts, longest_told)).astype(np.uint64)
-        is_digits = (classes[nodes] == DIGITS).astype(np.uint64)
+        # Capitalised words, digits, echoes and small words after a cue each have weights of their own.
+        sorts = np.where(is_small[nodes], 2 + is_anchor[nodes], classes[nodes] == DIGITS).astype(np.uint64)
         templates = [
             [],
             [shapes[nodes]],
@@ -61,15 +80,21 @@ class Mentions:
             [words[nodes - 1], before],
             [words[nodes - 2], words[nodes - 1], before],
             [words[nodes - 2], shapes[nodes - 1], before],
+            [words[nodes - 3], words[nodes - 2], shapes[nodes - 1], before],
             [after, words[nodes + 1]],
             [after, shapes[nodes + 1], words[nodes + 2]],
             [shapes[nodes - 1], before, shapes[nodes]],
             [shapes[nodes], after, shapes[nodes + 1]],
             [self.labels(known, ["card", "phone"]).astype(np.uint64)],
         ]
-        features = np.array([_hash_all(is_digits + 2 * number, parts) for number, parts in enumerate(templates)])
-        followers, skips = np.flatnonzero(self._continues), self._skip_edges(starts[nodes], ends[nodes])
-        self.graph = Graph(features, np.array([followers - 1, followers]), skips)
+        features = np.array([_hash_all(sorts + 4 * number, parts) for number, parts in enumerate(templates)])
+        # An echo is judged by its word and its edges alone, so that a name is found again in any sentence.
+        features[3:, ~is_anchor[nodes]] = features[2, ~is_anchor[nodes]]
+        followers, leaves = np.flatnonzero(self._continues), np.flatnonzero((hubs[nodes] >= 0) & (hubs[nodes] != nodes))
+        skips = np.array([np.searchsorted(nodes, hubs[nodes[leaves]]), leaves])
+        edges = [(own, is_small[nodes[own]].any(axis=0)) for own in (np.array([followers - 1, followers]), skips)]
+        small_edges = tuple(own[:, has_small] for own, has_small in edges)
+        self.graph = Graph(features, *(own[:, ~has_small] for own, has_small in edges), small_edges, ~is_anchor[nodes])
 
     def labels(self, spans: list[list[Span]], kinds: list[str]) -> np.ndarray:
         """For each node, the number from 1 of the kind whose span it starts in, or 0."""
@@ -104,21 +129,55 @@ class Mentions:
         return edges[::2].copy(), edges[1::2].copy()
 
     def _classes(self, starts: np.ndarray) -> np.ndarray:
-        first, second = self._data[starts].astype(np.int16), self._data[starts + 1]
-        points = np.where(first < 0x80, first, np.where(first < 0xE0, (first & 0x1F) << 6 | second & 0x3F, 0))
+        first, second = self._data[starts].astype(np.int32), self._data[starts + 1]
+        points = np.where(first < 0x80, first, (first & np.where(first < 0xF0, 0x1F, 0x07)) << 6 | second & 0x3F)
+        for offset, lead in ((2, 0xE0), (3, 0xF0)):
+            longer = np.flatnonzero(first >= lead)
+            points[longer] = points[longer] << 6 | self._data[starts[longer] + offset] & 0x3F
         capitalised = np.where(second - np.uint8(ord("A")) < 26, CAPITALS, CAPITALISED)
-        return np.where(first <= ord("9"), DIGITS, IS_CAPITAL[points] * capitalised)
+        return np.where(first <= ord("9"), DIGITS, IS_CAPITAL.take(points, mode="clip") * capitalised)
 
     def _code_points(self, places: np.ndarray) -> np.ndarray:
         return places - np.searchsorted(self._continuations, places)
 
-    def _skip_edges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        linked = np.flatnonzero(self._ends - self._starts >= SHORTEST_LINKED_TOKEN)
-        lengths = (ends - starts)[linked]
-        tokens = to_binary(self._data[ranges(starts[linked], lengths)], bounds_of(lengths)).view(pa.string())
-        groups = number_pairs(self._owners[linked], _stem_ids(tokens))
-        is_first = np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
-        return np.array([linked[is_first][groups[~is_first]], linked[~is_first]])
+    def _gaps_before(self, tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return hash_spans(self._data, ends[tokens - 1], starts[tokens] - ends[tokens - 1])
+
+    def _follows_cue(self, words: np.ndarray, is_small: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which tokens come right after a cue, or are joined to a small one that does within ``CUE_REACH``."""
+        follows = np.zeros(len(words), bool)
+        for cue in CUES:
+            first, *others = _hashes_of(tuple(cue.rstrip(":").split()))
+            reached = np.flatnonzero(words == first) + 1
+            for word in others:
+                reached = reached[words[reached] == word] + 1
+            if cue.endswith(":"):
+                reached = reached[self._data[ends[reached - 1]] == ord(":")]
+            follows[reached] = True
+        for _ in range(CUE_REACH - 1):
+            reached = np.flatnonzero((follows & is_small)[:-1]) + 1
+            follows[reached[np.isin(self._gaps_before(reached, starts, ends), _hashes_of(JOINING_GAPS))]] = True
+        return follows
+
+    def _hubs(
+        self, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray, is_anchor: np.ndarray, is_dummy: np.ndarray
+    ) -> np.ndarray:
+        """For each token, the first anchor of its text that has the same stem, or -1."""
+        pieces = to_binary(self._data, np.append(0, np.column_stack([starts, ends]))).view(pa.string())
+        tokens = pieces.take(np.arange(1, len(pieces), 2))
+        n_chars = pc.utf8_length(tokens).to_numpy()
+        is_long = (n_chars >= SHORTEST_LINKED_TOKEN) | (ends - starts >= SHORTEST_LINKED_BYTES)
+        linked, hubs = np.flatnonzero(is_long & ~is_dummy), np.full(len(starts), -1)
+        keys = owners[linked] << 32 | _stem_ids(tokens.take(linked))
+        found = pc.index_in(keys, pa.array(keys[is_anchor[linked]]))
+        hubs[linked] = pa.array(linked[is_anchor[linked]]).take(found).fill_null(-1).to_numpy()
+        return hubs
+
+
+@cache
+def _hashes_of(strings: tuple[str, ...]) -> np.ndarray:
+    data, bounds = flat_bytes(pa.array(strings))
+    return hash_spans(data, bounds[:-1], np.diff(bounds))
 
 
 def _stem_ids(tokens: pa.Array) -> np.ndarray:

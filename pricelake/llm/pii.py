@@ -34,7 +34,7 @@ def train(annotated: DataFrame, max_rows: int = 2000, max_chars: int = 4000) ->
 def bootstrap(docs: DataFrame, max_rows: int = 1200, max_chars: int = 1200) -> SkipChainField:
     """Fit the field without annotations, to invented people among a sample of ``docs`` bounded as in ``train``."""
     passages = [row.text for row in _sample(docs.select("doc_id", "text"), max_rows, max_chars)]
-    return _fit(invent_examples(passages, max_rows))
+    return _fit(invent_examples(passages, max_rows) + invent_examples(passages, max_rows, casual=True))
 
 
 def find(docs: DataFrame, field: SkipChainField) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 import re
 from collections.abc import Sequence
 
-from pricelake.llm.mentions import Span
+from pricelake.llm.mentions import CUES, Span
 
 # Sentences that reveal personal data, in English, German, French and Spanish.
 INTRODUCTIONS = """Mr. {last} agreed.|We met Mrs. {last} there.|Ask Ms. {full} first.|Dr. {full} will see you.
@@ -31,6 +31,12 @@ HARMLESS = """We drove to {town}.|The city of {town} grew.|{town} {product} sold
 In {year} it rose by {house} percent.|Order {id} was shipped.|See page {house} of the {product} Manual.
 It is released under the {product} Public License, Version {house}.0.|The part {phone} is in stock.
 Dear readers, welcome.|Please contact Support.|It ran from {year}-{year} in {town}.|The total is {id} units."""
+# Sentences in which no name follows a word that often introduces one.
+FALSE_CUES = """Dear all, thank you.|It was dear to us.|A dear friend came.|We sincerely hope so.|With regards to that.
+Die Frau ging heim.|Eine Frau sagte es.|Seine Frau war da.|Der Herr kam spät.|El señor de la casa llegó.
+La señora dijo eso.|Un monsieur est venu.|It took {house} ms per call."""
+# Names that are ordinary words when written in small letters.
+HOMONYMS = "will may mark bill rose hope long young white black brown green".split()
 
 SYLLABLES = "al an ar be bo ca da el en fi ga ha in jo ka la li ma mi na ne ol pe ra ri sa son ta to ur va wi".split()
 STREET_TYPES = "Street Road Avenue Lane Drive Boulevard St".split()
@@ -41,19 +47,25 @@ KIND_OF_SLOT = {
 }
 
 
-def invent_examples(passages: Sequence[str], count: int) -> list[tuple[str, list[Span]]]:
-    """``count`` texts with their spans. The passages are taken to be clean, and are used in turn."""
-    dice = random.Random(0)
-    return [_example(passages[number % len(passages)] if passages else "", dice) for number in range(count)]
+def invent_examples(passages: Sequence[str], count: int, casual: bool = False) -> list[tuple[str, list[Span]]]:
+    """``count`` texts with their spans. The passages are taken to be clean, and are used in turn.
 
+    In ``casual`` texts, many sentences and names are written without capitals.
+    """
+    dice = random.Random(int(casual))
+    return [_example(passages[number % len(passages)] if passages else "", dice, casual) for number in range(count)]
 
-def _example(passage: str, dice: random.Random) -> tuple[str, list[Span]]:
+
+def _example(passage: str, dice: random.Random, casual: bool) -> tuple[str, list[Span]]:
     values = _invent_values(dice)
 
     def some(sentences: str, most: int) -> list[str]:
         return dice.choices(re.split(r"[|\n]", sentences), k=dice.randint(0, most))
 
     revealing, harmless = some(INTRODUCTIONS, 2) + some(DETAILS, 2), some(HARMLESS, 3)
+    if casual:
+        homonym = dice.choice(HOMONYMS)
+        harmless += [*some(FALSE_CUES, 2), f"{homonym.title()} is just the word {homonym} here."]
     told = "".join(revealing).replace("{full}", "{first}{last}")
     for slot in ("{first}", "{last}", "{phone}", "{town}"):
         (revealing if slot in told and slot != "{town}" else harmless).extend(
@@ -64,6 +76,7 @@ def _example(passage: str, dice: random.Random) -> tuple[str, list[Span]]:
         for sentence in sentences:
             parts = enumerate(re.split(r"[{}]", sentence))
             filled = [(values[part], kinds.get(part)) if place % 2 else (part, None) for place, part in parts]
+            filled = _without_capitals(sentence, filled, dice) if casual else filled
             pieces.insert(dice.randint(0, len(pieces)), filled)
 
     text, spans = "", []
@@ -75,6 +88,15 @@ def _example(passage: str, dice: random.Random) -> tuple[str, list[Span]]:
     return text, spans
 
 
+def _without_capitals(sentence: str, filled: list[tuple], dice: random.Random) -> list[tuple]:
+    """Mostly the sentence or its name in small letters, unless only capitals tell that it holds personal data."""
+    opening = " ".join(re.findall(r"[\w:]+", sentence.partition("{")[0].lower()))
+    if dice.random() < 0.3 or (sentence in INTRODUCTIONS + DETAILS and not opening.endswith(CUES)):
+        return filled
+    is_whole = dice.random() < 0.6
+    return [(part.lower() if kind or is_whole else part, kind) for part, kind in filled]
+
+
 def _restyled(sentence: str, dice: random.Random) -> str:
     """Now and then a headline, a shout or a stammer, so that a run of capitals is not by itself a name."""
     stammer = " ".join([sentence.partition(" ")[0]] * dice.randint(2, 20))

@@ -82,6 +82,29 @@ def test_a_respelt_mention_shares_the_label_and_another_name_does_not(field, men
     assert found_in(f"Then Dr. Zalberg left. {later}", field) == [("name", "Zalberg")]
 
 
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("my name is john smith", ["john smith"]),
+        ("hello, my name is john and i like trains.", ["john"]),
+        ("Then Dr. Okafor left. I asked okafor about it.", ["Okafor", "okafor"]),
+        ("then dr. okafor left. We liked Okafor a lot.", ["okafor", "Okafor"]),
+        ("My name is محمد حسن.", ["محمد حسن"]),
+        ("Then Dr. 王伟 left. We liked 王伟 a lot.", ["王伟", "王伟"]),
+        ("Then Ẩnmi Ứngar said no.", ["Ẩnmi Ứngar"]),
+        ("We drove to Okafor. We liked okafor a lot.", []),
+        ("Please contact us today. The patient was well.", []),
+    ],
+    ids=range(9),
+)
+def test_names_are_found_in_any_case_and_script(field, text, names):
+    assert found_in(text, field) == [("name", name) for name in names]
+
+
+def test_a_common_word_does_not_clear_the_name_that_it_spells(field):
+    assert found_in("It will rain. " * 50 + "Then Dr. Will left.", field) == [("name", "Will")]
+
+
 def test_names_addresses_and_numbers_are_placed_by_code_points(field):
     text = "😀 Grüße. My name is Émile Zolberg. She lives at 221 Baker Street. Phone: 555-010-9999"
     expected = [("name", "Émile Zolberg"), ("address", "221 Baker Street"), ("number", "555-010-9999")]
