@@ -55,9 +55,7 @@ def find_leaks(
         index = settle(_item_windows(items, width), scratch)
         short = [row[0] for row in index.where(F.col("n_words") < width).select("n_words").distinct().collect()]
         texts = _canonical(docs.select("doc_id", "text").where("doc_id IS NOT NULL"))
-        likely = _passing_filter(_windows(texts, width, short), index)
-        hits = likely.select("doc_id", "key", "start", _fillers(width).alias("found")).join(index, "key")
-        coverage = _coverage(hits, least_fixed=width - width // 2)
+        coverage = _coverage(_hits(texts, index, width, short), least_fixed=width - width // 2)
 
         def suffices(n_covered: str) -> Column:
             return (F.col(n_covered) >= min_words) | (100 * F.col(n_covered) >= percent * F.col("n_words"))
@@ -82,7 +80,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _canonical(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``words``, their ``types`` and the ``bounds`` between the parts of its template."""
+    """Replace ``text`` by its ``words``, their ``types`` and the ``bounds`` between the parts of its template.
+
+    For each part that is a name or a unit, ``fillers`` has a hash of the words that stand there.
+    """
 
     def placeholder(token: Column, word: Column) -> Column:
         typed = F.when((word >= "0") & (word < ":"), NUMBER)
@@ -94,11 +95,16 @@ def _canonical(rows: DataFrame) -> DataFrame:
         own = F.get("types", place)
         return ~(own.startswith("<") & own.eqNullSafe(F.get("types", place - 1)))
 
+    def filler(first: Column, part: Column) -> Column:
+        words = F.slice("words", first + 1, F.get("bounds", part + 1) - first)
+        return F.when(F.get("types", first).isin(NAME, UNIT), F.xxhash64(words))
+
     return (
         rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("types", F.zip_with("tokens", "words", placeholder))
         .withColumn("bounds", F.filter(F.sequence(F.lit(0), F.size("words")), is_bound))
+        .withColumn("fillers", F.transform("bounds", filler))
         .drop("text", "tokens")
     )
 
@@ -114,9 +120,8 @@ def _template(width: int) -> list[Column]:
 
 
 def _fillers(width: int) -> Column:
-    """For each part of that window of the template, a hash of the words that stand there."""
-    firsts, ends = (F.slice("bounds", F.col("start") + shift, width) for shift in (1, 2))
-    return F.zip_with(firsts, ends, lambda first, end: F.xxhash64(F.slice("words", first + 1, end - first)))
+    """The fillers of that window of the template."""
+    return F.slice("fillers", F.col("start") + 1, width)
 
 
 def _with_starts(rows: DataFrame, width: int) -> DataFrame:
@@ -151,6 +156,16 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
     return verbatim.unionByName(templates.where(F.size("fixed") < width), allowMissingColumns=True)
 
 
+def _hits(texts: DataFrame, index: DataFrame, width: int, short_widths: list[int]) -> DataFrame:
+    """The windows of the texts that the index has, each with the fillers ``found`` in it.
+
+    No function here may take a lambda. It would end the generated code before the text's arrays are dropped,
+    and Spark would then hold a copy of the whole text for every matching window at once.
+    """
+    likely = _passing_filter(_windows(texts, width, short_widths), index)
+    return likely.select("doc_id", "key", "start", _fillers(width).alias("found")).join(index, "key")
+
+
 def _passing_filter(windows: DataFrame, index: DataFrame) -> DataFrame:
     """The windows that a Bloom filter of the index lets through. It has at most ``FILTER_WORDS`` rows."""
     word = F.pmod("key", F.lit(FILTER_WORDS))

@@ -82,6 +82,12 @@ def test_short_and_odd_items_and_odd_documents(spark):
     assert clean.columns == docs.columns and rows_of(clean, "doc_id") == [(1,), (2,), (3,), (3,), (7,), (None,)]
 
 
+def test_a_long_document_full_of_matches_is_not_copied_for_each_of_them(spark):
+    # A copy of its 92,000 words for every matching window would take some 200 GB.
+    docs = documents(spark, {1: f"{ORIGINAL} " * 4000})
+    assert rows_of(find_leaks(docs, table(spark, ITEMS, [(7, ORIGINAL)]))) == [(1, 7, 1.0, False)]
+
+
 def test_empty_tables_hold_no_leaks(spark):
     docs, benchmark = documents(spark, {1: ORIGINAL}), table(spark, ITEMS, [(1, ORIGINAL)])
     assert rows_of(find_leaks(docs.limit(0), benchmark)) == []
