@@ -1,7 +1,8 @@
 """Joins and unions.
 
 None of them carries a broadcast hint. Spark broadcasts a side when its measured size allows it, and
-otherwise shuffles both and splits the partitions of hot keys.
+otherwise shuffles both and splits the partitions of hot keys. Before it has measured a side it goes by
+the size of the files, in which millions of prices can pass for a small table.
 """
 
 from collections.abc import Iterable, Sequence
@@ -23,8 +24,11 @@ def attach_dimension_key(rows: DataFrame, dimension: DataFrame, on: Sequence[str
 
 
 def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """Add attributes of a dimension, dropping the facts that have no row in it."""
-    return fact.join(dimension.select(key, *attributes), key).select(*fact.columns, *attributes)
+    """Add attributes of a dimension, dropping the facts that have no row in it.
+
+    Each task holds its share of the dimension and streams facts past it. The fact is never broadcast.
+    """
+    return fact.join(dimension.select(key, *attributes).hint("shuffle_hash"), key).select(*fact.columns, *attributes)
 
 
 def find_orphans(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:

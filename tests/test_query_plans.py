@@ -86,3 +86,8 @@ def test_a_hot_market_is_split_when_its_figures_are_too_large_to_broadcast(spark
     with settings(spark, AS_IF_LARGE):
         outliers = price_outliers(observations.withColumn("week", F.col("observed_on")))
         assert "skew=true" in executed_plan(outliers, capsys)
+
+
+def test_the_regional_report_broadcasts_neither_the_fact_nor_its_figures(spark, small_dir, capsys):
+    marts.regional_price_report(spark, small_dir).explain()
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out) == ["state"]
