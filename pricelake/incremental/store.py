@@ -9,7 +9,8 @@ from pricelake.errors import PricelakeError
 from pricelake.functions.dates import month_start, week_start
 from pricelake.marts.staging import STAGED_COLUMNS, stage_observations
 from pricelake.marts.validation import accept_versions, has_valid_key, latest_versions, version_order
-from pricelake.operators.joins import within
+from pricelake.operators.joins import MOST_ROWS_TO_BROADCAST, shuffled_if_large, within
+from pricelake.operators.layout import gather, in_ranges
 from pricelake.schemas import OBSERVATION_KEY
 from pricelake.storage.scratch import Scratch
 from pricelake.storage.table import Snapshot, Table
@@ -26,7 +27,11 @@ def station_bucket(n_buckets: int) -> Column:
 
 
 class ObservationChange:
-    """What one merge did to the validated observations."""
+    """What one merge did to the validated observations.
+
+    A stored version is only ever retired by a greater one, so the greatest that was written is the current one.
+    Picking it after the stations are chosen saves joining whole partitions with their retired keys.
+    """
 
     def __init__(self, snapshot: Snapshot):
         self._snapshot = snapshot
@@ -35,17 +40,19 @@ class ObservationChange:
         self.removed = accept_versions(snapshot.retired())
         self.touched = self.added.unionByName(self.removed)
 
-    def nearby(self) -> DataFrame:
-        """Valid observations after the change: at least all that each touched station has in its touched weeks."""
-        return self._sharing(lambda month, bucket: (month, bucket))
+    def same_days(self, visits: DataFrame) -> DataFrame:
+        """Valid observations after the change, for stored ``visits``: a touched ``tax_id`` and its touched ``days``."""
+        versions = self._sharing(lambda month, bucket: (month, bucket))
+        of_stations = versions.join(shuffled_if_large(visits, "shuffle_hash"), "tax_id")
+        return _current(of_stations.where(F.array_contains("days", F.col("observed_on"))).select(*versions.columns))
 
     def same_weeks(self) -> DataFrame:
         """At least all of the touched weeks, without scanning other months."""
-        return self._sharing(lambda month, bucket: month)
+        return _current(self._sharing(lambda month, bucket: month), by_station=True)
 
-    def same_stations(self) -> DataFrame:
-        """At least the whole history of the touched stations, without scanning other buckets."""
-        return self._sharing(lambda month, bucket: bucket)
+    def same_stations(self, scope: DataFrame) -> DataFrame:
+        """The whole history of the touched stations or series in ``scope``, without scanning other buckets."""
+        return _current(within(self._sharing(lambda month, bucket: bucket), scope))
 
     def everything(self) -> DataFrame:
         """All valid observations after the change."""
@@ -54,7 +61,11 @@ class ObservationChange:
     def _sharing(self, trait: Callable[[str, str], object]) -> DataFrame:
         touched = {trait(*own.split("_")) for own in self._snapshot.changed_partitions()}
         partitions = {own for own in self._snapshot.partitions() if trait(*own.split("_")) in touched}
-        return accept_versions(self._snapshot.rows(partitions))
+        return self._snapshot.written(partitions)
+
+
+def _current(versions: DataFrame, by_station: bool = False) -> DataFrame:
+    return accept_versions(latest_versions(versions, versions.columns, by_station=by_station))
 
 
 class ObservationStore:
@@ -66,33 +77,37 @@ class ObservationStore:
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = STAGED_COLUMNS, n_buckets: int = 1):
         self._columns, self._n_buckets = columns, n_buckets
-        partition = F.concat_ws("_", month_of_week("observed_on"), station_bucket(n_buckets))
-        self.table = Table(spark, path, OBSERVATION_KEY, partition)
+        self._partition = F.concat_ws("_", month_of_week("observed_on"), station_bucket(n_buckets))
+        self.table = Table(spark, path, OBSERVATION_KEY, self._partition)
 
     def merge(self, bronze_rows: DataFrame) -> None:
         """Clean bronze rows and store those that beat the stored version of their observation."""
         incoming = latest_versions(stage_observations(bronze_rows), self._columns, shared=True).where(has_valid_key())
         if not self.table.exists():
-            self.table.append(incoming, note=self._n_buckets)
+            with Scratch(self.table.spark) as scratch:
+                filed = in_ranges(scratch.keep(incoming), self._partition, "tax_id")
+                self.table.append(filed, note=self._n_buckets, arranged=True)
             return
         snapshot = self.table.snapshot()
         if (snapshot.schema.names, snapshot.note) != (incoming.columns, self._n_buckets):
             raise PricelakeError("This store was built for views that need other columns or buckets; use a new folder")
         with Scratch(self.table.spark) as scratch:
             challengers = scratch.keep(incoming)
-            holders = within(self.table.near(challengers), challengers.select(*OBSERVATION_KEY))
+            holders = snapshot.written(self.table.partitions_of(challengers))
+            # Unchallenged holders drop out of the contest anyway, so they are not worth a shuffle of their own.
+            if challengers.count() <= MOST_ROWS_TO_BROADCAST:
+                holders = within(holders, F.broadcast(challengers.select(*OBSERVATION_KEY)))
             self.table.apply(self._contest(holders, challengers), note=self._n_buckets)
 
     def _contest(self, holders: DataFrame, challengers: DataFrame) -> DataFrame:
-        """The challengers that win, as added rows, and the holders that they beat, as retired ones."""
+        """The challengers that win, as added rows, and the best holder that each beats, as a retired one."""
         order = [*map(F.desc_nulls_last, version_order(self._columns)), F.desc("is_holder")]
-        wins = F.row_number().over(Window.partitionBy(*OBSERVATION_KEY).orderBy(*order)) == 1
-        is_holder = F.col("is_holder")
+        ranking, is_holder = Window.partitionBy(*OBSERVATION_KEY).orderBy(*order), F.col("is_holder")
+        held, new = holders.withColumn("is_holder", F.lit(True)), challengers.withColumn("is_holder", F.lit(False))
         return (
-            holders.withColumn("is_holder", F.lit(True))
-            .unionByName(challengers.withColumn("is_holder", F.lit(False)))
-            .withColumn("wins", wins)
-            .where(F.col("wins") != is_holder)
+            gather(held.unionByName(new), "tax_id")
+            .withColumns({"place": F.row_number().over(ranking), "follows_holder": F.lag(is_holder).over(ranking)})
+            .where("place = 1 AND NOT is_holder OR place = 2 AND NOT follows_holder")
             .withColumn("_side", F.when(is_holder, "retired").otherwise("added"))
-            .drop("is_holder", "wins")
+            .drop("is_holder", "place", "follows_holder")
         )

@@ -10,7 +10,7 @@ from pricelake.incremental.store import ObservationChange, month_of_week
 from pricelake.marts import summary
 from pricelake.marts.dimensions import LOCALITY, station_dim
 from pricelake.marts.fact import price_fact
-from pricelake.operators.joins import outside, union_drifted, within
+from pricelake.operators.joins import outside, shuffled_if_large, union_drifted, within
 from pricelake.operators.windows import dedup_latest
 from pricelake.schemas import CITY_MARKET, OBSERVATION_KEY, STATE_MARKET, STATE_SERIES, STATION_SERIES
 from pricelake.storage.scratch import Scratch
@@ -32,7 +32,7 @@ class PriceFact(View):
         return price_fact(valid)
 
     def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
-        return self.build(change.removed), self.build(change.added)
+        return price_fact(change.removed), price_fact(change.added)
 
 
 class WeeklySummary(View):
@@ -88,10 +88,11 @@ class StationDim(StationView):
         return station_dim(valid)
 
     def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
-        days = scratch.keep(change.touched.select("tax_id", "observed_on").distinct())
-        old = within(stored.near(days), days.select("tax_id"))
-        standing = outside(old, days.toDF("tax_id", "last_observed_on"))
-        candidates = standing.unionByName(self.build(within(change.nearby(), days)))
+        visits = scratch.keep(change.touched.groupBy("tax_id").agg(F.collect_set("observed_on").alias("days")))
+        visited = stored.near(visits).join(shuffled_if_large(visits), "tax_id")
+        old = visited.drop("days")
+        standing = visited.where(~F.array_contains("days", F.col("last_observed_on"))).drop("days")
+        candidates = standing.unionByName(self.build(change.same_days(visits)))
         proposed = scratch.keep(dedup_latest(candidates, self.keys, ["last_observed_on"]))
         return old, _refill(self, old, proposed, "last_observed_on", change, scratch)
 
@@ -106,12 +107,13 @@ class LatestPrices(StationView):
         return latest_prices(valid)
 
     def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
-        old = within(stored.near(change.touched), change.touched.select(*self.keys))
+        old = within(stored.near(change.touched), shuffled_if_large(change.touched.select(*self.keys)))
         latest = old.drop("previous_on", "previous_price")
         previous = old.where("previous_on IS NOT NULL").selectExpr(
             *self.keys, "previous_on AS observed_on", "previous_price AS sale_price"
         )
-        standing = outside(union_drifted([latest, previous]), change.removed.select(*OBSERVATION_KEY))
+        removed = shuffled_if_large(change.removed.select(*OBSERVATION_KEY))
+        standing = outside(union_drifted([latest, previous]), removed)
         proposed = scratch.keep(self.build(standing.unionByName(change.added.select(*latest.columns))))
         return old, _refill(self, old, proposed, "previous_on", change, scratch)
 
@@ -127,8 +129,8 @@ class PriceJumpAlerts(StationView):
         return price_jumps(valid)
 
     def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
-        series = change.touched.select(*STATION_SERIES)
-        return within(stored.near(series), series), self.build(within(change.same_stations(), series))
+        series = shuffled_if_large(change.touched.select(*STATION_SERIES))
+        return within(stored.near(series), series), self.build(change.same_stations(series))
 
 
 def _refill(
@@ -143,4 +145,4 @@ def _refill(
     unsettled = scratch.keep(old.join(reached, list(view.keys), "left").where(fell_back).select(*view.keys))
     if unsettled.isEmpty():
         return proposed
-    return outside(proposed, unsettled).unionByName(view.build(within(change.same_stations(), unsettled)))
+    return outside(proposed, unsettled).unionByName(view.build(change.same_stations(unsettled)))

@@ -53,14 +53,21 @@ def version_order(columns: Sequence[str]) -> tuple[str, ...]:
 
 
 def latest_versions(
-    staged: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, per: Sequence[str] = (), shared: bool = False
+    staged: DataFrame,
+    columns: Sequence[str] = STAGED_COLUMNS,
+    per: Sequence[str] = (),
+    shared: bool = False,
+    by_station: bool = True,
 ) -> DataFrame:
     """The winning version of each observation, valid or not, with at least ``columns``.
 
     With ``per``, versions only compete with those that share these further columns.
+    ``by_station`` counts each station's rows right away, and leaves the result partitioned by ``tax_id``.
+    Turn it off for rows that are already so partitioned, or dear to compute twice.
     """
     keys, order = (*per, *OBSERVATION_KEY), version_order(columns)
-    return dedup_latest(staged.select(*(name for name in staged.columns if name in keys + order)), keys, order, shared)
+    versions = staged.select(*(name for name in staged.columns if name in keys + order))
+    return dedup_latest(versions, keys, order, shared, gather_by="tax_id" if by_station else None)
 
 
 def filter_valid(versions: DataFrame) -> DataFrame:

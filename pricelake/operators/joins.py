@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOST_ROWS_TO_BROADCAST = 250_000
+
 
 def enrich_with_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add the lookup's other columns. Rows with a null or unlisted key stay, with nulls."""
@@ -60,6 +62,11 @@ def join_back(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str
     return join_null_safe(rows, figures, keys, how)
 
 
+def shuffled_if_large(rows: DataFrame, method: str = "merge") -> DataFrame:
+    """Stored ``rows`` as one side of a join: counted, and joined by ``method`` if they are too many to broadcast."""
+    return rows.hint(method) if rows.count() > MOST_ROWS_TO_BROADCAST else rows
+
+
 def within(rows: DataFrame, scope: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``scope`` in all of its columns."""
     return join_null_safe(rows, scope, scope.columns, "left_semi")

@@ -6,22 +6,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import safe_ratio
+from pricelake.operators.layout import gather
 
 
-def dedup_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], shared: bool = False) -> DataFrame:
+def dedup_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], shared: bool = False, gather_by: str | None = None
+) -> DataFrame:
     """Keep each key's greatest row by ``order`` and then by its other columns. Nulls lose; null keys group.
 
     This is an aggregate, so every task reduces a key to one row before the shuffle and a key with any
     number of copies costs no more than another. The leading hash lets its sorts compare integers.
 
+    Where most keys have one row, that only sorts them twice and scatters like rows. ``gather_by`` names one of
+    the keys to partition by instead; the rows are then sorted once, and only its hot values are reduced first.
+
     Later filters on the keys reach the scan. For a result that is ``shared`` by branches with different
     filters they stay above the aggregate instead, so that the branches need only one scan and shuffle.
+    Those on ``gather_by`` always pass, since later steps must know that the result is partitioned by it.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
+    if gather_by:
+        groups = gather(rows, gather_by, shrink=lambda hot: dedup_latest(hot, keys, order)).groupBy(*keys)
+    else:
+        groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    winners = groups.agg(F.max(F.struct(*order, *others)).alias("_winner"))
     winner = F.col("_winner")
     if shared:
-        winners = winners.withColumns({key: F.when(winner.isNotNull(), F.col(key)) for key in keys})
+        winners = winners.withColumns({key: F.when(winner.isNotNull(), F.col(key)) for key in keys if key != gather_by})
     return winners.select(*(name if name in keys else winner[name].alias(name) for name in rows.columns))
 
 

@@ -73,7 +73,8 @@ def replaced_file_changes(arrivals: DataFrame) -> DataFrame:
     stamped = files.withColumnsRenamed({"file_name": "source_file", "arrived_at": "ingested_at"})
     n_bytes = succession.agg(F.sum("n_bytes")).first()[0] or 0
     records = read_records(fingerprint_files(stamped), n_bytes, carry=["arrival_id", "source_file", "ingested_at"])
-    valid = filter_valid(latest_versions(stage_observations(records, carry=["arrival_id"]), [], per=["arrival_id"]))
+    staged = stage_observations(records, carry=["arrival_id"])
+    valid = filter_valid(latest_versions(staged, [], per=["arrival_id"], by_station=False))
 
     # Each observation is the new side of its own arrival and the old side of the next one.
     roles = F.posexplode(F.array("arrival_id", "next_arrival_id")).alias("is_old", "compared_in")

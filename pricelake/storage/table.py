@@ -16,13 +16,15 @@ from pyspark.sql.types import StructType
 
 from pricelake.errors import NoInputError
 from pricelake.operators.changes import net_changes
-from pricelake.operators.joins import union_drifted
+from pricelake.operators.joins import shuffled_if_large, union_drifted
 from pricelake.storage.folders import Folder
 from pricelake.storage.scratch import output_folder
 from pricelake.storage.versions import Version, VersionedFolder
 
 SIDES = ("added", "retired")
 MAX_VERSIONS = 24
+# For the large tables. It halves hexadecimal ids, which Spark's default codec cannot shrink at all.
+DENSE_CODEC = "zstd"
 
 
 class Snapshot:
@@ -37,21 +39,22 @@ class Snapshot:
 
     def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows; of a partitioned table, optionally only those in some partitions."""
-        added, retired = (
-            [part for part in self._info[side] if partitions is None or _partition_of(part) in partitions]
-            for side in SIDES
-        )
+        added, retired = (self._parts_in(side, partitions) for side in SIDES)
         if not retired:
             return self._scan(added).drop("_version")
         revised = set(map(_partition_of, retired))
         rows = self._scan([part for part in added if _partition_of(part) in revised])
-        later = self._scan(retired).select(*self._info["keys"], "_version")
+        later = shuffled_if_large(self._scan(retired).select(*self._info["keys"], "_version"))
         same_key = [F.col(f"row.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self._info["keys"]]
         is_older = F.coalesce("row._version", F.lit("")) < F.col("later._version")
         standing = rows.alias("row").join(later.alias("later"), [*same_key, is_older], "left_anti")
         intact = self._scan([part for part in added if _partition_of(part) not in revised])
         return standing.union(intact).drop("_version")
 
+    def written(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """As ``rows``, but without the join that leaves out those retired since they were written."""
+        return self._scan(self._parts_in("added", partitions)).drop("_version")
+
     def added(self) -> DataFrame:
         """The rows that this commit wrote."""
         return self._scan(self._own_parts("added")).drop("_version")
@@ -70,6 +73,9 @@ class Snapshot:
         """The version folders that reading this snapshot needs."""
         return {self.version} | {part.partition("/")[0] for side in SIDES for part in self._info[side]}
 
+    def _parts_in(self, side: str, partitions: Collection[str] | None) -> list[str]:
+        return [part for part in self._info[side] if partitions is None or _partition_of(part) in partitions]
+
     def _own_parts(self, side: str) -> list[str]:
         return [part for part in self._info[side] if part.startswith(self.version)]
 
@@ -123,10 +129,13 @@ class Table:
         newer = list(takewhile(lambda found: found.name > version, self._versions.history()))
         return [Snapshot(self._versions, found) for found in reversed(newer) if found.info["is_change"]]
 
-    def overwrite(self, rows: DataFrame, note: Any = None) -> Snapshot:
-        """Replace the whole table. ``note`` is a JSON value to commit with the rows, or makes one from them."""
+    def overwrite(self, rows: DataFrame, note: Any = None, arranged: bool = False) -> Snapshot:
+        """Replace the whole table. ``note`` is a JSON value to commit with the rows, or makes one from them.
+
+        Rows that are already ``arranged`` by partition are written without a shuffle.
+        """
         name = self._versions.begin()
-        self._write(rows, name, [])
+        self._write(rows, name, [], arranged)
         return self._commit(name, rows.schema, {"added": self._parts(name), "retired": []}, False, note)
 
     def adopt(self, parquet_path: str) -> Snapshot:
@@ -135,9 +144,9 @@ class Table:
         parts = {"added": [Folder(self.spark, parquet_path).uri], "retired": []}
         return self._commit(self._versions.begin(), schema, parts, False, None)
 
-    def append(self, rows: DataFrame, note: Any = None) -> Snapshot:
+    def append(self, rows: DataFrame, note: Any = None, arranged: bool = False) -> Snapshot:
         """Add rows whose keys are new."""
-        return self.apply(rows.withColumn("_side", F.lit("added")), note)
+        return self.apply(rows.withColumn("_side", F.lit("added")), note, arranged)
 
     def replace(self, keys: DataFrame, rows: DataFrame, note: Any = None) -> Snapshot:
         """Retire all rows with one of ``keys`` and add ``rows``, which may bring new columns."""
@@ -152,11 +161,11 @@ class Table:
         """Turn the stored rows ``old`` into ``new``, writing only those that differ. Keys must be unique."""
         return self.apply(net_changes(old, new), note)
 
-    def apply(self, changes: DataFrame, note: Any = None) -> Snapshot:
+    def apply(self, changes: DataFrame, note: Any = None, arranged: bool = False) -> Snapshot:
         """Commit rows whose column ``_side`` says whether each is ``added`` or ``retired``."""
         previous = self._versions.latest()
         name = self._versions.begin()
-        self._write(changes, name, ["_side"])
+        self._write(changes, name, ["_side"], arranged)
         schema = StructType.fromJson(previous.info["schema"]) if previous else StructType()
         for field in changes.drop("_side").schema:
             if field.name not in schema.names:
@@ -183,13 +192,13 @@ class Table:
         in_use = self.snapshot().versions_in_use()
         return [self._versions.child(old.name) for old in self._versions.history() if old.name not in in_use]
 
-    def _write(self, rows: DataFrame, name: str, folders: list[str]) -> None:
-        rows = rows.withColumn("_version", F.lit(name))
+    def _write(self, rows: DataFrame, name: str, folders: list[str], arranged: bool = False) -> None:
+        rows, codec = rows.withColumn("_version", F.lit(name)), None
         if self._partition is not None:
+            rows, folders, codec = rows.withColumn("_partition", self._partition), [*folders, "_partition"], DENSE_CODEC
             # Rebalancing gives each partition few, full files and still splits a hot one.
-            rows = rows.withColumn("_partition", self._partition).hint("rebalance", "_partition")
-            folders = [*folders, "_partition"]
-        rows.write.mode("append").partitionBy(*folders).parquet(self._versions.child(name))
+            rows = rows if arranged else rows.hint("rebalance", "_partition")
+        rows.write.mode("append").partitionBy(*folders).parquet(self._versions.child(name), compression=codec)
 
     def _parts(self, written: str) -> list[str]:
         return self._versions.find(written if self._partition is None else f"{written}/_partition=*")
@@ -201,10 +210,13 @@ class Table:
         return Snapshot(self._versions, self._versions.commit(name, info))
 
 
-def save_table(rows: DataFrame, out_dir: str | None, name: str, partition: Column | None = None) -> DataFrame:
+def save_table(
+    rows: DataFrame, out_dir: str | None, name: str, partition: Column | None = None, arranged: bool = False
+) -> DataFrame:
     """Write ``rows`` as the table ``name`` in ``out_dir``, replacing its earlier content, and read it back."""
     spark = rows.sparkSession
-    return Table(spark, f"{output_folder(spark, out_dir)}/{name}", partition=partition).overwrite(rows).rows()
+    table = Table(spark, f"{output_folder(spark, out_dir)}/{name}", partition=partition)
+    return table.overwrite(rows, arranged=arranged).rows()
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
