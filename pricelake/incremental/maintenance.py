@@ -25,6 +25,10 @@ class View(ABC):
     keys: Sequence[str]
     needs: Sequence[str] = STAGED_COLUMNS
     n_buckets = 1
+    # Whether ``build`` leaves its rows arranged by ``partition``.
+    builds_arranged = False
+    # The column whose rows stay together while a revision is compared, as in ``net_changes``.
+    gather_by: str | None = None
 
     def partition(self) -> Column | None:
         """How the table is filed, so that a change reads and rewrites only the partitions that it touches."""
@@ -91,6 +95,9 @@ class MaintainedTables:
         table, nothing = self._tables[name], earlier.rows(partitions=())
         commits = table.changes_after(earlier.version)
         sides = (union_drifted([nothing, *map(side, commits)]) for side in (Snapshot.retired, Snapshot.added))
+        if len(commits) == 1:
+            # Each commit is a net change by itself.
+            return compare_versions(*sides, table.keys)
         net = keep(net_changes(*sides))
         old, new = (net.where(F.col("_side") == side).drop("_side") for side in ("retired", "added"))
         return compare_versions(old, new, table.keys)
@@ -98,10 +105,10 @@ class MaintainedTables:
     def _catch_up(self, view: View, table: Table) -> None:
         if not table.exists():
             current = ObservationChange(self._store.table.snapshot())
-            table.overwrite(view.build(current.everything()), note=current.version)
+            table.overwrite(view.build(current.everything()), note=current.version, arranged=view.builds_arranged)
             return
         table.compact_if_fragmented()
         for snapshot in self._store.table.changes_after(table.snapshot().note):
             change = ObservationChange(snapshot)
             with Scratch(self._spark) as scratch:
-                table.revise(*view.revise(table, change, scratch), note=change.version)
+                table.revise(*view.revise(table, change, scratch), note=change.version, gather_by=view.gather_by)

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.dates import month_start
 from pricelake.functions.numbers import safe_ratio
 from pricelake.marts.dimensions import has_locality, locality_key
+from pricelake.marts.validation import with_observation_id
+from pricelake.operators.layout import in_ranges
 
 FACT_COLUMNS = (
     "observation_id",
@@ -40,3 +43,12 @@ def with_locality_id(valid: DataFrame) -> DataFrame:
 def price_fact(valid: DataFrame) -> DataFrame:
     """Every valid observation with its dimension keys, the brand of that day, margins and lineage."""
     return with_margins(with_locality_id(valid)).select(*FACT_COLUMNS)
+
+
+def price_fact_by_month(valid: DataFrame) -> DataFrame:
+    """The ``price_fact`` of stored observations, arranged to be filed by month.
+
+    Hashed ids do not compress, so they are derived after the shuffle.
+    """
+    monthly = in_ranges(valid.drop("observation_id"), month_start("observed_on"), "tax_id")
+    return price_fact(with_observation_id(monthly))

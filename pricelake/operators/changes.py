@@ -28,8 +28,12 @@ def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -
     return both.withColumn("action", action)
 
 
-def net_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that one side has more often than the other, with their ``_side``: ``added`` or ``retired``."""
+def net_changes(old: DataFrame, new: DataFrame, gather_by: str | None = None) -> DataFrame:
+    """The rows that one side has more often than the other, with their ``_side``: ``added`` or ``retired``.
+
+    Rows that share the column ``gather_by``, which must have no hot value, stay together and so compress well.
+    """
     votes = old.withColumn("_vote", F.lit(-1)).unionByName(new.withColumn("_vote", F.lit(1)))
+    votes = votes.repartition(gather_by) if gather_by else votes
     differing = votes.groupBy(*new.columns).agg(F.sum("_vote").alias("_vote")).where("_vote != 0")
     return differing.withColumn("_side", F.when(F.col("_vote") > 0, "added").otherwise("retired")).drop("_vote")

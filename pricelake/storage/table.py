@@ -157,9 +157,9 @@ class Table:
         """Add ``rows`` in place of any with the same keys, evaluating them once."""
         return self.apply(rows.withColumn("_side", F.explode(F.lit(list(SIDES)))))
 
-    def revise(self, old: DataFrame, new: DataFrame, note: Any = None) -> Snapshot:
+    def revise(self, old: DataFrame, new: DataFrame, note: Any = None, gather_by: str | None = None) -> Snapshot:
         """Turn the stored rows ``old`` into ``new``, writing only those that differ. Keys must be unique."""
-        return self.apply(net_changes(old, new), note)
+        return self.apply(net_changes(old, new, gather_by), note)
 
     def apply(self, changes: DataFrame, note: Any = None, arranged: bool = False) -> Snapshot:
         """Commit rows whose column ``_side`` says whether each is ``added`` or ``retired``."""

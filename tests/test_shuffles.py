@@ -82,3 +82,11 @@ def test_an_upsert_moves_whole_stations(spark, tmp_path, written, monkeypatch):
     stations = tables.read("station_dim").selectExpr("tax_id", "current_brand", "day(last_observed_on)")
     assert [row[1:] for row in rows_of(stations)] == [("BRANCA", 1), ("Y", 8), ("BRANCA", 8), ("BRANCA", 8)]
     assert_none_is_by(written, "observed_on")
+
+
+def test_a_merge_into_the_fact_moves_whole_stations(spark, tmp_path, written):
+    tables = MaintainedTables(spark, str(tmp_path), [views.PriceFact()])
+    built = tables.apply_once("built", bronze(spark, ROWS))["price_fact"]
+    tables.apply(bronze(spark, [visit(1, price=9, ingested_at=LOADED_LATER), visit(9), ROWS[-1]]))
+    assert rows_of(tables.changes_since("price_fact", built), "action") == [("insert",), ("update",)]
+    assert_none_is_by(written, "observed_on")
