@@ -2,7 +2,7 @@
 
 Every check comes down to counting some rows, in all or per key, and perhaps comparing that with a second
 count. Counts in all are taken together with the row counts, in one aggregate that shuffles no row. Only
-uniqueness and relationships shuffle their keys.
+uniqueness and relationships shuffle their keys, and long keys only if one of their hashes repeats.
 To see the rows behind a failure, use the check of the same name in ``pricelake.quality.checks``.
 """
 
@@ -38,6 +38,7 @@ class Check:
     """A rule about the table that it has ``counted``.
 
     ``failures`` turns the two counts into a number of failures. Counts per key are columns, and others integers.
+    A ``screened`` check can only fail on keys that repeat, and so passes if all their hashes differ.
     """
 
     kind: str
@@ -46,6 +47,7 @@ class Check:
     failures: Callable
     against: Tally | None = None
     severity: str = "error"
+    screened: bool = False
 
 
 def _each_row(counted: int, _: int) -> int:
@@ -65,9 +67,9 @@ def not_null(table: str, column: str) -> Check:
     return Check("not_null", column, Tally(table, F.isnull(column)), _each_row)
 
 
-def unique(table: str, column: str) -> Check:
-    """Each non-null value that repeats is a failure."""
-    return Check("unique", column, _values(table, column), _repeats)
+def unique(table: str, column: str, screened: bool = False) -> Check:
+    """Each non-null value that repeats is a failure. Have the long keys of a large table ``screened``."""
+    return Check("unique", column, _values(table, column), _repeats, screened=screened)
 
 
 def unique_combination(table: str, *columns: str) -> Check:
@@ -110,7 +112,7 @@ def warehouse_checks() -> tuple[Check, ...]:
         unique("states", "state"),
         not_null("stage_observations", "observed_on"),
         not_null("validated_observations", "observation_id"),
-        unique("validated_observations", "observation_id"),
+        unique("validated_observations", "observation_id", screened=True),
         not_null("validated_observations", "sale_price"),
         not_null("validated_observations", "tax_id"),
         negative_margin_share("validated_observations"),
@@ -125,7 +127,7 @@ def warehouse_checks() -> tuple[Check, ...]:
         not_null("station_dim", "tax_id"),
         unique("station_dim", "tax_id"),
         not_null("price_fact", "observation_id"),
-        unique("price_fact", "observation_id"),
+        unique("price_fact", "observation_id", screened=True),
         not_null("price_fact", "sale_price"),
         not_null("price_fact", "locality_id"),
         relationship("price_fact", "tax_id", "station_dim"),
@@ -210,11 +212,17 @@ def _totals(tables: Mapping[str, DataFrame], suite: Sequence[Check]) -> Counter:
     return totals
 
 
+def _may_repeat(rows: DataFrame, tally: Tally) -> bool:
+    """Whether two of the tally's keys share a hash."""
+    counted = rows if tally.where is None else rows.where(tally.where)
+    return counted.groupBy(F.xxhash64(tally.key)).count().where("count > 1").count() > 0
+
+
 def _failures_by_key(tables: Mapping[str, DataFrame], suite: Sequence[Check]) -> Counter:
     """The failures of each check that has keys, by its number. Tasks add up their keys before the shuffle."""
     votes = defaultdict(list)
     for check_no, side, tally in _tallies(suite):
-        if tally.key is not None:
+        if tally.key is not None and (not suite[check_no].screened or _may_repeat(tables[tally.table], tally)):
             own_no = F.lit(check_no) if tally.where is None else F.when(tally.where, check_no)
             fields = {"check_no": own_no, "key": tally.key.cast("string"), "is_against": F.lit(side == "against")}
             votes[tally.table].append(F.struct(*(value.alias(name) for name, value in fields.items())))

@@ -90,3 +90,11 @@ def test_a_merge_into_the_fact_moves_whole_stations(spark, tmp_path, written):
     tables.apply(bronze(spark, [visit(1, price=9, ingested_at=LOADED_LATER), visit(9), ROWS[-1]]))
     assert rows_of(tables.changes_since("price_fact", built), "action") == [("insert",), ("update",)]
     assert_none_is_by(written, "observed_on")
+
+
+def test_screened_keys_are_counted_exactly_if_a_hash_repeats(spark):
+    ids = {"clean": ["a", "b", None, None], "faulty": ["a", "a", "a", "b", "b", "c", None, None]}
+    tables = {name: table(spark, zip(values), "id string") for name, values in ids.items()}
+    report = suite.quality_report(tables, [suite.unique(name, "id", screened=True) for name in tables])
+    assert rows_of(report, "table_name", "failures") == [("clean", 0), ("faulty", 2)]
+    assert [check.target for check in suite.warehouse_checks() if check.screened] == ["observation_id"] * 2
