@@ -11,7 +11,7 @@ Stations and hubs are numbered. A station's number is its tax id, which is also
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.analytics.histories import with_previous_visit
@@ -22,6 +22,7 @@ from pricelake.operators.joins import join_back, union_drifted
 from pricelake.storage.scratch import Scratch, cached, keep
 
 FOLLOW_WITHIN_DAYS = 7
+DAYS_PER_SPAN = 56
 DAMPING = 0.85
 CROWD_SIZE = 16
 FIRST_CROWD_HUB = 10**TAX_ID_DIGITS
@@ -35,8 +36,10 @@ DAY_OF_MOVES = (*KIND_OF_MOVE, "day")
 def price_leader_rank(valid: DataFrame, iterations: int = 20, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """How often each station follows and is followed, and its ``leader_score``. The scores add up to one."""
     with Scratch(valid.sparkSession) as scratch:
-        moves = _with_hubs(scratch.keep(price_moves(valid)), crowd_size, scratch)
-        follows = scratch.keep(_follow_links(moves))
+        moves = scratch.keep(price_moves(valid))
+        crowds = scratch.keep(_crowds(moves, crowd_size, scratch))
+        moves = _with_hubs(moves, crowds)
+        follows = scratch.keep(_follow_links(moves, crowds))
         members = scratch.keep(moves.select(F.explode(F.array("hub", "station")).alias("hub"), "station").distinct())
         stations = scratch.keep(_follow_counts(follows, members))
         n_stations = max(stations.count(), 1)
@@ -53,37 +56,56 @@ def price_leader_rank(valid: DataFrame, iterations: int = 20, crowd_size: int =
 
 
 def price_moves(valid: DataFrame) -> DataFrame:
-    """The observations in a known district whose price differs from the station's previous one."""
+    """The observations in a known district whose price differs from the station's previous one.
+
+    ``n_own`` counts the station's own moves of the same kind in the week before.
+    """
     step = F.col("sale_price") - F.col("previous_price")
+    own_week = Window.partitionBy("tax_id", *KIND_OF_MOVE).orderBy("day").rangeBetween(-FOLLOW_WITHIN_DAYS, -1)
     return (
         in_districts(with_previous_visit(valid))
         .where((step != 0) & is_filled("state") & is_filled("city"))
         .withColumns({"station": F.col("tax_id").cast("bigint"), "is_rise": step > 0})
-        .select("station", *KIND_OF_MOVE, F.unix_date("observed_on").alias("day"))
+        .withColumn("day", F.unix_date("observed_on"))
+        .select("station", *DAY_OF_MOVES, F.count("*").over(own_week).alias("n_own"))
     )
 
 
-def _with_hubs(moves: DataFrame, crowd_size: int, scratch: Scratch) -> DataFrame:
+def _crowds(moves: DataFrame, crowd_size: int, scratch: Scratch) -> DataFrame:
+    """The crowded days with their ``hub`` and ``hub_size``. Only a district with enough stations can have one."""
+    districts = moves.groupBy(*DISTRICT).agg(F.count_distinct("station").alias("n_stations"))
+    large = scratch.keep(districts.where(F.col("n_stations") > crowd_size))
+    days = moves.join(large, list(DISTRICT), "left_semi").groupBy(*DAY_OF_MOVES).agg(F.count("*").alias("hub_size"))
+    number = FIRST_CROWD_HUB + F.monotonically_increasing_id()
+    return days.where(F.col("hub_size") > crowd_size).withColumn("hub", number)
+
+
+def _with_hubs(moves: DataFrame, crowds: DataFrame) -> DataFrame:
     """Add the hub through which each move is followed: its station's own, or its day's if that is crowded."""
-    days = moves.groupBy(*DAY_OF_MOVES).agg(F.count("*").alias("hub_size"))
-    hub = FIRST_CROWD_HUB + F.monotonically_increasing_id()
-    crowds = scratch.keep(days.where(F.col("hub_size") > crowd_size).withColumn("hub", hub))
     return moves.join(crowds, list(DAY_OF_MOVES), "left").withColumns(
         {"hub": F.coalesce("hub", "station"), "hub_size": F.coalesce("hub_size", F.lit(1))}
     )
 
 
-def _follow_links(moves: DataFrame) -> DataFrame:
+def _follow_links(moves: DataFrame, crowds: DataFrame) -> DataFrame:
     """How many ``times`` each station follows each hub.
 
     A station that follows a hub it belongs to would follow itself. A negative link to its own hub takes
     exactly that back.
     """
-    days_later = F.explode(F.sequence(F.col("day") + 1, F.col("day") + FOLLOW_WITHIN_DAYS))
-    leads = moves.select(*DAY_OF_MOVES, "hub", "hub_size").distinct().withColumn("day", days_later)
-    followed = moves.select("station", *DAY_OF_MOVES).join(leads, list(DAY_OF_MOVES))
-    own_week = Window.partitionBy("station", *KIND_OF_MOVE).orderBy("day").rangeBetween(-FOLLOW_WITHIN_DAYS, -1)
-    taken_back = moves.withColumn("times", -F.count("*").over(own_week)).where("times != 0")
+
+    # Moves meet within spans of the calendar, so a lead is repeated only if its week reaches into the next span.
+    def span(days_later: int) -> Column:
+        return F.floor((F.col("day") + days_later) / DAYS_PER_SPAN)
+
+    leads = moves.where("hub = station").select(*crowds.columns).unionByName(crowds)
+    reach = leads.withColumn("span", F.explode(F.sequence(span(1), span(FOLLOW_WITHIN_DAYS))))
+    followed = (
+        moves.select("station", *DAY_OF_MOVES, span(0).alias("span"))
+        .join(reach.withColumnRenamed("day", "lead_day").hint("merge"), [*KIND_OF_MOVE, "span"])
+        .where((F.col("day") - F.col("lead_day")).between(1, FOLLOW_WITHIN_DAYS))
+    )
+    taken_back = moves.withColumn("times", -F.col("n_own")).where("times != 0")
     return (
         followed.selectExpr("station", "hub", "hub_size", "1 AS times")
         .unionByName(taken_back.selectExpr("station", "station AS hub", "1 AS hub_size", "times"))

@@ -98,3 +98,11 @@ def test_screened_keys_are_counted_exactly_if_a_hash_repeats(spark):
     report = suite.quality_report(tables, [suite.unique(name, "id", screened=True) for name in tables])
     assert rows_of(report, "table_name", "failures") == [("clean", 0), ("faulty", 2)]
     assert [check.target for check in suite.warehouse_checks() if check.screened] == ["observation_id"] * 2
+
+
+def test_moves_are_followed_across_spans_without_a_row_for_each_day(spark, written):
+    # For longer than a span, the second station moves a week after the first, which moves again a day later.
+    rows = [visit(n, 8 * turn + lag, 5 + turn / 10) for turn in range(11) for n, lag in ((1, 0), (2, 7))]
+    ranks = leaders.price_leader_rank(validated_observations(staged(spark, rows)), iterations=1)
+    assert rows_of(ranks, "tax_id", "n_follows", "n_followed") == [(tax_id(1), 9, 10), (tax_id(2), 10, 9)]
+    assert_none_is_by([plan for plan in written if "times" in plan], "district", "day")
