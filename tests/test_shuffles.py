@@ -106,3 +106,9 @@ def test_moves_are_followed_across_spans_without_a_row_for_each_day(spark, writt
     ranks = leaders.price_leader_rank(validated_observations(staged(spark, rows)), iterations=1)
     assert rows_of(ranks, "tax_id", "n_follows", "n_followed") == [(tax_id(1), 9, 10), (tax_id(2), 10, 9)]
     assert_none_is_by([plan for plan in written if "times" in plan], "district", "day")
+
+
+def test_a_streamed_fact_is_filed_without_shuffling_its_ids(spark, data_dir, written):
+    assert streaming.stream_fact_upsert(spark, data_dir).count() == len(ROWS)
+    assert shuffle_keys(*written) == ["tax_id"]
+    assert "md5" not in written[-1].partition("Exchange")[2]
