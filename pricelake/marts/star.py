@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from pricelake.functions.dates import month_start
 from pricelake.functions.keys import company_of
 from pricelake.marts.dimensions import LOCALITY, locality_dim, product_dim, station_dim
-from pricelake.marts.fact import price_fact
+from pricelake.marts.fact import price_fact, price_fact_by_month
 from pricelake.marts.summary import weekly_summary
+from pricelake.marts.validation import with_observation_id
 from pricelake.operators.joins import attach_dimension_key, join_back, join_dimension
+from pricelake.operators.layout import gather
 from pricelake.operators.quantiles import group_quantiles
 
 
@@ -23,6 +25,15 @@ def derive_marts(valid: DataFrame, states: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def marts_to_write(stored: DataFrame, states: DataFrame) -> dict[str, DataFrame]:
+    """``derive_marts`` for validated observations that are read from files. The fact is arranged by month.
+
+    A scan's task has too many rows to sort in memory, so the stations are gathered anew, without the bulky ids.
+    """
+    stations = station_dim(with_observation_id(gather(stored.drop("observation_id"), "tax_id")))
+    return derive_marts(stored, states) | {"station_dim": stations, "price_fact": price_fact_by_month(stored)}
+
+
 def station_directory(stations: DataFrame, localities: DataFrame) -> DataFrame:
     """The station dimension with each station's locality key, its company and how many stations that has."""
     located = attach_dimension_key(stations, localities, LOCALITY, "locality_id")

@@ -17,13 +17,14 @@ from pyspark.sql.types import StructType
 from pricelake.errors import NoInputError
 from pricelake.functions.dates import month_start
 from pricelake.marts.staging import STAGED_COLUMNS, stage_observations
-from pricelake.marts.star import derive_marts
-from pricelake.marts.validation import validated_observations
+from pricelake.marts.star import marts_to_write
+from pricelake.marts.validation import validated_observations, with_observation_id
 from pricelake.quality.suite import failed_checks, raise_on_errors, run_checks
 from pricelake.session import run_concurrently
 from pricelake.sources.bronze import bronze_version, require_columns, scan_bronze
 from pricelake.storage.folders import Folder
 from pricelake.storage.scratch import Scratch
+from pricelake.storage.table import DENSE_CODEC
 from pricelake.storage.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -63,7 +64,8 @@ class Build:
     def table(self, name: str) -> DataFrame:
         """A table of this build, or a staging view of the bronze commit that it was built from."""
         if LAYER_OF[name] == STAGING_LAYER:
-            return _staging_views(scan_bronze(self._spark, self._info["bronze"], self.bronze_version))[name]
+            staged = stage_observations(scan_bronze(self._spark, self._info["bronze"], self.bronze_version))
+            return staged if name == "stage_observations" else validated_observations(staged)
         return self._files(name).drop("month")
 
     def month_of(self, name: str, month: date) -> DataFrame:
@@ -143,8 +145,9 @@ class Warehouse:
         path = self._builds.child(version)
         with Scratch(spark) as scratch:
             # Five marts and their checks read the validated rows, so they are cleaned and shuffled once.
-            valid = scratch.keep(views["validated_observations"])
-            planned = {"states": states, **derive_marts(valid, states)}
+            # Their ids would take more room than all other columns together, and are derived again instead.
+            valid = with_observation_id(scratch.keep(views["validated_observations"].drop("observation_id")))
+            planned = {"states": states, **marts_to_write(valid, states)}
             tables = run_concurrently(
                 spark, {name: partial(materialize, rows, path, name) for name, rows in planned.items()}
             )
@@ -180,12 +183,14 @@ def build_warehouse(
 
 
 def materialize(rows: DataFrame, build_path: str, name: str) -> DataFrame:
-    """Write one table of a build as plain Parquet in its layer's folder, and read it back."""
+    """Write one table of a build as plain Parquet in its layer's folder, and read it back.
+
+    A table that is filed by month should come arranged by it, or every task writes a file for every month.
+    """
     path, writer = _table_path(build_path, name), rows.write
     if name in FILED_BY_MONTH:
-        # Rebalancing gives each month few, full files and still splits a large one.
-        monthly = rows.withColumn("month", month_start(FILED_BY_MONTH[name])).hint("rebalance", "month")
-        writer = monthly.write.partitionBy("month")
+        monthly = rows.withColumn("month", month_start(FILED_BY_MONTH[name]))
+        writer = monthly.write.partitionBy("month").option("compression", DENSE_CODEC)
     writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("month")
 

@@ -112,3 +112,12 @@ def test_a_streamed_fact_is_filed_without_shuffling_its_ids(spark, data_dir, wri
     assert streaming.stream_fact_upsert(spark, data_dir).count() == len(ROWS)
     assert shuffle_keys(*written) == ["tax_id"]
     assert "md5" not in written[-1].partition("Exchange")[2]
+
+
+def test_a_build_shuffles_no_observation_ids(spark, data_dir, states, tmp_path, monkeypatch, plan_of):
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, to: frames.append(writer._df) or write(writer, to))
+    build = build_warehouse(spark, f"{data_dir}/bronze_prices.parquet", str(tmp_path / "warehouse"), states)
+    assert build.published and build.row_counts["price_fact"] == len(ROWS)
+    (fact,) = [frame for frame in frames if "observation_id" in frame.columns]
+    assert "md5" not in plan_of(fact).partition("Exchange")[2]
