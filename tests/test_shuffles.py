@@ -121,3 +121,8 @@ def test_a_build_shuffles_no_observation_ids(spark, data_dir, states, tmp_path,
     assert build.published and build.row_counts["price_fact"] == len(ROWS)
     (fact,) = [frame for frame in frames if "observation_id" in frame.columns]
     assert "md5" not in plan_of(fact).partition("Exchange")[2]
+
+
+def test_the_latest_offers_need_no_shuffle_of_their_own(valid, observations, plan_of):
+    cheapest = competition.cheapest_stations(observations, dimensions.station_dim(valid))
+    assert_none_is_by([plan_of(cheapest)], "tax_id", "product")
