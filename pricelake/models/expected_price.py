@@ -40,7 +40,8 @@ def expected_price_model(observations: DataFrame, sweeps: int = 2) -> DataFrame:
         levels = scratch.keep(_market_levels(_totals(with_premium, STATE_MARKET, "premium"), overall))
         outlets = scratch.keep(_totals(rows.join(levels, list(STATE_MARKET)), OUTLET, "level"))
         premiums = scratch.keep(_outlet_premiums(outlets))
-        with_premium = rows.join(premiums, list(OUTLET))
+        # The rows stream past each task's share of the premiums, so they are neither sorted nor broadcast.
+        with_premium = rows.join(premiums.hint("shuffle_hash"), list(OUTLET))
     expected = F.exp(F.col("level") + F.col("premium")).alias("expected_price")
     predicted = with_premium.join(levels, list(STATE_MARKET)).where(overall.isNotNull())
     return predicted.select(*OBSERVATION_KEY, "sale_price", "held_out", expected)

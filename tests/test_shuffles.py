@@ -126,3 +126,8 @@ def test_a_build_shuffles_no_observation_ids(spark, data_dir, states, tmp_path,
 def test_the_latest_offers_need_no_shuffle_of_their_own(valid, observations, plan_of):
     cheapest = competition.cheapest_stations(observations, dimensions.station_dim(valid))
     assert_none_is_by([plan_of(cheapest)], "tax_id", "product")
+
+
+def test_observations_stream_past_their_premiums(observations, plan_of, written):
+    assert "ShuffledHashJoin" in plan_of(expected_price_model(observations, sweeps=1))
+    assert_none_is_by(written, "observed_on")
