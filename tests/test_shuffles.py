@@ -131,3 +131,8 @@ def test_the_latest_offers_need_no_shuffle_of_their_own(valid, observations, pla
 def test_observations_stream_past_their_premiums(observations, plan_of, written):
     assert "ShuffledHashJoin" in plan_of(expected_price_model(observations, sweeps=1))
     assert_none_is_by(written, "observed_on")
+
+
+def test_the_directory_shuffles_observations_by_station_alone(valid, states, plan_of):
+    directory = star.station_directory(dimensions.station_dim(valid), dimensions.locality_dim(valid, states))
+    assert {key for key in shuffle_keys(plan_of(directory)) if "tax_id" in key} == {"tax_id"}
