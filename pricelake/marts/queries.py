@@ -9,6 +9,7 @@ from pricelake.dataset import Dataset
 from pricelake.functions.dates import month_start
 from pricelake.marts import dimensions, fact, lineage, staging, star, summary, validation
 from pricelake.marts.dimensions import LOCALITY
+from pricelake.storage.scratch import Scratch
 from pricelake.storage.table import save_table
 
 
@@ -47,8 +48,9 @@ def station_brand_history(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def price_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the price fact, filed by month."""
-    facts = fact.price_fact(validated_observations(spark, data_dir))
-    return save_table(facts, out_dir, "price_fact", partition=month_start("observed_on"))
+    with Scratch(spark) as scratch:
+        facts = fact.price_fact_by_month(scratch.keep(validated_observations(spark, data_dir).drop("observation_id")))
+        return save_table(facts, out_dir, "price_fact", partition=month_start("observed_on"), arranged=True)
 
 
 def weekly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -136,3 +136,9 @@ def test_observations_stream_past_their_premiums(observations, plan_of, written)
 def test_the_directory_shuffles_observations_by_station_alone(valid, states, plan_of):
     directory = star.station_directory(dimensions.station_dim(valid), dimensions.locality_dim(valid, states))
     assert {key for key in shuffle_keys(plan_of(directory)) if "tax_id" in key} == {"tax_id"}
+
+
+def test_the_fact_gets_its_ids_after_the_last_shuffle(spark, data_dir, written):
+    assert marts.price_fact(spark, data_dir).count() == len(ROWS)
+    above, _, below = written[-1].partition("Exchange")
+    assert "md5" in above and "md5" not in below
