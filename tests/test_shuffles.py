@@ -142,3 +142,7 @@ def test_the_fact_gets_its_ids_after_the_last_shuffle(spark, data_dir, written):
     assert marts.price_fact(spark, data_dir).count() == len(ROWS)
     above, _, below = written[-1].partition("Exchange")
     assert "md5" in above and "md5" not in below
+
+
+def test_the_station_dimension_takes_one_shuffle(valid, plan_of):
+    assert shuffle_keys(plan_of(dimensions.station_dim(valid))) == ["tax_id"]
