@@ -146,3 +146,8 @@ def test_the_fact_gets_its_ids_after_the_last_shuffle(spark, data_dir, written):
 
 def test_the_station_dimension_takes_one_shuffle(valid, plan_of):
     assert shuffle_keys(plan_of(dimensions.station_dim(valid))) == ["tax_id"]
+
+
+def test_the_streamed_board_moves_whole_series(spark, data_dir, written):
+    assert streaming.stream_latest_prices(spark, data_dir).count() == 4
+    assert_none_is_by(written, "observed_on")
