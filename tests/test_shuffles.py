@@ -151,3 +151,8 @@ def test_the_station_dimension_takes_one_shuffle(valid, plan_of):
 def test_the_streamed_board_moves_whole_series(spark, data_dir, written):
     assert streaming.stream_latest_prices(spark, data_dir).count() == 4
     assert_none_is_by(written, "observed_on")
+
+
+def test_station_records_are_counted_where_the_observations_lie(valid, written):
+    assert linkage.station_record_linkage(valid).count() == 4
+    assert set(shuffle_keys(written[0])) == {"tax_id"}
