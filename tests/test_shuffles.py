@@ -156,3 +156,8 @@ def test_the_streamed_board_moves_whole_series(spark, data_dir, written):
 def test_station_records_are_counted_where_the_observations_lie(valid, written):
     assert linkage.station_record_linkage(valid).count() == 4
     assert set(shuffle_keys(written[0])) == {"tax_id"}
+
+
+def test_changes_of_brand_are_found_without_scattering_visits(valid, observations, plan_of):
+    effects = brands.rebranding_price_effect(observations, dimensions.station_brand_history(valid))
+    assert_none_is_by([plan_of(effects)], "observed_on")
