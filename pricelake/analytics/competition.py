@@ -13,9 +13,11 @@ from pricelake.functions.dates import month_start
 from pricelake.functions.keys import company_of
 from pricelake.functions.numbers import ratio
 from pricelake.operators.joins import join_back
+from pricelake.operators.layout import per_key
 from pricelake.operators.quantiles import from_thousandths, group_quantiles, histogram, to_thousandths
 from pricelake.operators.windows import top_per_group
 from pricelake.schemas import CITY_MARKET, OBSERVATION_KEY
+from pricelake.storage.scratch import keep
 
 
 def latest_offers(observations: DataFrame, market: Sequence[str]) -> DataFrame:
@@ -64,14 +66,19 @@ def chain_vs_market(observations: DataFrame) -> DataFrame:
 
     The rivals' mean is the market's total less the chain's own, so no row is paired with another.
     """
-    rows = observations.withColumn("company", company_of("tax_id"))
+    rows = keep(observations.select(*CITY_MARKET, "tax_id", "observed_on", "sale_price"))
+    rows = rows.withColumn("company", company_of("tax_id"))
     chains = rows.groupBy("company").agg((F.min("tax_id") != F.max("tax_id")).alias("is_chain")).where("is_chain")
-    own = rows.groupBy(*CITY_MARKET, "company").agg(F.count("*").alias("n_own"), F.sum("sale_price").alias("own_total"))
+    # Independent stations only count towards their markets, so their rows go no further than this.
+    owned = keep(join_back(rows, chains.hint("shuffle_hash"), ["company"], "left_semi"))
+    own = owned.groupBy(*CITY_MARKET, "company").agg(
+        F.count("*").alias("n_own"), F.sum("sale_price").alias("own_total")
+    )
     price, n_rivals = F.col("sale_price"), F.col("n_market") - F.col("n_own")
     rivals_mean = ratio(F.col("market_total") - F.col("own_total"), n_rivals)
-    chain_rows = join_back(rows, join_back(own, chains, ["company"], "left_semi"), [*CITY_MARKET, "company"])
+    chain_rows = join_back(owned, own.hint("merge"), [*CITY_MARKET, "company"])
     return (
-        join_back(chain_rows, _market_ends(rows), CITY_MARKET)
+        join_back(chain_rows, per_key(rows, "city", _market_ends).hint("merge"), CITY_MARKET)
         .where(n_rivals > 0)
         .groupBy("company", month_start("observed_on").alias("month"), "product")
         .agg(

@@ -37,6 +37,17 @@ def gather(rows: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame] |
     return _partitioned(rows, key, n_rows)
 
 
+def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``compute``, which must treat each value of ``key`` by itself, on stored rows.
+
+    Ordinary values are gathered once for all of its groups and windows. Hot ones stay spread over the cluster.
+    """
+    n_rows, is_hot = _census(rows, key)
+    if is_hot is None:
+        return compute(_partitioned(rows, key, n_rows))
+    return compute(_partitioned(rows.where(~is_hot), key, n_rows)).unionByName(compute(rows.where(is_hot)))
+
+
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Cut stored rows into even ranges of ``order``. Filed by its first part, they make few, full files."""
     return rows.repartitionByRange(n_tasks(rows.sparkSession, rows.count()), *order)

@@ -161,3 +161,13 @@ def test_station_records_are_counted_where_the_observations_lie(valid, written):
 def test_changes_of_brand_are_found_without_scattering_visits(valid, observations, plan_of):
     effects = brands.rebranding_price_effect(observations, dimensions.station_brand_history(valid))
     assert_none_is_by([plan_of(effects)], "observed_on")
+
+
+def test_a_hot_city_gives_a_chain_the_same_figures(spark, monkeypatch, plan_of):
+    rows = ROWS + [visit(tax_id=tax_id(1, 2), price=4, city="A"), visit(tax_id=tax_id(1, 3), price=6, city="B")]
+    observations = summary.market_observations(validated_observations(staged(spark, rows)))
+    gathered = competition.chain_vs_market(observations)
+    assert_none_is_by([plan_of(gathered)], "sale_price")
+    assert rows_of(gathered, "n_observations", "n_stations", "n_cheapest", "n_dearest") == [(5, 3, 1, 1)]
+    monkeypatch.setattr("pricelake.operators.layout.ROWS_PER_TASK", 5)
+    assert_same_rows(competition.chain_vs_market(observations), gathered)
