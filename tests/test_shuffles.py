@@ -171,3 +171,13 @@ def test_a_hot_city_gives_a_chain_the_same_figures(spark, monkeypatch, plan_of):
     assert rows_of(gathered, "n_observations", "n_stations", "n_cheapest", "n_dearest") == [(5, 3, 1, 1)]
     monkeypatch.setattr("pricelake.operators.layout.ROWS_PER_TASK", 5)
     assert_same_rows(competition.chain_vs_market(observations), gathered)
+
+
+def test_only_a_hot_station_is_reduced_before_the_shuffle_by_station(spark, valid, monkeypatch, plan_of):
+    assert shuffle_keys(plan_of(valid)) == ["tax_id"]
+    monkeypatch.setattr("pricelake.operators.layout.ROWS_PER_TASK", 50)
+    outbid = [visit(1, price=1 + version / 100) for version in range(100)]
+    crowded = validated_observations(staged(spark, ROWS + outbid))
+    by_station, by_observation = shuffle_keys(plan_of(crowded))
+    assert by_station == "tax_id" and "observed_on" in by_observation
+    assert_same_rows(crowded, valid)
