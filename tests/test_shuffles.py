@@ -181,3 +181,9 @@ def test_only_a_hot_station_is_reduced_before_the_shuffle_by_station(spark, vali
     by_station, by_observation = shuffle_keys(plan_of(crowded))
     assert by_station == "tax_id" and "observed_on" in by_observation
     assert_same_rows(crowded, valid)
+
+
+def test_rings_are_found_without_scattering_observations(observations, written):
+    rings = matching.price_matching_rings(matching.price_matching_pairs(observations, min_shared=2))
+    assert rows_of(rings, "tax_id", "ring_size") == [(tax_id(n), 3) for n in (1, 2, 3)]
+    assert_none_is_by(written, "observed_on")
