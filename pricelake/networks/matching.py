@@ -78,7 +78,7 @@ def _price_lists(observations: DataFrame, min_length: int) -> DataFrame:
     """Per district and station, the product-weeks in which it has a price (``slots``) and those ``prices``."""
     offer = F.struct(F.concat_ws(" ", "week", "product").alias("slots"), to_thousandths("sale_price").alias("prices"))
     return (
-        latest_offers(in_districts(observations).repartition("tax_id"), [*DISTRICT, "product", "week"])
+        latest_offers(in_districts(observations), [*DISTRICT, "product", "week"])
         .groupBy(*DISTRICT, "tax_id")
         .agg(F.collect_list(offer).alias("offers"))
         .where(F.size("offers") >= min_length)

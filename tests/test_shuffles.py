@@ -187,3 +187,8 @@ def test_rings_are_found_without_scattering_observations(observations, written):
     rings = matching.price_matching_rings(matching.price_matching_pairs(observations, min_shared=2))
     assert rows_of(rings, "tax_id", "ring_size") == [(tax_id(n), 3) for n in (1, 2, 3)]
     assert_none_is_by(written, "observed_on")
+
+
+def test_price_lists_take_one_shuffle(observations, written):
+    assert matching.price_matching_pairs(observations, min_shared=2).count() == 3
+    assert shuffle_keys(*written) == ["tax_id"]
