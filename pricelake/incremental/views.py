@@ -76,6 +76,7 @@ class CityWeeklyPrices(View):
 
     def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
         markets = scratch.keep(summary.market_observations(change.touched).select(*CITY_MARKET).distinct())
+        markets = shuffled_if_large(markets)
         observations = within(summary.market_observations(change.same_weeks()), markets)
         return within(stored.near(markets), markets), summary.city_weekly_prices(observations)
 

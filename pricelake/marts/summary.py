@@ -7,6 +7,7 @@ from pricelake.functions.dates import week_start
 from pricelake.functions.numbers import ratio
 from pricelake.marts.dimensions import has_locality
 from pricelake.operators.joins import enrich_with_lookup, join_back
+from pricelake.operators.layout import per_key
 from pricelake.operators.quantiles import group_median, group_quantiles
 from pricelake.operators.windows import latest_rows, period_change
 from pricelake.schemas import CITY_MARKET, STATE_MARKET, STATE_SERIES
@@ -65,9 +66,13 @@ def latest_summary_rows(summary: DataFrame, count: int = 10) -> DataFrame:
 
 def city_weekly_prices(observations: DataFrame) -> DataFrame:
     """Observation and station counts, extremes and median of market observations per week, city and product."""
+    return per_key(observations.select(*CITY_MARKET, "tax_id", "sale_price"), "city", _city_figures)
+
+
+def _city_figures(observations: DataFrame) -> DataFrame:
     stations = observations.groupBy(*CITY_MARKET).agg(F.count_distinct("tax_id").alias("n_stations"))
     return (
         group_quantiles(observations, CITY_MARKET, "sale_price")
-        .join(stations, list(CITY_MARKET))
+        .join(stations.hint("merge"), list(CITY_MARKET))
         .select(*CITY_MARKET, "n_observations", "n_stations", "min_price", "median_price", "max_price")
     )

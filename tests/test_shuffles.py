@@ -192,3 +192,12 @@ def test_rings_are_found_without_scattering_observations(observations, written):
 def test_price_lists_take_one_shuffle(observations, written):
     assert matching.price_matching_pairs(observations, min_shared=2).count() == 3
     assert shuffle_keys(*written) == ["tax_id"]
+
+
+def test_only_a_hot_city_is_spread_over_its_prices(observations, monkeypatch, plan_of):
+    gathered = summary.city_weekly_prices(observations)
+    assert_none_is_by([plan_of(gathered)], "sale_price")
+    monkeypatch.setattr("pricelake.operators.layout.ROWS_PER_TASK", 5)
+    spread = summary.city_weekly_prices(observations)
+    assert any("sale_price" in key for key in shuffle_keys(plan_of(spread)))
+    assert_same_rows(spread, gathered)
