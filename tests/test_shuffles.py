@@ -201,3 +201,7 @@ def test_only_a_hot_city_is_spread_over_its_prices(observations, monkeypatch, pl
     spread = summary.city_weekly_prices(observations)
     assert any("sale_price" in key for key in shuffle_keys(plan_of(spread)))
     assert_same_rows(spread, gathered)
+
+
+def test_the_brand_history_takes_one_shuffle(valid, plan_of):
+    assert shuffle_keys(plan_of(dimensions.station_brand_history(valid))) == ["tax_id"]
