@@ -52,7 +52,7 @@ class ObservationChange:
 
     def same_stations(self, scope: DataFrame) -> DataFrame:
         """The whole history of the touched stations or series in ``scope``, without scanning other buckets."""
-        return _current(within(self._sharing(lambda month, bucket: bucket), scope))
+        return _current(within(self._sharing(lambda month, bucket: bucket), scope).repartition("tax_id"))
 
     def everything(self) -> DataFrame:
         """All valid observations after the change."""
