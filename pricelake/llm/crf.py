@@ -1,11 +1,14 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004), inferred by loopy belief propagation."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pricelake.llm.arrays import bounds_of
+
 # A fixed number of sweeps keeps a document's labels independent of the others in its batch.
 SWEEPS = 4
 LEARNING_RATE = 0.3
@@ -31,6 +34,15 @@ class Graph:
     def edges(self) -> tuple[np.ndarray, ...]:
         return self.chain, self.skips, *self.other_edges
 
+    @classmethod
+    def joined(cls, parts: Sequence["Graph"]) -> "Graph":
+        """One graph of unconnected parts, whose nodes follow each other."""
+        sizes = [part.features.shape[1] for part in parts]
+        shifted = ([ends + first for ends in part.edges] for part, first in zip(parts, bounds_of(sizes)))
+        chain, skips, *others = map(np.hstack, zip(*shifted))
+        is_echo = np.hstack([np.broadcast_to(part.is_echo, size) for part, size in zip(parts, sizes)])
+        return cls(np.hstack([part.features for part in parts]), chain, skips, tuple(others), is_echo)
+
 
 @dataclass(frozen=True)
 class SkipChainField:
@@ -56,8 +68,10 @@ class SkipChainField:
         pairs_seen = np.array([truth[:, left] @ truth[:, right].T for left, right in graph.edges])
         for _ in range(steps):
             beliefs, pairs_expected = field._propagate(graph, columns)
-            surplus = np.tile(truth - beliefs, len(columns))
-            slopes = np.array([np.bincount(columns.ravel(), own, len(known) + 1) for own in surplus])
+            slopes = np.zeros(weights.shape)
+            for own, surplus in zip(slopes, (truth - beliefs).astype(slopes.dtype)):
+                for template in columns:
+                    np.add.at(own, template, surplus)
             slopes[:, -1] = 0
             for values, slope, total in zip((weights, potentials), (slopes, pairs_seen - pairs_expected), squares):
                 slope = slope - PENALTY * values

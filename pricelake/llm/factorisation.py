@@ -54,8 +54,9 @@ class FactorisationMachine:
         """Minimise the logistic loss by AdaGrad on mini-batches. Without rows every probability is one half."""
         dice, parameters = np.random.default_rng(0), np.zeros((1 + rank, n_features), np.float32)
         machine = cls(float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))), parameters[0], parameters[1:])
-        seen = np.flatnonzero(np.bincount(rows.features))
-        machine.factors[:, seen] = dice.normal(0, INITIAL_SPREAD, (rank, len(seen)))
+        is_seen = np.zeros(n_features, bool)
+        is_seen[rows.features] = True
+        machine.factors[:, is_seen] = dice.normal(0, INITIAL_SPREAD, (rank, is_seen.sum()))
         squares = np.full_like(parameters, INITIAL_SQUARES)
         for _ in range(steps if len(labels) else 0):
             chosen = dice.choice(len(labels), min(BATCH_ROWS, len(labels)), replace=False)

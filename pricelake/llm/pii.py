@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.arrays import to_strings
-from pricelake.llm.crf import SkipChainField
+from pricelake.llm.arrays import slices, to_strings
+from pricelake.llm.crf import Graph, SkipChainField
 from pricelake.llm.jobs import bounded_sample, text_function
 from pricelake.llm.mentions import Mentions, Span
 from pricelake.llm.pii_examples import invent_examples
@@ -19,6 +19,7 @@ from pricelake.llm.pii_patterns import RULES, pattern_spans
 PATTERN_KINDS = list(RULES)
 LEARNT_KINDS = ["name", "address", "number"]
 LEAST_BELIEF = 0.7
+TRAINING_SLICE_CHARS = 1 << 17
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
@@ -75,12 +76,23 @@ def _sample(rows: DataFrame, max_rows: int, max_chars: int) -> list:
 
 
 def _fit(examples: list[tuple[str, list[Span]]]) -> SkipChainField:
+    return SkipChainField.fit(*_labelled_graph(examples), len(LEARNT_KINDS) + 1)
+
+
+def _labelled_graph(examples: list[tuple[str, list[Span]]]) -> tuple[Graph, np.ndarray]:
+    """Finding mentions takes dozens of bytes for each one of text, so it is done slice by slice."""
+    parts = list(slices(np.array([len(text) for text, _ in examples]), TRAINING_SLICE_CHARS)) or [slice(0)]
+    graphs, labels = zip(*(_labelled_slice(examples[part]) for part in parts))
+    return Graph.joined(graphs), np.concatenate(labels)
+
+
+def _labelled_slice(examples: list[tuple[str, list[Span]]]) -> tuple[Graph, np.ndarray]:
     """Cards and phones count as personal numbers, so that their digits are recognised where they come again."""
     sure = [pattern_spans(text) for text, _ in examples]
     mentions = Mentions([text for text, _ in examples], sure)
     numbers = [[("number", *place) for kind, *place in own if kind in ("card", "phone")] for own in sure]
     labels = mentions.labels([spans + more for (_, spans), more in zip(examples, numbers)], LEARNT_KINDS)
-    return SkipChainField.fit(mentions.graph, labels, len(LEARNT_KINDS) + 1)
+    return mentions.graph, labels
 
 
 def _masked(text: str, spans: list[Span]) -> str:

@@ -6,18 +6,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from pricelake.llm.arrays import bounds_of, hash_pairs, opens_run, owners_of, range_sums, to_lists, to_matrix
+from pricelake.llm.arrays import bounds_of, hash_pairs, opens_run, owners_of, range_sums, to_binary, to_matrix
 from pricelake.llm.factorisation import FactorisationMachine, SparseRows
-from pricelake.llm.jobs import bounded_sample, settle, text_function
+from pricelake.llm.jobs import bounded_sample, n_parts, settle, text_function
 from pricelake.llm.words import Words
 from pricelake.storage.scratch import Scratch
 
 ACCEPT_FROM = 0.7
 
+# A non-zero feature of a training row, and about how many of them travel together.
+ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
+ENTRIES_PER_FETCH = 200_000
+
 # The feature space: hashed words, then hashed metadata, then a few knots for each statistic.
 N_WORD_FEATURES, N_METADATA_FEATURES, N_STATISTICS, N_KNOTS = 1 << 16, 1 << 10, 16, 10
 N_FEATURES = N_WORD_FEATURES + N_METADATA_FEATURES + N_STATISTICS * N_KNOTS
@@ -52,19 +56,12 @@ def train(
     order = F.xxhash64("doc_id").alias("order")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
     inputs = docs.select("doc_id", "text", _hashed_metadata(docs, metadata).alias("metadata"))
-    entries = text_function(_entries, "features array<int>, weights array<float>")("text", "metadata")
+    entries = text_function(_entries, "binary")("text", "metadata")
     with Scratch(docs.sparkSession) as scratch:
         chosen = settle(bounded_sample(known, max_rows, "doc_id"), scratch)
         examples = inputs.join(F.broadcast(chosen), "doc_id").select(order, "label", entries.alias("entries"))
-        examples = settle(examples.select("order", "label", "entries.*"), scratch)
-        sizes = examples.select("order", F.size("features").alias("size")).orderBy("order", "size").limit(max_rows)
-        orders, n_entries = (column.to_numpy() for column in sizes.toArrow().columns)
-        fitting = orders[np.cumsum(n_entries) <= max_entries].tolist()
-        examples = examples.where(F.col("order") <= max(fitting, default=0))
-        sample = examples.orderBy("order", F.size("features")).limit(len(fitting)).toArrow()
-    features, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "weights"))
-    rows = SparseRows(features, values, bounds_of(pc.list_value_length(sample["features"]).to_numpy()))
-    return QualityModel(FactorisationMachine.fit(rows, sample["label"].to_numpy(), N_FEATURES, rank, steps), metadata)
+        rows, truth = _first_examples(settle(examples, scratch), max_rows, max_entries)
+    return QualityModel(FactorisationMachine.fit(rows, truth, N_FEATURES, rank, steps), metadata)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -81,6 +78,30 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = ACCEPT_FR
     return docs.where(_score(docs, model) >= threshold)
 
 
+def _first_examples(examples: DataFrame, max_rows: int, max_entries: int) -> tuple[SparseRows, np.ndarray]:
+    """The first stored examples by ``order`` that fit both bounds, and their labels.
+
+    They are fetched in small parts, straight into their places, so the sample is held once and never as one result.
+    """
+    sized, ranking = examples.withColumn("size", F.octet_length("entries")), ("order", "size")
+    sizes = sized.select(*ranking).orderBy(*ranking).limit(max_rows)
+    orders, n_bytes = (column.to_numpy() for column in sizes.toArrow().columns)
+    lengths = n_bytes // ENTRY.itemsize
+    fits = np.cumsum(lengths) <= max_entries
+    fitting, bounds = orders[fits].tolist(), bounds_of(lengths[fits])
+    sample = (
+        sized.where(F.col("order") <= max(fitting, default=0))
+        .orderBy(*ranking)
+        .limit(len(fitting))
+        .select(F.row_number().over(Window.orderBy(*ranking)) - 1, "label", "entries")
+        .repartition(n_parts(examples.sparkSession, bounds[-1], ENTRIES_PER_FETCH))
+    )
+    entries, labels = np.empty(bounds[-1], ENTRY), np.empty(len(fitting), np.int64)
+    for row, label, packed in sample.toLocalIterator():
+        labels[row], entries[bounds[row] : bounds[row + 1]] = label, np.frombuffer(packed, ENTRY)
+    return SparseRows(entries["feature"], entries["value"], bounds), labels
+
+
 def _score(docs: DataFrame, model: QualityModel) -> Column:
     def apply(texts: pa.Array, metadata: pa.Array) -> pa.Array:
         return pa.array(model.machine.probabilities(featurise(texts, metadata)))
@@ -97,8 +118,9 @@ def _hashed_metadata(docs: DataFrame, names: Sequence[str]) -> Column:
 
 def _entries(texts: pa.Array, metadata: pa.Array) -> pa.Array:
     rows = featurise(texts, metadata)
-    lists = [to_lists(flat, rows.bounds) for flat in (rows.features, rows.values)]
-    return pa.StructArray.from_arrays(lists, ["features", "weights"])
+    entries = np.empty(len(rows.features), ENTRY)
+    entries["feature"], entries["value"] = rows.features, rows.values
+    return to_binary(entries.view(np.uint8), rows.bounds * ENTRY.itemsize)
 
 
 def featurise(texts: pa.Array, metadata: pa.Array) -> SparseRows:
