@@ -11,6 +11,7 @@ from pricelake.incremental.store import ObservationChange, ObservationStore, sta
 from pricelake.marts.staging import STAGED_COLUMNS
 from pricelake.operators.changes import compare_versions, net_changes
 from pricelake.operators.joins import union_drifted
+from pricelake.operators.layout import scans_sized_for
 from pricelake.storage.folders import Folder
 from pricelake.storage.scratch import Scratch, keep
 from pricelake.storage.table import Snapshot, Table
@@ -104,8 +105,10 @@ class MaintainedTables:
 
     def _catch_up(self, view: View, table: Table) -> None:
         if not table.exists():
-            current = ObservationChange(self._store.table.snapshot())
-            table.overwrite(view.build(current.everything()), note=current.version, arranged=view.builds_arranged)
+            stored = self._store.table.snapshot()
+            with scans_sized_for(stored.written()):
+                whole = view.build(ObservationChange(stored).everything())
+                table.overwrite(whole, note=stored.version, arranged=view.builds_arranged)
             return
         table.compact_if_fragmented()
         for snapshot in self._store.table.changes_after(table.snapshot().note):

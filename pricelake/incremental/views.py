@@ -9,7 +9,7 @@ from pricelake.incremental.maintenance import StationView, View
 from pricelake.incremental.store import ObservationChange, month_of_week
 from pricelake.marts import summary
 from pricelake.marts.dimensions import LOCALITY, station_dim
-from pricelake.marts.fact import price_fact, price_fact_by_month
+from pricelake.marts.fact import price_fact
 from pricelake.operators.joins import outside, shuffled_if_large, union_drifted, within
 from pricelake.operators.windows import dedup_latest
 from pricelake.schemas import CITY_MARKET, OBSERVATION_KEY, STATE_MARKET, STATE_SERIES, STATION_SERIES
@@ -31,7 +31,8 @@ class PriceFact(View):
         return month_start("observed_on")
 
     def build(self, valid: DataFrame) -> DataFrame:
-        return price_fact_by_month(valid)
+        # The store is filed by the month of the week, so each of its files feeds two months at most.
+        return price_fact(valid)
 
     def revise(self, stored: Table, change: ObservationChange, scratch: Scratch) -> Revision:
         return price_fact(change.removed), price_fact(change.added)

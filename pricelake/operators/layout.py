@@ -6,7 +6,8 @@ therefore count the rows when they are called.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ ROWS_PER_TASK = 400_000
 MOST_ROWS_PER_TASK = 1_500_000
 # Up to this many partitions Spark writes a shuffle without sorting it, which is worth larger tasks.
 UNSORTED_PARTITIONS = 200
+FEWEST_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def n_tasks(spark: SparkSession, n_rows: int) -> int:
@@ -53,6 +55,22 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(n_tasks(rows.sparkSession, rows.count()), *order)
 
 
+@contextmanager
+def scans_sized_for(rows: DataFrame) -> Iterator[None]:
+    """For a ``with`` block, cut scans of the stored ``rows`` into tasks that can sort theirs in memory."""
+    spark = rows.sparkSession
+    before = spark.conf.get(FEWEST_SCAN_TASKS_SETTING, None)
+    fewest = max(n_tasks(spark, rows.count()), int(before or spark.sparkContext.defaultParallelism))
+    spark.conf.set(FEWEST_SCAN_TASKS_SETTING, fewest)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FEWEST_SCAN_TASKS_SETTING)
+        else:
+            spark.conf.set(FEWEST_SCAN_TASKS_SETTING, before)
+
+
 def _census(rows: DataFrame, key: str) -> tuple[int, Column | None]:
     """The number of rows and, if some values of ``key`` would each overfill a task, the condition for them."""
     digest = F.xxhash64(key)
