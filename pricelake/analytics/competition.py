@@ -1,7 +1,7 @@
 """Stations and chains against their local market: the same city, week and product.
 
-A large city's market is never sorted or collected as a whole. It is ranked on its distinct prices,
-and observations are joined to the result.
+The observations of a large city's market are never sorted or collected as a whole. It is ranked on its distinct
+prices, to which observations are then joined, or on one offer per station.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,6 @@ from pricelake.functions.numbers import ratio
 from pricelake.operators.joins import join_back
 from pricelake.operators.layout import per_key
 from pricelake.operators.quantiles import from_thousandths, group_quantiles, histogram, to_thousandths
-from pricelake.operators.windows import top_per_group
 from pricelake.schemas import CITY_MARKET, OBSERVATION_KEY
 from pricelake.storage.scratch import keep
 
@@ -50,14 +49,25 @@ def station_vs_local_market(observations: DataFrame) -> DataFrame:
 
 
 def cheapest_stations(observations: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
-    """The cheapest offers of each market, with the current name and brand from the station dimension."""
-    offers = latest_offers(observations, CITY_MARKET)
-    sizes = offers.groupBy(*CITY_MARKET).agg(F.count("sale_price").alias("n_offers"))
+    """The cheapest offers of each market, with the current name and brand from the station dimension.
+
+    Offers get their labels while they still lie with their station, and are then shuffled once, a quarter of a
+    city's weeks together, so that what they repeat compresses. A market has at most one offer per station.
+    """
+    labels = stations.groupBy("tax_id").agg(F.collect_list(F.struct("station_name", "current_brand")).alias("labels"))
+    offers = latest_offers(observations, CITY_MARKET).dropna(subset=list(CITY_MARKET))
+    # Without a number, Spark would merge partitions by their compressed size until they no longer sort in memory.
+    n_partitions = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranking = Window.partitionBy(*CITY_MARKET, "quarter").orderBy("sale_price", "tax_id")
+    market = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"price_rank": F.row_number().over(ranking).cast("bigint"), "n_offers": F.count("sale_price").over(market)}
     return (
-        top_per_group(offers, CITY_MARKET, ["sale_price", "tax_id"], count, "price_rank")
-        .join(sizes, list(CITY_MARKET))
-        .join(stations.select("tax_id", "station_name", "current_brand"), "tax_id")
-        .select(*CITY_MARKET, "price_rank", "tax_id", "sale_price", "n_offers", "station_name", "current_brand")
+        offers.join(labels.hint("shuffle_hash"), "tax_id", "left")
+        .withColumn("quarter", F.trunc("week", "quarter"))
+        .repartition(n_partitions, "state", "city", "product", "quarter")
+        .withColumns(places)
+        .where(F.col("price_rank") <= count)
+        .select(*CITY_MARKET, "price_rank", "tax_id", "sale_price", "n_offers", F.inline("labels"))
     )
 
 

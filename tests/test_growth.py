@@ -5,11 +5,17 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pricelake.analytics.competition import cheapest_stations
 from pricelake.incremental import views
 from pricelake.incremental.maintenance import MaintainedTables
+from pricelake.marts import dimensions
+from pricelake.marts.summary import market_observations
+from pricelake.marts.validation import validated_observations
 from pricelake.storage.table import Table
-from tests.builders import bronze, visit
+from tests.builders import bronze, staged, table, tax_id, visit
+from tests.comparing import rows_of
 from tests.test_query_plans import settings
+from tests.test_shuffles import shuffle_keys
 
 ROWS = [visit(n, on, 5 + n / 10 + on / 100) for n in range(1, 5) for on in (0, 30, 31)]
 
@@ -49,3 +55,18 @@ def test_a_first_fact_is_filed_by_month_without_another_shuffle(spark, tmp_path,
     # The last two visits share a week but not a month.
     fact = Table(spark, f"{tmp_path}/price_fact").snapshot()
     assert {month: fact.rows([month]).count() for month in fact.partitions()} == {"2024-01-01": 8, "2024-02-01": 4}
+
+
+def test_offers_leave_their_stations_in_one_shuffle(spark, plan_of):
+    valid = validated_observations(staged(spark, ROWS), shared=True)
+    cheapest = cheapest_stations(market_observations(valid), dimensions.station_dim(valid))
+    keys = shuffle_keys(plan_of(cheapest))
+    assert keys[0] == "state, city, product, quarter" and set(keys[1:]) == {"tax_id"}
+
+
+def test_unlisted_and_repeated_stations_do_not_move_the_ranks(spark):
+    observations = market_observations(validated_observations(staged(spark, ROWS[::3])))
+    labels = [(tax_id(2), "a", None), (tax_id(2), "b", None), (tax_id(3), "c", "X"), (tax_id(4), "d", "X")]
+    stations = table(spark, labels, "tax_id string, station_name string, current_brand string")
+    ranks = rows_of(cheapest_stations(observations, stations), "price_rank", "station_name", "n_offers")
+    assert ranks == [(2, "a", 4), (2, "b", 4), (3, "c", 4)]
