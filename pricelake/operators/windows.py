@@ -10,12 +10,18 @@ from pricelake.operators.layout import gather
 
 
 def dedup_latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], shared: bool = False, gather_by: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    shared: bool = False,
+    gather_by: str | None = None,
+    hashed: bool = True,
 ) -> DataFrame:
     """Keep each key's greatest row by ``order`` and then by its other columns. Nulls lose; null keys group.
 
     This is an aggregate, so every task reduces a key to one row before the shuffle and a key with any
-    number of copies costs no more than another. The leading hash lets its sorts compare integers.
+    number of copies costs no more than another. If ``hashed``, a leading hash lets its sorts compare
+    integers; otherwise an order by the keys that the rows already have saves those sorts.
 
     Where most keys have one row, that only sorts them twice and scatters like rows. ``gather_by`` names one of
     the keys to partition by instead; the rows are then sorted once, and only its hot values are reduced first.
@@ -28,7 +34,7 @@ def dedup_latest(
     if gather_by:
         groups = gather(rows, gather_by, shrink=lambda hot: dedup_latest(hot, keys, order)).groupBy(*keys)
     else:
-        groups = rows.groupBy(F.xxhash64(*keys), *keys)
+        groups = rows.groupBy(F.xxhash64(*keys), *keys) if hashed else rows.groupBy(*keys)
     winners = groups.agg(F.max(F.struct(*order, *others)).alias("_winner"))
     winner = F.col("_winner")
     if shared:
@@ -39,9 +45,12 @@ def dedup_latest(
 def latest_attributes(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], attributes: Sequence[str]
 ) -> DataFrame:
-    """The attributes of each key's greatest row. Its nulls are not filled from older rows."""
+    """The attributes of each key's greatest row. Its nulls are not filled from older rows.
+
+    Rows that come sorted by the keys, as validated observations do by station, are not sorted again.
+    """
     needed = dict.fromkeys([*keys, *order, *attributes])
-    return dedup_latest(rows.select(*needed), keys, order).select(*keys, *attributes)
+    return dedup_latest(rows.select(*needed), keys, order, hashed=False).select(*keys, *attributes)
 
 
 def top_per_group(

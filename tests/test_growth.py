@@ -9,6 +9,7 @@ from pricelake.analytics.competition import cheapest_stations
 from pricelake.incremental import views
 from pricelake.incremental.maintenance import MaintainedTables
 from pricelake.marts import dimensions
+from pricelake.marts.star import station_directory
 from pricelake.marts.summary import market_observations
 from pricelake.marts.validation import validated_observations
 from pricelake.storage.table import Table
@@ -70,3 +71,10 @@ def test_unlisted_and_repeated_stations_do_not_move_the_ranks(spark):
     stations = table(spark, labels, "tax_id string, station_name string, current_brand string")
     ranks = rows_of(cheapest_stations(observations, stations), "price_rank", "station_name", "n_offers")
     assert ranks == [(2, "a", 4), (2, "b", 4), (3, "c", 4)]
+
+
+def test_the_directory_does_not_sort_observations_again_by_a_hash(spark, states, plan_of):
+    valid = validated_observations(staged(spark, ROWS), shared=True)
+    directory = station_directory(dimensions.station_dim(valid), dimensions.locality_dim(valid, states))
+    assert "xxhash64" not in plan_of(directory)
+    assert rows_of(directory, "tax_id", "company_stations") == [(tax_id(n), 1) for n in range(1, 5)]
