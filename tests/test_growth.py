@@ -78,3 +78,14 @@ def test_the_directory_does_not_sort_observations_again_by_a_hash(spark, states,
     directory = station_directory(dimensions.station_dim(valid), dimensions.locality_dim(valid, states))
     assert "xxhash64" not in plan_of(directory)
     assert rows_of(directory, "tax_id", "company_stations") == [(tax_id(n), 1) for n in range(1, 5)]
+
+
+def test_a_first_board_is_built_by_tasks_sized_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricelake.operators.layout.ROWS_PER_TASK", 2)
+    setting, store = "spark.sql.files.minPartitionNum", Table(spark, f"{tmp_path}/observations")
+    tasks = on_each_write(monkeypatch, lambda _: store.exists() and store.read().rdd.getNumPartitions())
+    tables = MaintainedTables(spark, str(tmp_path), [views.LatestPrices()])
+    with settings(spark, {setting: "1"}):
+        tables.apply(bronze(spark, ROWS))
+        assert spark.conf.get(setting) == "1"
+    assert tasks[-1] >= 4 and tables.read("latest_prices").count() == 4
