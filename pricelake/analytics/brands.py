@@ -8,6 +8,7 @@ from pricelake.marts.fact import with_margins
 from pricelake.marts.summary import with_relative_price
 from pricelake.operators.joins import enrich_with_lookup
 from pricelake.operators.quantiles import to_thousandths
+from pricelake.schemas import STATE_MARKET
 
 
 def margin_by_brand_region(valid: DataFrame, states: DataFrame) -> DataFrame:
@@ -39,18 +40,29 @@ def rebranding_price_effect(observations: DataFrame, brand_history: DataFrame, d
         F.col("brand").alias("new_brand"),
     ).where(F.col("old_brand").isNotNull())
 
-    # Joining on spans of the calendar keeps a switch from meeting the station's whole history.
+    # Filing switches by spans of the calendar keeps one from meeting the station's whole history.
     def span(date: str) -> Column:
         return F.floor(F.unix_date(date) / days)
 
     reach = switches.withColumn("span", F.explode(F.sequence(span("switched_on") - 1, span("switched_on") + 1)))
+    calendars = (
+        reach.groupBy("tax_id", "span")
+        .agg(F.collect_list(F.struct("switched_on", "old_brand", "new_brand")).alias("switches"))
+        .groupBy("tax_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("span", "switches"))).alias("calendar"))
+    )
     offset = F.datediff("observed_on", "switched_on")
+    # A join by station alone leaves the observations where they lie. Only those near a switch go on to their medians.
+    nearby = (
+        observations.select(*STATE_MARKET, "tax_id", "observed_on", "sale_price")
+        .join(calendars.hint("shuffle_hash"), "tax_id")
+        .select("*", F.inline(F.try_element_at("calendar", span("observed_on"))))
+        .where(offset.between(-days, days - 1))
+    )
     before = F.when(offset.between(-days, -1), F.col("relative_price"))
     after = F.when(offset.between(0, days - 1), F.col("relative_price"))
     return (
-        with_relative_price(observations)
-        .withColumn("span", span("observed_on"))
-        .join(reach, ["tax_id", "span"])
+        with_relative_price(nearby, among=observations)
         .groupBy("tax_id", "switched_on", "product", "old_brand", "new_brand")
         .agg(
             F.count(before).alias("n_before"),

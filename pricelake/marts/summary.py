@@ -36,9 +36,12 @@ def weekly_medians(observations: DataFrame) -> DataFrame:
     return with_median_change(group_median(observations, STATE_MARKET, "sale_price"))
 
 
-def with_relative_price(observations: DataFrame) -> DataFrame:
-    """Add each market observation's price as a multiple of its state's median for that week and product."""
-    medians = group_median(observations, STATE_MARKET, "sale_price")
+def with_relative_price(observations: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add each market observation's price as a multiple of its state's median for that week and product.
+
+    If they are only a selection, ``among`` holds all the observations that the medians are taken from.
+    """
+    medians = group_median(observations if among is None else among, STATE_MARKET, "sale_price")
     relative = ratio("sale_price", "median_price")
     return join_back(observations, medians, STATE_MARKET).withColumn("relative_price", relative).drop("median_price")
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pricelake.analytics.brands import rebranding_price_effect
 from pricelake.analytics.competition import cheapest_stations
 from pricelake.incremental import views
 from pricelake.incremental.maintenance import MaintainedTables
@@ -14,7 +15,7 @@ from pricelake.marts.summary import market_observations
 from pricelake.marts.validation import validated_observations
 from pricelake.storage.table import Table
 from tests.builders import bronze, staged, table, tax_id, visit
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.test_query_plans import settings
 from tests.test_shuffles import shuffle_keys
 
@@ -89,3 +90,14 @@ def test_a_first_board_is_built_by_tasks_sized_by_rows(spark, tmp_path, monkeypa
         tables.apply(bronze(spark, ROWS))
         assert spark.conf.get(setting) == "1"
     assert tasks[-1] >= 4 and tables.read("latest_prices").count() == 4
+
+
+def test_only_visits_near_a_change_of_brand_are_joined_with_medians(spark, plan_of):
+    prices = {43: 9, 44: 4, 99: 5, 100: 6, 155: 7, 156: 9}
+    rows = [visit(1, on, price, brand="A" if on < 100 else "B") for on, price in prices.items()]
+    valid = validated_observations(staged(spark, rows + [visit(n, on) for n in (2, 3) for on in prices]), shared=True)
+    effects = rebranding_price_effect(market_observations(valid), dimensions.station_brand_history(valid))
+    plan = plan_of(effects)
+    assert not [key for key in shuffle_keys(plan) if "span" in key]
+    assert re.findall(r"Join \[(?:coalesce\()?(\w+)", plan) == ["week", "tax_id"]
+    assert_same_rows(effects.select("n_before", "n_after", "level_before", "level_after"), [(2, 2, 0.9, 1.3)])
