@@ -81,6 +81,11 @@ def test_the_directory_does_not_sort_observations_again_by_a_hash(spark, states,
     assert rows_of(directory, "tax_id", "company_stations") == [(tax_id(n), 1) for n in range(1, 5)]
 
 
+def test_the_station_dimension_takes_one_sort(spark, plan_of):
+    stations = dimensions.station_dim(validated_observations(staged(spark, ROWS), shared=True))
+    assert plan_of(stations).count("Sort [") == 1
+
+
 def test_a_first_board_is_built_by_tasks_sized_by_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("pricelake.operators.layout.ROWS_PER_TASK", 2)
     setting, store = "spark.sql.files.minPartitionNum", Table(spark, f"{tmp_path}/observations")
