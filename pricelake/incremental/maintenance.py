@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.incremental.store import ObservationChange, ObservationStore, station_bucket
 from pricelake.marts.staging import STAGED_COLUMNS
+from pricelake.marts.validation import accept_versions
 from pricelake.operators.changes import compare_versions, net_changes
 from pricelake.operators.joins import union_drifted
 from pricelake.operators.layout import scans_sized_for
@@ -71,7 +72,7 @@ class MaintainedTables:
 
     def apply(self, bronze_rows: DataFrame) -> None:
         """Bring every view up to date with more bronze rows, however old, repeated or out of order they are."""
-        self._store.merge(bronze_rows)
+        self._store.merge(bronze_rows, on_first_load=self._build_station_views)
         for view in self._views:
             self._catch_up(view, self._tables[view.name])
         self._store.table.compact_if_fragmented()
@@ -103,6 +104,15 @@ class MaintainedTables:
         old, new = (net.where(F.col("_side") == side).drop("_side") for side in ("retired", "added"))
         return compare_versions(old, new, table.keys)
 
+    def _build_station_views(self, versions: DataFrame) -> None:
+        """Build them from whole histories, which a task reduces far more than the single months of the store."""
+        reached = self._store.table.snapshot().version
+        for view in self._views:
+            table = self._tables[view.name]
+            if isinstance(view, StationView) and not table.exists():
+                with scans_sized_for(versions):
+                    table.overwrite(view.build(accept_versions(versions)), note=reached, arranged=view.builds_arranged)
+
     def _catch_up(self, view: View, table: Table) -> None:
         if not table.exists():
             stored = self._store.table.snapshot()

@@ -80,13 +80,21 @@ class ObservationStore:
         self._partition = F.concat_ws("_", month_of_week("observed_on"), station_bucket(n_buckets))
         self.table = Table(spark, path, OBSERVATION_KEY, self._partition)
 
-    def merge(self, bronze_rows: DataFrame) -> None:
-        """Clean bronze rows and store those that beat the stored version of their observation."""
+    def merge(self, bronze_rows: DataFrame, on_first_load: Callable[[DataFrame], object] | None = None) -> None:
+        """Clean bronze rows and store those that beat the stored version of their observation.
+
+        Once a new store has committed, ``on_first_load`` may read all of its versions from a passing copy
+        in which each station's history still lies together.
+        """
         incoming = latest_versions(stage_observations(bronze_rows), self._columns, shared=True).where(has_valid_key())
         if not self.table.exists():
             with Scratch(self.table.spark) as scratch:
-                filed = in_ranges(scratch.keep(incoming), self._partition, "tax_id")
+                by_station = scratch.keep(incoming)
+                # With the bucket first, a task gets several months of the same stations, which compress together.
+                filed = in_ranges(by_station, station_bucket(self._n_buckets), month_of_week("observed_on"), "tax_id")
                 self.table.append(filed, note=self._n_buckets, arranged=True)
+                if on_first_load:
+                    on_first_load(by_station)
             return
         snapshot = self.table.snapshot()
         if (snapshot.schema.names, snapshot.note) != (incoming.columns, self._n_buckets):

@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from pricelake.analytics.brands import rebranding_price_effect
 from pricelake.analytics.competition import cheapest_stations
 from pricelake.incremental import views
 from pricelake.incremental.maintenance import MaintainedTables
+from pricelake.incremental.store import ObservationStore
 from pricelake.marts import dimensions
 from pricelake.marts.star import station_directory
 from pricelake.marts.summary import market_observations
@@ -20,6 +22,7 @@ from tests.test_query_plans import settings
 from tests.test_shuffles import shuffle_keys
 
 ROWS = [visit(n, on, 5 + n / 10 + on / 100) for n in range(1, 5) for on in (0, 30, 31)]
+SIX_MONTHS = [visit(n, 35 * month, 5 + month) for n in range(8) for month in range(6)]
 
 
 @pytest.fixture(autouse=True)
@@ -97,6 +100,38 @@ def test_a_first_board_is_built_by_tasks_sized_by_rows(spark, tmp_path, monkeypa
     assert tasks[-1] >= 4 and tables.read("latest_prices").count() == 4
 
 
+def test_a_first_board_is_built_by_tasks_that_hold_whole_histories(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricelake.operators.layout.ROWS_PER_TASK", 6)
+    pieces, build = [], views.LatestPrices.build
+
+    def watched(view, valid):
+        pieces.append(valid.select("tax_id", F.spark_partition_id()).distinct().count())
+        return build(view, valid)
+
+    monkeypatch.setattr(views.LatestPrices, "build", watched)
+    tables = MaintainedTables(spark, str(tmp_path), [views.LatestPrices()])
+    tables.apply(bronze(spark, SIX_MONTHS))
+    assert pieces == [8]
+    assert rows_of(tables.read("latest_prices"), "previous_price", "sale_price") == [(9, 10)] * 8
+
+
+def test_a_first_load_moves_the_months_of_a_station_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricelake.operators.layout.ROWS_PER_TASK", 12)
+    pieces = on_each_write(monkeypatch, lambda rows: rows.select("tax_id", F.spark_partition_id()).distinct().count())
+    ObservationStore(spark, str(tmp_path), n_buckets=4).merge(bronze(spark, SIX_MONTHS))
+    # Ranges of months would cut each of the eight stations in four.
+    assert pieces[-1] <= 8 * 3
+
+
+def test_a_first_board_that_was_stopped_is_built_from_the_store(spark, tmp_path, monkeypatch):
+    tables = MaintainedTables(spark, str(tmp_path), [views.LatestPrices()])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(views.LatestPrices, "build", lambda *arguments: 1 / 0)
+        tables.apply(bronze(spark, SIX_MONTHS))
+    tables.apply(bronze(spark, SIX_MONTHS[:1]))
+    assert rows_of(tables.read("latest_prices"), "previous_price", "sale_price") == [(9, 10)] * 8
+
+
 def test_only_visits_near_a_change_of_brand_are_joined_with_medians(spark, plan_of):
     prices = {43: 9, 44: 4, 99: 5, 100: 6, 155: 7, 156: 9}
     rows = [visit(1, on, price, brand="A" if on < 100 else "B") for on, price in prices.items()]
